@@ -14,14 +14,22 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.scalars import finite, literal, nan_to_null, quoted
+from riskweave.functions.scalars import INFINITY, literal, nan_to_null, quoted
+from riskweave.operators.columns import per_slot
 from riskweave.operators.scaling import StandardScale, fit_standard
 
 
-def number_array(values: Iterable[str], missing: float = math.nan) -> Column:
-    """An array of SQL expressions, with ``missing`` in place of null."""
-    cells = ", ".join(f"coalesce({value}, {literal(missing)})" for value in values)
-    return F.expr(f"CAST(array({cells}) AS ARRAY<DOUBLE>)")
+def number_array(columns: Iterable[str], formula: str = "value", missing: float = math.nan) -> Column:
+    """Numeric columns as one array. ``formula`` is SQL over each finite ``value`` and its ``slot``."""
+    cells = f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)"
+    return F.expr(f"transform({cells}, (value, slot) -> IF(abs(value) < {INFINITY}, {formula}, {literal(missing)}))")
+
+
+def centred_array(scales: Sequence[StandardScale]) -> Column:
+    """The scaled columns as one array, in which a missing value or a column that never varied is 0."""
+    centers = per_slot(scale.center if scale.varies else 0.0 for scale in scales)
+    spreads = per_slot(scale.spread if scale.varies else math.inf for scale in scales)
+    return number_array((scale.feature for scale in scales), f"(value - {centers}) / {spreads} + 0D", missing=0.0)
 
 
 def identify(df: DataFrame, key: str, label: str) -> DataFrame:
@@ -33,7 +41,7 @@ def assemble(df: DataFrame, key: str, label: str, columns: Sequence[str], keep:
     """The model matrix of the given numeric columns, beside those to ``keep``; infinities count as missing."""
     if {key, label} & set(columns):
         raise ValueError("the key and the label cannot be features")
-    features = array_to_vector(number_array(finite(quoted(name)) for name in columns))
+    features = array_to_vector(number_array(columns))
     return df.select(F.col(key).alias("row_id"), F.col(label).alias("label"), features.alias("features"), *keep)
 
 
@@ -61,11 +69,8 @@ class StandardizerModel(Model):
         super().__init__()
         self.scales = list(scales)
 
-    def expressions(self) -> list[str]:
-        return [scale.apply(finite(quoted(scale.feature))) if scale.varies else "0D" for scale in self.scales]
-
     def points(self) -> Column:
-        return number_array(self.expressions(), missing=0.0)
+        return centred_array(self.scales)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("features", array_to_vector(self.points()))

@@ -57,30 +57,28 @@ def resolve_metric(metric: str | Metric) -> Metric:
     return METRICS[metric]
 
 
-def threshold_table(scored: DataFrame, keys: Sequence[str] = (), resolution: int | None = None) -> DataFrame:
+def _count_scores(scored: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
+    return (
+        scored.selectExpr(*keys, "label", f"{score} AS threshold")
+        .where("label IS NOT NULL AND threshold IS NOT NULL")
+        .groupBy(*keys, "threshold")
+        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+    )
+
+
+def threshold_table(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct finite score of its labelled rows.
 
     ``positives`` and ``negatives`` count the rows at ``threshold``, ``tp`` and ``fp`` those at or above
     it, ``n_positive`` and ``n_negative`` the whole group's. ``next_lower`` holds the first three of
     these for the next lower score.
-
-    ``resolution`` snaps probabilities to that many steps. This bounds the table and spares sampling
-    its ranges, which suits a metric that is watched repeatedly during training.
     """
-    score = finite("score") if resolution is None else f"floor(score * {resolution}) / {resolution}"
-    counts = (
-        scored.selectExpr(*keys, "label", f"{score} AS threshold")
-        .where("label IS NOT NULL AND threshold IS NOT NULL")
-        .groupBy(*keys, "threshold")
-        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
-    )
     running = with_preceding(
-        counts,
+        _count_scores(scored, keys, finite("score")),
         keys,
         ["threshold"],
         sums={"positives": "positives", "negatives": "negatives"},
         maxima={"step": "struct(threshold, positives, negatives)"},
-        slice_by=None if resolution is None else "floor(threshold * 8)",
     )
     return running.selectExpr(
         *keys,
@@ -95,6 +93,21 @@ def threshold_table(scored: DataFrame, keys: Sequence[str] = (), resolution: int
     )
 
 
+def coarse_threshold_table(scored: DataFrame, n_steps: int = 100_000) -> DataFrame:
+    """The counts of :func:`threshold_table` for probabilities snapped to ``n_steps`` steps.
+
+    The table is then small enough for a plain window, which suits a metric watched during training.
+    """
+    return _count_scores(scored, [], f"floor(score * {n_steps}) / {n_steps}").selectExpr(
+        "*",
+        *(
+            f"sum({count}) OVER (PARTITION BY threshold < 0 {order}) AS {name}"
+            for order, names in (("ORDER BY threshold DESC", ("tp", "fp")), ("", ("n_positive", "n_negative")))
+            for count, name in zip(("positives", "negatives"), names, strict=True)
+        ),
+    )
+
+
 def evaluate(thresholds: DataFrame, keys: Sequence[str], *metrics: Metric) -> DataFrame:
     """Per group of a threshold table: ``n_positive``, ``n_negative`` and a column per metric."""
     return thresholds.groupBy(*keys).agg(

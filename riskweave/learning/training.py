@@ -75,37 +75,51 @@ class Census:
         weights = (0.5 / self.positive_share, 0.5 / (1 - self.positive_share)) if balanced else (1.0, 1.0)
         return F.expr(f"IF(label = 1, {literal(weights[0])}, {literal(weights[1])}) AS weight")
 
+    @property
+    def n_partitions(self) -> int:
+        """Iterative fits run many short jobs, so each task should have a good deal of rows."""
+        return max(1, math.ceil(self.n_rows * max(self.width, 100) / _VALUES_PER_PARTITION))
+
     def lay_out(self, matrix: DataFrame) -> DataFrame:
         """Place rows by their ids alone. MLlib draws its samples by position, so this makes fits repeatable."""
-        n_partitions = max(1, math.ceil(self.n_rows * max(self.width, 100) / _VALUES_PER_PARTITION))
-        return matrix.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
+        return matrix.repartition(self.n_partitions, "row_id").sortWithinPartitions("row_id")
 
 
 @dataclass(frozen=True)
 class Bins:
-    """Quantile cut points per feature. Bin 0 is for missing values, which MLlib's trees do not accept."""
+    """Quantile cut points per feature, and below them a bin for missing values, which MLlib's trees reject.
+
+    Bins are numbered from each feature's commonest one, because MLlib's search for splits skips zeros.
+    """
 
     cuts: list[list[float]]
+    commonest: list[int]
 
     @classmethod
     def fit(cls, matrix: DataFrame, census: Census, seed: int) -> Bins:
         """Cut points only decide where splits may fall, so a sample of bounded size places them."""
         sample = matrix.where(f"{seeded_uniform(seed, '0', 'row_id')} * {census.n_rows} < {_ROWS_FOR_BINS}")
         values = to_matrix(sample.select(vector_to_array("features")).toArrow().column(0))
-        levels = np.linspace(0, 1, MAX_BINS - 2)
-        present = (column[~np.isnan(column)] for column in values.T)
-        return cls([np.unique(np.quantile(v, levels, method="lower")).tolist() if len(v) else [] for v in present])
+        levels, n_present = np.linspace(0, 1, MAX_BINS - 2), np.isfinite(values).sum(axis=0)
+        quantiles = np.take_along_axis(np.sort(values, axis=0), (levels[:, None] * (n_present - 1)).astype(int), axis=0)
+        cuts = [sorted(set(column[np.isfinite(column)].tolist())) for column in quantiles.T]
+        return cls(cuts, [int(np.bincount(column).argmax()) for column in _bin_numbers(values, cuts)])
 
     def apply(self, features: Column | str) -> Column:
-        cuts = [np.array(points) for points in self.cuts]
+        cuts, commonest = self.cuts, self.commonest
 
-        def bin_numbers(points: pa.Array) -> pa.Array:
-            values = to_matrix(points)
-            numbers = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, values.T, strict=True)], axis=1)
-            return to_lists(np.where(np.isnan(values), 0, numbers + 1).astype(np.int8))
+        def binned(points: pa.Array) -> pa.Array:
+            return to_lists((_bin_numbers(to_matrix(points), cuts).T - commonest).astype(float))
 
-        return array_to_vector(F.arrow_udf(bin_numbers, "array<tinyint>")(vector_to_array(features)))
+        return array_to_vector(F.arrow_udf(binned, "array<double>")(vector_to_array(features)))
 
-    def upper_edge(self, feature: int, bin_no: int) -> float:
-        """The largest value that falls in this bin or a lower one."""
+    def upper_edge(self, feature: int, split: float) -> float:
+        """The largest raw value that a split on bin numbers sends to the left."""
+        bin_no = math.floor(split) + self.commonest[feature]
         return self.cuts[feature][bin_no - 1] if bin_no else float(np.finfo(float).min)
+
+
+def _bin_numbers(values: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
+    """One row per feature: 0 for a missing value, else 1 more than the number of cut points below it."""
+    below = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, values.T, strict=True)])
+    return np.where(np.isnan(values.T), 0, below + 1)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.matrices import to_lists, to_matrix
-from riskweave.functions.scalars import finite, predicted_class, quoted
+from riskweave.functions.scalars import predicted_class
 from riskweave.learning.matrix import number_array
 from riskweave.operators.columns import numeric_columns
 from riskweave.runtime import local_frame
@@ -90,7 +90,7 @@ class Ensemble:
         """The model's features from the columns of ``df``, as an array with NaN for missing and infinite."""
         if absent := sorted(set(self.features) - set(numeric_columns(df))):
             raise ValueError(f"the model needs numeric columns that the data lacks: {', '.join(absent)}")
-        return number_array(finite(quoted(name)) for name in self.features)
+        return number_array(self.features)
 
     def fold_probabilities(self, inputs: Column) -> Column:
         """An array of each fold's probability. Batches of rows go down each tree together."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import nan_to_null, quoted
-from riskweave.operators.columns import long_form, numeric_columns, per_slot
+from riskweave.operators.columns import double_columns, long_form, numeric_columns, per_slot
 from riskweave.operators.encode import with_missing_level
 
 # Statistics skip nulls. A sum of nothing is 0; whatever else is undefined is null, never NaN.
@@ -54,8 +54,8 @@ class Rollup:
             for statistic in ([wanted] if isinstance(wanted, str) or callable(wanted) else wanted)
         ]
 
-    def aggregates(self, numeric: Collection[str]) -> Iterator[Column]:
-        """The named aggregates; ``numeric`` lists the columns to be read as doubles."""
+    def aggregates(self, values: Mapping[str, str]) -> Iterator[Column]:
+        """The named aggregates; ``values`` gives the SQL that reads each numeric column."""
 
         def in_segment(sql: str) -> str:
             return f"IF({self.where}, {sql}, NULL)" if self.where else sql
@@ -67,7 +67,7 @@ class Rollup:
             return F.expr(f"{guarded} AS {quoted(name)}")
 
         for name, column, statistic in self.terms:
-            value = in_segment(nan_to_null(quoted(column)) if column in numeric else quoted(column))
+            value = in_segment(values.get(column, quoted(column)))
             if callable(statistic):
                 yield F.when(F.expr(f"count({row}) > 0"), statistic(F.expr(value))).alias(name)
             elif statistic in STATISTICS:
@@ -80,8 +80,9 @@ class Rollup:
 
 def roll_up(df: DataFrame, key: str, *rollups: Rollup) -> DataFrame:
     """One row per non-null key. All rollups, segments included, share one scan and one shuffle."""
-    numeric = set(numeric_columns(df))
-    aggregates = [aggregate for rollup in rollups for aggregate in rollup.aggregates(numeric)]
+    values = {name: f"double({quoted(name)})" for name in numeric_columns(df)}
+    values |= {name: nan_to_null(quoted(name)) for name in double_columns(df)}
+    aggregates = [aggregate for rollup in rollups for aggregate in rollup.aggregates(values)]
     return df.where(f"{quoted(key)} IS NOT NULL").groupBy(key).agg(*aggregates)
 
 

@@ -40,7 +40,7 @@ def centred(x: str, center: float | None, spread: float) -> str:
 
 @dataclass(frozen=True)
 class StandardScale:
-    """Centres on the mean and divides by the population deviation, or by 1 if that is 0."""
+    """Centres on the mean and divides by a spread: the population deviation, or 1 if nothing ``varies``."""
 
     feature: str
     center: float | None = None
@@ -72,36 +72,35 @@ class RobustScale:
         return centred(x, self.center, self.spread)
 
 
-def fit_standard(df: DataFrame, columns: Sequence[str]) -> list[StandardScale]:
-    """Fit on the finite values of ``df``; a column without any will come out all null."""
-    moments = describe(long_form(df, columns), ["slot"]).where("n > 0").select("slot", "mean", "variance")
+def standard_scales(values: DataFrame, columns: Sequence[str]) -> list[StandardScale]:
+    """Fit on the long form of ``columns``; a column without values will come out all null."""
+    moments = describe(values, ["slot"]).where("n > 0").select("slot", "mean", "variance")
     fitted = {slot: (mean, math.sqrt(variance) or 1.0, variance > 0) for slot, mean, variance in moments.collect()}
     return [StandardScale(name, *fitted.get(slot, ())) for slot, name in enumerate(columns)]
 
 
-def fit_robust(df: DataFrame, columns: Sequence[str]) -> list[RobustScale]:
-    """Fit exact quartiles on the finite values of ``df``; a column without any will come out all null."""
-    quartiles = exact_quantiles(long_form(df, columns), ["slot"], largest_group=df.count())
-    fitted = {slot: found for slot, *found in quartiles.collect()}
+def robust_scales(values: DataFrame, columns: Sequence[str], n_rows: int) -> list[RobustScale]:
+    """Fit exact quartiles on the long form of ``n_rows`` rows; a column without values will come out all null."""
+    fitted = {slot: found for slot, *found in exact_quantiles(values, ["slot"], largest_group=n_rows).collect()}
     return [RobustScale(name, *fitted.get(slot, ())) for slot, name in enumerate(columns)]
 
 
-@dataclass(frozen=True)
-class IndicatorWeight:
-    """Centres a 0/1 column and divides by the root of its share, as factor analysis of mixed data does."""
+def fit_standard(df: DataFrame, columns: Sequence[str]) -> list[StandardScale]:
+    return standard_scales(long_form(df, columns), columns)
 
-    feature: str
-    share: float
 
-    def apply(self, x: str) -> str:
-        return centred(x, self.share, math.sqrt(self.share) or 1.0)
+def fit_robust(df: DataFrame, columns: Sequence[str]) -> list[RobustScale]:
+    return robust_scales(long_form(df, columns), columns, df.count())
+
 
+def fit_indicator_weights(df: DataFrame, columns: Sequence[str]) -> list[StandardScale]:
+    """For those of ``columns`` that hold only 0 and 1: centre on the share of ones and divide by its root.
 
-def fit_indicator_weights(df: DataFrame, columns: Sequence[str]) -> list[IndicatorWeight]:
-    """Weights for those of ``columns`` that hold nothing but 0 and 1."""
+    This is how factor analysis of mixed data lets categories weigh like standardised numbers.
+    """
     moments = describe(long_form(df, columns), ["slot"], "bool_and(value IN (0, 1)) AS is_indicator")
-    shares = dict(moments.where("is_indicator").select("slot", "mean").collect())
-    return [IndicatorWeight(columns[slot], shares[slot]) for slot in sorted(shares)]
+    shares = sorted(moments.where("is_indicator").select("slot", "mean").collect())
+    return [StandardScale(columns[slot], share, math.sqrt(share) or 1.0, 0 < share < 1) for slot, share in shares]
 
 
 @dataclass(frozen=True)

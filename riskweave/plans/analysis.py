@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.operators import anova, contingency, correlation, welch
-from riskweave.operators.columns import double_columns, long_form, numeric_columns, string_columns
+from riskweave.operators.columns import double_columns, long_form, materialize_wide, numeric_columns, string_columns
 from riskweave.operators.moments import SIGNIFICANCE, describe, with_normality
-from riskweave.plans.blocks import PAYMENT_PLAN, join_history
-from riskweave.runtime import local_frame, materialize, materialize_columns
+from riskweave.plans.blocks import PAYMENT_PLAN, decimal_features
+from riskweave.runtime import local_frame, materialize
 from riskweave.sources.outputs import OutputFolder
 from riskweave.sources.tables import NON_FEATURES, TARGET, Tables
 
@@ -135,6 +135,5 @@ def histogram(spark: SparkSession, input_dir: str, *, table: str = "installments
 def feature_screening(spark: SparkSession, input_dir: str) -> DataFrame:
     """Screen every assembled numeric feature for completeness, spread and association with default."""
     tables = Tables(spark, input_dir)
-    features = join_history(tables.labelled(), tables)
-    columns = double_columns(features, without=[TARGET])
-    return correlation.screen_features(materialize_columns(features.selectExpr(TARGET, *columns)), columns, TARGET)
+    features, columns = decimal_features(tables.labelled(), tables)
+    return correlation.screen_features(materialize_wide(features), columns, TARGET)

@@ -7,25 +7,31 @@ columns depend on a :class:`Vocabulary` fitted on the data.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.scalars import finite, positive_part, quoted, ratio, sentinel_to_null
+from riskweave.functions.scalars import finite, positive_part, ratio, sentinel_to_null
 from riskweave.operators.aggregate import Rollup, aggregate_join, every_column, roll_up
-from riskweave.operators.columns import clear_nan, double_columns, exclude_value, string_columns, with_expressions
+from riskweave.operators.columns import (
+    Packed,
+    clear_nan,
+    double_columns,
+    exclude_value,
+    string_columns,
+    with_expressions,
+)
 from riskweave.operators.encode import Codes, Vocabulary
 from riskweave.operators.joins import join_blocks
 from riskweave.operators.roles import Roles, flag_columns
-from riskweave.runtime import in_parallel
+from riskweave.runtime import in_parallel, spread
 from riskweave.sources.tables import (
     APPLICANT,
     APPLICATION_TABLES,
     CREDIT_TABLES,
-    HISTORY_TABLES,
     NON_FEATURES,
     TARGET,
     Tables,
@@ -272,25 +278,36 @@ class ApplicationEncoding:
         return Roles([name for name in columns if name not in others], categorical, indicators)
 
 
+def _fixed_blocks(applications: DataFrame, tables: Tables) -> list[Block]:
+    history = in_parallel(tables.spark, [partial(history_block, tables, name) for name in HISTORY_BLOCKS])
+    return [Block(with_application_ratios(eligible(applications)), []), *history]
+
+
 def join_history(applications: DataFrame, tables: Tables) -> DataFrame:
-    """The eligible applications with their ratios and all fixed history columns, infinities still in."""
-    check_inputs(tables, HISTORY_TABLES)
-    history = (history_block(tables, name).table for name in HISTORY_BLOCKS)
-    return join_blocks(with_application_ratios(eligible(applications)), history, APPLICANT)
+    """The eligible applications with their ratios and fixed history columns, for jobs that use a few of them."""
+    root, *history = (block.table for block in _fixed_blocks(applications, tables))
+    return join_blocks(root, history, APPLICANT)
+
+
+def decimal_features(applications: DataFrame, tables: Tables) -> tuple[DataFrame, list[str]]:
+    """The target and every double column of :func:`join_history`, infinities still in, and those columns' names."""
+    blocks = _fixed_blocks(spread(applications, APPLICANT), tables)
+    names = [name for block in blocks for name in double_columns(block.table, without=[TARGET])]
+    return _join_packed(blocks).unpack([TARGET, *names]), names
 
 
 def encode_features(
     tables: Tables, applications: DataFrame, encoding: ApplicationEncoding, levels: Mapping[str, Vocabulary]
 ) -> Block:
     """All six blocks joined, level columns included. Fixed columns come first, and infinities become null."""
-    builds = [partial(history_block, tables, name, levels) for name in HISTORY_BLOCKS]
-    root, *history = in_parallel(tables.spark, [partial(encoding.block, applications), *builds])
-    joined = Block(
-        join_blocks(root.table, (block.table for block in history), APPLICANT),
-        [name for block in (root, *history) for name in block.level_columns],
-    )
-    doubles = set(double_columns(joined.table))
-    fixed = (
-        f"{finite(quoted(name))} AS {quoted(name)}" if name in doubles else quoted(name) for name in joined.fixed_columns
-    )
-    return joined._replace(table=joined.table.selectExpr(*fixed, *map(quoted, joined.level_columns)))
+    history = [partial(history_block, tables, name, levels) for name in HISTORY_BLOCKS]
+    blocks = in_parallel(tables.spark, [partial(encoding.block, spread(applications, APPLICANT)), *history])
+    fixed = dict.fromkeys(name for block in blocks for name in block.fixed_columns)
+    level_columns = [name for block in blocks for name in block.level_columns]
+    return Block(_join_packed(blocks, finite).unpack([*fixed, *level_columns]), level_columns)
+
+
+def _join_packed(blocks: Sequence[Block], read: Callable[[str], str] | None = None) -> Packed:
+    root, *history = packed = [Packed.of(block.table, f"_block_{n}", read) for n, block in enumerate(blocks)]
+    columns = {name: sql for block in packed for name, sql in block.columns.items()}
+    return Packed(join_blocks(root.table, (block.table for block in history), APPLICANT), columns)

@@ -103,7 +103,7 @@ def applicant_dashboard_extract(
 
     with OutputFolder(spark, output_dir).publish("dashboard") as edition:
         scores = edition.write_table("scores", model.score(shown, threshold))
-        attributions = edition.write_table("attributions", explain.tree_attributions(spread(scores), APPLICANT, model))
+        attributions = edition.write_table("attributions", explain.tree_attributions(spread(scores, APPLICANT), APPLICANT, model))
         impact = edition.write_table("impact", explain.attribution_impact(attributions, n_viewed))
         numbers = ["target_prob", *(row.feature for row in impact.collect())]
 

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.functions.names import clean_name, name_collisions
+from riskweave.functions.scalars import quoted
 from riskweave.learning.matrix import assemble, nonzero_cells
 from riskweave.learning.splits import DEFAULT_SEED, sample_exact
-from riskweave.operators.columns import double_columns, numeric_columns, per_slot, split_labelled
+from riskweave.operators.columns import double_columns, numeric_columns, per_slot, split_labelled, with_expressions
 from riskweave.operators.impute import Imputation
 from riskweave.operators.missing import count_gaps
-from riskweave.operators.normalize import Normalization, fit_normalization
+from riskweave.operators.normalize import FitData, Normalization, fit_normalization
 from riskweave.operators.roles import Roles
-from riskweave.operators.scaling import transform_columns
 from riskweave.plans.features import store_application_block, store_feature_table
 from riskweave.plans.normalization import NORMALIZATION_FIELDS
 from riskweave.plans.quality import rules_for, store_imputation
@@ -62,6 +62,13 @@ class Dataset:
         }
 
 
+def make_model_ready(applicants: DataFrame, imputation: Imputation, steps: Iterable[Normalization]) -> DataFrame:
+    """Drop, fill and normalise a feature table in one projection; it holds no NaN or infinity to clear first."""
+    columns = {name: imputation.filled(name, f"double({quoted(name)})") for name in feature_columns(applicants)}
+    columns |= {step.feature: step.apply(columns[step.feature]) for step in steps}
+    return with_expressions(imputation.drop(applicants), columns)
+
+
 def prepare_dataset(tables: Tables, outputs: OutputFolder, mode: str = "forced") -> Dataset:
     """Assemble, impute and normalise. A stage that was finished on the same inputs is not run again."""
     rules = rules_for(tables, mode)
@@ -72,14 +79,14 @@ def prepare_dataset(tables: Tables, outputs: OutputFolder, mode: str = "forced")
 
     def normalize(edition: Edition) -> None:
         roles = Roles(**features.read_json("roles"))
-        filled = Imputation(**imputation.read_json("imputation")).transform(applicants, untouched=NON_FEATURES)
+        treatment = Imputation(**imputation.read_json("imputation"))
         quantities = [
             name
-            for name in feature_columns(filled)
+            for name in feature_columns(applicants)
             if name != "code_gender" and not name.startswith("flag_") and name not in roles.indicators
         ]
-        steps = fit_normalization(filled, quantities, IS_LABELLED)
-        stored = edition.write_table("rows", transform_columns(filled, steps))
+        steps = fit_normalization(FitData(treatment.drop(applicants), IS_LABELLED, treatment.fills), quantities)
+        stored = edition.write_table("rows", make_model_ready(applicants, treatment, steps))
         edition.write_json("normalization", steps)
         edition.write_json("categorical", roles.categorical)
         gaps = count_gaps(stored, feature_columns(stored)).collect()
@@ -106,7 +113,7 @@ def model_ready_dataset(
     gaps = count_gaps(imputation.drop(applicants), [name for name in double_columns(applicants, [TARGET]) if name in fixed])
 
     def export(edition: Edition) -> None:
-        edition.write_csv("rows", dataset.rows())
+        edition.write_csv("rows", dataset.rows(), all_finite=True)
 
     counts, _ = in_parallel(spark, [gaps.collect, partial(outputs.stage, f"export_{mode}", dataset.normalized.path, export)])
     steps = {saved["feature"]: Normalization.from_json(saved).summary() for saved in parameters["normalization"]}

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import quoted
-from riskweave.learning.matrix import Standardizer, number_array
+from riskweave.learning.matrix import Standardizer, centred_array
 from riskweave.operators import normalize, scaling
-from riskweave.operators.columns import double_columns, long_form, per_slot, string_columns
+from riskweave.operators.columns import double_columns, long_form, materialize_wide, per_slot, string_columns
 from riskweave.operators.encode import Vocabulary, level_counts
+from riskweave.operators.normalize import FitData
 from riskweave.operators.pca import Components
-from riskweave.plans.blocks import join_history
-from riskweave.runtime import in_parallel, local_frame, materialize, materialize_columns
+from riskweave.plans.blocks import decimal_features
+from riskweave.runtime import in_parallel, local_frame, materialize
 from riskweave.sources.outputs import Edition, OutputFolder
 from riskweave.sources.tables import APPLICANT, IS_LABELLED, TARGET, Tables
 
@@ -47,7 +48,7 @@ def amplitude_rescale(spark: SparkSession, input_dir: str, output_dir: str | Non
 def skew_correct(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search the logarithm that removes each heavily skewed feature's skew, and deliver the transformed values."""
     applications = Tables(spark, input_dir).applications()
-    logs = normalize.fit_log_transforms(applications, double_columns(applications), IS_LABELLED)
+    logs = normalize.fit_log_transforms(FitData(applications, IS_LABELLED), double_columns(applications, [TARGET]))
     with OutputFolder(spark, output_dir).publish("unskewed") as edition:
         edition.write_table("rows", scaling.transform_columns(applications, logs))
         edition.write_json("parameters", logs)
@@ -77,7 +78,7 @@ def robust_scale(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def _store_normalized(applications: DataFrame, edition: Edition) -> tuple[DataFrame, list[normalize.Normalization]]:
-    steps = normalize.fit_normalization(applications, double_columns(applications, without=[TARGET]), IS_LABELLED)
+    steps = normalize.fit_normalization(FitData(applications, IS_LABELLED), double_columns(applications, [TARGET]))
     edition.write_json("normalization", steps)
     return edition.write_table("rows", scaling.transform_columns(applications, steps)), steps
 
@@ -112,7 +113,7 @@ def denormalize(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return restore(edition)
 
 
-def _fit_indicator_weights(labelled: DataFrame) -> tuple[Vocabulary, list[scaling.IndicatorWeight]]:
+def _fit_indicator_weights(labelled: DataFrame) -> tuple[Vocabulary, list[scaling.StandardScale]]:
     levels = Vocabulary.fit(labelled)
     return levels, scaling.fit_indicator_weights(levels.encode(labelled), levels.names)
 
@@ -140,7 +141,7 @@ def pca_reduce(spark: SparkSession, input_dir: str, output_dir: str | None = Non
         spark,
         [lambda: Standardizer(double_columns(labelled, [TARGET])).fit(labelled), lambda: _fit_indicator_weights(labelled)],
     )
-    values = number_array([*standardizer.expressions(), *(w.apply(quoted(w.feature)) for w in weights)], missing=0.0)
+    values = centred_array([*standardizer.scales, *weights])
     points = levels.encode(labelled).select(APPLICANT, values.alias("point"))
     components = Components.fit(points, F.col("point"), variance)
     with OutputFolder(spark, output_dir).publish("components") as edition:
@@ -157,9 +158,9 @@ def pca_reduce(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 def feature_table_pca_variance(spark: SparkSession, input_dir: str, *, variance: float = 0.95) -> DataFrame:
     """Find how many principal components the standardised wide table needs to keep ``variance``."""
     tables = Tables(spark, input_dir)
-    features = join_history(tables.labelled(), tables)
-    stored = materialize_columns(features.selectExpr(*double_columns(features, without=[TARGET])))
-    shares = Components.fit(stored, Standardizer(stored.columns).fit(stored).points(), variance).explained
+    features, columns = decimal_features(tables.labelled(), tables)
+    stored = materialize_wide(features)
+    shares = Components.fit(stored, Standardizer(columns).fit(stored).points(), variance).explained
     records = (
         {"component": number, "explained": share, "cumulative": cumulative}
         for number, (share, cumulative) in enumerate(zip(shares, accumulate(shares), strict=True), start=1)

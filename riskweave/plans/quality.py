@@ -13,8 +13,8 @@ from riskweave.operators.columns import double_columns, long_form, name_slots, n
 from riskweave.operators.impute import Imputation, PolicyEntry
 from riskweave.operators.missing import MissingColumn, audit_infinities, profile_missing
 from riskweave.operators.quantiles import LOWER_FENCE, UPPER_FENCE, approximate_quantiles
-from riskweave.plans.blocks import join_history
-from riskweave.runtime import in_parallel, local_frame, materialize_columns
+from riskweave.plans.blocks import decimal_features
+from riskweave.runtime import in_parallel, local_frame
 from riskweave.sources.outputs import Edition, OutputFolder
 from riskweave.sources.tables import APPLICANT, NON_FEATURES, TARGET, Tables, require_columns
 
@@ -101,9 +101,7 @@ def impute_forced(spark: SparkSession, input_dir: str, output_dir: str | None =
 def inf_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the infinite values that zero denominators leave in the assembled features."""
     tables = Tables(spark, input_dir)
-    features = join_history(tables.applications(), tables)
-    columns = double_columns(features)
-    return audit_infinities(materialize_columns(features.selectExpr(*columns)), columns)
+    return audit_infinities(*decimal_features(tables.applications(), tables))
 
 
 def outlier_bounds(

@@ -82,7 +82,7 @@ def tree_attributions(spark: SparkSession, input_dir: str, *, model_name: str =
     """Explain every new application's score under a stored model with exact Shapley values, in log-odds."""
     tables = Tables(spark, input_dir)
     model = Ensemble.load(tables["model_trees"], model_name)
-    return explain.tree_attributions(spread(tables["application_test"]), APPLICANT, model)
+    return explain.tree_attributions(spread(tables["application_test"], APPLICANT), APPLICANT, model)
 
 
 def attribution_impact(spark: SparkSession, input_dir: str, *, model_name: str = INTAKE_MODEL, top: int = 10) -> DataFrame:

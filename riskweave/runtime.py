@@ -57,13 +57,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_columns(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, so that later passes read only their columns."""
-    path = new_shared_path(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect fitted state whose size depends on the data; more than ``limit`` rows is an error."""
     rows = df.limit(limit + 1).collect()
@@ -78,10 +71,10 @@ def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core work before a costly per-row step; a large stored input is left as it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
 
 
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8) -> list[T]:

@@ -20,12 +20,15 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, separator: str = EXPORT_SEPARATOR) -> None:
-    """Write one UTF-8 file per partition. Null, NaN and empty text all become an empty field."""
+def write_csv(df: DataFrame, path: str, separator: str = EXPORT_SEPARATOR, all_finite: bool = False) -> None:
+    """Write one UTF-8 file per partition. Null, NaN and empty text all become an empty field.
+
+    Infinities are spelled ``inf`` and ``-inf``. A caller who knows ``all_finite`` spares a test per cell.
+    """
 
     def field(name: str, data_type: str) -> str:
         column = quoted(name)
-        if data_type in ("double", "float"):
+        if data_type in ("double", "float") and not all_finite:
             number = f"string({nan_to_null(column)})"
             return f"CASE {column} WHEN {INFINITY} THEN 'inf' WHEN -{INFINITY} THEN '-inf' ELSE {number} END"
         return f"IF({column} = '', NULL, {column})" if data_type == "string" else column

@@ -53,9 +53,9 @@ class Edition:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path_of(f"{name}.parquet"))
 
-    def write_csv(self, name: str, df: DataFrame) -> str:
+    def write_csv(self, name: str, df: DataFrame, all_finite: bool = False) -> str:
         """Store ``df`` as a folder of headed semicolon CSV files and return its path."""
-        write_csv(df, self.path_of(f"{name}.csv"))
+        write_csv(df, self.path_of(f"{name}.csv"), all_finite=all_finite)
         return self.path_of(f"{name}.csv")
 
     def write_json(self, name: str, value: Any) -> None:
