@@ -14,22 +14,29 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.scalars import INFINITY, literal, nan_to_null, quoted
-from riskweave.operators.columns import per_slot
+from riskweave.functions.scalars import INFINITY, literal, nan_to_null
+from riskweave.operators.columns import as_array, per_slot
 from riskweave.operators.scaling import StandardScale, fit_standard
 
 
-def number_array(columns: Iterable[str], formula: str = "value", missing: float = math.nan) -> Column:
-    """Numeric columns as one array. ``formula`` is SQL over each finite ``value`` and its ``slot``."""
-    cells = f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)"
-    return F.expr(f"transform({cells}, (value, slot) -> IF(abs(value) < {INFINITY}, {formula}, {literal(missing)}))")
+def _map_finite(array: str, formula: str, missing: float) -> Column:
+    return F.expr(f"transform({array}, (value, slot) -> IF(abs(value) < {INFINITY}, {formula}, {literal(missing)}))")
 
 
-def centred_array(scales: Sequence[StandardScale]) -> Column:
-    """The scaled columns as one array, in which a missing value or a column that never varied is 0."""
+def number_array(columns: Iterable[str], missing: float = math.nan) -> Column:
+    """Numeric columns as one array, with ``missing`` in place of null, NaN and infinities."""
+    return _map_finite(as_array(columns), "value", missing)
+
+
+def centred_array(scales: Sequence[StandardScale], array: str | None = None) -> Column:
+    """The scaled columns as one array, in which a missing value or a column that never varied is 0.
+
+    ``array`` names the column that holds them, if they form an array already.
+    """
     centers = per_slot(scale.center if scale.varies else 0.0 for scale in scales)
     spreads = per_slot(scale.spread if scale.varies else math.inf for scale in scales)
-    return number_array((scale.feature for scale in scales), f"(value - {centers}) / {spreads} + 0D", missing=0.0)
+    values = array or as_array(scale.feature for scale in scales)
+    return _map_finite(values, f"(value - {centers}) / {spreads} + 0D", missing=0.0)
 
 
 def identify(df: DataFrame, key: str, label: str) -> DataFrame:

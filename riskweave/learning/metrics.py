@@ -122,9 +122,10 @@ def roc_points(thresholds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     is_first = "tp = positives AND fp = negatives"
     repeats_step = "positives <=> next_lower.positives AND negatives <=> next_lower.negatives"
     point, origin = "struct(threshold, tp, fp)", "struct(threshold + 1 AS threshold, 0L AS tp, 0L AS fp)"
+    points = f"inline(IF({is_first}, array({origin}, {point}), array({point})))"
     return (
         thresholds.where(f"n_positive > 0 AND n_negative > 0 AND ({is_first} OR NOT ({repeats_step}))")
-        .selectExpr(*keys, "n_positive", "n_negative", f"inline(IF({is_first}, array({origin}, {point}), array({point})))")
+        .selectExpr(*keys, "n_positive", "n_negative", points)
         .selectExpr("*", "try_divide(tp, n_positive) AS tpr", "try_divide(fp, n_negative) AS fpr")
     )
 
@@ -165,5 +166,8 @@ def confusion_counts(scored: DataFrame, keys: Sequence[str], threshold: float =
     predicted = predicted_class(finite("score"), threshold)
     cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
     return scored.groupBy(*keys).agg(
-        *(F.expr(f"count_if({predicted} = {said} AND label = {true}) AS {name}") for name, (said, true) in cells.items())
+        *(
+            F.expr(f"count_if({predicted} = {said} AND label = {true}) AS {name}")
+            for name, (said, true) in cells.items()
+        )
     )

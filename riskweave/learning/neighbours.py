@@ -27,8 +27,6 @@ MIN_CELLS = 6
 QUERIES_PER_TILE = 4096
 MEMBERS_PER_TILE = 32768
 
-DEFAULT_REACH = 0.25
-
 _PRODUCTS_AT_ONCE = 2**20
 
 
@@ -39,7 +37,7 @@ def nearest_neighbours(
     *,
     carry: Sequence[str] = (),
     where: str = "true",
-    reach: float = DEFAULT_REACH,
+    reach: float | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest other points of each point that satisfies ``where``.
@@ -49,8 +47,9 @@ def nearest_neighbours(
     ``distance``, and ``neighbour_no`` from 1, with ties going to the lower identity.
 
     A point searches the cells whose border lies within ``reach`` times the distance of its k-th
-    neighbour at home. A reach of 1 is exact. In many dimensions a neighbour is almost never straight
-    across a border, so far less finds nearly all of them. A table of few points is one cell.
+    neighbour at home. A reach of 1 is exact. In d dimensions a neighbour lies only about ``1 / sqrt(d)``
+    of its distance towards any one border, so the default of twice that finds some 97% of the true
+    neighbours, and nearly as close ones for the rest. A table of few points is a single cell.
     """
     columns = [*identity, *carry]
     n_points, width = points.selectExpr("count(*)", "max(size(point))").first()
@@ -58,7 +57,8 @@ def nearest_neighbours(
     needed = list(dict.fromkeys([*columns, "point"]))
     points = points.selectExpr(*needed, f"{where} AS _asks", f"{INFINITY} AS radius")
     if n_cells < MIN_CELLS:
-        placed = points.withColumn("cell", F.lit(0))
+        # Not a literal, which Catalyst would fold out of the join on cells.
+        placed = points.withColumn("cell", F.expr("0 * size(point)"))
         return _closest(_search(placed.where("_asks"), placed, identity, columns, k), identity, k)
 
     centres = _fit_centres(points, identity, n_cells, n_points, seed)
@@ -73,7 +73,7 @@ def nearest_neighbours(
     visitors = materialize(
         queries.join(radii, list(identity), "left")
         .withColumn("radius", F.coalesce("distance", "radius"))
-        .withColumn("cells", _cells_within(centres, reach))
+        .withColumn("cells", _cells_within(centres, min(2 / math.sqrt(width), 1.0) if reach is None else reach))
     )
     abroad = _search(visitors.withColumn("cell", F.explode("cells")), members, identity, columns, k)
     return _closest(at_home.drop("neighbour_no").unionByName(abroad), identity, k)
@@ -100,18 +100,18 @@ def _search(queries: DataFrame, members: DataFrame, identity: Sequence[str], col
     n_tasks = max(min(n_tiles, 2 * spark.sparkContext.defaultParallelism), n_tiles // 64, 1)
 
     def tiles(side: DataFrame, split: str, repeated: str):
-        sized = side.join(F.broadcast(shards), "cell") if len(cells) != 1 else side.withColumns(
-            {name: F.lit(value) for name, value in cells[0].items() if name != "cell"}
-        ).where(F.col("cell") == cells[0]["cell"])
         keys = "cell", "query_shard", "member_shard"
         return (
-            sized.withColumn(split, F.expr(f"int(pmod({seeded_hash(0, *identity)}, n_{split}))"))
+            side.join(F.broadcast(shards), "cell")
+            .withColumn(split, F.expr(f"int(pmod({seeded_hash(0, *identity)}, n_{split}))"))
             .withColumn(repeated, F.expr(f"explode(sequence(0, n_{repeated} - 1))"))
             .selectExpr(*(f"{name} AS {name}" for name in dict.fromkeys([*keys, *columns, "point", "radius"])))
             .repartition(n_tasks, *keys)
             .groupBy(*keys)
         )
 
+    schema = members.selectExpr(*columns, *(f"{c} AS neighbour_{c}" for c in columns), "0D AS distance").schema
+
     def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
         held = held.sort_by([(name, "ascending") for name in identity])
         own, found, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
@@ -120,12 +120,10 @@ def _search(queries: DataFrame, members: DataFrame, identity: Sequence[str], col
             own, found, distance = _nearest(to_matrix(asking["point"]), to_matrix(held["point"]), k + 1)
         near = distance <= asking["radius"].to_numpy()[own]
         pairs = [*asking.select(columns).take(own[near]), *held.select(columns).take(found[near]), distance[near]]
-        return pa.table(pairs, names=[*columns, *(f"neighbour_{name}" for name in columns), "distance"])
+        return pa.table(pairs, names=schema.names)
 
-    types = dict(members.dtypes)
-    schema = [f"{prefix}{name} {types[name]}" for prefix in ("", "neighbour_") for name in columns]
     paired = tiles(queries, "query_shard", "member_shard").cogroup(tiles(members, "member_shard", "query_shard"))
-    return paired.applyInArrow(search_tile, ", ".join([*schema, "distance double"]))
+    return paired.applyInArrow(search_tile, schema)
 
 
 def _closeness(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

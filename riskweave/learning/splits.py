@@ -14,7 +14,9 @@ from riskweave.operators.ranks import with_random_rank, with_rank
 DEFAULT_SEED = 1001
 
 
-def with_folds(df: DataFrame, key: str, n_folds: int, seed: int, within: Sequence[str] = (), name: str = "fold") -> DataFrame:
+def with_folds(
+    df: DataFrame, key: str, n_folds: int, seed: int, within: Sequence[str] = (), name: str = "fold"
+) -> DataFrame:
     """Deal the rows into folds from 1, whose sizes differ by at most 1 in each group of ``within``.
 
     Stratify by passing the label, which must not be null. Every group is shuffled afresh.

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,8 +122,8 @@ class Ensemble:
             for position, name in enumerate(self.features)
         ]
 
-    def to_table(self, model_name: str, training: DataFrame, inputs: Column) -> DataFrame:
-        """The model in its stored form, with covers counted on ``training``."""
+    def to_table(self, model_name: str, training: DataFrame) -> DataFrame:
+        """The model in its stored form, with covers counted on the model matrix ``training``."""
         trees = [(fold, tree) for fold, fold_trees in self.folds.items() for tree in fold_trees]
         numbered = [[node._replace(leaf_value=at) for at, node in enumerate(tree)] for _, tree in trees]
 
@@ -135,7 +136,8 @@ class Ensemble:
             counts = np.concatenate(totals)
             yield pa.record_batch({"node": np.arange(len(counts)), "n": counts})
 
-        counted = training.select(inputs.alias("inputs")).mapInArrow(arrivals, "node bigint, n bigint")
+        inputs = training.select(vector_to_array("features").alias("inputs"))
+        counted = inputs.mapInArrow(arrivals, "node bigint, n bigint")
         reached, node_numbers, records = dict(counted.groupBy("node").sum("n").collect()), count(), []
         for tree_id, (fold, tree) in enumerate(trees, start=1):
             covers = [max(reached.get(next(node_numbers), 0), 1) for _ in tree]

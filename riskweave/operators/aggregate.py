@@ -22,7 +22,8 @@ STATISTICS = {
     "max": "max({value})",
     "mean": nan_to_null("avg({value})"),
     "sum": nan_to_null("coalesce(sum({value}), 0D)"),
-    "var": nan_to_null("var_samp({value})"),
+    # Merging partial moments leaves rounding noise, which must not make a constant look as if it varied.
+    "var": nan_to_null("var_samp({value}) * int(min({value}) < max({value}))"),
     "size": "count({row})",
     "count": "count({value})",
     "nunique": "count(DISTINCT {value})",

@@ -45,13 +45,16 @@ def approximate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def measure(name: str, df: DataFrame) -> DataFrame:
+        hashes = df.selectExpr(
+            *(f"IF({x} IS NULL, NULL, xxhash64({x})) AS {quoted(c)}" for c, x in _comparable_values(df).items())
+        )
         columns = ", ".join(
-            f"""struct({literal(column)} AS column_name, count(*) AS n_rows, count(*) - count({value}) AS n_missing,
-                       hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {_SKETCH_BITS}))
-                       AS approx_distinct)"""
-            for column, value in _comparable_values(df).items()
+            f"""struct({literal(column)} AS column_name, count(*) AS n_rows,
+                       count(*) - count({quoted(column)}) AS n_missing,
+                       hll_sketch_estimate(hll_sketch_agg({quoted(column)}, {_SKETCH_BITS})) AS approx_distinct)"""
+            for column in df.columns
         )
-        sketched = df.selectExpr(f"array({columns}) AS columns")
+        sketched = hashes.selectExpr(f"array({columns}) AS columns")
         return sketched.selectExpr(f"{literal(name)} AS table_name", "inline(columns)")
 
     estimates = union_by_name(measure(name, df) for name, df in tables.items())

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from riskweave.functions.scalars import array_literal, finite, literal, nan_to_null, quoted
-from riskweave.runtime import local_frame, materialize
+from riskweave.runtime import local_frame
 
 
 
@@ -66,32 +65,9 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-class Packed(NamedTuple):
-    """A table whose double columns travel as one array, and the SQL that gives back each original column.
-
-    Spark generates, compiles and runs code per column for every operator that a row passes. An array
-    is copied as one block of bytes, which makes joins and checkpoints of wide rows much cheaper.
-    """
-
-    table: DataFrame
-    columns: dict[str, str]
-
-    @classmethod
-    def of(cls, df: DataFrame, name: str = "_doubles", read: Callable[[str], str] | None = None) -> Packed:
-        places = {column: f"{name}[{place}]" for place, column in enumerate(double_columns(df))}
-        array = f"array({', '.join(map(quoted, places))})"
-        packed = array if read is None else f"transform({array}, x -> {read('x')})"
-        table = df.selectExpr(*(quoted(column) for column in df.columns if column not in places), f"{packed} AS {name}")
-        return cls(table, {column: places.get(column, quoted(column)) for column in df.columns})
-
-    def unpack(self, order: Iterable[str] | None = None) -> DataFrame:
-        return self.table.selectExpr(*(f"{self.columns[name]} AS {quoted(name)}" for name in order or self.columns))
-
-
-def materialize_wide(df: DataFrame) -> DataFrame:
-    """Checkpoint a table of many double columns."""
-    packed = Packed.of(df)
-    return packed._replace(table=materialize(packed.table)).unpack()
+def as_array(columns: Iterable[str]) -> str:
+    """SQL for numeric columns as one array of doubles."""
+    return f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)"
 
 
 def long_form(
@@ -103,12 +79,19 @@ def long_form(
     before the shuffle. ``read`` is applied after unpivoting, so the plan stays small however wide
     the table is. The columns must be all numbers or all text.
     """
-    cells = df.selectExpr(*keep, f"array({', '.join(map(quoted, columns)) or 'NULL'}) AS _cells")
+    values = explode_cells(df, f"array({', '.join(map(quoted, columns)) or 'NULL'})", keep, read)
+    return values if columns else values.where("false")
+
+
+def explode_cells(
+    df: DataFrame, array: str, keep: Sequence[str] = (), read: Callable[[str], str] = finite
+) -> DataFrame:
+    """:func:`long_form` of columns that already form one non-empty array, given as SQL."""
+    cells = df.selectExpr(*keep, f"{array} AS _cells")
     kept = [quoted(name) for name in cells.columns[:-1]]
-    # The array is never empty; the outer variant only stops Catalyst from building it twice to check that.
+    # The outer variant only stops Catalyst from building the array twice to check that it is not empty.
     rows = cells.selectExpr(*kept, "posexplode_outer(_cells) AS (slot, value)")
-    values = rows.selectExpr(*kept, "slot", f"{read('value')} AS value")
-    return values if columns else values.where("false")
+    return rows.selectExpr(*kept, "slot", f"{read('value')} AS value")
 
 
 def per_slot(values: Iterable[str | float | bool | None], element_type: str = "DOUBLE") -> str:

@@ -42,7 +42,11 @@ def _test_cells(cells: DataFrame, pairs: Sequence[tuple[str, str]], alpha: float
     return (
         name_pairs(tests, pairs, "feature_a", "feature_b")
         .selectExpr(
-            "feature_a", "feature_b", "coalesce(total, 0) AS n", "IF(dof > 0, chi2, 0D) AS chi2", "coalesce(dof, 0) AS dof"
+            "feature_a",
+            "feature_b",
+            "coalesce(total, 0) AS n",
+            "IF(dof > 0, chi2, 0D) AS chi2",
+            "coalesce(dof, 0) AS dof",
         )
         .withColumn("p_value", p_value(chi_square_tail, "chi2", "dof"))
         .withColumn("independent", F.col("p_value") >= alpha)

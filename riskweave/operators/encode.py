@@ -168,13 +168,10 @@ def coerce_labels(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
 
     Returns the converted table and a report with one row per column.
     """
-
-    def number(column: str) -> str:
-        return nan_to_null(f"try_cast({column} AS DOUBLE)")
-
+    numbers = with_expressions(df, {name: nan_to_null(f"try_cast({quoted(name)} AS DOUBLE)") for name in columns})
     # Above 2^53 a double no longer tells neighbouring integers apart.
     whole = f"abs(value) <= {literal(2.0**53)} AND value = rint(value)"
-    evidence = long_form(df, columns, read=number).groupBy("slot").agg(
+    evidence = long_form(numbers, columns, read=nan_to_null).groupBy("slot").agg(
         F.expr("count(value) AS n"),
         F.expr(f"count_if(NOT ({whole})) AS n_odd"),
         F.expr("min(value) AS low"),
@@ -191,4 +188,4 @@ def coerce_labels(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
         )
     )
     types = report.select("column_name", "label_type").collect()
-    return with_expressions(df, {name: f"{kind}({number(quoted(name))})" for name, kind in types}), report
+    return with_expressions(numbers, {name: f"{kind}({quoted(name)})" for name, kind in types}), report

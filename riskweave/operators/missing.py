@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import INFINITY, nan_to_null, quoted
-from riskweave.operators.columns import long_form, name_slots, numeric_columns, per_slot, union_by_name
+from riskweave.operators.columns import (
+    as_array,
+    explode_cells,
+    long_form,
+    name_slots,
+    numeric_columns,
+    per_slot,
+    union_by_name,
+)
 from riskweave.operators.encode import as_level
 from riskweave.operators.quantiles import LOWER_FENCE, UPPER_FENCE, exact_quantiles
 from riskweave.runtime import materialize
@@ -22,23 +30,25 @@ QUANTITY_PATTERNS = (
 AS_CATEGORY = "NaN as a category"
 
 
-def count_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric ``feature``: ``n_rows``, ``n_missing`` (null or NaN), ``n_plus_inf`` and ``n_minus_inf``."""
+def count_gaps(df: DataFrame, columns: Sequence[str], array: str | None = None) -> DataFrame:
+    """Per numeric ``feature``: ``n_rows``, ``n_missing`` (null or NaN), ``n_plus_inf`` and ``n_minus_inf``.
+
+    ``array`` names the column that holds the features, if they form an array already.
+    """
     conditions = {
         "n_rows": "true",
         "n_missing": "value IS NULL",
         "n_plus_inf": f"value = {INFINITY}",
         "n_minus_inf": f"value = -{INFINITY}",
     }
-    counts = long_form(df, columns, read=nan_to_null).groupBy("slot").agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    )
+    values = explode_cells(df, array or as_array(columns), read=nan_to_null)
+    counts = values.groupBy("slot").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
     return name_slots(counts, columns).selectExpr("feature", *(f"coalesce({n}, 0) AS {n}" for n in conditions))
 
 
-def audit_infinities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The infinite values per ``feature``, their share of the rows, and their total in all columns."""
-    return count_gaps(df, columns).selectExpr(
+def audit_infinities(gaps: DataFrame) -> DataFrame:
+    """From :func:`count_gaps`: the infinite values per feature, their share of the rows, and their grand total."""
+    return gaps.selectExpr(
         "feature",
         "n_plus_inf",
         "n_minus_inf",

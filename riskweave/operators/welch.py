@@ -81,7 +81,8 @@ def welch_groups(ranked: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
         links = materialize(links)
         onward = links.selectExpr("mean_rank AS link", "link AS onward")
         links = links.join(onward, "link").selectExpr("mean_rank", "n_alike", "onward AS link")
-    return ranked.join(links.selectExpr("mean_rank", "int(n_alike) AS n_alike", "int(link) AS welch_group"), "mean_rank")
+    groups = links.selectExpr("mean_rank", "int(n_alike) AS n_alike", "int(link) AS welch_group")
+    return ranked.join(groups, "mean_rank")
 
 
 def _tiles_within_reach(moments: DataFrame, alpha: float) -> DataFrame:

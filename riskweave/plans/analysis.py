@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.operators import anova, contingency, correlation, welch
-from riskweave.operators.columns import double_columns, long_form, materialize_wide, numeric_columns, string_columns
+from riskweave.operators.columns import double_columns, long_form, numeric_columns, string_columns
 from riskweave.operators.moments import SIGNIFICANCE, describe, with_normality
 from riskweave.plans.blocks import PAYMENT_PLAN, decimal_features
 from riskweave.runtime import local_frame, materialize
@@ -18,7 +18,7 @@ from riskweave.sources.tables import NON_FEATURES, TARGET, Tables
 def normality_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test every decimal application column for normality, overall and within each class."""
     applications = Tables(spark, input_dir)["application_train"]
-    columns = double_columns(applications, without=[TARGET])
+    columns = double_columns(applications)
     subsets = f"explode(array('all', CASE {TARGET} WHEN 0 THEN 'repaid' WHEN 1 THEN 'defaulted' END)) AS subset"
     values = long_form(applications.selectExpr("*", subsets), columns, ["subset"])
     wanted = (
@@ -74,13 +74,14 @@ def anova_report(
     alpha: float = SIGNIFICANCE,
 ) -> DataFrame:
     """Analyse a number across its top categories: box figures, normality, variances, groups, F test and trend."""
-    return anova.anova_report(anova.grouped_values(Tables(spark, input_dir)[table], category, number), n_categories, alpha)
+    values = anova.grouped_values(Tables(spark, input_dir)[table], category, number)
+    return anova.anova_report(values, n_categories, alpha)
 
 
 def welch_test(spark: SparkSession, input_dir: str, *, alpha: float = SIGNIFICANCE) -> DataFrame:
     """Test for every decimal column whether defaulted and repaid applications have the same mean."""
     applications = Tables(spark, input_dir)["application_train"]
-    return welch.welch_tests(applications, double_columns(applications, without=[TARGET]), TARGET, alpha)
+    return welch.welch_tests(applications, double_columns(applications), TARGET, alpha)
 
 
 def welch_groups(
@@ -101,7 +102,7 @@ def welch_groups(
 def mean_trend(spark: SparkSession, input_dir: str, *, category: str = "occupation_type") -> DataFrame:
     """Fit a straight trend through the ranked category means of every decimal application column."""
     applications = Tables(spark, input_dir)["application_train"]
-    return anova.mean_trends(applications, category, double_columns(applications, without=[TARGET]))
+    return anova.mean_trends(applications, category, double_columns(applications))
 
 
 def _payments_by_plan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -126,7 +127,9 @@ def pearson_fit(spark: SparkSession, input_dir: str, *, table: str = "credit_car
     return correlation.pearson_fits(rows, numeric_columns(rows, without=NON_FEATURES))
 
 
-def histogram(spark: SparkSession, input_dir: str, *, table: str = "installments_payments", bins: int = 100) -> DataFrame:
+def histogram(
+    spark: SparkSession, input_dir: str, *, table: str = "installments_payments", bins: int = 100
+) -> DataFrame:
     """Count the values of every decimal column in equal-width bins; by default, of the payments."""
     rows = Tables(spark, input_dir)[table]
     return correlation.histograms(rows, double_columns(rows), bins)
@@ -136,4 +139,4 @@ def feature_screening(spark: SparkSession, input_dir: str) -> DataFrame:
     """Screen every assembled numeric feature for completeness, spread and association with default."""
     tables = Tables(spark, input_dir)
     features, columns = decimal_features(tables.labelled(), tables)
-    return correlation.screen_features(materialize_wide(features), columns, TARGET)
+    return correlation.screen_features(materialize(features), columns, TARGET, array="values")

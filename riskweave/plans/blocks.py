@@ -7,17 +7,17 @@ columns depend on a :class:`Vocabulary` fitted on the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskweave.functions.scalars import finite, positive_part, ratio, sentinel_to_null
+from riskweave.functions.scalars import finite, positive_part, quoted, ratio, sentinel_to_null
 from riskweave.operators.aggregate import Rollup, aggregate_join, every_column, roll_up
 from riskweave.operators.columns import (
-    Packed,
+    as_array,
     clear_nan,
     double_columns,
     exclude_value,
@@ -104,6 +104,7 @@ PAYMENT_STATISTICS = {
 CARD_STATISTICS = ("min", "max", "mean", "sum", "var")
 
 _RATIO_INPUTS = sorted({name for pair in APPLICATION_RATIOS.values() for name in pair})
+_PREVIOUS_INPUTS = [name for name in PREVIOUS_STATISTICS if name != "app_credit_perc"]
 
 # The numeric and the text columns that each table must have.
 _NEEDED = {
@@ -111,7 +112,7 @@ _NEEDED = {
     "application_test": ([APPLICANT, *_RATIO_INPUTS], CODED_COLUMNS),
     "bureau": ([APPLICANT, "sk_id_bureau", *BUREAU_STATISTICS], ["credit_active"]),
     "bureau_balance": (["sk_id_bureau", *BUREAU_MONTH_STATISTICS], []),
-    "previous_application": ([APPLICANT, *sorted(PREVIOUS_STATISTICS.keys() - {"app_credit_perc"})], ["name_contract_status"]),
+    "previous_application": ([APPLICANT, *_PREVIOUS_INPUTS], ["name_contract_status"]),
     "pos_cash_balance": ([APPLICANT, *POS_STATISTICS], []),
     "installments_payments": (
         [APPLICANT, PAYMENT_PLAN, "days_instalment", "days_entry_payment", "amt_instalment", "amt_payment"],
@@ -144,7 +145,10 @@ class Block(NamedTuple):
         return [name for name in self.table.columns if name not in levels]
 
 
-def _history_block(rows: DataFrame, fixed: Sequence[Rollup], levels: Rollup) -> Block:
+def _history_block(
+    rows: DataFrame, fixed: Sequence[Rollup], indicators: Sequence[str], statistics: Sequence[str] = ("mean",)
+) -> Block:
+    levels = Rollup(fixed[0].prefix, dict.fromkeys(indicators, statistics))
     return Block(roll_up(rows, APPLICANT, *fixed, levels), [name for name, _, _ in levels.terms])
 
 
@@ -161,7 +165,7 @@ def bureau_block(
         Rollup("closed_", statistics, where="credit_active = 'Closed'"),
     ]
     shares = [*credit_levels.names, *(f"{name}_mean" for name in month_levels.names)]
-    return _history_block(credit_levels.encode(reported, keep=True), segments, Rollup("buro_", dict.fromkeys(shares, "mean")))
+    return _history_block(credit_levels.encode(reported, keep=True), segments, shares)
 
 
 def previous_block(applications: DataFrame, levels: Vocabulary = NO_LEVELS) -> Block:
@@ -172,13 +176,13 @@ def previous_block(applications: DataFrame, levels: Vocabulary = NO_LEVELS) -> B
         Rollup("approved_", PREVIOUS_STATISTICS, where="name_contract_status = 'Approved'"),
         Rollup("refused_", PREVIOUS_STATISTICS, where="name_contract_status = 'Refused'"),
     ]
-    return _history_block(levels.encode(rows, keep=True), segments, Rollup("prev_", dict.fromkeys(levels.names, "mean")))
+    return _history_block(levels.encode(rows, keep=True), segments, levels.names)
 
 
 def pos_block(balances: DataFrame, levels: Vocabulary = NO_LEVELS) -> Block:
     """Monthly delinquency on shop and cash loans."""
     fixed = Rollup("pos_", POS_STATISTICS, count=True)
-    return _history_block(levels.encode(balances), [fixed], Rollup("pos_", dict.fromkeys(levels.names, "mean")))
+    return _history_block(levels.encode(balances), [fixed], levels.names)
 
 
 def with_payment_gaps(payments: DataFrame) -> DataFrame:
@@ -196,13 +200,13 @@ def installment_block(payments: DataFrame, levels: Vocabulary = NO_LEVELS) -> Bl
     """How fully and how punctually instalments were paid."""
     fixed = Rollup("instal_", {PAYMENT_PLAN: "nunique"} | PAYMENT_STATISTICS, count=True)
     rows = with_payment_gaps(levels.encode(payments))
-    return _history_block(rows, [fixed], Rollup("instal_", dict.fromkeys(levels.names, "mean")))
+    return _history_block(rows, [fixed], levels.names)
 
 
 def card_block(balances: DataFrame, levels: Vocabulary = NO_LEVELS) -> Block:
     """Five statistics of whatever numeric columns the monthly card balances have."""
     fixed = Rollup("cc_", every_column(balances, CARD_STATISTICS, without=NON_FEATURES), count=True)
-    return _history_block(levels.encode(balances), [fixed], Rollup("cc_", dict.fromkeys(levels.names, CARD_STATISTICS)))
+    return _history_block(levels.encode(balances), [fixed], levels.names, CARD_STATISTICS)
 
 
 # Each history block's builder and the tables it reads, in the order of the feature table.
@@ -251,14 +255,12 @@ class ApplicationEncoding:
     def fit(cls, tables: Tables) -> ApplicationEncoding:
         check_inputs(tables, APPLICATION_TABLES)
         rows = eligible(tables.applications())
-        training_codes, scoring_codes, levels, flags = in_parallel(
-            tables.spark,
-            [
-                *(partial(Codes.fit, eligible(tables[name]), CODED_COLUMNS, [APPLICANT]) for name in APPLICATION_TABLES),
-                partial(Vocabulary.fit, rows, string_columns(rows, without=CODED_COLUMNS)),
-                partial(flag_columns, rows, without=NON_FEATURES),
-            ],
-        )
+        fits = [
+            *(partial(Codes.fit, eligible(tables[name]), CODED_COLUMNS, [APPLICANT]) for name in APPLICATION_TABLES),
+            partial(Vocabulary.fit, rows, string_columns(rows, without=CODED_COLUMNS)),
+            partial(flag_columns, rows, without=NON_FEATURES),
+        ]
+        training_codes, scoring_codes, levels, flags = in_parallel(tables.spark, fits)
         return cls(training_codes.then(scoring_codes), levels, flags)
 
     @classmethod
@@ -290,10 +292,13 @@ def join_history(applications: DataFrame, tables: Tables) -> DataFrame:
 
 
 def decimal_features(applications: DataFrame, tables: Tables) -> tuple[DataFrame, list[str]]:
-    """The target and every double column of :func:`join_history`, infinities still in, and those columns' names."""
-    blocks = _fixed_blocks(spread(applications, APPLICANT), tables)
-    names = [name for block in blocks for name in double_columns(block.table, without=[TARGET])]
-    return _join_packed(blocks).unpack([TARGET, *names]), names
+    """The target and, as the array ``values``, every double column of :func:`join_history`; and their names.
+
+    Infinities are still in.
+    """
+    joined, arrays = _join_packed(_fixed_blocks(spread(applications, APPLICANT), tables))
+    names = [name for packed in arrays.values() for name in packed]
+    return joined.selectExpr(TARGET, f"concat({', '.join(arrays)}) AS values"), names
 
 
 def encode_features(
@@ -302,12 +307,24 @@ def encode_features(
     """All six blocks joined, level columns included. Fixed columns come first, and infinities become null."""
     history = [partial(history_block, tables, name, levels) for name in HISTORY_BLOCKS]
     blocks = in_parallel(tables.spark, [partial(encoding.block, spread(applications, APPLICANT)), *history])
-    fixed = dict.fromkeys(name for block in blocks for name in block.fixed_columns)
+    joined, arrays = _join_packed(blocks)
+    cleared = with_expressions(joined, {array: f"transform({array}, x -> {finite('x')})" for array in arrays})
+    sources = {name: f"{array}[{place}]" for array, names in arrays.items() for place, name in enumerate(names)}
     level_columns = [name for block in blocks for name in block.level_columns]
-    return Block(_join_packed(blocks, finite).unpack([*fixed, *level_columns]), level_columns)
+    order = [*dict.fromkeys(name for block in blocks for name in block.fixed_columns), *level_columns]
+    return Block(cleared.selectExpr(*(f"{sources.get(n, quoted(n))} AS {quoted(n)}" for n in order)), level_columns)
+
+
+def _join_packed(blocks: Sequence[Block]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Join blocks with each one's double columns as a single array; also returns each array's columns.
+
+    Spark generates and runs code per column at every join, but copies an array as one run of bytes.
+    """
+    arrays = {f"_block_{number}": double_columns(block.table) for number, block in enumerate(blocks)}
 
+    def pack(block: Block, array: str) -> DataFrame:
+        others = (quoted(name) for name in block.table.columns if name not in arrays[array])
+        return block.table.selectExpr(*others, f"{as_array(arrays[array])} AS {array}")
 
-def _join_packed(blocks: Sequence[Block], read: Callable[[str], str] | None = None) -> Packed:
-    root, *history = packed = [Packed.of(block.table, f"_block_{n}", read) for n, block in enumerate(blocks)]
-    columns = {name: sql for block in packed for name, sql in block.columns.items()}
-    return Packed(join_blocks(root.table, (block.table for block in history), APPLICANT), columns)
+    root, *history = map(pack, blocks, arrays)
+    return join_blocks(root, history, APPLICANT), arrays

@@ -71,10 +71,12 @@ def summary(values: str, keys: str) -> str:
         FROM centred GROUP BY {keys}),
     shape AS (
         SELECT *, g1 * sqrt((m + 1) * (m + 3) / (6 * (m - 2))) AS y,
-               sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1 AS w,
+               sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3)
+                    / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1 AS w,
                (b2 - 3 * (m - 1) / (m + 1))
                    / sqrt(24 * m * (m - 2) * (m - 3) / ((m + 1) * (m + 1) * (m + 3) * (m + 5))) AS x,
-               6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9)) * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3))) AS s,
+               6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9))
+                   * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3))) AS s,
                6 + 8 / s * (2 / s + sqrt(1 + 4 / (s * s))) AS a
         FROM moments)
     SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,15 @@ def _feature_dictionary(features: DataFrame, on_form: Sequence[str], model: Ense
         for name in features.columns
         if name not in NON_FEATURES
     )
-    return local_frame(features.sparkSession, entries, "feature string, numeric boolean, in_model boolean, meaning string")
+    return local_frame(
+        features.sparkSession, entries, "feature string, numeric boolean, in_model boolean, meaning string"
+    )
+
+
+def _decisions(scores: DataFrame) -> DataFrame:
+    columns = APPLICANT, TARGET, "target_prob", "predicted"
+    ranked = with_rank(scores.select(*columns), [], [F.desc("target_prob"), APPLICANT], "place")
+    return ranked.selectExpr(*columns, "IF(predicted = 1, 'refuse', 'grant') AS decision", "place + 1 AS risk_rank")
 
 
 def _main_reasons(attributions: DataFrame, n_reasons: int) -> DataFrame:
@@ -103,22 +112,21 @@ def applicant_dashboard_extract(
 
     with OutputFolder(spark, output_dir).publish("dashboard") as edition:
         scores = edition.write_table("scores", model.score(shown, threshold))
-        attributions = edition.write_table("attributions", explain.tree_attributions(spread(scores, APPLICANT), APPLICANT, model))
+        explained = explain.tree_attributions(spread(scores, APPLICANT), APPLICANT, model)
+        attributions = edition.write_table("attributions", explained)
         impact = edition.write_table("impact", explain.attribution_impact(attributions, n_viewed))
         numbers = ["target_prob", *(row.feature for row in impact.collect())]
-
-        def summaries() -> DataFrame:
-            ranked = with_rank(scores.select(APPLICANT, TARGET, "target_prob", "predicted"), [], [F.desc("target_prob"), APPLICANT], "place")
-            decided = ranked.selectExpr("* EXCEPT (place, place_total)", "IF(predicted = 1, 'refuse', 'grant') AS decision", "place + 1 AS risk_rank")
-            return decided.join(_main_reasons(attributions, n_reasons), APPLICANT, "left")
-
         extracts = {
-            "applicants": summaries,
+            "applicants": lambda: _decisions(scores).join(_main_reasons(attributions, n_reasons), APPLICANT, "left"),
             "number_by_number": lambda: pearson_fits(scores, numbers),
             "category_by_number": lambda: one_way_tests(scores, categories, numbers),
             "category_by_category": lambda: chi_square_tests(scores, [*categories, "predicted"]),
             "histograms": lambda: histograms(scores, numbers, bins=20),
             "dictionary": lambda: _feature_dictionary(features, applications.columns, model),
         }
-        applicants, *_ = in_parallel(spark, [lambda name=name: edition.write_table(name, extracts[name]()) for name in extracts])
+
+        def store(name: str) -> DataFrame:
+            return edition.write_table(name, extracts[name]())
+
+        applicants, *_ = in_parallel(spark, [partial(store, name) for name in extracts])
     return applicants

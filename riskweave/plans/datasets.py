@@ -30,7 +30,9 @@ def feature_columns(applicants: DataFrame) -> list[str]:
     return numeric_columns(applicants, without=NON_FEATURES)
 
 
-def applicant_matrix(applicants: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def applicant_matrix(
+    applicants: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The model matrix of a table with one row per applicant; by default, of all its features."""
     return assemble(applicants, APPLICANT, TARGET, feature_columns(applicants) if columns is None else columns, keep)
 
@@ -110,12 +112,13 @@ def model_ready_dataset(
     parameters, applicants = dataset.parameters(), dataset.features.read_table("rows")
     imputation = Imputation(**parameters["imputation"])
     fixed = set(dataset.features.read_json("fixed_columns"))
-    gaps = count_gaps(imputation.drop(applicants), [name for name in double_columns(applicants, [TARGET]) if name in fixed])
+    gaps = count_gaps(imputation.drop(applicants), [name for name in double_columns(applicants) if name in fixed])
 
     def export(edition: Edition) -> None:
         edition.write_csv("rows", dataset.rows(), all_finite=True)
 
-    counts, _ = in_parallel(spark, [gaps.collect, partial(outputs.stage, f"export_{mode}", dataset.normalized.path, export)])
+    export_once = partial(outputs.stage, f"export_{mode}", dataset.normalized.path, export)
+    counts, _ = in_parallel(spark, [gaps.collect, export_once])
     steps = {saved["feature"]: Normalization.from_json(saved).summary() for saved in parameters["normalization"]}
     nulls_left = dataset.nulls_left()
     records = (
@@ -128,8 +131,9 @@ def model_ready_dataset(
         }
         for row in counts
     )
-    schema = "feature string, n_rows bigint, n_missing bigint, nulls_left bigint, nan_treatment string, fill_value double"
-    return local_frame(spark, records, f"{schema}, {NORMALIZATION_FIELDS}")
+    schema = f"""feature string, n_rows bigint, n_missing bigint, nulls_left bigint, nan_treatment string,
+        fill_value double, {NORMALIZATION_FIELDS}"""
+    return local_frame(spark, records, schema)
 
 
 def model_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,7 +150,11 @@ def model_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = N
     labelled, unlabelled = split_labelled(applicant_matrix(applicants, [column for _, column in ordered]), "label")
     with outputs.publish("model_matrix") as edition:
         stored, _ = in_parallel(
-            spark, [partial(edition.write_table, "labelled", labelled), partial(edition.write_table, "unlabelled", unlabelled)]
+            spark,
+            [
+                partial(edition.write_table, "labelled", labelled),
+                partial(edition.write_table, "unlabelled", unlabelled),
+            ],
         )
         edition.write_json("features", {"names": names, "categorical": categorical})
         edition.report(colliding_names=name_collisions(name for name, _ in ordered))
@@ -160,7 +168,9 @@ def model_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = N
     )
 
 
-def sample_unlabelled(spark: SparkSession, input_dir: str, *, fraction: float = 0.25, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_unlabelled(
+    spark: SparkSession, input_dir: str, *, fraction: float = 0.25, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw a random sample of exact size from the applications that await scoring."""
     _, unlabelled = split_labelled(Tables(spark, input_dir).applications(), TARGET)
     return sample_exact(unlabelled.drop(TARGET), APPLICANT, fraction, seed)

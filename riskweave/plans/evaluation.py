@@ -47,9 +47,9 @@ def roc_auc(
 ) -> DataFrame:
     """Give the exact area under the ROC curve of every risk score, pooled and per segment."""
     both = "inline(array(struct(true AS pooled, 'all' AS segment), struct(false AS pooled, level AS segment)))"
-    scored = _scored(spark, input_dir, scores, [f"{with_missing_level(quoted(segment))} AS level"]).selectExpr("*", both)
+    scored = _scored(spark, input_dir, scores, [f"{with_missing_level(quoted(segment))} AS level"])
     keys = ["slot", "pooled", "segment"]
-    areas = metrics.evaluate(metrics.threshold_table(scored, keys), keys, metrics.ROC_AUC)
+    areas = metrics.evaluate(metrics.threshold_table(scored.selectExpr("*", both), keys), keys, metrics.ROC_AUC)
     pooled = ({"slot": slot, "pooled": True, "segment": "all"} for slot in range(len(scores)))
     return (
         areas.join(local_frame(spark, pooled, "slot int, pooled boolean, segment string"), keys, "full")
@@ -62,7 +62,8 @@ def roc_threshold(
     spark: SparkSession, input_dir: str, *, scores: Sequence[str] = RISK_SCORES, alphas: Sequence[float] = (0.5, 1, 2)
 ) -> DataFrame:
     """Choose, for every risk score, the threshold at which recall meets alpha times specificity."""
-    points = metrics.balance_points(metrics.threshold_table(_scored(spark, input_dir, scores), ["slot"]), ["slot"], alphas)
+    thresholds = metrics.threshold_table(_scored(spark, input_dir, scores), ["slot"])
+    points = metrics.balance_points(thresholds, ["slot"], alphas)
     return points.selectExpr(_score_name(scores), "alpha", "threshold", "recall", "specificity")
 
 

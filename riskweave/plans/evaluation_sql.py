@@ -13,7 +13,8 @@ def steps(scored: str, keys: str) -> str:
     return f"""(
     SELECT *, (sum(hits) OVER falling)::BIGINT AS tp, (sum(misses) OVER falling)::BIGINT AS fp,
            (sum(hits) OVER whole)::BIGINT AS p, (sum(misses) OVER whole)::BIGINT AS n
-    FROM (SELECT {keys}, value AS threshold, count(*) FILTER (target = 1) AS hits, count(*) FILTER (target = 0) AS misses
+    FROM (SELECT {keys}, value AS threshold,
+                 count(*) FILTER (target = 1) AS hits, count(*) FILTER (target = 0) AS misses
           FROM {scored} WHERE value IS NOT NULL GROUP BY ALL)
     WINDOW whole AS (PARTITION BY {keys}), falling AS (PARTITION BY {keys} ORDER BY threshold DESC))"""
 
@@ -33,24 +34,27 @@ WINDOW falling AS (PARTITION BY score_name ORDER BY threshold DESC)
 QUALIFY row_number() OVER falling = 1 OR lead([hits, misses]) OVER falling IS DISTINCT FROM [hits, misses]
 UNION ALL SELECT score_name, max(threshold) + 1, 0, 0, 0, 0 FROM points GROUP BY 1"""
 
-_SEGMENTED = f"""(SELECT *, unnest([true, false]) AS pooled, unnest(['all', coalesce(name_contract_type, 'nan')]) AS segment
+_SEGMENTED = f"""(
+    SELECT *, unnest([true, false]) AS pooled, unnest(['all', coalesce(name_contract_type, 'nan')]) AS segment
     FROM {_SCORED})"""
 
 ROC_AUC = f"""
 SELECT score_name, pooled, segment, coalesce(max(p), 0) AS n_positive, coalesce(max(n), 0) AS n_negative, {AREA} AS auc
 FROM {steps(_SEGMENTED, "score_name, pooled, segment")}
-FULL JOIN (SELECT unnest({_RATINGS}) AS score_name, true AS pooled, 'all' AS segment) USING (score_name, pooled, segment)
-GROUP BY 1, 2, 3"""
+FULL JOIN (SELECT unnest({_RATINGS}) AS score_name, true AS pooled, 'all' AS segment)
+USING (score_name, pooled, segment) GROUP BY 1, 2, 3"""
 
 ROC_THRESHOLD = f"""
 WITH points AS (
-    SELECT *, max(tp) OVER (PARTITION BY score_name) AS p, max(fp) OVER (PARTITION BY score_name) AS n FROM ({ROC_CURVE}))
+    SELECT *, max(tp) OVER (PARTITION BY score_name) AS p, max(fp) OVER (PARTITION BY score_name) AS n
+    FROM ({ROC_CURVE}))
 SELECT score_name, halves / 2 AS alpha, threshold, tpr AS recall, 1 - fpr AS specificity
 FROM (SELECT *, unnest([1, 2, 4]) AS halves FROM points) WHERE 2 * tp * n < halves * (n - fp) * p
 QUALIFY row_number() OVER (PARTITION BY score_name, halves ORDER BY threshold) = 1"""
 
 AVERAGE_PRECISION = f"""
-SELECT score_name, coalesce(max(p + n), 0) AS n, coalesce(max(p), 0) AS n_positive, {PRECISION_STEPS} AS average_precision
+SELECT score_name, coalesce(max(p + n), 0) AS n, coalesce(max(p), 0) AS n_positive,
+       {PRECISION_STEPS} AS average_precision
 FROM (SELECT unnest({_RATINGS}) AS score_name) LEFT JOIN {steps(_SCORED, "score_name")} USING (score_name) GROUP BY 1"""
 
 FBETA = f"""

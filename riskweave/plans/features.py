@@ -84,7 +84,10 @@ def store_feature_table(tables: Tables, outputs: OutputFolder) -> Edition:
         blocks.check_inputs(tables)
         encoding, levels = in_parallel(
             tables.spark,
-            [partial(blocks.ApplicationEncoding.fit, tables), partial(blocks.fit_history_levels, tables, HISTORY_TABLES)],
+            [
+                partial(blocks.ApplicationEncoding.fit, tables),
+                partial(blocks.fit_history_levels, tables, HISTORY_TABLES),
+            ],
         )
         features = blocks.encode_features(tables, tables.applications(), encoding, levels)
         edition.write_table("rows", features.table)
@@ -140,4 +143,5 @@ def card_status_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
         columns = (f"{kind}({quoted(f'{name}_{statistic}')}) AS ind_{statistic}" for statistic, kind in types.items())
         return f"struct({literal(level)} AS level, {', '.join(columns)})"
 
-    return wide.selectExpr(APPLICANT, f"inline(array({', '.join(figures(i.name, i.level) for i in levels.indicators)}))")
+    per_level = ", ".join(figures(indicator.name, indicator.level) for indicator in levels.indicators)
+    return wide.selectExpr(APPLICANT, f"inline(array({per_level}))")

@@ -62,7 +62,8 @@ def _terms(prefix: str) -> list[tuple[str, str, str]]:
 def _rollup(prefix: str, source: str, where: str = "true", count: bool = False) -> str:
     columns = [f"{_AGGREGATES[kind].format(not_nan(column))} AS {name}" for name, column, kind in _terms(prefix)]
     columns += [f"count(*) AS {prefix}_count"] * count
-    return f"(SELECT sk_id_curr, {', '.join(columns)} FROM {source} WHERE sk_id_curr IS NOT NULL AND {where} GROUP BY 1)"
+    return f"""(SELECT sk_id_curr, {", ".join(columns)} FROM {source}
+                WHERE sk_id_curr IS NOT NULL AND {where} GROUP BY 1)"""
 
 
 def _joined(*blocks: str) -> str:

@@ -36,12 +36,14 @@ def application_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str
 
     Returns every record with its verdict.
     """
-    parsed = materialize(records.parse_records(Tables(spark, input_dir)["application_csv"], DELIVERED_SCHEMA, APPLICANT))
+    lines = Tables(spark, input_dir)["application_csv"]
+    parsed = materialize(records.parse_records(lines, DELIVERED_SCHEMA, APPLICANT))
     accepted = parsed.where("verdict = 'ok'").drop("line_text", "verdict")
     quarantined = parsed.where("verdict != 'ok'").drop(*DELIVERED_SCHEMA)
     with OutputFolder(spark, output_dir).publish("delivered_applications") as edition:
         in_parallel(
-            spark, [partial(edition.write_table, "rows", accepted), partial(edition.write_table, "quarantine", quarantined)]
+            spark,
+            [partial(edition.write_table, "rows", accepted), partial(edition.write_table, "quarantine", quarantined)],
         )
     return parsed.drop("line_text")
 

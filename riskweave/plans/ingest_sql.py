@@ -61,9 +61,11 @@ CSV_REDELIMIT = rf"""
 WITH split AS (SELECT *, {_fields("line_text")} AS fields FROM application_csv WHERE ends_with(file_name, '.csv'))
 SELECT file_name, line_no, if(line_text = '', 0, len(fields))::INT AS n_fields,
        if(line_text IN ('', '""'), line_text, array_to_string(
-           [if(regexp_matches(f, '[;"\r\n]'), '"' || replace(f, '"', '""') || '"', f) FOR f IN fields], ';')) AS new_text
+           [if(regexp_matches(f, '[;"\r\n]'), '"' || replace(f, '"', '""') || '"', f) FOR f IN fields], ';'))
+           AS new_text
 FROM split"""
 
 CSV_EXPORT_ROUNDTRIP = f"""
-SELECT * REPLACE ({each("nullif({0}, '') AS {0}", APPLICATION_TEXTS)}, {each(not_nan("{0}") + " AS {0}", APPLICATION_DOUBLES)})
+SELECT * REPLACE ({each("nullif({0}, '') AS {0}", APPLICATION_TEXTS)},
+                  {each(not_nan("{0}") + " AS {0}", APPLICATION_DOUBLES)})
 FROM {APPLICATIONS}"""

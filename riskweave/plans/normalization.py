@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.scalars import quoted
 from riskweave.learning.matrix import Standardizer, centred_array
 from riskweave.operators import normalize, scaling
-from riskweave.operators.columns import double_columns, long_form, materialize_wide, per_slot, string_columns
+from riskweave.operators.columns import as_array, double_columns, explode_cells, long_form, per_slot, string_columns
 from riskweave.operators.encode import Vocabulary, level_counts
 from riskweave.operators.normalize import FitData
 from riskweave.operators.pca import Components
@@ -48,7 +48,7 @@ def amplitude_rescale(spark: SparkSession, input_dir: str, output_dir: str | Non
 def skew_correct(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search the logarithm that removes each heavily skewed feature's skew, and deliver the transformed values."""
     applications = Tables(spark, input_dir).applications()
-    logs = normalize.fit_log_transforms(FitData(applications, IS_LABELLED), double_columns(applications, [TARGET]))
+    logs = normalize.fit_log_transforms(FitData(applications, IS_LABELLED), double_columns(applications))
     with OutputFolder(spark, output_dir).publish("unskewed") as edition:
         edition.write_table("rows", scaling.transform_columns(applications, logs))
         edition.write_json("parameters", logs)
@@ -57,10 +57,12 @@ def skew_correct(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return local_frame(spark, map(vars, logs), schema)
 
 
-def _scale_applications(spark: SparkSession, input_dir: str, output_dir: str | None, name: str, fit: Callable) -> DataFrame:
+def _scale_applications(
+    spark: SparkSession, input_dir: str, output_dir: str | None, name: str, fit: Callable
+) -> DataFrame:
     tables = Tables(spark, input_dir)
     applications = tables.applications()
-    columns = double_columns(applications, without=[TARGET])
+    columns = double_columns(applications)
     scales = fit(tables.labelled(), columns)
     with OutputFolder(spark, output_dir).publish(name) as edition:
         edition.write_json("parameters", scales)
@@ -78,7 +80,7 @@ def robust_scale(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def _store_normalized(applications: DataFrame, edition: Edition) -> tuple[DataFrame, list[normalize.Normalization]]:
-    steps = normalize.fit_normalization(FitData(applications, IS_LABELLED), double_columns(applications, [TARGET]))
+    steps = normalize.fit_normalization(FitData(applications, IS_LABELLED), double_columns(applications))
     edition.write_json("normalization", steps)
     return edition.write_table("rows", scaling.transform_columns(applications, steps)), steps
 
@@ -89,7 +91,10 @@ def normalize_features(spark: SparkSession, input_dir: str, output_dir: str | No
         normalized, steps = _store_normalized(Tables(spark, input_dir).applications(), edition)
         (summaries, findings), _ = in_parallel(
             spark,
-            [lambda: normalize.check_normalized(normalized, steps, IS_LABELLED), lambda: edition.write_csv("rows", normalized)],
+            [
+                lambda: normalize.check_normalized(normalized, steps, IS_LABELLED),
+                lambda: edition.write_csv("rows", normalized),
+            ],
         )
         edition.report(**findings)
     return local_frame(spark, summaries, f"feature string, {NORMALIZATION_FIELDS}, out_min double, out_max double")
@@ -100,9 +105,12 @@ def restore(edition: Edition) -> DataFrame:
     steps = [normalize.Normalization.from_json(saved) for saved in edition.read_json("normalization")]
     columns = [step.feature for step in steps]
     stored = edition.read_table("rows")
-    kept = stored.withColumn("normalized", F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<DOUBLE>)"))
+    kept = stored.withColumn("normalized", F.expr(as_array(columns)))
     return long_form(normalize.denormalize(kept, steps), columns, [APPLICANT, "normalized"]).selectExpr(
-        APPLICANT, f"{per_slot(columns, 'STRING')} AS feature", "normalized[slot] AS normalized", "round(value, 8) AS restored"
+        APPLICANT,
+        f"{per_slot(columns, 'STRING')} AS feature",
+        "normalized[slot] AS normalized",
+        "round(value, 8) AS restored",
     )
 
 
@@ -134,12 +142,14 @@ def weight_indicators(spark: SparkSession, input_dir: str, output_dir: str | Non
     )
 
 
-def pca_reduce(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, variance: float = 0.95) -> DataFrame:
+def pca_reduce(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, variance: float = 0.95
+) -> DataFrame:
     """Project the labelled applications onto the fewest principal components that explain over ``variance``."""
     labelled = Tables(spark, input_dir).labelled()
     standardizer, (levels, weights) = in_parallel(
         spark,
-        [lambda: Standardizer(double_columns(labelled, [TARGET])).fit(labelled), lambda: _fit_indicator_weights(labelled)],
+        [lambda: Standardizer(double_columns(labelled)).fit(labelled), lambda: _fit_indicator_weights(labelled)],
     )
     values = centred_array([*standardizer.scales, *weights])
     points = levels.encode(labelled).select(APPLICANT, values.alias("point"))
@@ -159,8 +169,9 @@ def feature_table_pca_variance(spark: SparkSession, input_dir: str, *, variance:
     """Find how many principal components the standardised wide table needs to keep ``variance``."""
     tables = Tables(spark, input_dir)
     features, columns = decimal_features(tables.labelled(), tables)
-    stored = materialize_wide(features)
-    shares = Components.fit(stored, Standardizer(columns).fit(stored).points(), variance).explained
+    stored = materialize(features)
+    scales = scaling.standard_scales(explode_cells(stored, "values"), columns)
+    shares = Components.fit(stored, centred_array(scales, "values"), variance).explained
     records = (
         {"component": number, "explained": share, "cumulative": cumulative}
         for number, (share, cumulative) in enumerate(zip(shares, accumulate(shares), strict=True), start=1)

@@ -35,8 +35,10 @@ WITH ranges AS (SELECT feature, max(value) - min(value) AS amplitude FROM {_VALU
 judged AS (
     SELECT feature, amplitude, round_even(100 * amplitude / nullif(q[2], 0), 0) AS relative_amplitude,
            q[1] - 1.5 * (q[3] - q[1]) AS lower_fence, q[3] + 1.5 * (q[3] - q[1]) AS upper_fence,
-           CASE WHEN amplitude < lower_fence THEN 'low' WHEN amplitude > upper_fence THEN 'high' ELSE 'ok' END AS verdict,
-           if(verdict = 'ok' OR amplitude = 0, 1, if(verdict = 'low', lower_fence, upper_fence) / amplitude) AS ampl_coef
+           CASE WHEN amplitude < lower_fence THEN 'low' WHEN amplitude > upper_fence THEN 'high'
+                ELSE 'ok' END AS verdict,
+           if(verdict = 'ok' OR amplitude = 0, 1,
+              if(verdict = 'low', lower_fence, upper_fence) / amplitude) AS ampl_coef
     FROM (SELECT *, quantile_cont(amplitude, [0.25, 0.5, 0.75]) OVER () AS q FROM ranges))
 SELECT *, bool_or(verdict != 'ok') OVER () AS scaling_required FROM judged"""
 

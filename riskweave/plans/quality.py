@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from riskweave.learning.explain import split_counts
 from riskweave.operators import impute, outliers
 from riskweave.operators.columns import double_columns, long_form, name_slots, numeric_columns, union_by_name
 from riskweave.operators.impute import Imputation, PolicyEntry
-from riskweave.operators.missing import MissingColumn, audit_infinities, profile_missing
+from riskweave.operators.missing import MissingColumn, audit_infinities, count_gaps, profile_missing
 from riskweave.operators.quantiles import LOWER_FENCE, UPPER_FENCE, approximate_quantiles
 from riskweave.plans.blocks import decimal_features
 from riskweave.runtime import in_parallel, local_frame
@@ -49,7 +50,9 @@ def store_imputation(applicants: DataFrame, rules: DataFrame | None, edition: Ed
     policy = impute.settle_policy(profile, rules)
     imputation = Imputation.fit(applicants, {entry.feature: entry.nan_treatment for entry in policy})
     edition.write_json("missing_profile", profile)
-    edition.write_json("policy", [vars(entry) | {"fill_value": imputation.fills.get(entry.feature)} for entry in policy])
+    edition.write_json(
+        "policy", [vars(entry) | {"fill_value": imputation.fills.get(entry.feature)} for entry in policy]
+    )
     edition.write_json("imputation", imputation)
     edition.report(rows_dropped=imputation.dropped_rows(applicants), unknown_treatments=imputation.unknown_treatments)
     return imputation
@@ -101,7 +104,8 @@ def impute_forced(spark: SparkSession, input_dir: str, output_dir: str | None =
 def inf_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the infinite values that zero denominators leave in the assembled features."""
     tables = Tables(spark, input_dir)
-    return audit_infinities(*decimal_features(tables.applications(), tables))
+    features, columns = decimal_features(tables.applications(), tables)
+    return audit_infinities(count_gaps(features, columns, array="values"))
 
 
 def outlier_bounds(
@@ -114,7 +118,7 @@ def outlier_bounds(
         counts = outliers.count_outliers(tables[name], outliers.fit_bounds(tables[name], double_columns(tables[name])))
         return counts.select(F.lit(name).alias("table_name"), "*")
 
-    return union_by_name(in_parallel(spark, [lambda name=name: examine(name) for name in table_names]))
+    return union_by_name(in_parallel(spark, [partial(examine, name) for name in table_names]))
 
 
 def approx_outlier_bounds(
@@ -142,11 +146,13 @@ def approx_outlier_bounds(
 def outlier_rows(spark: SparkSession, input_dir: str, *, method: str = "best") -> DataFrame:
     """List every outlying value of the credits at other lenders, with its row and side."""
     credits = Tables(spark, input_dir)["bureau"]
-    return outliers.outlying_values(credits, "sk_id_bureau", outliers.fit_bounds(credits, double_columns(credits))[method])
+    bounds = outliers.fit_bounds(credits, double_columns(credits))[method]
+    return outliers.outlying_values(credits, "sk_id_bureau", bounds)
 
 
 def outlier_replace(spark: SparkSession, input_dir: str, *, method: str = "best", constant: float = 0.0) -> DataFrame:
     """Replace outlying amounts of earlier applications by the bound, the mean, the median, a constant and null."""
     previous = Tables(spark, input_dir)["previous_application"]
     amounts = [name for name in numeric_columns(previous) if name.startswith("amt_")]
-    return outliers.compare_replacements(previous, "sk_id_prev", outliers.fit_bounds(previous, amounts)[method], constant)
+    bounds = outliers.fit_bounds(previous, amounts)[method]
+    return outliers.compare_replacements(previous, "sk_id_prev", bounds, constant)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.functions.scalars import quoted
 from riskweave.learning import resample
 from riskweave.learning.matrix import Standardizer, identify
-from riskweave.learning.neighbours import DEFAULT_REACH, nearest_neighbours
+from riskweave.learning.neighbours import nearest_neighbours
 from riskweave.learning.splits import DEFAULT_SEED
 from riskweave.operators.columns import double_columns
 from riskweave.runtime import materialize
@@ -21,7 +21,7 @@ _ORIGIN = (f"label AS {TARGET}", "base_id", "neighbour_id", "gap")
 
 def _points(spark: SparkSession, input_dir: str) -> tuple[DataFrame, list[str]]:
     labelled = Tables(spark, input_dir).labelled()
-    columns = double_columns(labelled, without=[TARGET])
+    columns = double_columns(labelled)
     point = Standardizer(columns).fit(labelled).points()
     return identify(labelled, APPLICANT, TARGET).select("row_id", "label", point.alias("point")), columns
 
@@ -37,7 +37,7 @@ def _deliver_training_set(points: DataFrame, columns: Sequence[str], output_dir:
 
 
 def minority_neighbours(
-    spark: SparkSession, input_dir: str, *, k: int = resample.SMOTE_NEIGHBOURS, reach: float = DEFAULT_REACH
+    spark: SparkSession, input_dir: str, *, k: int = resample.SMOTE_NEIGHBOURS, reach: float | None = None
 ) -> DataFrame:
     """Find the nearest defaulted applications of every defaulted application; a ``reach`` of 1 is exact."""
     points, _ = _points(spark, input_dir)
@@ -64,13 +64,17 @@ def _oversample_and_clean(
     return marked.selectExpr("synthetic", "row_id AS point_id", *_ORIGIN, *evidence, "removed")
 
 
-def smote_tomek(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def smote_tomek(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Oversample the minority, then remove the majority rows that form Tomek links; deliver those kept."""
     return _oversample_and_clean(
         spark, input_dir, output_dir, seed, "smote_tomek", resample.mark_tomek_links, "nearest_synthetic", "nearest_id"
     )
 
 
-def smote_enn(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def smote_enn(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Oversample the minority, then remove the majority rows whose neighbours disagree; deliver those kept."""
     return _oversample_and_clean(spark, input_dir, output_dir, seed, "smote_enn", resample.mark_disputed)

@@ -61,7 +61,9 @@ def model_backtest(spark: SparkSession, input_dir: str, *, threshold: float = me
         probabilities.append(F.array_append(column, mean_of(F.col(column), len(model.folds))))
         scorers += [(name, str(scorer)) for scorer in (*model.folds, "mean")]
 
-    scored = features.select(F.col(TARGET).alias("label"), F.posexplode_outer(F.concat(*probabilities)).alias("slot", "p"))
+    scored = features.select(
+        F.col(TARGET).alias("label"), F.posexplode_outer(F.concat(*probabilities)).alias("slot", "p")
+    )
     # Sums of the same leaves in another order must still tie.
     thresholds = metrics.threshold_table(scored.withColumn("score", F.expr("rint(p * 1e9) / 1e9")), ["slot"])
     flagged = f"100 * sum((positives + negatives) * {predicted_class('threshold', threshold)}) / max(tp + fp)"
@@ -85,6 +87,8 @@ def tree_attributions(spark: SparkSession, input_dir: str, *, model_name: str =
     return explain.tree_attributions(spread(tables["application_test"], APPLICANT), APPLICANT, model)
 
 
-def attribution_impact(spark: SparkSession, input_dir: str, *, model_name: str = INTAKE_MODEL, top: int = 10) -> DataFrame:
+def attribution_impact(
+    spark: SparkSession, input_dir: str, *, model_name: str = INTAKE_MODEL, top: int = 10
+) -> DataFrame:
     """Explain a stored model as a whole: the features with the largest mean Shapley value, and their direction."""
     return explain.attribution_impact(tree_attributions(spark, input_dir, model_name=model_name), top)

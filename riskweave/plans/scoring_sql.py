@@ -26,7 +26,8 @@ def fold_probabilities(applicants: str, models: str, columns: Sequence[str] = fe
 
 SCORE_BATCH = f"""
 SELECT sk_id_curr, avg(probability) AS target_prob, (target_prob >= 0.5)::INT AS predicted
-FROM {fold_probabilities(f"FROM ({features_sql.JOINED_BLOCKS}) WHERE target IS NULL", "model_name = 'full'")} GROUP BY 1"""
+FROM {fold_probabilities(f"FROM ({features_sql.JOINED_BLOCKS}) WHERE target IS NULL", "model_name = 'full'")}
+GROUP BY 1"""
 
 _BACKTESTED = f"""(
     SELECT model_name, coalesce(fold::VARCHAR, 'mean') AS scorer, target, round(avg(probability), 9) AS value
@@ -40,7 +41,8 @@ SELECT model_name, scorer, max(p + n) AS n, max(p) AS n_positive, {evaluation_sq
 FROM {evaluation_sql.steps(_BACKTESTED, "model_name, scorer")} GROUP BY 1, 2"""
 
 TOP_IMPORTANCES = f"""
-WITH splits AS (SELECT model_name, fold, feature, count(*) AS n FROM {TREE_NODES} WHERE feature IS NOT NULL GROUP BY ALL),
+WITH splits AS (
+    SELECT model_name, fold, feature, count(*) AS n FROM {TREE_NODES} WHERE feature IS NOT NULL GROUP BY ALL),
 completed AS (
     SELECT model_name, feature, fold, coalesce(n, 0) AS importance,
            avg(coalesce(n, 0)) OVER (PARTITION BY model_name, feature) AS mean_importance

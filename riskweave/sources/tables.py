@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.functions.scalars import quoted
-from riskweave.operators.columns import numeric_columns, string_columns, union_by_name
+from riskweave.functions.scalars import nan_to_null, quoted
+from riskweave.operators.columns import double_columns, numeric_columns, string_columns, union_by_name, with_expressions
 from riskweave.runtime import in_parallel
 from riskweave.sources import files
 from riskweave.sources.delimited import read_csv
@@ -49,6 +49,14 @@ def require_columns(df: DataFrame, table: str, numbers: Iterable[str] = (), text
         raise SchemaError(f"{table}: {'; '.join(problems)}")
 
 
+def conform(df: DataFrame) -> DataFrame:
+    """Lower-case the column names, and make integers of identifiers and labels that gaps turned into doubles."""
+    names = [name.lower() for name in df.columns]
+    df = df if names == df.columns else df.toDF(*names)
+    whole = {name: f"bigint({nan_to_null(name)})" for name in double_columns(df) if name in NON_FEATURES}
+    return with_expressions(df, whole) if whole else df
+
+
 class Tables:
     """An input folder with one ``<table>.parquet`` or ``<table>.csv`` file or folder per table."""
 
@@ -68,12 +76,10 @@ class Tables:
         return f"{self.folder}/{entry}"
 
     def __getitem__(self, table: str) -> DataFrame:
-        """The table, with lower-case column names."""
         if table not in self._opened:
             path = self.path_of(table)
             df = read_csv(self.spark, path) if path.lower().endswith(".csv") else self.spark.read.parquet(path)
-            names = [name.lower() for name in df.columns]
-            self._opened[table] = df if names == df.columns else df.toDF(*names)
+            self._opened[table] = conform(df)
         return self._opened[table]
 
     def credit_tables(self) -> dict[str, DataFrame]:

@@ -22,9 +22,9 @@ def running_installment_features(payments: DataFrame) -> DataFrame:
     it is first seen, and counted. There is no watermark: a payment counts however late it comes.
     """
     versions = payments.selectExpr(APPLICANT, f"{nan_to_null(PAYMENT_PLAN)} + 0D AS new_version").dropna()
-    events = union_by_name([with_payment_gaps(payments).withColumn("is_payment", F.lit(True)), versions.dropDuplicates()])
+    paid = with_payment_gaps(payments).withColumn("is_payment", F.lit(True))
     features = roll_up(
-        events,
+        union_by_name([paid, versions.dropDuplicates()]),
         APPLICANT,
         Rollup("", {"new_version": "count"}),
         Rollup("instal_", PAYMENT_STATISTICS, where="is_payment", count=True),

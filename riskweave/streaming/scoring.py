@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def _store_history(tables: Tables, outputs: OutputFolder) -> Edition:
         def store(name: str) -> DataFrame:
             return edition.write_table(name, blocks.history_block(tables, name).table)
 
-        in_parallel(tables.spark, [lambda name=name: store(name) for name in blocks.HISTORY_BLOCKS])
+        in_parallel(tables.spark, [partial(store, name) for name in blocks.HISTORY_BLOCKS])
 
     return outputs.stage("history_blocks", tables.signature(HISTORY_TABLES), build)
 
@@ -75,8 +77,8 @@ def stream_score_with_history(
     def score(batch: DataFrame, batch_id: int) -> None:
         applications = blocks.with_application_ratios(blocks.eligible(batch))
         enriched = join_blocks(applications, restrict_to_keys(stored, applications, APPLICANT), APPLICANT)
-        scored = model.score(enriched, threshold)
-        scores.append(scored.selectExpr(APPLICANT, f"{n_blocks} AS n_blocks", "target_prob", "predicted"), f"batch {batch_id}")
+        scored = model.score(enriched, threshold).withColumn("n_blocks", F.expr(n_blocks))
+        scores.append(scored.select(APPLICANT, "n_blocks", "target_prob", "predicted"), f"batch {batch_id}")
 
     arrivals = read_arrivals(spark, tables.path_of("application_test"), APPLICATION_SCHEMA, files_per_batch)
     run_stream(arrivals.writeStream.foreachBatch(score), outputs, "full_scores", every)

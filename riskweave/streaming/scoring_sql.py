@@ -5,6 +5,7 @@ from riskweave.plans.features_sql import JOINED_BLOCKS
 from riskweave.plans.scoring_sql import fold_probabilities
 
 _DECISION = "avg(probability) AS target_prob, (avg(probability) >= 0.5)::INT AS predicted"
+_FORMS = "SELECT *, NULL AS target FROM application_test"
 _ARRIVED = f"FROM ({JOINED_BLOCKS}) SEMI JOIN application_test USING (sk_id_curr)"
 _N_BLOCKS = " + ".join(
     f"((sk_id_curr IN (SELECT sk_id_curr FROM {table})) IS TRUE)::INT"
@@ -13,7 +14,7 @@ _N_BLOCKS = " + ".join(
 
 INTAKE_SCORES = f"""
 SELECT sk_id_curr, {_DECISION}
-FROM {fold_probabilities("SELECT *, NULL AS target FROM application_test", "model_name = 'intake'", APPLICATION_DOUBLES)}
+FROM {fold_probabilities(_FORMS, "model_name = 'intake'", APPLICATION_DOUBLES)}
 GROUP BY 1"""
 
 SCORES_WITH_HISTORY = f"""

@@ -16,7 +16,9 @@ ODD_TEXTS = [None, "", "nan", "NaN", " ", "it's `odd`", "${env:HOME}", 'a\\"b;c\
 
 # Columns that stay complete, so that the methods for complete columns are exercised too.
 _SPARED = {"region_price_index", "region_job_index", "flag_work_phone"}
-_OVERWRITTEN = {"living_area_medi": None, "days_registration": 0.1, "amt_credit_sum_limit": None, "amt_credit_limit": 7.5}
+_OVERWRITTEN = {
+    "living_area_medi": None, "days_registration": 0.1, "amt_credit_sum_limit": None, "amt_credit_limit": 7.5
+}
 
 _ODD_FILES = {
     "edge cases.csv": [

@@ -11,13 +11,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskweave.runtime import local_frame
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame from tuples, spread over several partitions."""
-    names = spark.createDataFrame([], schema).columns
+    names = StructType.fromDDL(schema).names
     return local_frame(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
 
 
@@ -31,7 +32,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 def read_table(folder: str, name: str) -> pd.DataFrame:
     """A table in pandas, with infinities as missing."""
-    return pq.read_table(f"{folder}/{name}.parquet").to_pandas().replace([np.inf, -np.inf], np.nan)
+    table = pq.read_table(f"{folder}/{name}.parquet").to_pandas()
+    return table.assign(**table.select_dtypes(float).replace([np.inf, -np.inf], np.nan))
 
 
 def write_table(folder: Path, name: str, table: pa.Table, part: str = "part-0") -> None:
@@ -66,7 +68,9 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     def ordered(table: pa.Table) -> list[tuple]:
         def key(row: tuple) -> list:
             parts = zip(inexact, range(len(row)), row, strict=True)
-            return sorted((loose, at, f"{v + 0.0:.7e}" if loose and v is not None else str(v)) for loose, at, v in parts)
+            return sorted(
+                (loose, at, f"{v + 0.0:.7e}" if loose and v is not None else str(v)) for loose, at, v in parts
+            )
 
         return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
 
