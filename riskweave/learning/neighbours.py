@@ -57,8 +57,8 @@ def nearest_neighbours(
     needed = list(dict.fromkeys([*columns, "point"]))
     points = points.selectExpr(*needed, f"{where} AS _asks", f"{INFINITY} AS radius")
     if n_cells < MIN_CELLS:
-        # Not a literal, which Catalyst would fold out of the join on cells.
-        placed = points.withColumn("cell", F.expr("0 * size(point)"))
+        # Cell 0, but not as a constant, which Catalyst would fold out of the join on cells.
+        placed = points.withColumn("cell", F.expr("pmod(size(point), 1)"))
         return _closest(_search(placed.where("_asks"), placed, identity, columns, k), identity, k)
 
     centres = _fit_centres(points, identity, n_cells, n_points, seed)

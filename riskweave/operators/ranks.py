@@ -44,7 +44,7 @@ def with_preceding(
     aggregates = {name: ("sum", sql) for name, sql in (sums or {}).items()}
     aggregates |= {name: ("max", sql) for name, sql in (maxima or {}).items()}
     # This window sees one row per slice; without keys, all slices form one group.
-    group = Window.partitionBy(*keys or [F.expr("_slice * 0")])
+    group = Window.partitionBy(*keys or [F.expr("pmod(_slice, 1)")])
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -63,6 +63,20 @@ def anova_all_pairs(
     return anova.one_way_tests(rows, string_columns(rows), double_columns(rows), alpha)
 
 
+def top_categories(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    table: str = "previous_application",
+    category: str = "name_goods_category",
+    number: str = "amt_credit",
+    n_categories: int = 5,
+) -> DataFrame:
+    """Rank the categories of at least three rows by their mean, and keep the highest."""
+    values = anova.grouped_values(Tables(spark, input_dir)[table], category, number)
+    return anova.rank_categories(values, limit=n_categories).select("category", "mean_rank", "n", "mean")
+
+
 def anova_report(
     spark: SparkSession,
     input_dir: str,

@@ -12,6 +12,13 @@ NORMALITY_TEST = f"""
 SELECT feature, subset, n, k2, if(exp(-k2 / 2) < 1e-12, 0, exp(-k2 / 2)) AS p_value, p_value > 0.05 AS normal
 FROM {summary(_SUBSET_VALUES, "feature, subset")}"""
 
+TOP_CATEGORIES = """
+SELECT name_goods_category AS category,
+       (row_number() OVER (ORDER BY avg(amt_credit) DESC, category) - 1)::INT AS mean_rank,
+       count(*) AS n, avg(amt_credit) AS mean
+FROM previous_application WHERE category IS NOT NULL AND isfinite(amt_credit)
+GROUP BY 1 HAVING n >= 3 QUALIFY mean_rank < 5"""
+
 MEAN_TREND = f"""
 WITH found AS (FROM {cells("application_train", APPLICATION_DOUBLES, "occupation_type")}),
 ranked AS (

@@ -298,7 +298,8 @@ def decimal_features(applications: DataFrame, tables: Tables) -> tuple[DataFrame
     """
     joined, arrays = _join_packed(_fixed_blocks(spread(applications, APPLICANT), tables))
     names = [name for packed in arrays.values() for name in packed]
-    return joined.selectExpr(TARGET, f"concat({', '.join(arrays)}) AS values"), names
+    padded = (f"coalesce({array}, array_repeat(double(NULL), {len(packed)}))" for array, packed in arrays.items())
+    return joined.selectExpr(TARGET, f"concat({', '.join(padded)}) AS values"), names
 
 
 def encode_features(
@@ -307,15 +308,14 @@ def encode_features(
     """All six blocks joined, level columns included. Fixed columns come first, and infinities become null."""
     history = [partial(history_block, tables, name, levels) for name in HISTORY_BLOCKS]
     blocks = in_parallel(tables.spark, [partial(encoding.block, spread(applications, APPLICANT)), *history])
-    joined, arrays = _join_packed(blocks)
-    cleared = with_expressions(joined, {array: f"transform({array}, x -> {finite('x')})" for array in arrays})
+    joined, arrays = _join_packed(blocks, only_finite=True)
     sources = {name: f"{array}[{place}]" for array, names in arrays.items() for place, name in enumerate(names)}
     level_columns = [name for block in blocks for name in block.level_columns]
     order = [*dict.fromkeys(name for block in blocks for name in block.fixed_columns), *level_columns]
-    return Block(cleared.selectExpr(*(f"{sources.get(n, quoted(n))} AS {quoted(n)}" for n in order)), level_columns)
+    return Block(joined.selectExpr(*(f"{sources.get(n, quoted(n))} AS {quoted(n)}" for n in order)), level_columns)
 
 
-def _join_packed(blocks: Sequence[Block]) -> tuple[DataFrame, dict[str, list[str]]]:
+def _join_packed(blocks: Sequence[Block], only_finite: bool = False) -> tuple[DataFrame, dict[str, list[str]]]:
     """Join blocks with each one's double columns as a single array; also returns each array's columns.
 
     Spark generates and runs code per column at every join, but copies an array as one run of bytes.
@@ -324,7 +324,10 @@ def _join_packed(blocks: Sequence[Block]) -> tuple[DataFrame, dict[str, list[str
 
     def pack(block: Block, array: str) -> DataFrame:
         others = (quoted(name) for name in block.table.columns if name not in arrays[array])
-        return block.table.selectExpr(*others, f"{as_array(arrays[array])} AS {array}")
+        values = as_array(arrays[array])
+        # Cleared below the join: above it, Catalyst may copy this step into every unpacked column.
+        cleared = f"transform({values}, x -> {finite('x')})" if only_finite else values
+        return block.table.selectExpr(*others, f"{cleared} AS {array}")
 
     root, *history = map(pack, blocks, arrays)
     return join_blocks(root, history, APPLICANT), arrays

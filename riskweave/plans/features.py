@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import literal, quoted
-from riskweave.operators.aggregate import Rollup, category_shares, nested_category_shares, roll_up
+from riskweave.operators.aggregate import Rollup, aggregate_join, category_shares, nested_category_shares, roll_up
 from riskweave.operators.columns import clear_nan, string_columns, union_by_name
 from riskweave.operators.encode import Vocabulary
 from riskweave.operators.roles import Roles
@@ -108,6 +108,14 @@ def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None =
     return edition.read_table("rows").selectExpr(*map(quoted, edition.read_json("fixed_columns")))
 
 
+def bureau_credit_reports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every credit at another lender the first and last month and the number of its monthly reports."""
+    tables = Tables(spark, input_dir)
+    credits, months = (blocks.checked(tables, name) for name in ("bureau", "bureau_balance"))
+    reports = Rollup("", blocks.BUREAU_MONTH_STATISTICS)
+    return aggregate_join(clear_nan(credits), months, "sk_id_bureau", reports, drop_key=False)
+
+
 def payment_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every payment its share and shortfall of the amount due, and its days late and early."""
     gaps = blocks.with_payment_gaps(blocks.checked(Tables(spark, input_dir), "installments_payments"))

@@ -7,6 +7,7 @@ from riskweave.plans.common_sql import (
     APPLICATION_DOUBLES,
     APPLICATION_INTEGERS,
     APPLICATION_ONE_HOT,
+    BUREAU_DOUBLES,
     BUREAU_TEXTS,
     CARD_NUMBERS,
     PREVIOUS_TEXTS,
@@ -102,6 +103,10 @@ _CREDITS = """(FROM bureau LEFT JOIN (
            count(*) AS months_balance_size
     FROM bureau_balance GROUP BY 1) USING (sk_id_bureau))"""
 
+BUREAU_CREDIT_REPORTS = f"""
+SELECT * REPLACE ({each(not_nan("{0}") + " AS {0}", [*BUREAU_DOUBLES, "months_balance_min", "months_balance_max"])})
+FROM {_CREDITS}"""
+
 BUREAU_FEATURES = _joined(
     _rollup("buro", _CREDITS),
     _rollup("active", _CREDITS, "credit_active = 'Active'"),

@@ -33,10 +33,24 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def run_stream(writer: DataStreamWriter, outputs: OutputFolder, name: str, every: str | None = None) -> None:
+def run_stream(
+    writer: DataStreamWriter,
+    outputs: OutputFolder,
+    name: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> None:
     """Process what has arrived and return, or with ``every`` (say ``"1 minute"``) keep looking for more.
 
     Progress is kept beside the outputs, so the next start resumes where this one ended.
+    ``state_partitions`` is fixed by a stream's first start and leaves the session's setting as it was.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer.option("checkpointLocation", f"{outputs.root}/{name}_progress").trigger(**trigger).start().awaitTermination()
+    settings, key = outputs.spark.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(key)
+    settings.set(key, state_partitions or usual)
+    try:
+        query = writer.option("checkpointLocation", f"{outputs.root}/{name}_progress").trigger(**trigger).start()
+    finally:
+        settings.set(key, usual)
+    query.awaitTermination()

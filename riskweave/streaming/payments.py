@@ -32,8 +32,13 @@ def running_installment_features(payments: DataFrame) -> DataFrame:
     return features.withColumnRenamed("new_version_count", f"instal_{PAYMENT_PLAN}_nunique")
 
 
-def maintain_installment_features(payments: DataFrame, outputs: OutputFolder, every: str | None = None) -> DataFrame:
-    """Upsert the applicants that each batch of a payment stream changes, and return the stored block."""
+def maintain_installment_features(
+    payments: DataFrame, outputs: OutputFolder, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Upsert the applicants that each batch of a payment stream changes, and return the stored block.
+
+    Every state partition is committed in every batch, so by default there is one per core.
+    """
     block = KeyedTable(outputs, "installment_feature_state", APPLICANT)
 
     def store(changed: DataFrame, batch_id: int) -> None:
@@ -44,7 +49,8 @@ def maintain_installment_features(payments: DataFrame, outputs: OutputFolder, ev
             block.upsert(changed, f"batch {batch_id}")
 
     features = running_installment_features(payments)
-    run_stream(features.writeStream.outputMode("update").foreachBatch(store), outputs, block.name, every)
+    writer = features.writeStream.outputMode("update").foreachBatch(store)
+    run_stream(writer, outputs, block.name, every, state_partitions or outputs.spark.sparkContext.defaultParallelism)
     return outputs.spark.createDataFrame([], features.schema) if block.is_empty() else block.read()
 
 
@@ -55,8 +61,9 @@ def follow_payments(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the stored payment features current as files land in the payments table."""
     path = Tables(spark, input_dir).path_of("installments_payments")
     payments = read_arrivals(spark, path, PAYMENT_SCHEMA, files_per_batch)
-    return maintain_installment_features(payments, OutputFolder(spark, output_dir), every)
+    return maintain_installment_features(payments, OutputFolder(spark, output_dir), every, state_partitions)

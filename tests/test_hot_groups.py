@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators import joins, quantiles
-from riskweave.operators.ranks import with_preceding, with_random_rank
+from riskweave.operators.ranks import with_preceding, with_random_rank, with_rank
 from tests.support import frame, plan_of
 
 
@@ -62,6 +62,10 @@ def test_random_ranks_are_a_permutation_whatever_the_layout(spark):
     assert ranks(ids.repartition(5), 1) == first != ranks(ids, 2)
 
 
+def test_a_whole_table_is_ranked_without_a_single_partition(spark):
+    assert "SinglePartition" not in plan_of(with_rank(spark.range(100), [], ["id"], "place"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import vector_to_array
 
 from riskweave.learning import metrics
 from riskweave.learning.boosting import BoostedTrees
@@ -148,7 +147,7 @@ def test_boosting_keeps_the_best_trees_whatever_the_layout_and_saves_them(plante
     assert max(sum(node.feature is None for node in tree) for tree in model.trees) <= 6
     assert learner.fit(labelled.repartition(3)).trees == model.trees
 
-    stored = Ensemble(COLUMNS, {1: model.trees}).to_table("m", labelled, vector_to_array("features"))
+    stored = Ensemble(COLUMNS, {1: model.trees}).to_table("m", labelled)
     assert {row.nodes[0].cover for row in stored.collect()} == {1_950}
     served = Ensemble.load(stored, "m").score(planted, 0.5).select("id", "target_prob").collect()
     assert served == model.transform(matrix).select("row_id", "probability").collect()

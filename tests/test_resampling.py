@@ -9,7 +9,7 @@ from riskweave.learning.resample import oversample
 from riskweave.plans import resampling
 from riskweave.plans.common_sql import APPLICATION_DOUBLES
 from riskweave.sources.outputs import OutputFolder
-from tests.support import frame, read_table, standardized
+from tests.support import frame, plan_of, read_table, standardized
 
 POINTS = "row_id bigint, label bigint, point array<double>"
 
@@ -53,6 +53,14 @@ def test_the_default_reach_finds_nearly_all_neighbours_in_twenty_dimensions(spar
     assert np.isclose(found.distance, np.sort(distances(points))[:, :3]).mean() > 0.95
 
 
+def test_a_single_cell_is_searched_without_a_cross_join(spark):
+    table = frame(spark, POINTS, ((n, 0, [float(n)]) for n in range(9))).selectExpr(
+        "row_id", "array(point[0]) AS point"
+    )
+    plan = plan_of(neighbours.nearest_neighbours(table.checkpoint(), ["row_id"], 3))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_minority_neighbours_are_the_nearest(spark, awkward_dir, applications):
     points, target = applications
     defaulted = points[target == 1]
