@@ -19,6 +19,7 @@ from riskweave.operators.aggregate import Rollup, aggregate_join, every_column,
 from riskweave.operators.columns import (
     as_array,
     clear_nan,
+    clear_non_finite,
     double_columns,
     exclude_value,
     string_columns,
@@ -296,38 +297,41 @@ def decimal_features(applications: DataFrame, tables: Tables) -> tuple[DataFrame
 
     Infinities are still in.
     """
-    joined, arrays = _join_packed(_fixed_blocks(spread(applications, APPLICANT), tables))
-    names = [name for packed in arrays.values() for name in packed]
-    padded = (f"coalesce({array}, array_repeat(double(NULL), {len(packed)}))" for array, packed in arrays.items())
-    return joined.selectExpr(TARGET, f"concat({', '.join(padded)}) AS values"), names
+    root, *history = (block.table for block in _fixed_blocks(spread(applications, APPLICANT), tables))
+    joined, arrays = _join_packed(root, history)
+    padded = (f"coalesce({array}, array_repeat(double(NULL), {len(names)}))" for array, names in arrays.items())
+    values = f"concat({as_array(double_columns(root))}, {', '.join(padded)}) AS values"
+    return joined.selectExpr(TARGET, values), [name for table in (root, *history) for name in double_columns(table)]
 
 
 def encode_features(
     tables: Tables, applications: DataFrame, encoding: ApplicationEncoding, levels: Mapping[str, Vocabulary]
 ) -> Block:
     """All six blocks joined, level columns included. Fixed columns come first, and infinities become null."""
-    history = [partial(history_block, tables, name, levels) for name in HISTORY_BLOCKS]
-    blocks = in_parallel(tables.spark, [partial(encoding.block, spread(applications, APPLICANT)), *history])
-    joined, arrays = _join_packed(blocks, only_finite=True)
+    builds = [partial(history_block, tables, name, levels) for name in HISTORY_BLOCKS]
+    blocks = in_parallel(tables.spark, [partial(encoding.block, spread(applications, APPLICANT)), *builds])
+    root, *history = (block.table for block in blocks)
+    joined, arrays = _join_packed(clear_non_finite(root), history, only_finite=True)
     sources = {name: f"{array}[{place}]" for array, names in arrays.items() for place, name in enumerate(names)}
     level_columns = [name for block in blocks for name in block.level_columns]
     order = [*dict.fromkeys(name for block in blocks for name in block.fixed_columns), *level_columns]
     return Block(joined.selectExpr(*(f"{sources.get(n, quoted(n))} AS {quoted(n)}" for n in order)), level_columns)
 
 
-def _join_packed(blocks: Sequence[Block], only_finite: bool = False) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Join blocks with each one's double columns as a single array; also returns each array's columns.
+def _join_packed(
+    root: DataFrame, history: Sequence[DataFrame], only_finite: bool = False
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Join history blocks with each one's double columns as a single array; also returns each array's columns.
 
     Spark generates and runs code per column at every join, but copies an array as one run of bytes.
+    The root stays unpacked, so that filters on it still reach its scan.
     """
-    arrays = {f"_block_{number}": double_columns(block.table) for number, block in enumerate(blocks)}
+    arrays = {f"_block_{number}": double_columns(block) for number, block in enumerate(history)}
 
-    def pack(block: Block, array: str) -> DataFrame:
-        others = (quoted(name) for name in block.table.columns if name not in arrays[array])
+    def pack(block: DataFrame, array: str) -> DataFrame:
+        others = (quoted(name) for name in block.columns if name not in arrays[array])
         values = as_array(arrays[array])
-        # Cleared below the join: above it, Catalyst may copy this step into every unpacked column.
         cleared = f"transform({values}, x -> {finite('x')})" if only_finite else values
-        return block.table.selectExpr(*others, f"{cleared} AS {array}")
+        return block.selectExpr(*others, f"{cleared} AS {array}")
 
-    root, *history = map(pack, blocks, arrays)
-    return join_blocks(root, history, APPLICANT), arrays
+    return join_blocks(root, map(pack, history, arrays), APPLICANT), arrays
