@@ -75,6 +75,6 @@ def seeded_hash(seed: int, *identity: str) -> str:
     return f"xxhash64({literal(seed)}, {', '.join(identity)})"
 
 
-def seeded_uniform(seed: int, *identity: str) -> str:
-    """The draw of :func:`seeded_hash` as a double in [0, 1)."""
-    return f"(shiftrightunsigned({seeded_hash(seed, *identity)}, 11) / {literal(2.0**53)})"
+def seeded_uniform(seed: int, purpose: str, *identity: str) -> str:
+    """Such a draw as a double in [0, 1). Draws for different purposes are independent."""
+    return f"(shiftrightunsigned({seeded_hash(seed, literal(purpose), *identity)}, 11) / {literal(2.0**53)})"

@@ -148,7 +148,7 @@ def _nearest(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarr
 
 def _fit_centres(points: DataFrame, identity: Sequence[str], n_cells: int, n_points: int, seed: int) -> np.ndarray:
     """Centres only steer the search, so a few dozen points per cell are enough to place them."""
-    sample = points.where(f"{seeded_uniform(seed, *identity)} * {n_points} < {64 * n_cells}")
+    sample = points.where(f"{seeded_uniform(seed, 'centres', *identity)} * {n_points} < {64 * n_cells}")
     ordered = sample.repartition(math.ceil(n_cells / 256), *identity).sortWithinPartitions(*identity)
     clustering = KMeans(k=n_cells, maxIter=5, initMode="random", seed=seed)
     centres = clustering.fit(materialize(ordered.select(array_to_vector("point").alias("features")))).clusterCenters()

@@ -45,9 +45,9 @@ def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Overs
     numbers = points.sparkSession.range(1, 1 + (sizes[majority] - n_rare if n_rare > 1 else 0))
     draws = numbers.selectExpr(
         "id",
-        f"floor({seeded_uniform(seed, '1', 'id')} * {n_rare}) AS place",
-        f"int({seeded_uniform(seed, '2', 'id')} * {min(k, n_rare - 1)}) + 1 AS neighbour_no",
-        f"{seeded_uniform(seed, '3', 'id')} AS gap",
+        f"floor({seeded_uniform(seed, 'base', 'id')} * {n_rare}) AS place",
+        f"int({seeded_uniform(seed, 'neighbour', 'id')} * {min(k, n_rare - 1)}) + 1 AS neighbour_no",
+        f"{seeded_uniform(seed, 'gap', 'id')} AS gap",
     )
     synthetic = draws.join(edges, ["place", "neighbour_no"]).selectExpr(
         "true AS synthetic",

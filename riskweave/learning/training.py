@@ -20,7 +20,7 @@ from riskweave.sources.outputs import Edition
 
 MAX_BINS = 32
 
-_VALUES_PER_PARTITION = 4_000_000
+_MAX_PARTITION_BYTES = 256 * 2**20
 _ROWS_FOR_BINS = 2_000
 
 
@@ -77,8 +77,9 @@ class Census:
 
     @property
     def n_partitions(self) -> int:
-        """Iterative fits run many short jobs, so each task should have a good deal of rows."""
-        return max(1, math.ceil(self.n_rows * max(self.width, 100) / _VALUES_PER_PARTITION))
+        """Each task of each pass sends a summary as large as the model, so tasks grow with the data too."""
+        by_size = math.ceil(8 * self.n_rows * self.width / _MAX_PARTITION_BYTES)
+        return max(1, math.isqrt(self.n_rows // 2_000), by_size)
 
     def lay_out(self, matrix: DataFrame) -> DataFrame:
         """Place rows by their ids alone. MLlib draws its samples by position, so this makes fits repeatable."""
@@ -98,7 +99,7 @@ class Bins:
     @classmethod
     def fit(cls, matrix: DataFrame, census: Census, seed: int) -> Bins:
         """Cut points only decide where splits may fall, so a sample of bounded size places them."""
-        sample = matrix.where(f"{seeded_uniform(seed, '0', 'row_id')} * {census.n_rows} < {_ROWS_FOR_BINS}")
+        sample = matrix.where(f"{seeded_uniform(seed, 'bins', 'row_id')} * {census.n_rows} < {_ROWS_FOR_BINS}")
         values = to_matrix(sample.select(vector_to_array("features")).toArrow().column(0))
         levels, n_present = np.linspace(0, 1, MAX_BINS - 2), np.isfinite(values).sum(axis=0)
         quantiles = np.take_along_axis(np.sort(values, axis=0), (levels[:, None] * (n_present - 1)).astype(int), axis=0)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from riskweave.functions.scalars import array_literal, finite, literal, nan_to_null, quoted
@@ -100,9 +101,14 @@ def per_slot(values: Iterable[str | float | bool | None], element_type: str = "D
 
 
 def name_slots(by_slot: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:
-    """Name the rows of a per-slot aggregate, adding a row of nulls for each column it lacks."""
+    """Name the rows of a per-slot aggregate, adding a row of nulls for each column it lacks.
+
+    With one row per column, the aggregate is bounded by the schema and safe to broadcast.
+    """
     names = [{"slot": slot, name: column} for slot, column in enumerate(columns)]
-    return local_frame(by_slot.sparkSession, names, f"slot int, {name} string").join(by_slot, "slot", "left")
+    return local_frame(by_slot.sparkSession, names, f"slot int, {name} string").join(
+        F.broadcast(by_slot), "slot", "left"
+    )
 
 
 def column_pairs(
@@ -120,4 +126,4 @@ def name_pairs(by_slot: DataFrame, pairs: Sequence[tuple[str, str]], first: str,
     """:func:`name_slots` for an aggregate of :func:`column_pairs`."""
     names = [{"slot": slot, first: x, second: y} for slot, (x, y) in enumerate(pairs)]
     schema = f"slot int, {first} string, {second} string"
-    return local_frame(by_slot.sparkSession, names, schema).join(by_slot, "slot", "left")
+    return local_frame(by_slot.sparkSession, names, schema).join(F.broadcast(by_slot), "slot", "left")

@@ -80,6 +80,15 @@ class Vocabulary:
         }
         return cls(levels, missing_level, [name for name in df.columns if name not in found])
 
+    @classmethod
+    def from_table(cls, saved: DataFrame, table_name: str) -> Vocabulary:
+        """The vocabulary that a stored :func:`vocabulary_table` holds for one table."""
+        own = saved.where(F.col("table_name") == table_name).select("column_name", "level_no", "level")
+        levels = {}
+        for column, _, level in sorted(collect_bounded(own, MAX_LEVELS, f"levels in {table_name}")):
+            levels.setdefault(column, []).append(level)
+        return cls(levels, missing_level=True)
+
     @cached_property
     def indicators(self) -> list[Indicator]:
         pairs = [(column, level) for column, levels in self.levels.items() for level in levels]

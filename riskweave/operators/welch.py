@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.distributions import p_value, student_two_sided
-from riskweave.functions.scalars import quoted
+from riskweave.functions.scalars import literal, quoted
 from riskweave.operators.columns import long_form, name_slots
 from riskweave.operators.moments import SIGNIFICANCE, describe
 from riskweave.runtime import materialize
@@ -47,8 +47,8 @@ def welch_tests(df: DataFrame, columns: Sequence[str], label: str, alpha: float
 def welch_groups(ranked: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
     """Group categories whose means cannot be told apart.
 
-    ``ranked`` is a stored table of ``mean_rank`` (from 0, without gaps), ``n``, ``mean`` and population
-    ``variance``. It gains ``n_alike``, the number of higher-ranked categories that are alike to the
+    ``ranked`` is a stored table of ``mean_rank`` (from 0, without gaps), ``n`` (at least 3), ``mean`` and
+    population ``variance``. It gains ``n_alike``, the number of higher-ranked categories that are alike to the
     row's, and ``welch_group``: the group of the closest in rank among these, else the row's own rank.
 
     Categories are cut into blocks of neighbouring ranks. A task compares the moments of two blocks
@@ -85,13 +85,18 @@ def welch_groups(ranked: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
     return ranked.join(groups, "mean_rank")
 
 
+def _largest_critical_t(alpha: float) -> float:
+    """The two-sided critical value at two degrees of freedom, the fewest that groups of three rows can have."""
+    return (1 - alpha) * math.sqrt(2 / (alpha * (2 - alpha)))
+
+
 def _tiles_within_reach(moments: DataFrame, alpha: float) -> DataFrame:
     """The ``(later, earlier)`` blocks that may hold two alike categories.
 
     Alike means differ by less than the critical t times the sum of their standard errors, so one
     of the two lies within twice that multiple of its own standard error from the other.
     """
-    reach = f"2 * {1 / math.tan(math.pi * alpha / 2)}D * sqrt(error)"
+    reach = f"2 * {literal(_largest_critical_t(alpha))} * sqrt(error)"
     blocks = moments.groupBy("block").agg(
         F.expr("max(mean) AS top"),
         F.expr("min(mean) AS bottom"),
@@ -116,9 +121,9 @@ def _compare_blocks(later: pd.DataFrame, earlier: pd.DataFrame, alpha: float) ->
         t = np.abs(mean - other_mean) / np.sqrt(error + other_error)
         dof = (error + other_error) ** 2 / (error**2 / (n - 1) + other_error**2 / (other_n - 1))
     testable = (other_rank < rank) & np.isfinite(t) & np.isfinite(dof)
-    # Student's tails are heavier than the normal's, so a small t needs no exact p-value.
+    # Only a t between the smallest and the largest critical value needs its exact p-value.
     alike = testable & (t < NormalDist().inv_cdf(1 - alpha / 2))
-    doubtful = testable & ~alike
+    doubtful = testable & ~alike & (t <= _largest_critical_t(alpha))
     alike[doubtful] = student_two_sided(t[doubtful], dof[doubtful]) > alpha
 
     ranks, closest = rank.ravel(), np.where(alike, other_rank, -1).max(axis=1, initial=-1)

@@ -44,6 +44,7 @@ NO_LEVELS = Vocabulary({})
 # The number of days that stands for "not applicable".
 SENTINEL_DAYS = 365243
 UNKNOWN_GENDER = "XNA"
+PAYMENT_PLAN = "num_instalment_version"
 CODED_COLUMNS = ("code_gender", "flag_own_car", "flag_own_realty")
 
 # Numerator and denominator of the ratios of an application.
@@ -69,8 +70,6 @@ BUREAU_STATISTICS = {
     "amt_credit_sum_limit": ("mean", "sum"),
     "amt_annuity": ("max", "mean"),
     "cnt_credit_prolong": ("sum",),
-}
-BUREAU_REPORT_STATISTICS = {
     "months_balance_min": ("min",),
     "months_balance_max": ("max",),
     "months_balance_size": ("mean", "sum"),
@@ -92,8 +91,8 @@ POS_STATISTICS = {
     "sk_dpd": ("max", "mean"),
     "sk_dpd_def": ("max", "mean"),
 }
-PAYMENT_PLAN = "num_instalment_version"
 PAYMENT_STATISTICS = {
+    "num_instalment_version": ("nunique",),
     "dpd": ("max", "mean", "sum"),
     "dbd": ("max", "mean", "sum"),
     "payment_perc": ("max", "mean", "sum", "var"),
@@ -105,13 +104,14 @@ PAYMENT_STATISTICS = {
 CARD_STATISTICS = ("min", "max", "mean", "sum", "var")
 
 _RATIO_INPUTS = sorted({name for pair in APPLICATION_RATIOS.values() for name in pair})
+_BUREAU_INPUTS = [name for name in BUREAU_STATISTICS if not name.startswith("months_balance")]
 _PREVIOUS_INPUTS = [name for name in PREVIOUS_STATISTICS if name != "app_credit_perc"]
 
 # The numeric and the text columns that each table must have.
 _NEEDED = {
     "application_train": ([APPLICANT, TARGET, *_RATIO_INPUTS], CODED_COLUMNS),
     "application_test": ([APPLICANT, *_RATIO_INPUTS], CODED_COLUMNS),
-    "bureau": ([APPLICANT, "sk_id_bureau", *BUREAU_STATISTICS], ["credit_active"]),
+    "bureau": ([APPLICANT, "sk_id_bureau", *_BUREAU_INPUTS], ["credit_active"]),
     "bureau_balance": (["sk_id_bureau", *BUREAU_MONTH_STATISTICS], []),
     "previous_application": ([APPLICANT, *_PREVIOUS_INPUTS], ["name_contract_status"]),
     "pos_cash_balance": ([APPLICANT, *POS_STATISTICS], []),
@@ -159,11 +159,10 @@ def bureau_block(
     """Credits at other lenders, with their monthly reports rolled up first: all, active and closed."""
     per_credit = Rollup("", BUREAU_MONTH_STATISTICS | dict.fromkeys(month_levels.names, "mean"))
     reported = aggregate_join(credits, month_levels.encode(months), "sk_id_bureau", per_credit)
-    statistics = BUREAU_STATISTICS | BUREAU_REPORT_STATISTICS
     segments = [
-        Rollup("buro_", statistics),
-        Rollup("active_", statistics, where="credit_active = 'Active'"),
-        Rollup("closed_", statistics, where="credit_active = 'Closed'"),
+        Rollup("buro_", BUREAU_STATISTICS),
+        Rollup("active_", BUREAU_STATISTICS, where="credit_active = 'Active'"),
+        Rollup("closed_", BUREAU_STATISTICS, where="credit_active = 'Closed'"),
     ]
     shares = [*credit_levels.names, *(f"{name}_mean" for name in month_levels.names)]
     return _history_block(credit_levels.encode(reported, keep=True), segments, shares)
@@ -199,7 +198,7 @@ def with_payment_gaps(payments: DataFrame) -> DataFrame:
 
 def installment_block(payments: DataFrame, levels: Vocabulary = NO_LEVELS) -> Block:
     """How fully and how punctually instalments were paid."""
-    fixed = Rollup("instal_", {PAYMENT_PLAN: "nunique"} | PAYMENT_STATISTICS, count=True)
+    fixed = Rollup("instal_", PAYMENT_STATISTICS, count=True)
     rows = with_payment_gaps(levels.encode(payments))
     return _history_block(rows, [fixed], levels.names)
 

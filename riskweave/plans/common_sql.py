@@ -1,12 +1,9 @@
-"""DuckDB SQL shared by the ``*_sql`` modules. None of them uses the Spark code that they check."""
+"""DuckDB SQL shared by the ``*_sql`` modules. They share constants with the Spark code, but no logic."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-CREDIT_TABLES = """application_train application_test bureau bureau_balance previous_application pos_cash_balance
-    installments_payments credit_card_balance""".split()
-
 APPLICATION_CODED = ["code_gender", "flag_own_car", "flag_own_realty"]
 APPLICATION_TEXTS = """name_contract_type code_gender flag_own_car flag_own_realty name_income_type
     name_education_type name_family_status name_housing_type occupation_type organization_type
@@ -41,7 +38,8 @@ def finite(x: str) -> str:
 
 
 def not_nan(x: str) -> str:
-    return f"nullif(({x})::DOUBLE, 'NaN'::DOUBLE)"
+    # DuckDB answers a direct test for NaN from Parquet statistics, which do not record NaN.
+    return f"CASE WHEN isfinite(({x})::DOUBLE) OR isinf(({x})::DOUBLE) THEN ({x})::DOUBLE END"
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:

@@ -1,6 +1,6 @@
 """The cells of the model matrix in DuckDB SQL."""
 
-from riskweave.plans import features_sql
+from riskweave.plans import blocks, features_sql
 from riskweave.plans.common_sql import (
     APPLICATION_CODED,
     APPLICATION_DOUBLES,
@@ -10,7 +10,7 @@ from riskweave.plans.common_sql import (
     cells,
 )
 
-_NUMBERS = [*APPLICATION_CODED, *APPLICATION_INTEGERS, *APPLICATION_DOUBLES, *features_sql.APPLICATION_RATIOS]
+_NUMBERS = [*APPLICATION_CODED, *APPLICATION_INTEGERS, *APPLICATION_DOUBLES, *blocks.APPLICATION_RATIOS]
 _KEPT = f"(FROM {APPLICATIONS} WHERE code_gender IS DISTINCT FROM 'XNA')"
 
 MODEL_MATRIX = f"""

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave import __version__
 from riskweave.functions.scalars import literal, quoted
 from riskweave.operators.aggregate import Rollup, aggregate_join, category_shares, nested_category_shares, roll_up
 from riskweave.operators.columns import clear_nan, string_columns, union_by_name
@@ -96,7 +97,7 @@ def store_feature_table(tables: Tables, outputs: OutputFolder) -> Edition:
         edition.write_json("fixed_columns", features.fixed_columns)
         edition.write_json("roles", encoding.roles(features.table.columns))
 
-    return outputs.stage("feature_table", tables.signature(CREDIT_TABLES), build)
+    return outputs.stage("feature_table", [__version__, *tables.signature(CREDIT_TABLES)], build)
 
 
 def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from riskweave.plans import blocks
 from riskweave.plans.common_sql import (
     APPLICATION_CODED,
     APPLICATION_DOUBLES,
@@ -17,25 +18,12 @@ from riskweave.plans.common_sql import (
     not_nan,
 )
 
-_BUREAU = """days_credit:min,max,mean,var days_credit_enddate:min,max,mean days_credit_update:mean
-    credit_day_overdue:max,mean amt_credit_max_overdue:mean amt_credit_sum:max,mean,sum
-    amt_credit_sum_debt:max,mean,sum amt_credit_sum_overdue:mean amt_credit_sum_limit:mean,sum amt_annuity:max,mean
-    cnt_credit_prolong:sum months_balance_min:min months_balance_max:max months_balance_size:mean,sum"""
-_PREVIOUS = """amt_annuity:min,max,mean amt_application:min,max,mean amt_credit:min,max,mean
-    app_credit_perc:min,max,mean,var amt_down_payment:min,max,mean amt_goods_price:min,max,mean
-    hour_appr_process_start:min,max,mean rate_down_payment:min,max,mean days_decision:min,max,mean
-    cnt_payment:mean,sum"""
-_POS = "months_balance:max,mean,size sk_dpd:max,mean sk_dpd_def:max,mean"
-_PAYMENTS = """num_instalment_version:nunique dpd:max,mean,sum dbd:max,mean,sum payment_perc:max,mean,sum,var
-    payment_diff:max,mean,sum,var amt_instalment:max,mean,sum amt_payment:min,max,mean,sum
-    days_entry_payment:max,mean,sum"""
-_CARDS = each("{0}:min,max,mean,sum,var", CARD_NUMBERS, " ")
 _STATISTICS = {
-    **dict.fromkeys(("buro", "active", "closed"), _BUREAU),
-    **dict.fromkeys(("prev", "approved", "refused"), _PREVIOUS),
-    "pos": _POS,
-    "instal": _PAYMENTS,
-    "cc": _CARDS,
+    **dict.fromkeys(("buro", "active", "closed"), blocks.BUREAU_STATISTICS),
+    **dict.fromkeys(("prev", "approved", "refused"), blocks.PREVIOUS_STATISTICS),
+    "pos": blocks.POS_STATISTICS,
+    "instal": blocks.PAYMENT_STATISTICS,
+    "cc": dict.fromkeys(CARD_NUMBERS, blocks.CARD_STATISTICS),
 }
 _AGGREGATES = {
     "min": "min({0})",
@@ -46,18 +34,11 @@ _AGGREGATES = {
     "size": "count(*)",
     "nunique": "count(DISTINCT {0})",
 }
-_RATIOS = {
-    "days_employed_perc": ("days_employed", "days_birth"),
-    "income_credit_perc": ("amt_income_total", "amt_credit"),
-    "income_per_person": ("amt_income_total", "cnt_fam_members"),
-    "annuity_income_perc": ("amt_annuity", "amt_income_total"),
-    "payment_rate": ("amt_annuity", "amt_credit"),
-}
 
 
 def _terms(prefix: str) -> list[tuple[str, str, str]]:
-    asked = (entry.split(":") for entry in _STATISTICS[prefix].split())
-    return [(f"{prefix}_{column}_{name}", column, name) for column, names in asked for name in names.split(",")]
+    asked = _STATISTICS[prefix].items()
+    return [(f"{prefix}_{column}_{name}", column, name) for column, names in asked for name in names]
 
 
 def _rollup(prefix: str, source: str, where: str = "true", count: bool = False) -> str:
@@ -79,8 +60,6 @@ def _level(column: str) -> str:
     return f"coalesce({column}, 'nan')"
 
 
-APPLICATION_RATIOS = list(_RATIOS)
-
 APPLICATION_FEATURES = f"""
 WITH kept AS (
     SELECT * REPLACE ({", ".join(f"{not_nan(name)} AS {name}" for name in APPLICATION_DOUBLES)}),
@@ -94,7 +73,7 @@ firsts AS (
 SELECT sk_id_curr, target,
        {each("if({0} IS NULL, -1, dense_rank() OVER (ORDER BY first_{0}) - 1)::INT AS {0}", APPLICATION_CODED)},
        {each("{0}", APPLICATION_INTEGERS + APPLICATION_DOUBLES)},
-       {", ".join(f"{_ratio(*operands)} AS {name}" for name, operands in _RATIOS.items())},
+       {", ".join(f"{_ratio(*operands)} AS {name}" for name, operands in blocks.APPLICATION_RATIOS.items())},
        concat_ws('|', {each("'{0}_' || {0}", APPLICATION_ONE_HOT)}) AS indicators
 FROM firsts"""
 
@@ -136,7 +115,7 @@ CARD_FEATURES = _joined(_rollup("cc", "credit_card_balance", count=True))
 
 FEATURE_DOUBLES = [
     *APPLICATION_DOUBLES,
-    *_RATIOS,
+    *blocks.APPLICATION_RATIOS,
     *(name for prefix in _STATISTICS for name, _, kind in _terms(prefix) if kind not in ("size", "nunique")),
 ]
 

@@ -23,11 +23,12 @@ def running_installment_features(payments: DataFrame) -> DataFrame:
     """
     versions = payments.selectExpr(APPLICANT, f"{nan_to_null(PAYMENT_PLAN)} + 0D AS new_version").dropna()
     paid = with_payment_gaps(payments).withColumn("is_payment", F.lit(True))
+    of_payments = {column: wanted for column, wanted in PAYMENT_STATISTICS.items() if column != PAYMENT_PLAN}
     features = roll_up(
         union_by_name([paid, versions.dropDuplicates()]),
         APPLICANT,
         Rollup("", {"new_version": "count"}),
-        Rollup("instal_", PAYMENT_STATISTICS, where="is_payment", count=True),
+        Rollup("instal_", of_payments, where="is_payment", count=True),
     )
     return features.withColumnRenamed("new_version_count", f"instal_{PAYMENT_PLAN}_nunique")
 
