@@ -32,6 +32,10 @@ class Oversampled:
     points: DataFrame
     majority: int
 
+    def is_cleaned(self, label: str, both_classes: bool) -> str:
+        """SQL: whether points with this label may be removed."""
+        return "true" if both_classes else f"{label} = {self.majority}"
+
 
 def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Oversampled:
     """Add minority points between near neighbours until the classes are equal; it takes two to draw any."""
@@ -61,15 +65,16 @@ def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Overs
     return Oversampled(materialize(union_by_name([points.selectExpr("false AS synthetic", "*"), synthetic])), majority)
 
 
-def mark_tomek_links(balanced: Oversampled, seed: int) -> DataFrame:
+def mark_tomek_links(balanced: Oversampled, seed: int, both_classes: bool = False) -> DataFrame:
     """Add each point's nearest other point, and ``removed`` for the majority ends of Tomek links.
 
-    A link joins two points of different classes that are each other's nearest.
+    A link joins two points of different classes that are each other's nearest. With ``both_classes``
+    its minority end is removed too.
     """
     nearest = materialize(nearest_neighbours(balanced.points, _IDENTITY, 1, carry=["label"], seed=seed))
     named = nearest.selectExpr(*_IDENTITY, "neighbour_synthetic AS nearest_synthetic", "neighbour_row_id AS nearest_id")
     named_back = (
-        nearest.where(f"label != {balanced.majority} AND neighbour_label = {balanced.majority}")
+        nearest.where(f"label != neighbour_label AND {balanced.is_cleaned('neighbour_label', both_classes)}")
         .selectExpr("neighbour_synthetic", "neighbour_row_id", *_IDENTITY, "true")
         .toDF(*named.columns, "removed")
     )
@@ -77,10 +82,15 @@ def mark_tomek_links(balanced: Oversampled, seed: int) -> DataFrame:
     return balanced.points.join(links, _IDENTITY, "left").fillna(False, ["removed"])
 
 
-def mark_disputed(balanced: Oversampled, seed: int, k: int = EDITING_NEIGHBOURS) -> DataFrame:
-    """Add ``removed`` for the majority points that have a minority point among their ``k`` nearest."""
-    in_majority = f"label = {balanced.majority}"
-    nearest = nearest_neighbours(balanced.points, _IDENTITY, k, carry=["label"], where=in_majority, seed=seed)
+def mark_disputed(
+    balanced: Oversampled, seed: int, both_classes: bool = False, k: int = EDITING_NEIGHBOURS
+) -> DataFrame:
+    """Add ``removed`` for the majority points that have the other class among their ``k`` nearest.
+
+    With ``both_classes`` the minority is judged too.
+    """
+    judged = balanced.is_cleaned("label", both_classes)
+    nearest = nearest_neighbours(balanced.points, _IDENTITY, k, carry=["label"], where=judged, seed=seed)
     verdicts = nearest.groupBy(_IDENTITY).agg(F.expr("bool_or(neighbour_label != label) AS removed"))
     return balanced.points.join(verdicts, _IDENTITY, "left").fillna(False, ["removed"])
 

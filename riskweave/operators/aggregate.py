@@ -29,6 +29,16 @@ STATISTICS = {
     "nunique": "count(DISTINCT {value})",
 }
 
+# For a 0/1 column without nulls, the same statistics all follow from one running sum.
+_ONES, _ROWS = "sum({value})", "count({row})"
+INDICATOR_STATISTICS = STATISTICS | {
+    "min": f"double({_ONES} = {_ROWS})",
+    "max": f"double({_ONES} > 0)",
+    "mean": f"try_divide({_ONES}, {_ROWS})",
+    "sum": _ONES,
+    "var": f"try_divide({_ONES} * ({_ROWS} - {_ONES}), {_ROWS} * ({_ROWS} - 1D))",
+}
+
 type Statistic = str | Callable[[Column], Column]
 
 
@@ -39,12 +49,14 @@ class Rollup:
     A statistic is a name from ``STATISTICS`` or a named function from a column to an aggregate.
     ``where`` is an SQL predicate that selects a segment of each key's rows; a key without such
     rows gets null for every statistic. ``count`` adds the number of rows as ``<prefix>count``.
+    ``indicators`` promises that the columns hold only 0 and 1, which makes them much cheaper.
     """
 
     prefix: str
     statistics: Mapping[str, Statistic | Sequence[Statistic]]
     where: str | None = None
     count: bool = False
+    indicators: bool = False
 
     @property
     def terms(self) -> list[tuple[str, str, Statistic]]:
@@ -61,7 +73,7 @@ class Rollup:
         def in_segment(sql: str) -> str:
             return f"IF({self.where}, {sql}, NULL)" if self.where else sql
 
-        row = in_segment("1")
+        row, formulas = in_segment("1"), INDICATOR_STATISTICS if self.indicators else STATISTICS
 
         def named(sql: str, name: str) -> Column:
             guarded = f"IF(count({row}) > 0, {sql}, NULL)" if self.where else sql
@@ -71,8 +83,8 @@ class Rollup:
             value = in_segment(values.get(column, quoted(column)))
             if callable(statistic):
                 yield F.when(F.expr(f"count({row}) > 0"), statistic(F.expr(value))).alias(name)
-            elif statistic in STATISTICS:
-                yield named(STATISTICS[statistic].format(value=value, row=row), name)
+            elif statistic in formulas:
+                yield named(formulas[statistic].format(value=value, row=row), name)
             else:
                 raise ValueError(f"unknown statistic {statistic!r}; choose from {', '.join(STATISTICS)}")
         if self.count:
@@ -92,9 +104,9 @@ def every_column(df: DataFrame, statistics: Sequence[Statistic], without: Collec
     return dict.fromkeys(numeric_columns(df, without), statistics)
 
 
-def aggregate_join(parent: DataFrame, child: DataFrame, key: str, rollup: Rollup, drop_key: bool = True) -> DataFrame:
+def aggregate_join(parent: DataFrame, child: DataFrame, key: str, *rollups: Rollup, drop_key: bool = True) -> DataFrame:
     """Roll ``child`` up and attach the result to ``parent``; a childless parent gets nulls."""
-    joined = parent.join(roll_up(child, key, rollup), key, "left")
+    joined = parent.join(roll_up(child, key, *rollups), key, "left")
     return joined.drop(key) if drop_key else joined
 
 

@@ -146,26 +146,29 @@ class Block(NamedTuple):
         return [name for name in self.table.columns if name not in levels]
 
 
-def _history_block(
-    rows: DataFrame, fixed: Sequence[Rollup], indicators: Sequence[str], statistics: Sequence[str] = ("mean",)
-) -> Block:
-    levels = Rollup(fixed[0].prefix, dict.fromkeys(indicators, statistics))
-    return Block(roll_up(rows, APPLICANT, *fixed, levels), [name for name, _, _ in levels.terms])
+def _history_block(rows: DataFrame, fixed: Sequence[Rollup], *by_level: Rollup) -> Block:
+    level_columns = [name for rollup in by_level for name, _, _ in rollup.terms]
+    return Block(roll_up(rows, APPLICANT, *fixed, *by_level), level_columns)
+
+
+def _per_level(prefix: str, levels: Vocabulary, statistics: Sequence[str] = ("mean",)) -> Rollup:
+    return Rollup(prefix, dict.fromkeys(levels.names, statistics), indicators=True)
 
 
 def bureau_block(
     credits: DataFrame, months: DataFrame, credit_levels: Vocabulary = NO_LEVELS, month_levels: Vocabulary = NO_LEVELS
 ) -> Block:
     """Credits at other lenders, with their monthly reports rolled up first: all, active and closed."""
-    per_credit = Rollup("", BUREAU_MONTH_STATISTICS | dict.fromkeys(month_levels.names, "mean"))
-    reported = aggregate_join(credits, month_levels.encode(months), "sk_id_bureau", per_credit)
+    per_credit = [Rollup("", BUREAU_MONTH_STATISTICS), _per_level("", month_levels)]
+    reported = aggregate_join(credits, month_levels.encode(months), "sk_id_bureau", *per_credit)
     segments = [
         Rollup("buro_", BUREAU_STATISTICS),
         Rollup("active_", BUREAU_STATISTICS, where="credit_active = 'Active'"),
         Rollup("closed_", BUREAU_STATISTICS, where="credit_active = 'Closed'"),
     ]
-    shares = [*credit_levels.names, *(f"{name}_mean" for name in month_levels.names)]
-    return _history_block(credit_levels.encode(reported, keep=True), segments, shares)
+    mean_shares = Rollup("buro_", {f"{name}_mean": "mean" for name in month_levels.names})
+    rows = credit_levels.encode(reported, keep=True)
+    return _history_block(rows, segments, _per_level("buro_", credit_levels), mean_shares)
 
 
 def previous_block(applications: DataFrame, levels: Vocabulary = NO_LEVELS) -> Block:
@@ -176,13 +179,13 @@ def previous_block(applications: DataFrame, levels: Vocabulary = NO_LEVELS) -> B
         Rollup("approved_", PREVIOUS_STATISTICS, where="name_contract_status = 'Approved'"),
         Rollup("refused_", PREVIOUS_STATISTICS, where="name_contract_status = 'Refused'"),
     ]
-    return _history_block(levels.encode(rows, keep=True), segments, levels.names)
+    return _history_block(levels.encode(rows, keep=True), segments, _per_level("prev_", levels))
 
 
 def pos_block(balances: DataFrame, levels: Vocabulary = NO_LEVELS) -> Block:
     """Monthly delinquency on shop and cash loans."""
     fixed = Rollup("pos_", POS_STATISTICS, count=True)
-    return _history_block(levels.encode(balances), [fixed], levels.names)
+    return _history_block(levels.encode(balances), [fixed], _per_level("pos_", levels))
 
 
 def with_payment_gaps(payments: DataFrame) -> DataFrame:
@@ -200,13 +203,13 @@ def installment_block(payments: DataFrame, levels: Vocabulary = NO_LEVELS) -> Bl
     """How fully and how punctually instalments were paid."""
     fixed = Rollup("instal_", PAYMENT_STATISTICS, count=True)
     rows = with_payment_gaps(levels.encode(payments))
-    return _history_block(rows, [fixed], levels.names)
+    return _history_block(rows, [fixed], _per_level("instal_", levels))
 
 
 def card_block(balances: DataFrame, levels: Vocabulary = NO_LEVELS) -> Block:
     """Five statistics of whatever numeric columns the monthly card balances have."""
     fixed = Rollup("cc_", every_column(balances, CARD_STATISTICS, without=NON_FEATURES), count=True)
-    return _history_block(levels.encode(balances), [fixed], levels.names, CARD_STATISTICS)
+    return _history_block(levels.encode(balances), [fixed], _per_level("cc_", levels, CARD_STATISTICS))
 
 
 # Each history block's builder and the tables it reads, in the order of the feature table.

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from riskweave.learning import neighbours
-from riskweave.learning.resample import oversample
+from riskweave.learning.resample import mark_disputed, mark_tomek_links, oversample
 from riskweave.plans import resampling
 from riskweave.plans.common_sql import APPLICATION_DOUBLES
 from riskweave.sources.outputs import OutputFolder
@@ -112,3 +112,10 @@ def test_majority_rows_with_a_minority_neighbour_are_edited_out(spark, awkward_d
 def test_the_rarer_class_is_oversampled_if_it_has_two_rows(spark, labels, added):
     points = frame(spark, POINTS, ((n, label, [float(n)]) for n, label in enumerate(labels)))
     assert [row.label for row in oversample(points, seed=1).points.where("synthetic").collect()] == added
+
+
+def test_cleaning_can_extend_to_both_classes(spark):
+    places = [(0, 0.0), (0, 1.0), (0, 2.1), (0, 9.0), (1, 9.5), (1, 20.0), (1, 21.0), (1, 22.1)]
+    balanced = oversample(frame(spark, POINTS, ((n, label, [x]) for n, (label, x) in enumerate(places))), seed=1)
+    for marked in (mark_tomek_links(balanced, 1, both_classes=True), mark_disputed(balanced, 1, both_classes=True)):
+        assert {row.row_id for row in marked.where("removed").collect()} == {3, 4}
