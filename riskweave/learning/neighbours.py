@@ -63,10 +63,7 @@ def nearest_neighbours(
 
     centres = _fit_centres(points, identity, n_cells, n_points, seed)
     placed = materialize(points.withColumn("cell", _home_cell(centres)))
-    # Of identical points only the first k + 1 can be anyone's neighbour; the rank filter runs before the shuffle.
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy(*identity))
-    members = materialize(placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    queries = placed.where("_asks")
+    queries, members = placed.where("_asks"), _without_surplus_copies(placed, identity, k)
     at_home = materialize(_closest(_search(queries, members, identity, columns, k), identity, k))
 
     radii = at_home.where(F.col("neighbour_no") == k).select(*identity, "distance")
@@ -79,6 +76,16 @@ def nearest_neighbours(
     return _closest(at_home.drop("neighbour_no").unionByName(abroad), identity, k)
 
 
+def _without_surplus_copies(points: DataFrame, identity: Sequence[str], k: int) -> DataFrame:
+    """Identical points share a cell however many they are, but only the first k + 1 can be anyone's neighbour."""
+    most_copies = points.groupBy(F.xxhash64("point")).count().agg(F.max("count")).first()[0]
+    if most_copies <= POINTS_PER_CELL:
+        return points
+    # Spark applies the rank filter before the shuffle too, so the copies never meet in one task.
+    copy_no = F.row_number().over(Window.partitionBy("point").orderBy(*identity))
+    return materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+
+
 def _closest(candidates: DataFrame, identity: Sequence[str], k: int) -> DataFrame:
     other = " OR ".join(f"{name} != neighbour_{name}" for name in identity)
     order = Window.partitionBy(*identity).orderBy("distance", *(f"neighbour_{name}" for name in identity))

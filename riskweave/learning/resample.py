@@ -39,7 +39,7 @@ class Oversampled:
 
 def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Oversampled:
     """Add minority points between near neighbours until the classes are equal; it takes two to draw any."""
-    points = materialize(points.select("row_id", "label", "point"))
+    points = points.select("row_id", "label", "point")
     sizes = {0: 0, 1: 0} | dict(points.groupBy("label").count().collect())
     majority = int(sizes[1] > sizes[0])
     n_rare = sizes[1 - majority]

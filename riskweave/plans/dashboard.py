@@ -12,10 +12,11 @@ from riskweave.functions.scalars import quoted
 from riskweave.learning import explain
 from riskweave.learning.metrics import DEFAULT_THRESHOLD
 from riskweave.learning.trees import Ensemble
-from riskweave.operators.anova import one_way_tests
-from riskweave.operators.columns import numeric_columns, string_columns
+from riskweave.operators.anova import box_figures, one_way_tests
+from riskweave.operators.columns import long_form, numeric_columns, per_slot, string_columns
 from riskweave.operators.contingency import chi_square_tests
 from riskweave.operators.correlation import histograms, pearson_fits
+from riskweave.operators.encode import with_missing_level
 from riskweave.operators.ranks import with_rank
 from riskweave.plans.blocks import APPLICATION_RATIOS, join_history
 from riskweave.plans.scoring import FULL_MODEL
@@ -75,6 +76,14 @@ def _decisions(scores: DataFrame) -> DataFrame:
     return ranked.selectExpr(*columns, "IF(predicted = 1, 'refuse', 'grant') AS decision", "place + 1 AS risk_rank")
 
 
+def _score_boxes(scores: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The box plot of the score within every level of every category, against which one applicant is shown."""
+    cells = long_form(scores, categories, ["target_prob"], with_missing_level)
+    category = f"struct({per_slot(categories, 'STRING')} AS column_name, value AS level) AS category"
+    boxes = box_figures(cells.selectExpr(category, "target_prob AS value"))
+    return boxes.select("category.*", *boxes.drop("category").columns)
+
+
 def _main_reasons(attributions: DataFrame, n_reasons: int) -> DataFrame:
     """An applicant has one attribution per model feature, so the collected lists are bounded by the model."""
     ranked = F.expr("sort_array(collect_list(struct(-abs(attribution), feature, value, attribution))) AS reasons")
@@ -121,6 +130,7 @@ def applicant_dashboard_extract(
             "number_by_number": lambda: pearson_fits(scores, numbers),
             "category_by_number": lambda: one_way_tests(scores, categories, numbers),
             "category_by_category": lambda: chi_square_tests(scores, [*categories, "predicted"]),
+            "score_by_category": lambda: _score_boxes(scores, categories),
             "histograms": lambda: histograms(scores, numbers, bins=20),
             "dictionary": lambda: _feature_dictionary(features, applications.columns, model),
         }

@@ -57,10 +57,12 @@ def read_csv(
 ) -> DataFrame:
     """Read delivered files, taking each column's type from all of its values.
 
+    Files whose headers differ are refused rather than read by position.
     ``multi_line`` allows line feeds inside quotes, at the price of one task per file.
     ``max_rows`` is for trial runs.
     """
-    text = spark.read.options(**_DIALECT, sep=separator, encoding=encoding, multiLine=multi_line).csv(path)
+    reader = spark.read.options(**_DIALECT, sep=separator, encoding=encoding, multiLine=multi_line)
+    text = reader.csv(path, enforceSchema=False)
     fields = [token_to_null(quoted(name)) for name in text.columns]
     cells = text.selectExpr(f"posexplode(array({', '.join(fields)})) AS (position, field)")
     types = dict(cells.groupBy("position").agg(F.expr(narrowest_type("field"))).collect())

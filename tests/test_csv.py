@@ -50,6 +50,13 @@ def test_reading_infers_types_from_every_value(spark, tmp_path):
     assert read_csv(spark, str(path), separator=";", max_rows=2).count() == 2
 
 
+def test_files_with_differently_ordered_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_jobs_take_a_folder_of_csv_files(spark, small_dir, tmp_path):
     table = pq.read_table(f"{small_dir}/pos_cash_balance.parquet")
     with open(tmp_path / "POS_CASH_balance.csv", "w", newline="") as file:

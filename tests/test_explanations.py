@@ -81,5 +81,7 @@ def test_the_dashboard_shows_the_batch_scores_and_explains_them(spark, awkward_d
     np.testing.assert_allclose(applicants.reason_1_attribution.abs(), parts.abs().max(axis=1))
     assert applicants.sort_values("risk_rank").target_prob.is_monotonic_decreasing
     assert {row.feature for row in edition.read_table("dictionary").where("in_model").collect()} == set(parts.columns)
-    assert all(edition.read_table(f"{view}_by_{other}").count() for view, other in
-               (("number", "number"), ("category", "number"), ("category", "category")))
+    for view in ("number_by_number", "category_by_number", "category_by_category"):
+        assert not edition.read_table(view).isEmpty()
+    boxes = edition.read_table("score_by_category").toPandas()
+    assert set(boxes.groupby("column_name").n.sum()) == {len(applicants)}
