@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -69,30 +70,35 @@ def catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     only the few that may be keys are shuffled for the exact check.
     """
     spark = next(iter(tables.values())).sparkSession
-    columns, checks = [], []
-    for estimate in approximate_distinct(tables).collect():
-        table, column = estimate.table_name, estimate.column_name
+    estimates = approximate_distinct(tables).collect()
+
+    def repeated_values(table: str, column: str) -> DataFrame:
+        counts = tables[table].groupBy(F.expr(f"{_comparable_values(tables[table])[column]} AS value")).count()
+        return counts.where("count > 1").selectExpr(literal(table), literal(column), "true")
+
+    def facts(table: str, column: str) -> dict:
         names = tables[table].columns
         owners = sorted(name for name, df in tables.items() if column in df.columns)
-        shape = {"position": names.index(column), "n_columns": len(names), "owners": owners}
-        columns.append(estimate.asDict() | shape)
-        if estimate.maybe_key:
-            identity = f"{literal(table)} AS table_name", f"{literal(column)} AS column_name"
-            counts = tables[table].groupBy(F.expr(f"{_comparable_values(tables[table])[column]} AS value")).count()
-            checks.append(counts.selectExpr(*identity, "count_if(count > 1) = 0 AS is_key"))
-
-    identity_schema = "table_name string, column_name string"
+        return {"position": names.index(column), "n_columns": len(names), "owners": owners}
+
+    identity = "table_name string, column_name string"
+    repeats = reduce(
+        DataFrame.union,
+        (repeated_values(row.table_name, row.column_name) for row in estimates if row.maybe_key),
+        local_frame(spark, [], f"{identity}, repeats boolean"),
+    )
     shapes = local_frame(
-        spark, columns, f"{identity_schema}, position int, n_rows bigint, n_columns int, owners array<string>"
+        spark,
+        (row.asDict() | facts(row.table_name, row.column_name) for row in estimates),
+        f"{identity}, position int, n_rows bigint, n_columns int, maybe_key boolean, owners array<string>",
     )
-    verdicts = union_by_name([local_frame(spark, [], f"{identity_schema}, is_key boolean"), *checks])
-    return shapes.join(verdicts, ["table_name", "column_name"], "left").selectExpr(
+    return shapes.join(repeats.distinct(), ["table_name", "column_name"], "left").selectExpr(
         "table_name",
         "column_name",
         "position",
         "n_rows",
         "n_columns",
-        "is_key IS TRUE AS is_key",
+        "maybe_key AND repeats IS NULL AS is_key",
         "size(owners) AS n_tables",
         "array_join(owners, ',') AS in_tables",
     )
