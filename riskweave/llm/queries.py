@@ -11,10 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm.columns import word_count
+from riskweave.llm.columns import tokens, word_count
+from riskweave.llm.decontamination import flag_contaminated
+from riskweave.llm.jaccard import near_duplicate_classes
+from riskweave.llm.lines import deduplicate_lines
+from riskweave.llm.main_text import default_extractor, with_main_text
 from riskweave.llm.mixing import cyclic_weights, mix_sources
 from riskweave.llm.personal_data import KINDS, with_personal_data
 from riskweave.llm.quality import RuleEnsemble, fit_rule_ensemble, with_quality
+from riskweave.llm.substrings import remove_repeated_spans
 from riskweave.llm.token_counts import with_token_counts
 from riskweave.runtime import materialize
 from riskweave.sources import files
@@ -71,6 +76,36 @@ def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and other furniture."""
+    extracted = with_main_text(read_texts(spark, input_dir, "pages", "page_id"), default_extractor(spark))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents share 80% of their five-word shingles with it."""
+    return near_duplicate_classes(read_texts(spark, input_dir))
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
+    docs = read_texts(spark, input_dir).select("doc_id", "text")
+    return flag_contaminated(docs, read_table(spark, input_dir, "benchmark")).drop("text")
+
+
+def line_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, how many of its lines an earlier document owns, and a digest of the text without them."""
+    kept = deduplicate_lines(read_texts(spark, input_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def substring_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document, how many words lie in 50-word sequences of earlier documents, and a digest of the other words."""
+    kept = remove_repeated_spans(read_texts(spark, input_dir))
+    digest = F.sha2(F.array_join(tokens("text"), " "), 256)
+    return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def _is_held_out() -> Column:
     """A fixed fifth of the ids, whose labels are kept for evaluation; a null id is not among them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

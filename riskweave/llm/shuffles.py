@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.runtime import new_shared_path
@@ -16,19 +19,23 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and return the written rows, which outlive any executor.
-
-    Nothing will read the shuffles behind a written table again, so Spark is asked to free them at once.
-    """
-    spark = df.sparkSession
-    path, cleanup = new_shared_path(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a written table again, so have Spark free them after each write."""
+    setting = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.select("*").write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(df.schema).parquet(path)
+        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and return the written rows, which outlive any executor."""
+    path = new_shared_path(df.sparkSession)
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, n_rows: str, how: str = "inner") -> DataFrame:
