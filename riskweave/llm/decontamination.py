@@ -38,8 +38,8 @@ def benchmark_leaks(
     """One row per row key and leaked item of ``benchmark`` (``item_id``, ``text``).
 
     An item has leaked if windows of ``window`` tokens cover ``min_matched`` of its tokens, or all of a shorter
-    item. Gives ``item_id``, ``matched_tokens`` and ``reworded``, which is true if the verbatim windows alone would
-    not suffice. Items of fewer than ``min_item_tokens`` tokens, such as null and empty ones, match nothing.
+    item. Gives ``item_id``, ``matched_tokens`` and ``reworded``, which is true if some slots have new
+    values. Items of fewer than ``min_item_tokens`` tokens, such as null and empty ones, match nothing.
 
     Slots are consistent if every value of the item is always replaced by the same value, and no two names or
     units by one. Verbatim windows always count, whatever the case of their letters.
@@ -70,7 +70,7 @@ def benchmark_leaks(
     )
     needed = F.least(F.col("item.n_tokens"), F.lit(min_matched))
     return coverage.where(F.col("matched_tokens") >= needed).select(
-        *ROW_KEY, "item.item_id", "matched_tokens", (F.col("verbatim_tokens") < needed).alias("reworded")
+        *ROW_KEY, "item.item_id", "matched_tokens", F.expr("verbatim_tokens < matched_tokens AS reworded")
     )
 
 

@@ -30,7 +30,8 @@ class UnigramCounter:
 
     The rules are those of SentencePiece's unigram encoder. Of paths with equal scores, the one whose last
     piece is longest wins. An unknown character costs one piece per UTF-8 byte if the vocabulary has byte
-    pieces; otherwise a run of unknown characters is one piece.
+    pieces; otherwise a run of unknown characters is one piece. Scores are added in double precision, so where
+    that encoder's 32-bit sums round a difference away, this count follows the path that is really better.
     """
 
     def __init__(self, model: bytes):

@@ -50,7 +50,6 @@ def test_unseen_layouts_are_extracted_accurately(extractor):
     found = [set(text.split("\n")) for text in extractor.extract(page["html"] for page in pages)]
     wanted = [set(page["text"].split("\n")) for page in pages]
     right = sum(len(one & other) for one, other in zip(found, wanted))
-    print("precision", right / sum(map(len, found)), "recall", right / sum(map(len, wanted)))
     assert right / sum(map(len, found)) > 0.97 and right / sum(map(len, wanted)) > 0.97
 
 
