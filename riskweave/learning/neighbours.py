@@ -1,33 +1,30 @@
-"""Nearest neighbours without a join of all points with all points.
+"""Nearest neighbours in a forest of random-projection trees (Bawa et al., 2005), at a fixed cost per point.
 
-Space is cut into k-means cells. A point first searches its own cell, and then each cell whose
-border is near enough to hide something closer. A search is a matrix product over one tile of
-bounded size, and only the best few per point leave the task.
+A point's path in a tree is the side it takes at each of a sequence of random hyperplanes. Sorting by path puts
+subtrees side by side, and cutting that order into equal runs gives leaves of bounded size whatever the data: a
+crowd of identical points just fills several. Each leaf is searched exactly, and the best finds of all trees count.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.matrices import to_matrix
-from riskweave.functions.scalars import INFINITY, seeded_hash, seeded_uniform
-from riskweave.operators.joins import BROADCAST_BYTES
-from riskweave.runtime import local_frame, materialize
+from riskweave.functions.scalars import seeded_hash
+from riskweave.operators.ranks import with_rank
 
-POINTS_PER_CELL = 4096
-MIN_CELLS = 6
-QUERIES_PER_TILE = 4096
-MEMBERS_PER_TILE = 32768
+LEAF_POINTS = 2048
+N_TREES = 12
 
-_PRODUCTS_AT_ONCE = 2**20
+_PATH_BITS = 62
+_PIVOTS = 256
+_PRODUCTS_AT_ONCE = 2**17
 
 
 def nearest_neighbours(
@@ -37,152 +34,80 @@ def nearest_neighbours(
     *,
     carry: Sequence[str] = (),
     where: str = "true",
-    reach: float | None = None,
+    n_trees: int = N_TREES,
+    leaf_points: int = LEAF_POINTS,
     seed: int = 0,
 ) -> DataFrame:
-    """The ``k`` nearest other points of each point that satisfies ``where``.
+    """``k`` near other points, or all others if there are fewer, for each point that satisfies ``where``.
 
     ``points`` is a stored table with unique ``identity`` columns and an array ``point``. The result has
     the ``identity`` and ``carry`` columns, the same as ``neighbour_<column>``, the exact Euclidean
     ``distance``, and ``neighbour_no`` from 1, with ties going to the lower identity.
 
-    A point searches the cells whose border lies within ``reach`` times the distance of its k-th
-    neighbour at home. A reach of 1 is exact. In d dimensions a neighbour lies only about ``1 / sqrt(d)``
-    of its distance towards any one border, so the default of twice that finds some 97% of the true
-    neighbours, and nearly as close ones for the rest. A table of few points is a single cell.
+    A point is compared with at most ``n_trees * leaf_points`` others. More of either finds more of the true
+    neighbours; those that are missed are replaced by points that are only slightly farther.
     """
+    if not 0 < 2 * k < leaf_points:
+        raise ValueError(f"k must lie between 1 and half the {leaf_points} points of a leaf")
     columns = [*identity, *carry]
-    n_points, width = points.selectExpr("count(*)", "max(size(point))").first()
-    n_cells = min(n_points // POINTS_PER_CELL, BROADCAST_BYTES // (8 * max(width or 0, 16)))
-    needed = list(dict.fromkeys([*columns, "point"]))
-    points = points.selectExpr(*needed, f"{where} AS _asks", f"{INFINITY} AS radius")
-    if n_cells < MIN_CELLS:
-        # Cell 0, but not as a constant, which Catalyst would fold out of the join on cells.
-        placed = points.withColumn("cell", F.expr("pmod(size(point), 1)"))
-        return _closest(_search(placed.where("_asks"), placed, identity, columns, k), identity, k)
-
-    centres = _fit_centres(points, identity, n_cells, n_points, seed)
-    placed = materialize(points.withColumn("cell", _home_cell(centres)))
-    queries, members = placed.where("_asks"), _without_surplus_copies(placed, identity, k)
-    at_home = materialize(_closest(_search(queries, members, identity, columns, k), identity, k))
-
-    radii = at_home.where(F.col("neighbour_no") == k).select(*identity, "distance")
-    visitors = materialize(
-        queries.join(radii, list(identity), "left")
-        .withColumn("radius", F.coalesce("distance", "radius"))
-        .withColumn("cells", _cells_within(centres, min(2 / math.sqrt(width), 1.0) if reach is None else reach))
-    )
-    abroad = _search(visitors.withColumn("cell", F.explode("cells")), members, identity, columns, k)
-    return _closest(at_home.drop("neighbour_no").unionByName(abroad), identity, k)
-
-
-def _without_surplus_copies(points: DataFrame, identity: Sequence[str], k: int) -> DataFrame:
-    """Identical points share a cell however many they are, but only the first k + 1 can be anyone's neighbour."""
-    most_copies = points.groupBy(F.xxhash64("point")).count().agg(F.max("count")).first()[0]
-    if most_copies <= POINTS_PER_CELL:
-        return points
-    # Spark applies the rank filter before the shuffle too, so the copies never meet in one task.
-    copy_no = F.row_number().over(Window.partitionBy("point").orderBy(*identity))
-    return materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-
-
-def _closest(candidates: DataFrame, identity: Sequence[str], k: int) -> DataFrame:
-    other = " OR ".join(f"{name} != neighbour_{name}" for name in identity)
-    order = Window.partitionBy(*identity).orderBy("distance", *(f"neighbour_{name}" for name in identity))
-    return candidates.where(other).withColumn("neighbour_no", F.row_number().over(order)).where(f"neighbour_no <= {k}")
-
-
-def _search(queries: DataFrame, members: DataFrame, identity: Sequence[str], columns: list[str], k: int) -> DataFrame:
-    """Candidates within each query's ``radius`` in its ``cell``. A crowded cell is cut into more tiles."""
-    spark = queries.sparkSession
-    sides = queries.selectExpr("cell", "true AS asks").union(members.selectExpr("cell", "false"))
-    layout = sides.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(asks) / {QUERIES_PER_TILE}) AS n_query_shard"),
-        F.expr(f"ceil(count_if(NOT asks) / {MEMBERS_PER_TILE}) AS n_member_shard"),
-    )
-    # One row per cell, and the number of cells is bounded.
-    cells = [row.asDict() for row in layout.where("n_query_shard * n_member_shard > 0").collect()]
-    shards = local_frame(spark, cells, "cell int, n_query_shard int, n_member_shard int")
-    n_tiles = sum(cell["n_query_shard"] * cell["n_member_shard"] for cell in cells)
-    n_tasks = max(min(n_tiles, 2 * spark.sparkContext.defaultParallelism), n_tiles // 64, 1)
-
-    def tiles(side: DataFrame, split: str, repeated: str):
-        keys = "cell", "query_shard", "member_shard"
-        return (
-            side.join(F.broadcast(shards), "cell")
-            .withColumn(split, F.expr(f"int(pmod({seeded_hash(0, *identity)}, n_{split}))"))
-            .withColumn(repeated, F.expr(f"explode(sequence(0, n_{repeated} - 1))"))
-            .selectExpr(*(f"{name} AS {name}" for name in dict.fromkeys([*keys, *columns, "point", "radius"])))
-            .repartition(n_tasks, *keys)
-            .groupBy(*keys)
-        )
-
-    schema = members.selectExpr(*columns, *(f"{c} AS neighbour_{c}" for c in columns), "0D AS distance").schema
-
-    def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by([(name, "ascending") for name in identity])
-        own, found, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        if len(asking) and len(held):
-            # One more than k, because a point finds itself.
-            own, found, distance = _nearest(to_matrix(asking["point"]), to_matrix(held["point"]), k + 1)
-        near = distance <= asking["radius"].to_numpy()[own]
-        pairs = [*asking.select(columns).take(own[near]), *held.select(columns).take(found[near]), distance[near]]
-        return pa.table(pairs, names=schema.names)
-
-    paired = tiles(queries, "query_shard", "member_shard").cogroup(tiles(members, "member_shard", "query_shard"))
-    return paired.applyInArrow(search_tile, schema)
-
-
-def _closeness(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """For a few points at a time: minus half the squared distance to each other, up to a constant per point."""
-    half_norms = np.einsum("ij,ij->i", others, others) / 2
-    step = math.ceil(_PRODUCTS_AT_ONCE / len(others))
-    for start in range(0, len(points), step):
-        products = points[start : start + step] @ others.T
-        products -= half_norms
-        yield slice(start, start + step), products
-
-
-def _nearest(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found = np.empty((len(queries), min(k, len(members))), dtype=int)
-    for rows, closeness in _closeness(queries, members):
+    neighbour = [f"neighbour_{name}" for name in identity]
+    schema = points.selectExpr(*columns, *(f"{c} AS neighbour_{c}" for c in columns), "0D AS distance").schema
+
+    def search(leaf: pa.Table) -> pa.Table:
+        leaf = leaf.sort_by([(name, "ascending") for name in identity])
+        own, found, distance = _nearest(to_matrix(leaf["point"]), np.flatnonzero(leaf["_asks"]), k)
+        named = leaf.select(columns)
+        return pa.table([*named.take(own), *named.take(found), distance], names=schema.names)
+
+    members = points.selectExpr(*dict.fromkeys([*columns, "point"]), f"({where}) IS TRUE AS _asks")
+    placed = forest_leaves(points, identity, n_trees, leaf_points, seed).join(members, list(identity))
+    candidates = placed.groupBy("tree", "leaf").applyInArrow(search, schema).repartition(*identity)
+    rank = F.row_number().over(Window.partitionBy(*identity).orderBy("distance", *neighbour))
+    ranked = candidates.dropDuplicates([*identity, *neighbour]).withColumn("neighbour_no", rank)
+    return ranked.where(F.col("neighbour_no") <= k)
+
+
+def forest_leaves(points: DataFrame, identity: Sequence[str], n_trees: int, leaf_points: int, seed: int) -> DataFrame:
+    """Each point's ``leaf`` in each ``tree``. Trees of a single leaf are all the same, so only one is listed."""
+    n_leaves = math.ceil(points.count() / leaf_points)
+    if n_leaves <= 1:
+        return points.selectExpr(*identity, "0 AS tree", "0L AS leaf")
+    pivots = points.orderBy(F.expr(seeded_hash(seed, *identity))).limit(_PIVOTS).select("point").toArrow()
+    paths = _paths(to_matrix(pivots["point"]), n_trees, seed)
+    placed = points.select(*identity, F.posexplode(paths).alias("tree", "place")).select(*identity, "tree", "place.*")
+    ranked = with_rank(placed, ["tree"], ["path", "rest", *identity], "place")
+    return ranked.selectExpr(*identity, "tree", f"place * {n_leaves}BD DIV place_total AS leaf")
+
+
+def _paths(pivots: np.ndarray, n_trees: int, seed: int) -> Column:
+    """Per tree, the ``path`` and one more projection, the ``rest``, that orders points with the same path.
+
+    A few ``pivots`` give the hyperplanes the data's spread and position. The first ones halve the data;
+    deeper ones stray ever farther from the median, which divides data of few dimensions too.
+    """
+    generator, n_planes = np.random.default_rng(abs(seed)), n_trees * (_PATH_BITS + 1)
+    normals = (pivots - pivots.mean(axis=0)).T @ generator.normal(size=(len(pivots), n_planes))
+    stray = np.tile(np.linspace(0, 1, _PATH_BITS + 1), n_trees) * generator.uniform(-0.5, 0.5, n_planes)
+    offsets = np.sort(pivots @ normals, axis=0)[((0.5 + stray) * len(pivots)).astype(int), np.arange(n_planes)]
+    bit_values = 2 ** np.arange(_PATH_BITS)[::-1]
+
+    def places(batch: pa.Array) -> pa.Array:
+        heights = (to_matrix(batch) @ normals - offsets).reshape(-1, _PATH_BITS + 1)
+        fields = pa.StructArray.from_arrays([(heights[:, :-1] > 0) @ bit_values, heights[:, -1]], ["path", "rest"])
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * n_trees, fields)
+
+    return F.arrow_udf(places, "array<struct<path: bigint, rest: double>>")("point")
+
+
+def _nearest(points: np.ndarray, asking: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that ask, their nearest other rows, and the distances between them."""
+    found = np.empty((len(asking), min(k, len(points) - 1)), dtype=int)
+    half_norms, step = np.einsum("ij,ij->i", points, points) / 2, math.ceil(_PRODUCTS_AT_ONCE / len(points))
+    for start in range(0, len(asking), step):
+        taken = asking[start : start + step]
+        closeness = points[taken] @ points.T - half_norms
         for place in range(found.shape[1]):
-            found[rows, place] = closeness.argmax(axis=1)
-            closeness[np.arange(len(closeness)), found[rows, place]] = -np.inf
-    distance = np.linalg.norm(queries[:, None] - members[found], axis=2)
-    return np.arange(len(queries)).repeat(found.shape[1]), found.ravel(), distance.ravel()
-
-
-def _fit_centres(points: DataFrame, identity: Sequence[str], n_cells: int, n_points: int, seed: int) -> np.ndarray:
-    """Centres only steer the search, so a few dozen points per cell are enough to place them."""
-    sample = points.where(f"{seeded_uniform(seed, 'centres', *identity)} * {n_points} < {64 * n_cells}")
-    ordered = sample.repartition(math.ceil(n_cells / 256), *identity).sortWithinPartitions(*identity)
-    clustering = KMeans(k=n_cells, maxIter=5, initMode="random", seed=seed)
-    centres = clustering.fit(materialize(ordered.select(array_to_vector("point").alias("features")))).clusterCenters()
-    return np.unique(centres, axis=0)
-
-
-def _home_cell(centres: np.ndarray) -> Column:
-    def nearest_centre(points: pa.Array) -> pa.Array:
-        cells = [closeness.argmax(axis=1) for _, closeness in _closeness(to_matrix(points), centres)]
-        return pa.array(np.concatenate(cells), pa.int32())
-
-    return F.arrow_udf(nearest_centre, "int")("point")
-
-
-def _cells_within(centres: np.ndarray, reach: float) -> Column:
-    def other_cells(points: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
-        homes, limits, found, counts = cells.to_numpy(), reach * radii.to_numpy(), [], [[0]]
-        both = zip(_closeness(to_matrix(points), centres), _closeness(centres[homes], centres), strict=True)
-        for (rows, closeness), (_, home_closeness) in both:
-            home = np.arange(len(closeness)), homes[rows]
-            apart = np.sqrt(np.maximum(2 * (home_closeness[home][:, None] - home_closeness), 1e-300))
-            # The distance from the point to the plane halfway between its own centre and the other.
-            within = (closeness[home][:, None] - closeness) / apart <= limits[rows, None]
-            within[home] = False
-            found.append(within.nonzero()[1])
-            counts.append(within.sum(axis=1))
-        offsets = np.concatenate(counts).cumsum().astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(found).astype(np.int32))
-
-    return F.arrow_udf(other_cells, "array<int>")("point", "cell", "radius")
+            closeness[np.arange(len(taken)), taken] = -np.inf
+            taken = found[start : start + step, place] = closeness.argmax(axis=1)
+    distance = np.linalg.norm(points[asking, None] - points[found], axis=2)
+    return asking.repeat(found.shape[1]), found.ravel(), distance.ravel()

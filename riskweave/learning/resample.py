@@ -44,8 +44,9 @@ def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Overs
     majority = int(sizes[1] > sizes[0])
     n_rare = sizes[1 - majority]
 
-    rare = with_random_rank(points.where(F.col("label") != majority), [], "row_id", seed, "place")
-    edges = nearest_neighbours(materialize(rare), ["row_id"], k, carry=["label", "place", "point"], seed=seed)
+    rare = materialize(with_random_rank(points.where(F.col("label") != majority), [], "row_id", seed, "place"))
+    ends = rare.selectExpr("row_id AS neighbour_row_id", "point AS neighbour_point")
+    edges = nearest_neighbours(rare, ["row_id"], k, seed=seed).join(rare, "row_id").join(ends, "neighbour_row_id")
     numbers = points.sparkSession.range(1, 1 + (sizes[majority] - n_rare if n_rare > 1 else 0))
     draws = numbers.selectExpr(
         "id",

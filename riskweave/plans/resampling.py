@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.functions.scalars import quoted
 from riskweave.learning import resample
 from riskweave.learning.matrix import Standardizer, identify
-from riskweave.learning.neighbours import nearest_neighbours
+from riskweave.learning.neighbours import N_TREES, nearest_neighbours
 from riskweave.learning.splits import DEFAULT_SEED
 from riskweave.operators.columns import double_columns
 from riskweave.runtime import materialize
@@ -37,11 +37,11 @@ def _deliver_training_set(points: DataFrame, columns: Sequence[str], output_dir:
 
 
 def minority_neighbours(
-    spark: SparkSession, input_dir: str, *, k: int = resample.SMOTE_NEIGHBOURS, reach: float | None = None
+    spark: SparkSession, input_dir: str, *, k: int = resample.SMOTE_NEIGHBOURS, n_trees: int = N_TREES
 ) -> DataFrame:
-    """Find the nearest defaulted applications of every defaulted application; a ``reach`` of 1 is exact."""
+    """Find the nearest defaulted applications of every defaulted application; more ``n_trees`` miss fewer."""
     points, _ = _points(spark, input_dir)
-    nearest = nearest_neighbours(materialize(points.where("label = 1")), ["row_id"], k, reach=reach)
+    nearest = nearest_neighbours(materialize(points.where("label = 1")), ["row_id"], k, n_trees=n_trees)
     return nearest.selectExpr(f"row_id AS {APPLICANT}", "neighbour_no", "neighbour_row_id AS neighbour_id", "distance")
 
 

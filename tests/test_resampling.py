@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from riskweave.functions.matrices import to_lists
 from riskweave.learning import neighbours
 from riskweave.learning.resample import mark_disputed, mark_tomek_links, oversample
 from riskweave.plans import resampling
 from riskweave.plans.common_sql import APPLICATION_DOUBLES
+from riskweave.runtime import materialize
 from riskweave.sources.outputs import OutputFolder
 from tests.support import frame, plan_of, read_table, standardized
 
@@ -31,34 +34,60 @@ def positions(found: pd.DataFrame, points: pd.DataFrame) -> np.ndarray:
     return start + found.gap.fillna(0).to_numpy()[:, None] * (end - start)
 
 
-def search_in_cells(spark, monkeypatch, points: np.ndarray, **settings) -> pd.DataFrame:
-    for name, size in (("POINTS_PER_CELL", 150), ("QUERIES_PER_TILE", 200), ("MEMBERS_PER_TILE", 120)):
-        monkeypatch.setattr(neighbours, name, size)
-    table = frame(spark, POINTS, ((n, 0, point) for n, point in enumerate(points.tolist())))
-    found = neighbours.nearest_neighbours(table, ["row_id"], 3, **settings).toPandas()
-    return found.pivot(index="row_id", columns="neighbour_no")
+def point_table(spark, points: np.ndarray, labels=0):
+    ids = np.arange(len(points))
+    columns = {"row_id": ids, "label": np.broadcast_to(labels, len(ids)).copy(), "point": to_lists(points)}
+    return materialize(spark.createDataFrame(pa.table(columns)))
 
 
-def test_full_reach_is_exact_even_if_a_third_of_the_points_are_copies(spark, monkeypatch):
-    points = np.random.default_rng(0).normal(size=(2_400, 4))
-    points[::3], points[1] = 0.0, 80.0
-    found, between = search_in_cells(spark, monkeypatch, points, reach=1.0), distances(points)
-    np.testing.assert_array_equal(found.neighbour_row_id, between.argsort(kind="stable")[:, :3])
-    np.testing.assert_allclose(found.distance, np.sort(between)[:, :3])
-
-
-def test_the_default_reach_finds_nearly_all_neighbours_in_twenty_dimensions(spark, monkeypatch):
-    points = np.random.default_rng(0).normal(size=(3_000, 20))
-    found = search_in_cells(spark, monkeypatch, points)
-    assert np.isclose(found.distance, np.sort(distances(points))[:, :3]).mean() > 0.95
+def distances_from(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    squares = (points**2).sum(axis=1)
+    between = np.sqrt(np.maximum(squares[rows, None] + squares - 2 * points[rows] @ points.T, 0))
+    between[np.arange(len(rows)), rows] = np.inf
+    return between
 
 
-def test_a_single_cell_is_searched_without_a_cross_join(spark):
-    table = frame(spark, POINTS, ((n, 0, [float(n)]) for n in range(9))).selectExpr(
-        "row_id", "array(point[0]) AS point"
-    )
-    plan = plan_of(neighbours.nearest_neighbours(table.checkpoint(), ["row_id"], 3))
-    assert "NestedLoop" not in plan and "Cartesian" not in plan
+def test_neighbours_are_found_even_if_a_third_of_the_points_are_copies(spark):
+    points = np.random.default_rng(0).normal(size=(2_400, 4))
+    points[::3], points[1] = 0.0, 80.0
+    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 3, leaf_points=150)
+    found = search.toPandas().pivot(index="row_id", columns="neighbour_no")
+    np.testing.assert_allclose(found.distance, np.linalg.norm(points[:, None] - points[found.neighbour_row_id], axis=2))
+    assert np.isclose(found.distance, np.sort(distances(points))[:, :3]).mean() > 0.995
+    assert "NestedLoop" not in plan_of(search) and "Cartesian" not in plan_of(search)
+
+
+def test_comparisons_per_point_stay_level_as_the_points_grow(spark):
+    for n_points in (3_000, 12_000):
+        points = np.random.default_rng(0).normal(size=(n_points, 20))
+        points[::3] = 0.0
+        leaves = neighbours.forest_leaves(point_table(spark, points), ["row_id"], 5, leaf_points=200, seed=0)
+        sizes = leaves.groupBy("tree", "leaf").count().toPandas()["count"]
+        assert sizes.sum() == 5 * n_points and set(sizes) == {200}
+
+
+def test_resampling_stays_accurate_on_over_a_hundred_thousand_points(spark):
+    generator = np.random.default_rng(0)
+    labels = (generator.random(60_000) < 0.085).astype(int)
+    originals = generator.normal(size=(len(labels), 20)) + 0.3 * labels[:, None]
+    balanced = oversample(point_table(spark, originals, labels), seed=1).points
+    everyone = balanced.orderBy("synthetic", "row_id").toArrow().to_pandas()
+    points, sample = np.stack(everyone.point), generator.choice(len(everyone), 800, replace=False)
+    assert len(points) > 100_000
+
+    drawn, rare = everyone[everyone.synthetic].iloc[:500], np.flatnonzero(labels)
+    bases, partners = drawn.base_id.astype(int), drawn.neighbour_id.astype(int)
+    fifth = np.sort(distances_from(originals[rare], np.searchsorted(rare, bases)))[:, 4]
+    assert (np.linalg.norm(originals[bases] - originals[partners], axis=1) <= 1.1 * fifth).mean() > 0.98
+
+    search = neighbours.nearest_neighbours(balanced, ["synthetic", "row_id"], 3, carry=["label"])
+    found = search.toArrow().to_pandas().pivot(index=["synthetic", "row_id"], columns="neighbour_no").iloc[sample]
+    between = distances_from(points, sample)
+    nearest = between.argpartition(3)[:, :3]
+    assert (found.distance.to_numpy() <= 1.1 * np.sort(np.take_along_axis(between, nearest, 1))).mean() > 0.98
+    is_majority = everyone.label.to_numpy()[sample] == 0
+    disputed = is_majority & everyone.label.to_numpy()[nearest].any(axis=1)
+    assert (disputed != (is_majority & found.neighbour_label.any(axis=1))).sum() <= 0.1 * disputed.sum()
 
 
 def test_minority_neighbours_are_the_nearest(spark, awkward_dir, applications):
