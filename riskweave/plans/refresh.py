@@ -11,14 +11,14 @@ from riskweave.operators.columns import union_by_name
 from riskweave.plans.blocks import POS_STATISTICS, checked
 from riskweave.runtime import materialize
 from riskweave.sources.incremental import KeyedTable
-from riskweave.sources.outputs import OutputFolder
+from riskweave.sources.outputs import OutputFolder, tag_of
 from riskweave.sources.tables import APPLICANT, Tables
 
 # A mean cannot be merged, so the block stores the sum and count behind it.
 _STATE = Rollup("pos_", dict.fromkeys(POS_STATISTICS, ("max", "sum", "count", "size")))
 
 
-def merge_delivery(block: KeyedTable, balances: DataFrame, delivery_id: str) -> None:
+def merge_delivery(block: KeyedTable, balances: DataFrame, delivery_id: str, note: dict | None = None) -> None:
     """Add monthly balances to the stored block, rewriting only their applicants, and only once."""
     if block.has_applied(delivery_id):
         return
@@ -31,7 +31,17 @@ def merge_delivery(block: KeyedTable, balances: DataFrame, delivery_id: str) ->
             *((F.max if statistic == "max" else F.sum)(name).alias(name) for name, _, statistic in _STATE.terms),
             F.expr("IF(count(*) > 1, 'updated', 'inserted') AS merge_action"),
         )
-    block.upsert(merged.withColumn("delivery_id", F.lit(delivery_id)), delivery_id)
+    block.upsert(merged.withColumn("delivery_id", F.lit(delivery_id)), delivery_id, note)
+
+
+def _rebuild(block: KeyedTable, balances: DataFrame, delivery_id: str, note: dict) -> None:
+    """Replace the stored block by that of all ``balances``, noting whose figures that changes."""
+    figures = f"struct({', '.join(name for name, _, _ in _STATE.terms)})"
+    stored = block.read().selectExpr(APPLICANT, f"{figures} AS stored")
+    action = f"CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = {figures} THEN 'unchanged' ELSE 'updated' END"
+    compared = roll_up(balances, APPLICANT, _STATE).join(stored, APPLICANT, "left")
+    rebuilt = compared.withColumns({"merge_action": F.expr(action), "delivery_id": F.lit(delivery_id)}).drop("stored")
+    block.upsert(rebuilt, delivery_id, note, replace_all=True)
 
 
 def read_block(block: KeyedTable, delivery_id: str) -> DataFrame:
@@ -47,15 +57,26 @@ def read_block(block: KeyedTable, delivery_id: str) -> DataFrame:
 def pos_features_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest month of loan balances into the stored block, changing only the applicants concerned.
 
-    The first run stores everything before that month. Later runs merge the months the block lacks.
+    The first run stores everything before that month. The block remembers the files it has taken in, and later
+    runs merge every row of any other file, however late or undated. If a known file has changed or gone, its
+    earlier rows cannot be told from its new ones, so the block is built again from the whole table.
     """
     balances = checked(Tables(spark, input_dir), "pos_cash_balance")
     block = KeyedTable(OutputFolder(spark, output_dir), "pos_feature_state", APPLICANT)
-    newest = balances.agg(F.max("months_balance")).first()[0]
-    is_new = f"months_balance = {literal(newest)}"
+    stamp = "concat(_metadata.file_size, ':', unix_millis(_metadata.file_modification_time))"
+    present = dict(balances.selectExpr("_metadata.file_path", stamp).distinct().collect())
     if block.is_empty():
-        merge_delivery(block, balances.where(f"({is_new}) IS NOT TRUE"), "history")
-    elif (stored := block.read().agg(F.max("pos_months_balance_max")).first()[0]) is not None:
-        is_new = f"months_balance > {literal(stored)}"
-    merge_delivery(block, balances.where(is_new), f"month {newest}")
-    return read_block(block, f"month {newest}")
+        newest = balances.agg(F.max("months_balance")).first()[0]
+        history = balances.where(f"(months_balance = {literal(newest)}) IS NOT TRUE")
+        merge_delivery(block, history, "history", {"files": present, "awaited_month": newest})
+
+    (delivery_id, taken_in), complete = block.last_change(), {"files": present, "awaited_month": None}
+    if taken_in != complete:
+        delivery_id = tag_of([delivery_id, present])
+        if taken_in and taken_in["files"].items() <= present.items():
+            in_new_file = F.col("_metadata.file_path").isin(sorted(present.keys() - taken_in["files"].keys()))
+            is_awaited = F.col("months_balance") == F.lit(taken_in["awaited_month"])
+            merge_delivery(block, balances.where(in_new_file | is_awaited), delivery_id, complete)
+        else:
+            _rebuild(block, balances, delivery_id, complete)
+    return read_block(block, delivery_id)
