@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,18 +52,25 @@ def read_csv(
     spark: SparkSession,
     path: str,
     *,
-    separator: str = ",",
+    separator: str | None = None,
     encoding: str = "UTF-8",
-    multi_line: bool = False,
+    multi_line: bool | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Read delivered files, taking each column's type from all of its values.
 
-    Files whose headers differ are refused rather than read by position.
-    ``multi_line`` allows line feeds inside quotes, at the price of one task per file.
-    ``max_rows`` is for trial runs.
+    Files whose headers differ are refused rather than read by position, and so is any record with too few or
+    too many fields. The ``separator`` defaults to the comma or the semicolon, whichever the header has more of.
+    ``multi_line`` allows line feeds inside quotes, at the price of one task per file; by default it is on if
+    some line leaves a quote open. ``max_rows`` is for trial runs.
     """
-    reader = spark.read.options(**_DIALECT, sep=separator, encoding=encoding, multiLine=multi_line)
+    lines = spark.read.text(path)
+    if separator is None:
+        unquoted = "".join(re.sub('"[^"]*"', "", row.value) for row in lines.where("value != ''").take(1))
+        separator = max((",", EXPORT_SEPARATOR), key=unquoted.count)
+    if multi_line is None:
+        multi_line = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    reader = spark.read.options(**_DIALECT, sep=separator, encoding=encoding, multiLine=multi_line, mode="FAILFAST")
     text = reader.csv(path, enforceSchema=False)
     fields = [token_to_null(quoted(name)) for name in text.columns]
     cells = text.selectExpr(f"posexplode(array({', '.join(fields)})) AS (position, field)")

@@ -104,3 +104,18 @@ def test_ingesting_again_adds_no_row_twice(spark, small_dir, tmp_path):
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="pos_cash_balance"):
         features.pos_features(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("separator", [",", ";"])
+def test_tables_with_quoted_line_feeds_equal_their_parquet_form(spark, small_dir, tmp_path, separator):
+    table = read_table(small_dir, "pos_cash_balance")
+    table.loc[::7, "name_contract_status"] = 'late,\n-3;"really",\r\n1'
+    table.to_csv(tmp_path / "pos_cash_balance.csv", sep=separator, index=False)
+    assert_same_rows(features.pos_features(spark, str(tmp_path)), run_sql(small_dir, features_sql.POS_FEATURES))
+
+
+@pytest.mark.parametrize("record", ["3", "3,4,5", '"3,4'])
+def test_a_record_with_the_wrong_number_of_fields_is_refused(spark, tmp_path, record):
+    (tmp_path / "in.csv").write_text(f"a,b\n1,2\n{record}\n6,7\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path))
