@@ -1,4 +1,4 @@
-"""DuckDB SQL shared by the ``*_sql`` modules. They share constants with the Spark code, but no logic."""
+"""DuckDB SQL shared by the ``*_sql`` modules. They import nothing from the Spark code that they check."""
 
 from __future__ import annotations
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from riskweave.plans import blocks
 from riskweave.plans.common_sql import (
     APPLICATION_CODED,
     APPLICATION_DOUBLES,
@@ -18,12 +17,37 @@ from riskweave.plans.common_sql import (
     not_nan,
 )
 
-_STATISTICS = {
-    **dict.fromkeys(("buro", "active", "closed"), blocks.BUREAU_STATISTICS),
-    **dict.fromkeys(("prev", "approved", "refused"), blocks.PREVIOUS_STATISTICS),
-    "pos": blocks.POS_STATISTICS,
-    "instal": blocks.PAYMENT_STATISTICS,
-    "cc": dict.fromkeys(CARD_NUMBERS, blocks.CARD_STATISTICS),
+APPLICATION_RATIOS = {
+    "days_employed_perc": "days_employed / days_birth",
+    "income_credit_perc": "amt_income_total / amt_credit",
+    "income_per_person": "amt_income_total / cnt_fam_members",
+    "annuity_income_perc": "amt_annuity / amt_income_total",
+    "payment_rate": "amt_annuity / amt_credit",
+}
+
+# Every history feature by name. They are spelled out here so that losing one from the Spark code shows as a difference.
+_CREDIT_FEATURES = """days_credit_min days_credit_max days_credit_mean days_credit_var days_credit_enddate_min
+    days_credit_enddate_max days_credit_enddate_mean days_credit_update_mean credit_day_overdue_max
+    credit_day_overdue_mean amt_credit_max_overdue_mean amt_credit_sum_max amt_credit_sum_mean amt_credit_sum_sum
+    amt_credit_sum_debt_max amt_credit_sum_debt_mean amt_credit_sum_debt_sum amt_credit_sum_overdue_mean
+    amt_credit_sum_limit_mean amt_credit_sum_limit_sum amt_annuity_max amt_annuity_mean cnt_credit_prolong_sum
+    months_balance_min_min months_balance_max_max months_balance_size_mean months_balance_size_sum"""
+_EARLIER_FEATURES = """amt_annuity_min amt_annuity_max amt_annuity_mean amt_application_min amt_application_max
+    amt_application_mean amt_credit_min amt_credit_max amt_credit_mean app_credit_perc_min app_credit_perc_max
+    app_credit_perc_mean app_credit_perc_var amt_down_payment_min amt_down_payment_max amt_down_payment_mean
+    amt_goods_price_min amt_goods_price_max amt_goods_price_mean hour_appr_process_start_min
+    hour_appr_process_start_max hour_appr_process_start_mean rate_down_payment_min rate_down_payment_max
+    rate_down_payment_mean days_decision_min days_decision_max days_decision_mean cnt_payment_mean cnt_payment_sum"""
+_FEATURES = {
+    **dict.fromkeys(("buro", "active", "closed"), _CREDIT_FEATURES),
+    **dict.fromkeys(("prev", "approved", "refused"), _EARLIER_FEATURES),
+    "pos": """months_balance_max months_balance_mean months_balance_size sk_dpd_max sk_dpd_mean sk_dpd_def_max
+        sk_dpd_def_mean""",
+    "instal": """num_instalment_version_nunique dpd_max dpd_mean dpd_sum dbd_max dbd_mean dbd_sum payment_perc_max
+        payment_perc_mean payment_perc_sum payment_perc_var payment_diff_max payment_diff_mean payment_diff_sum
+        payment_diff_var amt_instalment_max amt_instalment_mean amt_instalment_sum amt_payment_min amt_payment_max
+        amt_payment_mean amt_payment_sum days_entry_payment_max days_entry_payment_mean days_entry_payment_sum""",
+    "cc": each("{0}_min {0}_max {0}_mean {0}_sum {0}_var", CARD_NUMBERS, " "),
 }
 _AGGREGATES = {
     "min": "min({0})",
@@ -37,8 +61,7 @@ _AGGREGATES = {
 
 
 def _terms(prefix: str) -> list[tuple[str, str, str]]:
-    asked = _STATISTICS[prefix].items()
-    return [(f"{prefix}_{column}_{name}", column, name) for column, names in asked for name in names]
+    return [(f"{prefix}_{feature}", *feature.rsplit("_", 1)) for feature in _FEATURES[prefix].split()]
 
 
 def _rollup(prefix: str, source: str, where: str = "true", count: bool = False) -> str:
@@ -73,7 +96,7 @@ firsts AS (
 SELECT sk_id_curr, target,
        {each("if({0} IS NULL, -1, dense_rank() OVER (ORDER BY first_{0}) - 1)::INT AS {0}", APPLICATION_CODED)},
        {each("{0}", APPLICATION_INTEGERS + APPLICATION_DOUBLES)},
-       {", ".join(f"{_ratio(*operands)} AS {name}" for name, operands in blocks.APPLICATION_RATIOS.items())},
+       {", ".join(f"{_ratio(*sql.split(' / '))} AS {name}" for name, sql in APPLICATION_RATIOS.items())},
        concat_ws('|', {each("'{0}_' || {0}", APPLICATION_ONE_HOT)}) AS indicators
 FROM firsts"""
 
@@ -115,8 +138,8 @@ CARD_FEATURES = _joined(_rollup("cc", "credit_card_balance", count=True))
 
 FEATURE_DOUBLES = [
     *APPLICATION_DOUBLES,
-    *blocks.APPLICATION_RATIOS,
-    *(name for prefix in _STATISTICS for name, _, kind in _terms(prefix) if kind not in ("size", "nunique")),
+    *APPLICATION_RATIOS,
+    *(name for prefix in _FEATURES for name, _, kind in _terms(prefix) if kind not in ("size", "nunique")),
 ]
 
 JOINED_BLOCKS = _joined(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from riskweave.operators.missing import QUANTITY_PATTERNS
 from riskweave.plans.common_sql import (
     APPLICATION_DOUBLES,
     APPLICATION_INTEGERS,
@@ -19,6 +18,8 @@ from riskweave.plans.common_sql import (
 )
 from riskweave.plans.features_sql import FEATURE_DOUBLES, JOINED_BLOCKS
 
+_QUANTITY_NAME = "_age|amt_|_avg|cnt_|days_|_max|_mean|_medi|_min|_mode|num_|_sum|_var"
+
 _NUMBERS = APPLICATION_INTEGERS + APPLICATION_DOUBLES
 
 _CELLS = f"""(
@@ -45,7 +46,7 @@ counted AS (
            count(*) FILTER (value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS n_outside
     FROM fenced GROUP BY 1, 2)
 SELECT feature, nan_nb, 100 * nan_nb / n AS nan_rate, 100 * n_defaulted / nan_nb AS nan_minclass_rate, nunique,
-       if(is_number AND (nunique >= cap OR regexp_matches(feature, '{"|".join(QUANTITY_PATTERNS)}')),
+       if(is_number AND (nunique >= cap OR regexp_matches(feature, '{_QUANTITY_NAME}')),
           'num', 'cat' || if(nunique = 2, '_bin', '_mul') || if(is_number, '_num', '_str')) AS kind,
        CASE WHEN kind != 'num' THEN 'NaN as a category' WHEN nunique <= cap THEN 'most_frequent'
             WHEN n_outside < n / 100 THEN 'mean' ELSE 'median' END AS recommended_strategy
