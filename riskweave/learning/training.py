@@ -1,27 +1,22 @@
-"""What all learners share: class counts and weights, a reproducible layout, and feature bins."""
+"""What all learners share: class counts and weights, and a reproducible layout."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.matrices import to_lists, to_matrix
-from riskweave.functions.scalars import literal, seeded_uniform
+from riskweave.functions.scalars import literal
+from riskweave.learning.bins import MAX_BINS
 from riskweave.learning.resample import NO_SAMPLING
 from riskweave.learning.splits import DEFAULT_SEED
 from riskweave.sources.outputs import Edition
 
-MAX_BINS = 32
-
 _MAX_PARTITION_BYTES = 256 * 2**20
-_ROWS_FOR_BINS = 2_000
 
 
 @dataclass(kw_only=True, eq=False)
@@ -81,46 +76,11 @@ class Census:
         by_size = math.ceil(8 * self.n_rows * self.width / _MAX_PARTITION_BYTES)
         return max(1, math.isqrt(self.n_rows // 2_000), by_size)
 
+    @property
+    def exhaustive_max_bins(self) -> int:
+        """MLlib seeks split points among ``maxBins`` squared rows. This makes it read all, and so find rare bins."""
+        return max(MAX_BINS, math.isqrt(self.n_rows) + 1)
+
     def lay_out(self, matrix: DataFrame) -> DataFrame:
         """Place rows by their ids alone. MLlib draws its samples by position, so this makes fits repeatable."""
         return matrix.repartition(self.n_partitions, "row_id").sortWithinPartitions("row_id")
-
-
-@dataclass(frozen=True)
-class Bins:
-    """Quantile cut points per feature, and below them a bin for missing values, which MLlib's trees reject.
-
-    Bins are numbered from each feature's commonest one, because MLlib's search for splits skips zeros.
-    """
-
-    cuts: list[list[float]]
-    commonest: list[int]
-
-    @classmethod
-    def fit(cls, matrix: DataFrame, census: Census, seed: int) -> Bins:
-        """Cut points only decide where splits may fall, so a sample of bounded size places them."""
-        sample = matrix.where(f"{seeded_uniform(seed, 'bins', 'row_id')} * {census.n_rows} < {_ROWS_FOR_BINS}")
-        values = to_matrix(sample.select(vector_to_array("features")).toArrow().column(0))
-        levels, n_present = np.linspace(0, 1, MAX_BINS - 2), np.isfinite(values).sum(axis=0)
-        quantiles = np.take_along_axis(np.sort(values, axis=0), (levels[:, None] * (n_present - 1)).astype(int), axis=0)
-        cuts = [sorted(set(column[np.isfinite(column)].tolist())) for column in quantiles.T]
-        return cls(cuts, [int(np.bincount(column).argmax()) for column in _bin_numbers(values, cuts)])
-
-    def apply(self, features: Column | str) -> Column:
-        cuts, commonest = self.cuts, self.commonest
-
-        def binned(points: pa.Array) -> pa.Array:
-            return to_lists((_bin_numbers(to_matrix(points), cuts).T - commonest).astype(float))
-
-        return array_to_vector(F.arrow_udf(binned, "array<double>")(vector_to_array(features)))
-
-    def upper_edge(self, feature: int, split: float) -> float:
-        """The largest raw value that a split on bin numbers sends to the left."""
-        bin_no = math.floor(split) + self.commonest[feature]
-        return self.cuts[feature][bin_no - 1] if bin_no else float(np.finfo(float).min)
-
-
-def _bin_numbers(values: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
-    """One row per feature: 0 for a missing value, else 1 more than the number of cut points below it."""
-    below = np.stack([np.searchsorted(points, column) for points, column in zip(cuts, values.T, strict=True)])
-    return np.where(np.isnan(values.T), 0, below + 1)

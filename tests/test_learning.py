@@ -5,16 +5,20 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
+from riskweave.functions.scalars import seeded_uniform
 from riskweave.learning import metrics
-from riskweave.learning.boosting import BoostedTrees
+from riskweave.learning.bins import summarise
+from riskweave.learning.boosting import BoostedTrees, stopping_point
 from riskweave.learning.classifiers import Forest, ForestModel, Logistic, LogisticModel
 from riskweave.learning.matrix import assemble
 from riskweave.learning.splits import sample_exact, with_subsets
-from riskweave.learning.trees import Ensemble
+from riskweave.learning.trees import Ensemble, leaf_values
+from riskweave.learning.tuning import learner_for
 from riskweave.learning.validation import RepeatedFolds, predict_out_of_fold
 from riskweave.plans import baselines, datasets
 from riskweave.plans.common_sql import APPLICATION_DOUBLES
 from riskweave.sources.outputs import OutputFolder
+from tests.result_schemas import result_of
 from tests.support import frame, pairwise_auc, read_table, standardized
 
 COLUMNS = ["signal", "telling_gap", "noise"]
@@ -128,22 +132,69 @@ def test_trees_learn_from_values_and_from_gaps(matrix, learner):
     assert pairwise_auc(held_out.label, held_out.probability) > max(0.8, value_only)
 
 
-def test_one_boosting_step_is_a_shrunken_newton_step(spark):
+@pytest.mark.parametrize(
+    ("n_rows", "value"),
+    [(400_000, "IF(id < 100, double(id), NULL)"), (20_000, "IF(id < 500, id + 1D, 0D)")],
+    ids=["nearly always missing", "nearly always zero"],
+)
+def test_rare_values_are_split_on(spark, n_rows, value):
+    n_rare = 100 if "NULL" in value else 500
+    table = spark.range(n_rows).selectExpr("id", f"{value} AS x", f"int(id < {n_rare // 2}) AS y")
+    matrix = assemble(table, "id", "y", ["x"])
+    for learner in (Forest(n_trees=3, max_depth=2), BoostedTrees(max_trees=1, row_share=1.0)):
+        scored = learner.fit(matrix).transform(matrix.where(f"row_id < {n_rare}"))
+        means = dict(scored.groupBy("label").avg("probability").collect())
+        assert means[0] < 0.25 and means[1] > 0.75
+
+
+def test_summaries_give_heavy_values_their_own_range_and_lose_no_weight():
+    values = np.concatenate([np.zeros(9_000), np.full(5_000, 2.0), np.linspace(-1, 3, 1_000), [np.nan] * 7])
+    ends, weights = summarise(values, np.ones(len(values)), 30)
+    assert len(ends) <= 31 and weights.sum() == len(values) and weights[-1] == 7
+    assert weights[ends == 0] == 9_000 and weights[ends == 2] == 5_000 and np.sort(weights)[-3] < 45
+
+
+def test_each_tree_is_fitted_on_the_residuals_of_those_before_at_the_learning_rate(spark):
     table = spark.range(400).selectExpr("id", "double(id < 100) AS x", "int(id < 50 OR id >= 370) AS y")
-    stump = BoostedTrees(learning_rate=0.1, max_trees=1, row_share=1.0, aside_share=0.0)
-    ((split, low, high),) = stump.fit(assemble(table, "id", "y", ["x"])).trees
-    assert split.threshold == 0
-    assert [low.leaf_value, high.leaf_value] == pytest.approx(
-        [np.log(0.25) + 0.1 * (p - 0.2) / 0.16 for p in (0.1, 0.5)]
-    )
+    stumps = BoostedTrees(learning_rate=0.1, max_trees=3, row_share=1.0, aside_share=0.0)
+    trees = stumps.fit(assemble(table, "id", "y", ["x"])).trees
+    assert [split.threshold for split, _, _ in trees] == [0, 0, 0]
+    leaves, rates = np.array([[low.leaf_value, high.leaf_value] for _, low, high in trees]), np.array([0.1, 0.5])
+    residuals = rates - 1 / (1 + np.exp(-leaves.cumsum(axis=0)))
+    # MLlib works in half log-odds and doubles the log loss, which makes its gradient 8 residuals in log-odds.
+    np.testing.assert_allclose(leaves[1:], 0.1 * 8 * residuals[:-1], atol=1e-12)
+
+
+def test_patience_counts_from_the_last_rise_and_ties_keep_more_trees():
+    assert stopping_point([0.1, 0.3, 0.2, 0.3, 0.1, 0.9], patience=3) == (5, 4)
+    assert stopping_point([0.1, 0.3, 0.2], patience=3) == (None, 2)
+    assert stopping_point([0.0] * 9, patience=3) == (4, 4)
+    assert stopping_point([None] * 9, patience=3) == (3, 3)
+
+
+def test_the_depth_that_a_trial_draws_shapes_its_trees(spark):
+    table = spark.range(20_000).selectExpr("id", *(f"double(hash(id, {i})) AS x{i}" for i in range(4)), "id % 2 AS y")
+    noise = assemble(table, "id", "y", table.columns[1:-1])
+
+    def depth(tree, at=0) -> int:
+        node = tree[at]
+        return 0 if node.feature is None else 1 + max(depth(tree, node.left_child), depth(tree, node.right_child))
+
+    for drawn in (7, 11):
+        (tree,) = learner_for("LG", {"params_max_depth": drawn, "params_n_estimators": 1}, seed=1).fit(noise).trees
+        assert depth(tree) == drawn
 
 
 def test_boosting_keeps_the_best_trees_whatever_the_layout_and_saves_them(planted, matrix):
-    learner = BoostedTrees(learning_rate=0.2, patience=4, min_gain=0.0, max_leaves=6)
+    learner = BoostedTrees(learning_rate=0.2, patience=4, max_leaves=6)
     labelled = matrix.where("label IS NOT NULL")
     model = learner.fit(labelled)
-    assert len(model.trees) == max(model.history, key=lambda step: step["roc_auc"])["n_trees"]
-    assert model.history[-1]["n_trees"] == len(model.trees) + 4
+    aside = labelled.where(f"{seeded_uniform(learner.seed, 'aside', 'row_id')} < 0.15").toPandas()
+    values = np.stack(aside.features.map(lambda vector: vector.toArray()), axis=1)
+    margins = np.cumsum([leaf_values(tree, values) + np.zeros(len(aside)) for tree in model.trees], axis=0)
+    watched = [step["roc_auc"] for step in model.history]
+    assert [pairwise_auc(aside.label, m) for m in margins] == pytest.approx(watched[: len(margins)], abs=1e-3)
+    assert watched[len(model.trees) - 1] == max(watched) and len(watched) == np.argmax(watched) + 1 + 4
     assert max(sum(node.feature is None for node in tree) for tree in model.trees) <= 6
     assert learner.fit(labelled.repartition(3)).trees == model.trees
 
@@ -203,9 +254,14 @@ def test_cross_validation_takes_any_classifier_and_metric(spark, awkward_dir):
         baselines.cross_validate(spark, awkward_dir, metric="luck")
 
 
+def test_the_default_cross_validation_beats_chance_without_leaking(spark, large_dir):
+    found = result_of(baselines.cross_validate, spark, large_dir).toPandas()
+    assert len(found) == 15 and 2 < found.score.mean() / (found.n_positive / found.n_valid).mean() < 5
+
+
 @pytest.mark.parametrize("job", [baselines.fit_forest, baselines.fit_boosted])
 def test_models_of_the_application_form_generalise(spark, large_dir, job):
-    found = job(spark, large_dir).toPandas()
+    found = result_of(job, spark, large_dir).toPandas()
     held_out = found[found.subset == "holdout"]
     assert found.target_prob.between(0, 1).all() and (found.target.isna() == (found.subset == "score")).all()
     assert pairwise_auc(held_out.target, held_out.target_prob) > 0.7
