@@ -25,6 +25,7 @@ from riskweave.plans import (
     refresh,
     resampling,
     scoring,
+    serving,
     studies,
     training,
 )
@@ -48,6 +49,7 @@ _JOB_MODULES = (
     training,
     studies,
     scoring,
+    serving,
     dashboard,
     stream_scoring,
     payments,

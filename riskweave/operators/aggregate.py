@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import nan_to_null, quoted
 from riskweave.operators.columns import double_columns, long_form, numeric_columns, per_slot
-from riskweave.operators.encode import with_missing_level
+from riskweave.operators.encode import MISSING_LEVEL, with_missing_level
+from riskweave.operators.joins import join_lookup
+from riskweave.operators.ranks import with_rank
+from riskweave.runtime import local_frame, materialize
 
 # Statistics skip nulls. A sum of nothing is 0; whatever else is undefined is null, never NaN.
 STATISTICS = {
@@ -122,6 +125,32 @@ def category_shares(df: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     )
 
 
+def indicator_statistics(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Five statistics of the 0/1 indicator of every ``level`` per key, the missing level and absent ones included.
+
+    All follow from the level's count and the key's total, so the plan is the same for any number of levels.
+    """
+    counts = materialize(df.groupBy(key, F.expr(f"{with_missing_level(quoted(column))} AS level")).count())
+    levels = counts.select("level").union(local_frame(df.sparkSession, [{"level": MISSING_LEVEL}], "level string"))
+    numbered = materialize(with_rank(levels.distinct(), [], ["level"], "level_no").select("level_no", "level"))
+    totals = counts.where(f"{quoted(key)} IS NOT NULL").groupBy(key).agg(F.sum("count").alias("n_rows"))
+    cells = totals.withColumn("level_no", F.expr(f"explode(sequence(0L, {numbered.count() - 1}L))"))
+    return (
+        join_lookup(cells, numbered, ["level_no"])
+        .join(counts, [key, "level"], "left")
+        .withColumn("ones", F.zeroifnull("count"))
+        .selectExpr(
+            quoted(key),
+            "level",
+            "int(ones = n_rows) AS ind_min",
+            "int(ones > 0) AS ind_max",
+            "ones / n_rows AS ind_mean",
+            "ones AS ind_sum",
+            "try_divide(double(ones) * (n_rows - ones), n_rows * (n_rows - 1D)) AS ind_var",
+        )
+    )
+
+
 def nested_category_shares(
     children: DataFrame, grandchildren: DataFrame, root_key: str, child_key: str, column: str
 ) -> DataFrame:

@@ -29,11 +29,15 @@ def restrict_to_keys(tables: Iterable[DataFrame], wanted: DataFrame, key: str) -
     While the keys are few enough to broadcast, the tables are filtered as they are scanned.
     """
     keys = materialize(wanted.select(key).distinct())
-    if keys.count() * _BYTES_PER_KEY <= BROADCAST_BYTES:
-        keys = F.broadcast(keys)
+    keys = F.broadcast(keys) if fit_broadcast(keys) else keys
     return [table.join(keys, key, "left_semi") for table in tables]
 
 
+def fit_broadcast(keys: DataFrame) -> bool:
+    """Whether a stored table of integer keys is small enough to send to every executor."""
+    return keys.count() * _BYTES_PER_KEY <= BROADCAST_BYTES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach a one-row-per-key ``lookup`` to ``rows`` without gathering any key's rows in one task.
 

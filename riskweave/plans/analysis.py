@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.operators import anova, contingency, correlation, welch
 from riskweave.operators.columns import double_columns, long_form, numeric_columns, string_columns
 from riskweave.operators.moments import SIGNIFICANCE, describe, with_normality
+from riskweave.operators.pairwise import pairwise_associations
+from riskweave.operators.roles import Roles
 from riskweave.plans.blocks import PAYMENT_PLAN, decimal_features
+from riskweave.plans.features import store_feature_table
 from riskweave.runtime import local_frame, materialize
-from riskweave.sources.outputs import OutputFolder
+from riskweave.sources.outputs import Edition, OutputFolder
 from riskweave.sources.tables import NON_FEATURES, TARGET, Tables
 
+_PAIR_BINS = 20
+
 
 def normality_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test every decimal application column for normality, overall and within each class."""
@@ -154,3 +159,37 @@ def feature_screening(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     features, columns = decimal_features(tables.labelled(), tables)
     return correlation.screen_features(materialize(features), columns, TARGET, array="values")
+
+
+def feature_pair_analysis(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pair: Sequence[str] | None = None
+) -> DataFrame:
+    """Analyse each two assembled features by their kinds: chi-square, one-way F test, or correlation and line.
+
+    The features are the label, the application's indicators and all that depend on no vocabulary. With a ``pair``
+    of any two columns of the stored feature table, only that pair is analysed, and its full report is delivered.
+    """
+    outputs = OutputFolder(spark, output_dir)
+    stored = store_feature_table(Tables(spark, input_dir), outputs)
+    applicants, roles = stored.read_table("rows"), Roles(**stored.read_json("roles"))
+    chosen = {*stored.read_json("fixed_columns"), *roles.indicators} if pair is None else set(pair)
+    categories = [name for name in (TARGET, *roles.categorical) if name in chosen]
+    numbers = [name for name in roles.numeric if name in chosen]
+    if pair is None:
+        return pairwise_associations(applicants, categories, numbers, roles.indicators)
+    if not len(pair) == len(categories + numbers) == 2:
+        raise ValueError(f"a pair is exactly two different features of the feature table, unlike {pair!r}")
+    with outputs.publish("feature_pair") as edition:
+        _deliver_pair_report(applicants, categories, numbers, edition)
+        return edition.write_table("summary", pairwise_associations(applicants, categories, numbers, roles.indicators))
+
+
+def _deliver_pair_report(applicants: DataFrame, categories: list[str], numbers: list[str], edition: Edition) -> None:
+    if not numbers:
+        cells, test = contingency.contingency_table(applicants, categories)
+        edition.write_table("contingency", cells)
+        edition.report(**test.asDict())
+    elif categories:
+        edition.write_table("anova", anova.anova_report(anova.grouped_values(applicants, *categories, *numbers)))
+    else:
+        edition.write_table("histograms", correlation.histograms(applicants, numbers, _PAIR_BINS))

@@ -134,6 +134,15 @@ def check_inputs(tables: Tables, names: Sequence[str] = CREDIT_TABLES) -> None:
     in_parallel(tables.spark, [partial(checked, tables, name) for name in names])
 
 
+@dataclass(frozen=True)
+class EncodingSettings:
+    """Whether null is a level of its own in each kind of table, and whether applications of unknown gender stay."""
+
+    missing_level_in_history: bool = True
+    missing_level_in_applications: bool = False
+    keep_unknown_gender: bool = False
+
+
 class Block(NamedTuple):
     """One row of features per applicant, and the names of those that depend on a vocabulary."""
 
@@ -222,9 +231,9 @@ HISTORY_BLOCKS = {
 }
 
 
-def fit_history_levels(tables: Tables, names: Sequence[str]) -> dict[str, Vocabulary]:
-    """The vocabulary of each history table; there, null is a level of its own."""
-    fits = [partial(Vocabulary.fit, tables[name], missing_level=True) for name in names]
+def fit_history_levels(tables: Tables, names: Sequence[str], settings: EncodingSettings) -> dict[str, Vocabulary]:
+    """The vocabulary of each history table."""
+    fits = [partial(Vocabulary.fit, tables[name], missing_level=settings.missing_level_in_history) for name in names]
     return dict(zip(names, in_parallel(tables.spark, fits), strict=True))
 
 
@@ -234,9 +243,9 @@ def history_block(tables: Tables, block: str, levels: Mapping[str, Vocabulary] |
     return build(*(checked(tables, name) for name in names), *(levels[name] for name in names if levels))
 
 
-def eligible(applications: DataFrame) -> DataFrame:
+def eligible(applications: DataFrame, keep_unknown_gender: bool = False) -> DataFrame:
     """Applications of unknown gender are left out; those where it is merely missing stay."""
-    return exclude_value(applications, "code_gender", UNKNOWN_GENDER)
+    return applications if keep_unknown_gender else exclude_value(applications, "code_gender", UNKNOWN_GENDER)
 
 
 def with_application_ratios(applications: DataFrame) -> DataFrame:
@@ -253,26 +262,29 @@ class ApplicationEncoding:
     codes: Codes
     levels: Vocabulary
     flags: list[str]
+    keep_unknown_gender: bool = False
 
     @classmethod
-    def fit(cls, tables: Tables) -> ApplicationEncoding:
+    def fit(cls, tables: Tables, settings: EncodingSettings = EncodingSettings()) -> ApplicationEncoding:
         check_inputs(tables, APPLICATION_TABLES)
-        rows = eligible(tables.applications())
+        kept = partial(eligible, keep_unknown_gender=settings.keep_unknown_gender)
+        rows = kept(tables.applications())
+        one_hot = string_columns(rows, without=CODED_COLUMNS)
         fits = [
-            *(partial(Codes.fit, eligible(tables[name]), CODED_COLUMNS, [APPLICANT]) for name in APPLICATION_TABLES),
-            partial(Vocabulary.fit, rows, string_columns(rows, without=CODED_COLUMNS)),
+            *(partial(Codes.fit, kept(tables[name]), CODED_COLUMNS, [APPLICANT]) for name in APPLICATION_TABLES),
+            partial(Vocabulary.fit, rows, one_hot, settings.missing_level_in_applications),
             partial(flag_columns, rows, without=NON_FEATURES),
         ]
         training_codes, scoring_codes, levels, flags = in_parallel(tables.spark, fits)
-        return cls(training_codes.then(scoring_codes), levels, flags)
+        return cls(training_codes.then(scoring_codes), levels, flags, settings.keep_unknown_gender)
 
     @classmethod
     def from_json(cls, saved: Mapping) -> ApplicationEncoding:
-        return cls(Codes(**saved["codes"]), Vocabulary(**saved["levels"]), saved["flags"])
+        return cls(**{**saved, "codes": Codes(**saved["codes"]), "levels": Vocabulary(**saved["levels"])})
 
     def block(self, applications: DataFrame) -> Block:
         """The root block of the eligible applications."""
-        rows = self.codes.encode(with_application_ratios(eligible(applications)))
+        rows = self.codes.encode(with_application_ratios(eligible(applications, self.keep_unknown_gender)))
         return Block(self.levels.encode(rows), self.levels.names)
 
     def roles(self, columns: Sequence[str]) -> Roles:

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskweave.functions.names import clean_name, name_collisions
-from riskweave.functions.scalars import quoted
+from riskweave.functions.scalars import nan_to_null, quoted
 from riskweave.learning.matrix import assemble, nonzero_cells
 from riskweave.learning.splits import DEFAULT_SEED, sample_exact
 from riskweave.operators.columns import double_columns, numeric_columns, per_slot, split_labelled, with_expressions
 from riskweave.operators.impute import Imputation
-from riskweave.operators.missing import count_gaps
+from riskweave.operators.missing import QUANTITY_PATTERNS, count_gaps
 from riskweave.operators.normalize import FitData, Normalization, fit_normalization
 from riskweave.operators.roles import Roles
 from riskweave.plans.features import store_application_block, store_feature_table
 from riskweave.plans.normalization import NORMALIZATION_FIELDS
 from riskweave.plans.quality import rules_for, store_imputation
 from riskweave.runtime import in_parallel, local_frame
+from riskweave.sources.delimited import read_exported_csv
 from riskweave.sources.outputs import Edition, OutputFolder
 from riskweave.sources.tables import APPLICANT, IS_LABELLED, NON_FEATURES, TARGET, Tables
 
@@ -71,13 +75,27 @@ def make_model_ready(applicants: DataFrame, imputation: Imputation, steps: Itera
     return with_expressions(imputation.drop(applicants), columns)
 
 
-def prepare_dataset(tables: Tables, outputs: OutputFolder, mode: str = "forced") -> Dataset:
-    """Assemble, impute and normalise. A stage that was finished on the same inputs is not run again."""
-    rules = rules_for(tables, mode)
-    features = store_feature_table(tables, outputs)
+def prepare_dataset(
+    tables: Tables,
+    outputs: OutputFolder,
+    mode: str = "forced",
+    *,
+    quantity_patterns: Sequence[str] = QUANTITY_PATTERNS,
+    category_patterns: Sequence[str] = (),
+    value_ranges: Mapping[str, Sequence[float]] | None = None,
+    **encoding: bool,
+) -> Dataset:
+    """Assemble, impute and normalise. A stage that was finished on the same inputs and settings is not run again.
+
+    The patterns are pieces of names that mark a column as a quantity or a category when its gaps are filled.
+    ``value_ranges`` is as in :class:`FitData`, and ``encoding`` holds fields of ``blocks.EncodingSettings``.
+    """
+    rules, value_ranges = rules_for(tables, mode), value_ranges or {}
+    features = store_feature_table(tables, outputs, **encoding)
     applicants = features.read_table("rows")
-    identity = [features.path, *tables.signature([] if rules is None else ["nan_decisions"])]
-    imputation = outputs.stage(f"imputation_{mode}", identity, partial(store_imputation, applicants, rules))
+    patterns = {"quantity_patterns": quantity_patterns, "category_patterns": category_patterns}
+    identity = [features.path, patterns, *tables.signature([] if rules is None else ["nan_decisions"])]
+    imputation = outputs.stage(f"imputation_{mode}", identity, partial(store_imputation, applicants, rules, **patterns))
 
     def normalize(edition: Edition) -> None:
         roles = Roles(**features.read_json("roles"))
@@ -87,7 +105,8 @@ def prepare_dataset(tables: Tables, outputs: OutputFolder, mode: str = "forced")
             for name in feature_columns(applicants)
             if name != "code_gender" and not name.startswith("flag_") and name not in roles.indicators
         ]
-        steps = fit_normalization(FitData(treatment.drop(applicants), IS_LABELLED, treatment.fills), quantities)
+        fit_data = FitData(treatment.drop(applicants), IS_LABELLED, treatment.fills, value_ranges)
+        steps = fit_normalization(fit_data, quantities)
         stored = edition.write_table("rows", make_model_ready(applicants, treatment, steps))
         edition.write_json("normalization", steps)
         edition.write_json("categorical", roles.categorical)
@@ -96,29 +115,67 @@ def prepare_dataset(tables: Tables, outputs: OutputFolder, mode: str = "forced")
             raise ValueError(f"normalisation left infinite values in {', '.join(infinite)}")
         edition.report(nulls_left={row.feature: row.n_missing for row in gaps if row.n_missing})
 
-    return Dataset(features, imputation, outputs.stage(f"dataset_{mode}", imputation.path, normalize))
+    return Dataset(features, imputation, outputs.stage(f"dataset_{mode}", [imputation.path, value_ranges], normalize))
+
+
+def _export(dataset: Dataset, outputs: OutputFolder, mode: str) -> Edition:
+    def export(edition: Edition) -> None:
+        edition.write_csv("rows", dataset.rows(), all_finite=True)
+        edition.write_json("schema", dataset.rows().schema.jsonValue())
+        edition.write_json("categorical", dataset.categorical_columns())
+
+    return outputs.stage(f"export_{mode}", dataset.normalized.path, export)
+
+
+@dataclass(frozen=True)
+class LoadedMatrix:
+    """A model matrix, the cleaned ``names`` of its features in order, and the positions of the ``categorical`` ones."""
+
+    rows: DataFrame
+    names: list[str]
+    categorical: list[int]
+
+
+def load_matrix(
+    outputs: OutputFolder, mode: str, subset: str, fraction: float | None = None, seed: int = DEFAULT_SEED
+) -> LoadedMatrix:
+    """Load the exported ``auto`` or ``forced`` data set: its labelled (``train``) or unlabelled (``test``) rows.
+
+    The latter come in order of their ids. A ``fraction`` draws a sample of exact size. Names that cleaning makes
+    equal keep their own positions.
+    """
+    if subset not in ("train", "test"):
+        raise ValueError(f"unknown subset {subset!r}; choose from train, test")
+    export = outputs.latest(f"export_{mode}")
+    schema = StructType.fromJson(export.read_json("schema"))
+    applicants = read_exported_csv(outputs.spark, export.path_of("rows.csv"), schema)
+    rows = split_labelled(applicant_matrix(applicants), "label")[subset == "test"]
+    if fraction is not None:
+        rows = sample_exact(rows, "row_id", fraction, seed).drop("sample_no")
+    columns, categorical = feature_columns(applicants), set(export.read_json("categorical"))
+    return LoadedMatrix(
+        rows.orderBy("row_id") if subset == "test" else rows,
+        [clean_name(name) for name in columns],
+        [position for position, name in enumerate(columns) if name in categorical],
+    )
 
 
 def model_ready_dataset(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, mode: str = "forced"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, mode: str = "forced", **settings
 ) -> DataFrame:
     """Run all preprocessing, from the raw tables to the data set that training loads, and export it as CSV.
 
     ``mode`` is ``forced`` to apply the modeller's rules for missing values, or ``auto``. Returns what
-    was done to each decimal feature that does not depend on a vocabulary.
+    was done to each decimal feature that does not depend on a vocabulary. Other ``settings`` are those of
+    :func:`prepare_dataset`.
     """
     outputs = OutputFolder(spark, output_dir)
-    dataset = prepare_dataset(Tables(spark, input_dir), outputs, mode)
+    dataset = prepare_dataset(Tables(spark, input_dir), outputs, mode, **settings)
     parameters, applicants = dataset.parameters(), dataset.features.read_table("rows")
     imputation = Imputation(**parameters["imputation"])
     fixed = set(dataset.features.read_json("fixed_columns"))
     gaps = count_gaps(imputation.drop(applicants), [name for name in double_columns(applicants) if name in fixed])
-
-    def export(edition: Edition) -> None:
-        edition.write_csv("rows", dataset.rows(), all_finite=True)
-
-    export_once = partial(outputs.stage, f"export_{mode}", dataset.normalized.path, export)
-    counts, _ = in_parallel(spark, [gaps.collect, export_once])
+    counts, _ = in_parallel(spark, [gaps.collect, partial(_export, dataset, outputs, mode)])
     steps = {saved["feature"]: Normalization.from_json(saved).summary() for saved in parameters["normalization"]}
     nulls_left = dataset.nulls_left()
     records = (
@@ -136,6 +193,44 @@ def model_ready_dataset(
     return local_frame(spark, records, schema)
 
 
+def model_ready_matrix(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    mode: str = "auto",
+    fraction: float | None = None,
+    seed: int = DEFAULT_SEED,
+    **settings,
+) -> DataFrame:
+    """Build a model-ready data set, load it from its exported files, and deliver its labelled and unlabelled matrix.
+
+    ``fraction`` samples the unlabelled rows, and other ``settings`` are those of :func:`prepare_dataset`. Returns
+    every cell of the features that do not depend on a vocabulary.
+    """
+    outputs = OutputFolder(spark, output_dir)
+    dataset = prepare_dataset(Tables(spark, input_dir), outputs, mode, **settings)
+    _export(dataset, outputs, mode)
+    train, test = load_matrix(outputs, mode, "train"), load_matrix(outputs, mode, "test", fraction, seed)
+    with outputs.publish(f"matrix_{mode}") as edition:
+        writes = partial(edition.write_table, "train", train.rows), partial(edition.write_table, "test", test.rows)
+        labelled, unlabelled = in_parallel(spark, writes)
+        edition.write_json("features", {"names": train.names, "categorical": train.categorical})
+
+    n_fixed = len(set(dataset.features.read_json("fixed_columns")) - set(NON_FEATURES))
+    cells = F.posexplode_outer(F.slice(vector_to_array("features"), 1, n_fixed)).alias("slot", "value")
+    return labelled.union(unlabelled).select("row_id", "label", cells).selectExpr(
+        f"row_id AS {APPLICANT}",
+        "IF(label IS NULL, 'test', 'train') AS subset",
+        "int(label) AS label",
+        "slot AS position",
+        f"{per_slot(train.names, 'STRING')} AS feature",
+        f"{per_slot((slot in train.categorical for slot in range(n_fixed)), 'BOOLEAN')} AS categorical",
+        f"{nan_to_null('value')} AS value",
+        f"{len(train.names)} AS n_features",
+    )
+
+
 def model_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stored application block as labelled and unlabelled matrices with the same positions.
 

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.operators import catalog, encode, roles
-from riskweave.operators.columns import double_columns
+from riskweave.operators.columns import double_columns, union_by_name
+from riskweave.operators.coverage import link_coverage
 from riskweave.plans.blocks import CODED_COLUMNS, eligible
 from riskweave.sources.outputs import OutputFolder
 from riskweave.sources.tables import APPLICANT, TARGET, Tables
 
+_LOAN_TABLES = ("pos_cash_balance", "installments_payments", "credit_card_balance")
+
+# Each parent table, its key, and the child tables that refer to it.
+FAMILIES = {
+    "application": (APPLICANT, ("bureau", "previous_application", *_LOAN_TABLES)),
+    "previous_application": ("sk_id_prev", _LOAN_TABLES),
+    "bureau": ("sk_id_bureau", ("bureau_balance",)),
+}
+
 
 def table_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every column of the raw tables, with the table's shape, whether it is a key, and who shares its name."""
@@ -36,6 +47,19 @@ def relation_edges(spark: SparkSession, input_dir: str, *, max_labels: int = 1)
     return catalog.relation_edges(catalog.relations(table_catalog(spark, input_dir)), max_labels)
 
 
+def join_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check every parent-child link before assembly: rows without a parent, parents without history, hot keys."""
+    tables = Tables(spark, input_dir)
+    opened = tables.credit_tables() | {"application": tables.applications()}
+    return union_by_name(
+        link_coverage(opened[parent], opened[child], key).select(
+            F.lit(parent).alias("parent_table"), F.lit(child).alias("child_table"), F.lit(key).alias("key_column"), "*"
+        )
+        for parent, (key, children) in FAMILIES.items()
+        for child in children
+    )
+
+
 def approx_distinct_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct values of every raw column, to shortlist keys before an exact check."""
     return catalog.approximate_distinct(Tables(spark, input_dir).credit_tables())

@@ -12,7 +12,9 @@ from riskweave.plans.common_sql import (
     each,
     not_nan,
 )
-from riskweave.sources.tables import CREDIT_TABLES
+
+CREDIT_TABLES = """application_train application_test bureau bureau_balance previous_application pos_cash_balance
+    installments_payments credit_card_balance""".split()
 
 _COLUMNS = each(
     """SELECT '{0}' AS table_name, n_rows, len(facts)::INT AS n_columns, unnest(range(len(facts)))::INT AS position,
@@ -109,3 +111,24 @@ SELECT feature AS column_name, count(value) AS n_values,
        if(n_not_whole = 0, min(value), NULL)::BIGINT AS min_label,
        if(n_not_whole = 0, max(value), NULL)::BIGINT AS max_label
 FROM {cells("previous_application", PREVIOUS_DOUBLES, read=not_nan)} GROUP BY 1"""
+
+_LOAN_HISTORIES = ["pos_cash_balance", "installments_payments", "credit_card_balance"]
+_LINKS = [
+    *(("application", child, "sk_id_curr") for child in ["bureau", "previous_application", *_LOAN_HISTORIES]),
+    *(("previous_application", child, "sk_id_prev") for child in _LOAN_HISTORIES),
+    ("bureau", "bureau_balance", "sk_id_bureau"),
+]
+
+JOIN_COVERAGE = f"WITH application AS {APPLICATIONS} " + " UNION ALL ".join(
+    f"""(WITH matched AS (FROM {child} SEMI JOIN {parent} USING ({key})),
+        orphans AS (FROM {child} ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL),
+        busiest AS (SELECT {key}, count(*) AS n FROM matched GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1)
+    SELECT '{parent}' AS parent_table, '{child}' AS child_table, '{key}' AS key_column,
+           (SELECT count(*) FROM {parent}) AS n_parents, (SELECT count(*) FROM {child}) AS n_children,
+           (SELECT count(*) FROM {child} WHERE {key} IS NULL) AS n_null_key,
+           (SELECT count(*) FROM matched) AS n_matched, (SELECT count(*) FROM orphans) AS n_orphans,
+           (SELECT count(DISTINCT {key}) FROM orphans) AS n_orphan_keys,
+           (SELECT count(*) FROM {parent} ANTI JOIN {child} USING ({key})) AS n_childless,
+           coalesce((SELECT n FROM busiest), 0) AS max_children, (SELECT {key} FROM busiest) AS busiest_key)"""
+    for parent, child, key in _LINKS
+)

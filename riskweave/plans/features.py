@@ -1,4 +1,7 @@
-"""Jobs that build and store the feature blocks and the assembled feature table."""
+"""Jobs that build and store the feature blocks and the assembled feature table.
+
+Their ``settings`` are the fields of :class:`riskweave.plans.blocks.EncodingSettings`.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,14 @@ from pyspark.sql import functions as F
 
 from riskweave import __version__
 from riskweave.functions.scalars import literal, quoted
-from riskweave.operators.aggregate import Rollup, aggregate_join, category_shares, nested_category_shares, roll_up
+from riskweave.operators.aggregate import (
+    Rollup,
+    aggregate_join,
+    category_shares,
+    indicator_statistics,
+    nested_category_shares,
+)
 from riskweave.operators.columns import clear_nan, string_columns, union_by_name
-from riskweave.operators.encode import Vocabulary
 from riskweave.operators.roles import Roles
 from riskweave.plans import blocks
 from riskweave.runtime import in_parallel
@@ -19,9 +27,9 @@ from riskweave.sources.outputs import Edition, OutputFolder
 from riskweave.sources.tables import APPLICANT, CREDIT_TABLES, HISTORY_TABLES, TARGET, Tables
 
 
-def store_application_block(tables: Tables, outputs: OutputFolder) -> Edition:
+def store_application_block(tables: Tables, outputs: OutputFolder, **settings: bool) -> Edition:
     """Publish the root block as ``rows``, with its ``encoding``, its ``roles`` and the default rate."""
-    encoding = blocks.ApplicationEncoding.fit(tables)
+    encoding = blocks.ApplicationEncoding.fit(tables, blocks.EncodingSettings(**settings))
     with outputs.publish("application_features") as edition:
         stored = edition.write_table("rows", encoding.block(tables.applications()).table)
         edition.write_json("encoding", encoding)
@@ -30,21 +38,23 @@ def store_application_block(tables: Tables, outputs: OutputFolder) -> Edition:
     return edition
 
 
-def application_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def application_features(spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Build the root block: unite all applications, encode categories, clear the sentinel, add five ratios.
 
     The stored block has one 0/1 column per level; the returned rows list the set ones as ``indicators``.
     """
-    edition = store_application_block(Tables(spark, input_dir), OutputFolder(spark, output_dir))
+    edition = store_application_block(Tables(spark, input_dir), OutputFolder(spark, output_dir), **settings)
     indicators = Roles(**edition.read_json("roles")).indicators
     set_ones = "".join(f", IF({quoted(name)} = 1, {literal(label)}, NULL)" for name, label in indicators.items())
     return edition.read_table("rows").withColumn("indicators", F.expr(f"concat_ws('|'{set_ones})")).drop(*indicators)
 
 
-def _store_history_block(spark: SparkSession, input_dir: str, output_dir: str | None, name: str) -> DataFrame:
+def _store_history_block(
+    spark: SparkSession, input_dir: str, output_dir: str | None, name: str, settings: dict[str, bool]
+) -> DataFrame:
     tables, (_, sources) = Tables(spark, input_dir), blocks.HISTORY_BLOCKS[name]
     blocks.check_inputs(tables, sources)
-    levels = blocks.fit_history_levels(tables, sources)
+    levels = blocks.fit_history_levels(tables, sources, blocks.EncodingSettings(**settings))
     block = blocks.history_block(tables, name, levels)
     with OutputFolder(spark, output_dir).publish(f"{name}_features") as edition:
         stored = edition.write_table("rows", block.table)
@@ -53,41 +63,42 @@ def _store_history_block(spark: SparkSession, input_dir: str, output_dir: str |
     return stored.selectExpr(*map(quoted, block.fixed_columns))
 
 
-def bureau_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def bureau_features(spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Roll credits at other lenders and their monthly reports up per applicant: all, active and closed."""
-    return _store_history_block(spark, input_dir, output_dir, "bureau")
+    return _store_history_block(spark, input_dir, output_dir, "bureau", settings)
 
 
-def previous_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def previous_features(spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Roll earlier applications up per applicant: all, approved and refused."""
-    return _store_history_block(spark, input_dir, output_dir, "previous")
+    return _store_history_block(spark, input_dir, output_dir, "previous", settings)
 
 
-def pos_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def pos_features(spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Roll monthly shop and cash loan balances up to delinquency features per applicant."""
-    return _store_history_block(spark, input_dir, output_dir, "pos")
+    return _store_history_block(spark, input_dir, output_dir, "pos", settings)
 
 
-def installment_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def installment_features(spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Roll the ratio, shortfall and lateness of every payment up per applicant."""
-    return _store_history_block(spark, input_dir, output_dir, "installment")
+    return _store_history_block(spark, input_dir, output_dir, "installment", settings)
 
 
-def card_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def card_features(spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Roll monthly card balances up to five statistics of every numeric column per applicant."""
-    return _store_history_block(spark, input_dir, output_dir, "card")
+    return _store_history_block(spark, input_dir, output_dir, "card", settings)
 
 
-def store_feature_table(tables: Tables, outputs: OutputFolder) -> Edition:
+def store_feature_table(tables: Tables, outputs: OutputFolder, **settings: bool) -> Edition:
     """Publish the assembled table as ``rows``, unless the stored one was built from these very inputs."""
+    chosen = blocks.EncodingSettings(**settings)
 
     def build(edition: Edition) -> None:
         blocks.check_inputs(tables)
         encoding, levels = in_parallel(
             tables.spark,
             [
-                partial(blocks.ApplicationEncoding.fit, tables),
-                partial(blocks.fit_history_levels, tables, HISTORY_TABLES),
+                partial(blocks.ApplicationEncoding.fit, tables, chosen),
+                partial(blocks.fit_history_levels, tables, HISTORY_TABLES, chosen),
             ],
         )
         features = blocks.encode_features(tables, tables.applications(), encoding, levels)
@@ -97,15 +108,15 @@ def store_feature_table(tables: Tables, outputs: OutputFolder) -> Edition:
         edition.write_json("fixed_columns", features.fixed_columns)
         edition.write_json("roles", encoding.roles(features.table.columns))
 
-    return outputs.stage("feature_table", [__version__, *tables.signature(CREDIT_TABLES)], build)
+    return outputs.stage("feature_table", [__version__, vars(chosen), *tables.signature(CREDIT_TABLES)], build)
 
 
-def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings) -> DataFrame:
     """Join the five history blocks onto the applications and clear infinities: one wide row per applicant.
 
     The stored table has the level columns too; the returned rows have only the fixed ones.
     """
-    edition = store_feature_table(Tables(spark, input_dir), OutputFolder(spark, output_dir))
+    edition = store_feature_table(Tables(spark, input_dir), OutputFolder(spark, output_dir), **settings)
     return edition.read_table("rows").selectExpr(*map(quoted, edition.read_json("fixed_columns")))
 
 
@@ -143,14 +154,4 @@ def bureau_status_shares(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def card_status_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the card block's level columns as rows: five statistics per applicant and card status."""
-    balances = Tables(spark, input_dir)["credit_card_balance"]
-    levels = Vocabulary.fit(balances, ["name_contract_status"], missing_level=True)
-    wide = roll_up(levels.encode(balances), APPLICANT, Rollup("", dict.fromkeys(levels.names, blocks.CARD_STATISTICS)))
-    types = {"min": "int", "max": "int", "mean": "double", "sum": "bigint", "var": "double"}
-
-    def figures(name: str, level: str) -> str:
-        columns = (f"{kind}({quoted(f'{name}_{statistic}')}) AS ind_{statistic}" for statistic, kind in types.items())
-        return f"struct({literal(level)} AS level, {', '.join(columns)})"
-
-    per_level = ", ".join(figures(indicator.name, indicator.level) for indicator in levels.indicators)
-    return wide.selectExpr(APPLICANT, f"inline(array({per_level}))")
+    return indicator_statistics(Tables(spark, input_dir)["credit_card_balance"], APPLICANT, "name_contract_status")

@@ -45,10 +45,16 @@ def amplitude_rescale(spark: SparkSession, input_dir: str, output_dir: str | Non
     return local_frame(spark, map(vars, amplitudes), schema).withColumn("scaling_required", F.lit(required))
 
 
-def skew_correct(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Search the logarithm that removes each heavily skewed feature's skew, and deliver the transformed values."""
+def skew_correct(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, value_ranges: dict | None = None
+) -> DataFrame:
+    """Search the logarithm that removes each heavily skewed feature's skew, and deliver the transformed values.
+
+    ``value_ranges`` maps features to their lowest and highest possible value, from which the logarithm then starts.
+    """
     applications = Tables(spark, input_dir).applications()
-    logs = normalize.fit_log_transforms(FitData(applications, IS_LABELLED), double_columns(applications))
+    data = FitData(applications, IS_LABELLED, value_ranges=value_ranges or {})
+    logs = normalize.fit_log_transforms(data, double_columns(applications))
     with OutputFolder(spark, output_dir).publish("unskewed") as edition:
         edition.write_table("rows", scaling.transform_columns(applications, logs))
         edition.write_json("parameters", logs)

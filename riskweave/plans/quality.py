@@ -36,17 +36,20 @@ def rules_for(tables: Tables, mode: str) -> DataFrame | None:
     return tables["nan_decisions"]
 
 
-def _profile(applicants: DataFrame) -> tuple[list[MissingColumn], DataFrame]:
-    return profile_missing(applicants, [name for name in applicants.columns if name not in (APPLICANT, TARGET)], TARGET)
+def _profile(applicants: DataFrame, **patterns: Sequence[str]) -> tuple[list[MissingColumn], DataFrame]:
+    columns = [name for name in applicants.columns if name not in (APPLICANT, TARGET)]
+    return profile_missing(applicants, columns, TARGET, **patterns)
 
 
 def _application_policy(tables: Tables) -> list[PolicyEntry]:
     return impute.settle_policy(_profile(tables.applications())[0], rules_for(tables, "forced"))
 
 
-def store_imputation(applicants: DataFrame, rules: DataFrame | None, edition: Edition) -> Imputation:
+def store_imputation(
+    applicants: DataFrame, rules: DataFrame | None, edition: Edition, **patterns: Sequence[str]
+) -> Imputation:
     """Profile, settle the policy and fit the fill values, saving all three and reporting what stands out."""
-    profile, _ = _profile(applicants)
+    profile, _ = _profile(applicants, **patterns)
     policy = impute.settle_policy(profile, rules)
     imputation = Imputation.fit(applicants, {entry.feature: entry.nan_treatment for entry in policy})
     edition.write_json("missing_profile", profile)
@@ -58,9 +61,12 @@ def store_imputation(applicants: DataFrame, rules: DataFrame | None, edition: Ed
     return imputation
 
 
-def missing_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe every application column with missing values, recommend a treatment, and list category values."""
-    profile, category_values = _profile(Tables(spark, input_dir).applications())
+def missing_profile(spark: SparkSession, input_dir: str, output_dir: str | None = None, **patterns) -> DataFrame:
+    """Describe every application column with missing values, recommend a treatment, and list category values.
+
+    ``quantity_patterns`` and ``category_patterns`` are pieces of names that settle a column's kind.
+    """
+    profile, category_values = _profile(Tables(spark, input_dir).applications(), **patterns)
     with OutputFolder(spark, output_dir).publish("missing_profile") as edition:
         edition.write_json("missing_profile", profile)
         edition.write_table("category_values", category_values)

@@ -35,13 +35,14 @@ def score_batch(
     model_name: str = FULL_MODEL,
     threshold: float = metrics.DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Score all unlabelled applicants with a stored model, computing only the features it splits on."""
+    """Score all unlabelled applicants with a stored model, from their history and its features alone."""
     tables = Tables(spark, input_dir)
+    _, waiting = split_labelled(tables.applications(), TARGET)
     model, features = in_parallel(
         spark,
         [
             lambda: Ensemble.load(tables["model_trees"], model_name),
-            lambda: join_history(split_labelled(tables.applications(), TARGET)[1], tables),
+            lambda: join_history(waiting, tables.narrowed_to(waiting)),
         ],
     )
     decisions = materialize(model.score(features, threshold).select(APPLICANT, "target_prob", "predicted"))

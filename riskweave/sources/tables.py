@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import nan_to_null, quoted
 from riskweave.operators.columns import double_columns, numeric_columns, string_columns, union_by_name, with_expressions
-from riskweave.runtime import in_parallel
+from riskweave.operators.joins import fit_broadcast
+from riskweave.runtime import in_parallel, materialize
 from riskweave.sources import files
 from riskweave.sources.delimited import read_csv
 
@@ -31,6 +34,10 @@ HISTORY_TABLES = (
 )
 CREDIT_TABLES = APPLICATION_TABLES + HISTORY_TABLES
 
+# Session settings for CSV tables. Without them, both are found out from the files.
+CSV_SEPARATOR = "spark.riskweave.csv.separator"
+CSV_MULTI_LINE = "spark.riskweave.csv.multiLine"
+
 
 class SchemaError(ValueError):
     """An input lacks a column or holds it in the wrong type."""
@@ -78,14 +85,39 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             path = self.path_of(table)
-            df = read_csv(self.spark, path) if path.lower().endswith(".csv") else self.spark.read.parquet(path)
+            df = self._read_csv(path) if path.lower().endswith(".csv") else self.spark.read.parquet(path)
             self._opened[table] = conform(df)
         return self._opened[table]
 
+    def _read_csv(self, path: str) -> DataFrame:
+        multi_line = {"true": True, "false": False, "": None}[self.spark.conf.get(CSV_MULTI_LINE, "").lower()]
+        return read_csv(self.spark, path, separator=self.spark.conf.get(CSV_SEPARATOR, None), multi_line=multi_line)
+
+    def narrowed_to(self, applications: DataFrame) -> Tables:
+        """The same tables, whose histories may lack the rows of applicants outside ``applications``.
+
+        Those rows are left out as they are scanned. If the keys are too many to broadcast they stay in, because
+        rolling a history up costs less than shuffling it.
+        """
+        narrowed = copy.copy(self)
+        narrowed._opened = self._open(HISTORY_TABLES)
+
+        def narrow(names: Iterable[str], wanted: DataFrame, key: str) -> None:
+            keys = materialize(wanted.select(key))
+            if fit_broadcast(keys):
+                narrowed._opened |= {name: self[name].join(F.broadcast(keys), key, "left_semi") for name in names}
+
+        narrow(set(HISTORY_TABLES) - {"bureau_balance"}, applications, APPLICANT)
+        narrow(["bureau_balance"], narrowed["bureau"], "sk_id_bureau")
+        return narrowed
+
+    def _open(self, names: tuple[str, ...]) -> dict[str, DataFrame]:
+        opened = in_parallel(self.spark, [partial(self.__getitem__, name) for name in names])
+        return dict(zip(names, opened, strict=True))
+
     def credit_tables(self) -> dict[str, DataFrame]:
         """The applications and their histories by name, opened side by side."""
-        opened = in_parallel(self.spark, [partial(self.__getitem__, table) for table in CREDIT_TABLES])
-        return dict(zip(CREDIT_TABLES, opened, strict=True))
+        return self._open(CREDIT_TABLES)
 
     def applications(self) -> DataFrame:
         """Training and scoring applications together; the latter have a null target."""

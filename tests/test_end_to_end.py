@@ -9,11 +9,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskweave.functions.fields import NULL_TOKENS
 from riskweave.learning.boosting import BoostedTrees
-from riskweave.plans import datasets, features_sql, studies, training
+from riskweave.operators.anova import one_way_tests
+from riskweave.operators.contingency import chi_square_tests
+from riskweave.operators.correlation import pearson_fits
+from riskweave.plans import analysis, baselines, datasets, features_sql, serving, studies, training
 from riskweave.sources.delimited import read_exported_csv
 from riskweave.sources.outputs import COMPLETE_MARKER, OutputFolder
-from riskweave.sources.tables import Tables
+from riskweave.sources.tables import HISTORY_TABLES, Tables
+from tests.result_schemas import result_of
 from tests.support import pairwise_auc, read_table, run_sql
 
 
@@ -22,6 +27,11 @@ def outputs(spark, tmp_path_factory) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path_factory.mktemp("outputs")))
 
 
+@pytest.fixture(scope="module")
+def large_outputs(spark, tmp_path_factory) -> OutputFolder:
+    return OutputFolder(spark, str(tmp_path_factory.mktemp("large_outputs")))
+
+
 def balance_threshold(rows: pd.DataFrame) -> float:
     steps = pd.crosstab(rows.target_prob, rows.target).iloc[::-1]
     corner = (steps != steps.shift(-1)).any(axis=1) | (steps.index == steps.index[0])
@@ -30,7 +40,7 @@ def balance_threshold(rows: pd.DataFrame) -> float:
 
 
 def test_the_exported_data_set_is_the_feature_table_filled_and_normalised(spark, awkward_dir, outputs):
-    summary = datasets.model_ready_dataset(spark, awkward_dir, outputs.root).toPandas().set_index("feature")
+    summary = result_of(datasets.model_ready_dataset, spark, awkward_dir, outputs.root).toPandas().set_index("feature")
     raw = run_sql(awkward_dir, features_sql.FEATURE_TABLE).to_pandas().set_index("sk_id_curr").sort_index()
     kept = raw.dropna(subset="amt_annuity")
     schema = outputs.latest("dataset_forced").read_table("rows").schema
@@ -83,21 +93,113 @@ def test_a_stopped_scoring_run_resumes_to_the_same_decisions(spark, awkward_dir,
     assert (resumed.predicted == (resumed.target_prob >= resumed.threshold)).all()
 
     monkeypatch.setattr(BoostedTrees, "fit", stop)
-    assert training.credit_scoring_run(spark, awkward_dir, outputs.root).count() == len(resumed)
+    assert result_of(training.credit_scoring_run, spark, awkward_dir, outputs.root).count() == len(resumed)
 
 
-def test_the_saved_model_decides_on_raw_applications_as_the_run_did(spark, awkward_dir, outputs):
+def test_a_saved_model_serves_later_csv_deliveries_as_the_run_scored_them(spark, awkward_dir, outputs, tmp_path):
     run = training.credit_scoring_run(spark, awkward_dir, outputs.root).toPandas().set_index("sk_id_curr")
-    tables = Tables(spark, awkward_dir)
-    later = training.apply_credit_model(outputs.latest("credit_model"), tables, tables["application_test"]).toPandas()
-    assert len(later) > 100
-    np.testing.assert_allclose(later.target_prob, run.target_prob[later.sk_id_curr])
+    later = pd.read_parquet(f"{awkward_dir}/application_test.parquet").set_index("sk_id_curr")
+    stranger, unknown_gender, *others = later.index.intersection(run.index)
+    later.loc[stranger, ["occupation_type", "amt_income_total"]] = "never seen", -1e15
+    later.loc[unknown_gender, "code_gender"] = "XNA"
+    later.to_csv(tmp_path / "application_test.csv", sep=";")
+    for name in HISTORY_TABLES:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
+
+    served = serving.score_with_saved_model(spark, str(tmp_path), outputs.root, model_dir=outputs.root, top=3)
+    served, edition = served.toPandas().set_index("sk_id_curr"), outputs.latest("served_decisions")
+    # In CSV, a text such as "NA" or the empty one cannot be told from a missing value.
+    unambiguous = later.loc[others].index[~later.loc[others].isin(NULL_TOKENS).any(axis=1)]
+    assert len(unambiguous) > 80 and set(served.index) == {stranger, *others} and served.target_prob.between(0, 1).all()
+    np.testing.assert_allclose(served.target_prob[unambiguous], run.target_prob[unambiguous])
+    report = edition.read_json("report")
+    assert report["unscored"]["unknown gender"] == (later.code_gender == "XNA").sum()
+    assert sum(report["unscored"].values()) == len(later) - len(served) and len(report["strongest_features"]) == 3
+
+    parts = edition.read_table("attributions").toPandas().pivot(index="sk_id_curr", columns="feature").attribution
+    served = served.loc[parts.index]
+    np.testing.assert_allclose(served.base_value + parts.sum(axis=1), served.margin)
+    np.testing.assert_allclose(served.positive_sum, parts.clip(lower=0).sum(axis=1))
+    assert (served.top_feature == parts.abs().idxmax(axis=1)).all()
+
+
+def test_serving_reproduces_a_model_that_generalises(spark, large_dir, large_outputs):
+    found = result_of(serving.serve_trained_model, spark, large_dir, large_outputs.root).toPandas()
+    held_out = found[found.subset == "holdout"]
+    assert set(found.subset) == {"holdout", "score"} and pairwise_auc(held_out.target, held_out.target_prob) > 0.7
+    np.testing.assert_allclose(found.target_prob, found.trained_prob, atol=1e-6)
+    np.testing.assert_allclose(found.base_value + found.positive_sum + found.negative_sum, found.margin, atol=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("train", "name"), [(baselines.fit_boosted, "boosted_model"), (training.kfold_boosted_auc, "kfold_boosted_auc")]
+)
+def test_the_other_boosted_models_are_served_too(spark, awkward_dir, outputs, train, name):
+    run = train(spark, awkward_dir, outputs.root, max_trees=3).where("target IS NULL")
+    served = serving.score_with_saved_model(spark, awkward_dir, model_dir=outputs.root, model_name=name)
+    scores, wanted = (dict(rows.select("sk_id_curr", "target_prob").collect()) for rows in (served, run))
+    assert scores == pytest.approx(wanted)
+
+
+def test_the_matrices_hold_the_stored_data_set(spark, awkward_dir, outputs):
+    cells = result_of(datasets.model_ready_matrix, spark, awkward_dir, outputs.root, mode="forced")
+    cells = cells.toArrow().to_pandas()
+    stored = outputs.latest("dataset_forced").read_table("rows").toArrow().to_pandas().set_index("sk_id_curr")
+    features = cells.drop_duplicates("position").set_index("position").sort_index()
+    assert list(features.feature) == run_sql(awkward_dir, features_sql.FEATURE_TABLE).column_names[2:]
+    assert set(features.feature[features.categorical]) >= {"code_gender", "flag_own_car", "flag_own_realty"}
+    values = cells.pivot(index="sk_id_curr", columns="feature", values="value")
+    np.testing.assert_array_equal(values.loc[stored.index], stored[values.columns])
+    assert set(cells.n_features) == {len(stored.columns) - 1}
 
+    sample = [row.row_id for row in datasets.load_matrix(outputs, "forced", "test", fraction=0.25).rows.collect()]
+    assert sample == sorted(sample) and len(sample) == stored.target.isna().sum() // 4
+    assert stored.target[sample].isna().all()
 
-def test_kfold_boosting_scores_everyone_and_reports_per_fold(spark, large_dir, tmp_path):
-    outputs = OutputFolder(spark, str(tmp_path))
-    found = training.kfold_boosted_auc(spark, large_dir, outputs.root, n_folds=2).toPandas()
-    labelled, edition = found.dropna(subset="target"), outputs.latest("kfold_boosted_auc")
+
+def test_every_pair_of_features_gets_the_analysis_of_its_kinds(spark, awkward_dir, outputs):
+    found = result_of(analysis.feature_pair_analysis, spark, awkward_dir, outputs.root).toArrow().to_pandas()
+    names = {*found.feature_a, *found.feature_b}
+    assert len(found) == len(names) * (len(names) - 1) // 2 and (found.feature_a < found.feature_b).all()
+    found, applicants = found.set_index(["feature_a", "feature_b"]), outputs.latest("feature_table").read_table("rows")
+    categories = ["target", "code_gender", "flag_own_car", min(n for n in names if n.startswith("name_income_type_"))]
+    numbers = ["flag_mobile", "pos_count", *features_sql.FEATURE_DOUBLES[::12]]
+
+    def assert_agrees(single_tests, **figures: str) -> None:
+        wanted = single_tests.toPandas()
+        own = found.loc[[tuple(sorted(pair)) for pair in wanted.iloc[:, :2].to_numpy()]]
+        for name, other in {"n": "n", **figures}.items():
+            np.testing.assert_allclose(own[name], wanted[other], rtol=1e-6, atol=1e-9, err_msg=name)
+
+    assert_agrees(chi_square_tests(applicants, categories), statistic="chi2", p_value="p_value")
+    tests = one_way_tests(applicants, ["target"], numbers)
+    assert_agrees(tests, statistic="f_statistic", p_value="p_value", explained="eta_squared")
+    values = applicants.select("code_gender", "amt_credit").dropna().toPandas().groupby("code_gender").amt_credit
+    top_levels = values.mean()[values.size() >= 3].nlargest(5).index.tolist()
+    tests = one_way_tests(applicants.where(applicants.code_gender.isin(top_levels)), ["code_gender"], ["amt_credit"])
+    assert len(values) > 5
+    assert_agrees(tests, statistic="f_statistic", p_value="p_value", explained="eta_squared")
+    lines = pearson_fits(applicants, numbers)
+    assert_agrees(lines, statistic="r", explained="r2", slope="slope", intercept="intercept")
+
+
+def test_a_chosen_pair_gets_its_full_report(spark, awkward_dir, outputs):
+    reports = {
+        ("target", "code_gender"): ("cat_cat", "contingency"),
+        ("pos_count", "target"): ("cat_num", "anova"),
+        ("payment_rate", "buro_status_nan_mean_mean"): ("num_num", "histograms"),
+    }
+    for pair, (kind, report) in reports.items():
+        (summary,) = analysis.feature_pair_analysis(spark, awkward_dir, outputs.root, pair=pair).collect()
+        assert summary[:3] == (*sorted(pair), kind) and outputs.latest("feature_pair").read_table(report).count() >= 2
+    for pair in (["target"], ["target", "target"], ["target", "sk_id_curr"], ["target", "pos_count", "cc_count"]):
+        with pytest.raises(ValueError, match="exactly two different features"):
+            analysis.feature_pair_analysis(spark, awkward_dir, outputs.root, pair=pair)
+
+
+def test_kfold_boosting_scores_everyone_and_reports_per_fold(spark, large_dir, large_outputs):
+    found = result_of(training.kfold_boosted_auc, spark, large_dir, large_outputs.root, n_folds=2).toPandas()
+    labelled, edition = found.dropna(subset="target"), large_outputs.latest("kfold_boosted_auc")
     report = edition.read_json("report")
     assert (found.fold.isna() == found.target.isna()).all() and np.ptp(labelled.fold.value_counts()) <= 1
     assert set(found.threshold) == {balance_threshold(labelled)}
@@ -124,15 +226,31 @@ def test_kfold_boosting_on_a_business_metric_from_a_stored_file(spark, tmp_path)
         assert f2 > 0.4 and np.allclose(fold.fold_fbeta, f2)
 
 
-def test_models_are_compared_on_the_same_splits(spark, awkward_dir, outputs):
-    found = studies.compare_models(
-        spark, awkward_dir, outputs.root, n_folds=3, n_repeats=1
-    ).toPandas().set_index("model")
-    path = outputs.latest("model_comparison").path_of("scores.csv")
+def test_the_business_metric_alone_decides_when_boosting_stops(spark, large_dir, large_outputs):
+    job = training.kfold_boosted_fbeta
+    found = result_of(job, spark, large_dir, large_outputs.root, n_folds=2, patience=20, max_trees=80).toPandas()
+    labelled = found.dropna(subset="target")
+    assert pairwise_auc(labelled.target, labelled.target_prob) > 0.62
+    for model in large_outputs.latest("kfold_boosted_fbeta").read_json("report")["models"]:
+        history = [step["f2"] for step in model["stopping_metric"]]
+        assert len(history) == min(np.argmax(history) + 1 + 20, 80) and history[model["n_trees"] - 1] == max(history)
+        assert model["stopping_metric_moved"] == (len(set(history)) > 1)
+
+
+def test_models_are_compared_on_the_same_splits(spark, large_dir, large_outputs):
+    found = result_of(studies.compare_models, spark, large_dir, large_outputs.root, n_folds=3, n_repeats=1)
+    found = found.toPandas().set_index("model")
+    path = large_outputs.latest("model_comparison").path_of("scores.csv")
     singles = spark.read.csv(path, sep=";", header=True, inferSchema=True).toPandas()
     assert set(singles.groupby("fold").n_positive.nunique()) == {1} and set(found.n_scores) == {3}
     np.testing.assert_allclose(found.score_median.sort_index(), singles.groupby("model").score.median())
-    assert (found.score_mean > found.positive_share).all()
+    assert (found.score_mean > 1.5 * found.positive_share).all()
+
+
+@pytest.mark.parametrize("job", [studies.tune_forest_study, studies.tune_boosted_study])
+def test_tree_studies_beat_chance(spark, large_dir, large_outputs, job):
+    found = result_of(job, spark, large_dir, large_outputs.root, n_folds=2, n_repeats=1, resampling=False).toPandas()
+    assert found.trial_value[0] > 1.5 * found.n_positive.sum() / found.n_valid.sum()
 
 
 def test_a_study_resumes_its_numbering_and_keeps_earlier_trials(spark, awkward_dir, outputs):
@@ -156,6 +274,6 @@ def test_the_reduction_is_skipped_only_if_a_value_is_missing(spark, awkward_dir,
     assert len(studies.reduced_matrix(with_gaps, 0.95).first().features) == len(with_gaps.rows().columns) - 2
     assert 0 < len(studies.reduced_matrix(complete, 0.95).first().features) < 84
     for job in (studies.tune_forest_study, studies.tune_boosted_study):
-        found = job(spark, tiny_dir, str(tmp_path), mode="auto", n_folds=2, n_repeats=1).toPandas()
+        found = result_of(job, spark, tiny_dir, str(tmp_path), mode="auto", n_folds=2, n_repeats=1).toPandas()
         assert found.n_valid.sum() == complete.rows().where("target IS NOT NULL").count()
         assert found.score.between(0, 1).all()

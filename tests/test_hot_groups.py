@@ -63,7 +63,9 @@ def test_random_ranks_are_a_permutation_whatever_the_layout(spark):
 
 
 def test_a_whole_table_is_ranked_without_a_single_partition(spark):
-    assert "SinglePartition" not in plan_of(with_rank(spark.range(100), [], ["id"], "place"))
+    ranked = with_rank(spark.range(80_000), [], ["id"], "place")
+    rows_per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("place")).toPandas().n
+    assert "SinglePartition" not in plan_of(ranked) and rows_per_task.max() < rows_per_task.sum() / 2
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
