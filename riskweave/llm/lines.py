@@ -18,11 +18,12 @@ from riskweave.llm.columns import ROW_KEY, carry, keyed_texts, or_empty, restore
 from riskweave.llm.cuckoo import CuckooFilter
 from riskweave.llm.shuffles import freeing_shuffles, join_salted, stored
 from riskweave.runtime import local_frame
-from riskweave.sources.outputs import OutputFolder
+from riskweave.sources.outputs import OutputFolder, tag_of
 
 MIN_KEY_CHARS = 10
 
 _NAME = "line_index"
+_SNAPSHOT = "snapshot"
 _WHITE_SPACE = " \t\n\v\f\r"
 _SHARDS_PER_PARTITION = 8
 
@@ -55,7 +56,11 @@ class LineIndex:
         self, spark: SparkSession, folder: str | None = None, min_chars: int = MIN_KEY_CHARS, n_shards: int = 0
     ):
         self._spark, self._outputs = spark, OutputFolder(spark, folder)
-        self._editions = list(self._outputs.editions(_NAME))
+        self._editions = []
+        for edition in self._outputs.editions(_NAME):
+            self._editions.append(edition)
+            if edition.tag == tag_of(_SNAPSHOT):
+                break
         n_shards = n_shards or _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         settings = {"min_chars": min_chars, "n_shards": n_shards}
         self._settings = self._editions[0].read_json("settings") if self._editions else settings
@@ -70,6 +75,16 @@ class LineIndex:
         held = self._newest("references", self._versions("references").join(leaving, "doc")).where("held")
         self._change(held.withColumn("held", F.lit(False)))
 
+    def compact(self) -> None:
+        """Fold all changes so far into one snapshot, from which later reads start."""
+        is_live = {"references": "held", "counts": "n_documents > 0", "filters": "true"}
+        with self._outputs.publish(_NAME, _SNAPSHOT) as edition, freeing_shuffles(self._spark):
+            for table, condition in is_live.items():
+                rows = self._newest(table, self._versions(table)).where(condition)
+                edition.write_table(table, rows.withColumn("version", F.lit(0)))
+            edition.write_json("settings", self._settings)
+        self._editions = [edition]
+
     def counts(self) -> DataFrame:
         """``(key, n_documents, owner)`` for every key that some document holds."""
         return self._newest("counts", self._versions("counts")).where("n_documents > 0")

@@ -47,6 +47,7 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
         index.insert(corpus(spark, delivery))
     assert outcome(index.deduplicate(corpus(spark, first + second)).collect()) == brute_force(first + second)
 
+    index.compact()
     reopened = LineIndex(spark, str(tmp_path))
     reopened.delete(corpus(spark, [*second, *first[:5], (777, "never inserted")]))
     assert outcome(reopened.deduplicate(corpus(spark, first[5:])).collect()) == brute_force(first[5:])

@@ -19,7 +19,7 @@ from tests.support import frame, read_table
 
 FIRST = "The river rose overnight, and by dawn the lower fields lay under water. Farmers moved their herds uphill."
 SECOND = "Officials expect the level to fall by Friday, although more rain is forecast for the hills next week."
-CHATTER = "I have lived here for thirty years, and I have never seen anything like it, not even in the great storm. " * 3
+CHATTER = "I have lived here for thirty years, and I have never seen anything like it, not even in the big storm. " * 3
 MENU = '<ul><li><a href="/">Home</a><li><a href="/w">World</a><li><a href="/s">Sport</a></ul>'
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
 
@@ -75,7 +75,7 @@ def test_odd_pages_have_defined_results(spark, extractor):
         fit_extractor(frame(spark, "html string, text string", [(None, None)]))
 
 
-FRAGMENTS = ["<div>", "</div>", "<p>", "</p>", "<li>", "<a href>", "x", "<![", "<!", "&#", "9" * 5000, "<svg>", "<", "]>"]
+FRAGMENTS = [*"<div> </div> <p> </p> <li> x <![ <! &# <svg> < ]>".split(), "<a href>", "9" * 5000]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=9), st.integers(0, 99))

@@ -30,7 +30,8 @@ def outcome(rows) -> list[tuple]:
 def test_fifty_word_repeats_equal_brute_force(spark):
     passage, long = prose(1, 60).split(), prose(2, 3000)
     rows = [(i, f"{prose(100 + i, 20)} {' '.join(passage[: 45 + i % 16])}\n{prose(200 + i, 9)}") for i in range(70)]
-    rows += [(100, long), (-5, f"{long[:9000]} break {long[9000:]}"), (101, "la " * 700), (102, "la " * 50), *odd_rows()]
+    rows += [(100, long), (-5, f"{long[:9000]} break {long[9000:]}"), (101, "la " * 700), (102, "la " * 50)]
+    rows += odd_rows()
     found = remove_repeated_spans(corpus(spark, rows)).collect()
     assert outcome(found) == brute_force(rows, 50) and passes_extras_through(found)
     assert next(row.text for row in found if row.doc_id == 31) == f"{prose(131, 20)} {prose(231, 9)}"
