@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.matrices import to_lists
 from riskweave.learning.mllib_trees import read_trees
-from riskweave.learning.trees import Tree
+from riskweave.learning.trees import Tree, feature_rows
 from riskweave.llm.columns import bind, or_empty, tokens
 from riskweave.runtime import materialize
 
@@ -41,7 +44,6 @@ STATISTICS = (
 )
 
 _SHORT_WORD = 3
-_ROWS_PER_TASK = 10_000
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -74,7 +76,7 @@ class Condition(NamedTuple):
     above: bool
     threshold: float
 
-    def holds(self, statistics: Column) -> Column:
+    def holds[Values: (Column, np.ndarray)](self, statistics: Values) -> Values:
         value = statistics[STATISTICS.index(self.statistic)]
         return value > self.threshold if self.above else value <= self.threshold
 
@@ -85,8 +87,9 @@ class Condition(NamedTuple):
 type Rule = tuple[Condition, ...]
 
 
-def _indicator(rule: Rule, statistics: Column) -> Column:
-    return reduce(operator.and_, (condition.holds(statistics) for condition in rule)).cast("double")
+def _holds[Values: (Column, np.ndarray)](rule: Rule, statistics: Values) -> Values:
+    """Whether the rule holds, for a column of statistics or for a matrix with a row per statistic."""
+    return reduce(operator.and_, (condition.holds(statistics) for condition in rule))
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ class RuleEnsemble:
         """The probability of good quality, from the text alone. A null text scores as the empty one does."""
 
         def probability(statistics: Column) -> Column:
-            terms = F.array(*(weight * _indicator(rule, statistics) for rule, weight in self.weights.items()))
+            terms = F.array(*(weight * _holds(rule, statistics).cast("int") for rule, weight in self.weights.items()))
             return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)))
 
         return bind(text_statistics(text), probability)
@@ -133,23 +136,28 @@ def fit_rule_ensemble(
     if not 0 < n_good < n_rows:
         return prior
 
-    # MLlib draws by position, so a layout that depends only on the rows makes the fit repeatable.
-    sample = sample.repartition(math.ceil(n_rows / _ROWS_PER_TASK), "draw").sortWithinPartitions(sample.columns)
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_conditions, maxBins=128, seed=seed)
     fitted = forest.fit(sample.select("label", array_to_vector("statistics").alias("features")))
     rules = sorted({rule for tree in read_trees(docs.sparkSession, fitted) for rule in paths_as_rules(tree)})
     if not rules:
         return prior
 
-    indicators = array_to_vector(F.array(*(_indicator(rule, F.col("statistics")) for rule in rules)))
+    def indicators(statistics: pa.Array) -> pa.Array:
+        values = feature_rows(statistics)
+        return to_lists(np.stack([_holds(rule, values) for rule in rules], axis=1).astype(float))
+
+    features = array_to_vector(F.arrow_udf(indicators, "array<double>")("statistics"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60, tol=1e-5)
-    weighed = lasso.fit(sample.select("label", indicators.alias("features")))
+    weighed = lasso.fit(materialize(sample.select("label", features.alias("features"))))
     weights = zip(rules, weighed.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(weighed.intercept, {rule: weight for rule, weight in weights if weight})
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` labels are broadcast, so only their documents are measured and no text is shuffled."""
+    """At most ``max_rows`` labels are broadcast, so only their documents are measured and no text is shuffled.
+
+    The sample comes sorted, which makes the fit repeatable although MLlib draws rows by position.
+    """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").selectExpr("doc_id", "double(quality) AS label")
     drawn = usable.distinct().withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "label"))
     chosen = docs.select("doc_id", "text").join(F.broadcast(drawn.orderBy("draw").limit(max_rows)), "doc_id")
