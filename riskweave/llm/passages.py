@@ -1,13 +1,15 @@
 """Narrowing a corpus down to the passages that may repeat, and finding where each may have come from.
 
 A *window* is a fixed number of consecutive words. Its *anchor* is the smallest hash of the shorter word sequences
-inside it (winnowing; Schleimer et al., 2003). Equal windows have equal anchors and neighbours mostly share one,
-so a sixteenth as many rows as words shows which windows cannot be in two documents, and misses none that are.
+inside it (winnowing; Schleimer et al., 2003). Equal windows have equal anchors, and a *run* of some sixteen
+neighbouring windows shares one. So a row per run shows which windows cannot be in two documents, and misses none
+that are. An anchor is *varied* if its runs differ in their words; only then must its windows be traced one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,73 +19,98 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.batches import Words, enumerate_runs, run_bounds, small_pieces
 from riskweave.llm.columns import ROW_KEY
-from riskweave.llm.shuffles import join_salted, stored
+from riskweave.llm.shuffles import Store, join_salted, scratch
 
 _WINDOWS_PER_PASSAGE = 512
 
 
-def suspect_passages(texts: DataFrame, width: int) -> DataFrame:
-    """Stored ``(doc, text_hash, start, n_words, text, passage)`` that hold every window of several documents.
+class _Runs(NamedTuple):
+    owners: np.ndarray
+    starts: np.ndarray
+    n_windows: np.ndarray
+    anchors: np.ndarray
 
-    ``start`` counts words and ``passage`` is a unique number. Long stretches come as several overlapping passages.
+
+def suspect_passages(texts: DataFrame, width: int, store: Store) -> DataFrame:
+    """``(doc, text_hash, start, n_words, text, traces, passage)`` that hold every window of several documents.
+
+    ``start`` counts words, ``traces`` are hashes that cover all its windows, and ``passage`` is a unique number.
+    Long stretches come as several overlapping passages.
     """
 
-    def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in small_pieces(batches):
-            owners, _, anchors = _anchored_windows(Words(piece["text"]), width)
-            firsts = run_bounds(owners, anchors)[:-1]
-            yield piece.select(ROW_KEY).take(owners[firsts]).append_column("anchor", anchors[firsts])
+            words = Words(piece["text"])
+            runs = _runs(words, width)
+            rows = piece.select(ROW_KEY).take(runs.owners).append_column("anchor", runs.anchors)
+            yield rows.append_column("content", words.hashes(runs.starts, runs.n_windows + width - 1))
 
     def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_passages_at_anchors(piece, width) for piece in small_pieces(batches))
 
-    anchors = stored(texts.mapInArrow(anchor_rows, "doc bigint, text_hash bigint, anchor bigint"))
-    shared = join_salted(anchors, _of_several_documents(anchors, "anchor"), "anchor", "n_rows")
-    suspects = texts.join(stored(shared.groupBy(ROW_KEY).agg(F.collect_set("anchor").alias("anchors"))), ROW_KEY)
-    schema = "doc bigint, text_hash bigint, start bigint, n_words bigint, text string"
-    return stored(suspects.mapInArrow(passage_rows, schema).withColumn("passage", F.monotonically_increasing_id()))
+    with scratch(texts.sparkSession) as store_briefly:
+        runs = store_briefly(texts.mapInArrow(run_rows, "doc bigint, text_hash bigint, anchor bigint, content bigint"))
+        shared = store_briefly(_of_several_documents(runs, "anchor", is_varied="min(content) < max(content)"))
+        held = join_salted(runs.drop("content"), shared, "anchor", "n_rows").groupBy(ROW_KEY)
+        varied = F.expr("collect_set(IF(is_varied, anchor, NULL)) AS varied")
+        anchors = store(held.agg(F.collect_set("anchor").alias("shared"), varied))
 
+    schema = "doc bigint, text_hash bigint, start bigint, n_words bigint, text string, traces array<bigint>"
+    passages = texts.join(anchors, ROW_KEY).mapInArrow(passage_rows, schema)
+    return store(passages.withColumn("passage", F.monotonically_increasing_id()))
 
-def possible_sources(passages: DataFrame, width: int) -> DataFrame:
-    """Stored ``(passage, source)``: the source is where the hash of one of the passage's windows first occurs."""
 
-    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in small_pieces(batches):
-            words = Words(piece["text"])
-            owners, starts = words.windows(width)
-            yield piece.drop_columns("text").take(owners).append_column("hash", words.hashes(starts, width))
-
-    texts = passages.select("doc", "passage", "text")
-    windows = texts.mapInArrow(window_rows, "doc bigint, passage bigint, hash bigint")
-    firsts = _of_several_documents(windows, "hash", first_doc="min(doc)", source="min_by(passage, doc)")
-    later = join_salted(windows, firsts, "hash", "n_rows").where("doc > first_doc")
-    return stored(later.select("passage", "source").distinct())
+def possible_sources(passages: DataFrame, store: Store) -> DataFrame:
+    """``(passage, source)``: the source is the passage in which one of its traces first occurs."""
+    traces = passages.select("doc", "passage", F.explode("traces").alias("trace"))
+    firsts = store(_of_several_documents(traces, "trace", first_doc="min(doc)", source="min_by(passage, doc)"))
+    later = join_salted(traces, firsts, "trace", "n_rows").where("doc > first_doc")
+    return store(later.select("passage", "source").distinct())
 
 
 def _of_several_documents(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
     aggregates |= {"n_rows": "count(*)", "is_shared": "min(doc) < max(doc)"}
     grouped = rows.groupBy(key).agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
-    return stored(grouped.where("is_shared").drop("is_shared"))
+    return grouped.where("is_shared").drop("is_shared")
 
 
-def _anchored_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window's text, start and anchor. The sliding minimum is taken over ranges that double."""
+def _runs(words: Words, width: int) -> _Runs:
+    """The sliding minimum is taken over ranges that double. A text that repeats itself has long runs, which are cut."""
     gram = max(1, 3 * width // 8)
     minima, covered = words.hashes(np.arange(len(words.words) - gram + 1), gram), 1
     while step := min(covered, width - gram + 1 - covered):
         minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
     owners, starts = words.windows(width)
-    return owners, starts, minima[starts]
+    anchors = minima[starts]
+    bounds = run_bounds(owners, anchors)
+    whole_runs, parts = enumerate_runs(-(-np.diff(bounds) // _WINDOWS_PER_PASSAGE))
+    firsts = bounds[whole_runs] + parts * _WINDOWS_PER_PASSAGE
+    return _Runs(owners[firsts], starts[firsts], np.diff(firsts, append=len(starts)), anchors[firsts])
 
 
 def _passages_at_anchors(piece: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    def has_anchor_in(runs: _Runs, column: str) -> np.ndarray:
+        return pc.is_in(runs.anchors, piece[column].flatten()).to_numpy(False)
+
     words = Words(piece["text"])
-    owners, starts, anchors = _anchored_windows(words, width)
-    is_suspect = pc.is_in(anchors, piece["anchors"].flatten()).to_numpy(False)
-    owners, starts = owners[is_suspect], starts[is_suspect]
-
-    stretches, places = enumerate_runs(np.diff(run_bounds(owners, starts - np.arange(len(starts)))))
-    bounds = run_bounds(stretches, places // _WINDOWS_PER_PASSAGE)
-    owners, starts, n_words = owners[bounds[:-1]], starts[bounds[:-1]], np.diff(bounds) + width - 1
-    passages = {"start": starts - words.starts[owners], "n_words": n_words, "text": words.joined(starts, n_words)}
-    return pa.record_batch({name: piece[name].take(owners) for name in ROW_KEY} | passages)
+    runs = _runs(words, width)
+    runs = _Runs(*np.array(runs)[:, has_anchor_in(runs, "shared")])
+    is_varied = has_anchor_in(runs, "varied")
+    traced, places = enumerate_runs(np.where(is_varied, runs.n_windows, 1))
+    traces = words.hashes(runs.starts[traced] + places, np.where(is_varied, 1, runs.n_windows)[traced] + width - 1)
+
+    windows_before = np.cumsum(runs.n_windows) - runs.n_windows
+    stretches = run_bounds(runs.owners, runs.starts - windows_before)
+    into_stretch = runs.starts - np.repeat(runs.starts[stretches[:-1]], np.diff(stretches))
+    bounds = np.union1d(stretches, run_bounds(into_stretch // _WINDOWS_PER_PASSAGE))
+    owners, starts = runs.owners[bounds[:-1]], runs.starts[bounds[:-1]]
+    n_words = (runs.starts + runs.n_windows)[bounds[1:] - 1] - starts + width - 1
+    return pa.record_batch(
+        {
+            **{name: piece[name].take(owners) for name in ROW_KEY},
+            "start": starts - words.starts[owners],
+            "n_words": n_words,
+            "text": words.joined(starts, n_words),
+            "traces": pa.ListArray.from_arrays(np.searchsorted(traced, bounds).astype(np.int32), traces),
+        }
+    )

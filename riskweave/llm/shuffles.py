@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LANES_PER_PARTITION = 16
 _MIN_LANE_ROWS = 32
 
+type Store = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,7 +35,21 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and return the written rows, which outlive any executor."""
-    path = new_shared_path(df.sparkSession)
+    return _written(df, new_shared_path(df.sparkSession))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Gives a :func:`stored` that writes into a new folder of its own, which is removed when the block ends."""
+    folder, numbers = new_shared_path(spark), count()
+    try:
+        yield lambda df: _written(df, f"{folder}/{next(numbers)}")
+    finally:
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     with freeing_shuffles(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.columns import ROW_KEY, carry, keyed_texts, or_empty, restore, row_key
 from riskweave.llm.passages import possible_sources, suspect_passages
-from riskweave.llm.shuffles import join_salted, stored
+from riskweave.llm.shuffles import join_salted, scratch, stored
 from riskweave.llm.suffix_automaton import SuffixAutomaton
 
 _SPAN = pa.schema(dict.fromkeys([*ROW_KEY, "start", "end"], pa.int64()))
@@ -40,13 +40,14 @@ def remove_repeated_spans(
     A shard holds about ``shard_words`` words. The automata of the ``broadcast_shards`` most visited shards are
     broadcast, if they hold at most twice that many. Any further shard is sent to its visitors by a shuffle.
     """
-    passages = suspect_passages(keyed_texts(docs), min_words)
-    sources = possible_sources(passages, min_words)
-    references = stored(passages.join(sources.selectExpr("source AS passage").distinct(), "passage"))
-    n_shards = (references.agg(F.sum("n_words")).first()[0] or 0) // shard_words + 1
-    references = references.withColumn("shard", F.expr(f"pmod(xxhash64(passage), {n_shards})"))
-    visits = sources.selectExpr("passage", f"pmod(xxhash64(source), {n_shards}) AS shard").distinct()
-    spans = _match(passages, visits, references, min_words, broadcast_shards, 2 * shard_words)
+    with scratch(docs.sparkSession) as store:
+        traced = suspect_passages(keyed_texts(docs), min_words, store)
+        passages, sources = traced.drop("traces"), possible_sources(traced, store)
+        references = store(passages.join(sources.selectExpr("source AS passage").distinct(), "passage"))
+        n_shards = (references.agg(F.sum("n_words")).first()[0] or 0) // shard_words + 1
+        references = references.withColumn("shard", F.expr(f"pmod(xxhash64(passage), {n_shards})"))
+        visits = sources.selectExpr("passage", f"pmod(xxhash64(source), {n_shards}) AS shard").distinct()
+        spans = _match(passages, visits, references, min_words, broadcast_shards, 2 * shard_words)
 
     def shorten(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = (_without(text.as_py(), text_spans.as_py()) for text, text_spans in zip(texts, found))
