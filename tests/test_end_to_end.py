@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from riskweave.functions.fields import NULL_TOKENS
+from riskweave.learning import tuning
 from riskweave.learning.boosting import BoostedTrees
 from riskweave.operators.anova import one_way_tests
 from riskweave.operators.contingency import chi_square_tests
@@ -22,6 +23,17 @@ from tests.result_schemas import result_of
 from tests.support import pairwise_auc, read_table, run_sql
 
 
+def limit_trees(monkeypatch, n_trees: int) -> None:
+    """Each level of each boosted tree is a Spark job, so jobs without a setting for it get a tree budget here."""
+    for module in (tuning, studies):
+        monkeypatch.setattr(module, "BoostedTrees", lambda **given: BoostedTrees(**given | {"max_trees": n_trees}))
+
+
+@pytest.fixture(autouse=True)
+def few_trees(monkeypatch):
+    limit_trees(monkeypatch, 12)
+
+
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path_factory.mktemp("outputs")))
@@ -123,7 +135,8 @@ def test_a_saved_model_serves_later_csv_deliveries_as_the_run_scored_them(spark,
     assert (served.top_feature == parts.abs().idxmax(axis=1)).all()
 
 
-def test_serving_reproduces_a_model_that_generalises(spark, large_dir, large_outputs):
+def test_serving_reproduces_a_model_that_generalises(spark, large_dir, large_outputs, monkeypatch):
+    limit_trees(monkeypatch, 40)
     found = result_of(serving.serve_trained_model, spark, large_dir, large_outputs.root).toPandas()
     held_out = found[found.subset == "holdout"]
     assert set(found.subset) == {"holdout", "score"} and pairwise_auc(held_out.target, held_out.target_prob) > 0.7
@@ -198,7 +211,8 @@ def test_a_chosen_pair_gets_its_full_report(spark, awkward_dir, outputs):
 
 
 def test_kfold_boosting_scores_everyone_and_reports_per_fold(spark, large_dir, large_outputs):
-    found = result_of(training.kfold_boosted_auc, spark, large_dir, large_outputs.root, n_folds=2).toPandas()
+    job = training.kfold_boosted_auc
+    found = result_of(job, spark, large_dir, large_outputs.root, n_folds=2, max_trees=80).toPandas()
     labelled, edition = found.dropna(subset="target"), large_outputs.latest("kfold_boosted_auc")
     report = edition.read_json("report")
     assert (found.fold.isna() == found.target.isna()).all() and np.ptp(labelled.fold.value_counts()) <= 1
@@ -218,7 +232,7 @@ def test_kfold_boosting_on_a_business_metric_from_a_stored_file(spark, tmp_path)
     table["target"] = (table.x + generator.normal(size=600) / 2 > 1).astype("Int64").where(table.index >= 20)
     table.to_csv(tmp_path / "features.csv", sep=";", index=False)
     found = training.kfold_boosted_fbeta(
-        spark, str(tmp_path), features=str(tmp_path / "features.csv"), n_folds=2
+        spark, str(tmp_path), features=str(tmp_path / "features.csv"), n_folds=2, max_trees=20
     ).toPandas()
     assert (found.fold_fbeta.isna() == found.target.isna()).all()
     for _, fold in found.groupby("fold"):
@@ -228,12 +242,12 @@ def test_kfold_boosting_on_a_business_metric_from_a_stored_file(spark, tmp_path)
 
 def test_the_business_metric_alone_decides_when_boosting_stops(spark, large_dir, large_outputs):
     job = training.kfold_boosted_fbeta
-    found = result_of(job, spark, large_dir, large_outputs.root, n_folds=2, patience=20, max_trees=80).toPandas()
+    found = result_of(job, spark, large_dir, large_outputs.root, n_folds=2, patience=10, max_trees=30).toPandas()
     labelled = found.dropna(subset="target")
     assert pairwise_auc(labelled.target, labelled.target_prob) > 0.62
     for model in large_outputs.latest("kfold_boosted_fbeta").read_json("report")["models"]:
         history = [step["f2"] for step in model["stopping_metric"]]
-        assert len(history) == min(np.argmax(history) + 1 + 20, 80) and history[model["n_trees"] - 1] == max(history)
+        assert len(history) == min(np.argmax(history) + 1 + 10, 30) and history[model["n_trees"] - 1] == max(history)
         assert model["stopping_metric_moved"] == (len(set(history)) > 1)
 
 
@@ -248,7 +262,8 @@ def test_models_are_compared_on_the_same_splits(spark, large_dir, large_outputs)
 
 
 @pytest.mark.parametrize("job", [studies.tune_forest_study, studies.tune_boosted_study])
-def test_tree_studies_beat_chance(spark, large_dir, large_outputs, job):
+def test_tree_studies_beat_chance(spark, large_dir, large_outputs, monkeypatch, job):
+    limit_trees(monkeypatch, 40)
     found = result_of(job, spark, large_dir, large_outputs.root, n_folds=2, n_repeats=1, resampling=False).toPandas()
     assert found.trial_value[0] > 1.5 * found.n_positive.sum() / found.n_valid.sum()
 

@@ -259,9 +259,9 @@ def test_the_default_cross_validation_beats_chance_without_leaking(spark, large_
     assert len(found) == 15 and 2 < found.score.mean() / (found.n_positive / found.n_valid).mean() < 5
 
 
-@pytest.mark.parametrize("job", [baselines.fit_forest, baselines.fit_boosted])
-def test_models_of_the_application_form_generalise(spark, large_dir, job):
-    found = result_of(job, spark, large_dir).toPandas()
+@pytest.mark.parametrize(("job", "settings"), [(baselines.fit_forest, {}), (baselines.fit_boosted, {"max_trees": 60})])
+def test_models_of_the_application_form_generalise(spark, large_dir, job, settings):
+    found = result_of(job, spark, large_dir, **settings).toPandas()
     held_out = found[found.subset == "holdout"]
     assert found.target_prob.between(0, 1).all() and (found.target.isna() == (found.subset == "score")).all()
     assert pairwise_auc(held_out.target, held_out.target_prob) > 0.7
