@@ -54,7 +54,8 @@ def remove_repeated_spans(
         return pa.array(rows, pa.struct({"text": texts.type, "n_words": pa.int64(), "n_removed": pa.int64()}))
 
     shortened = F.arrow_udf(shorten, "text string, n_words bigint, n_removed bigint")("text", "spans")
-    rows = carry(docs, *row_key(), or_empty("text").alias("text")).join(spans, ROW_KEY, "left")
+    # Spans grow with the corpus, so they are never broadcast. Hashing them per partition spares sorting the texts.
+    rows = carry(docs, *row_key(), or_empty("text").alias("text")).join(spans.hint("shuffle_hash"), ROW_KEY, "left")
     return restore(rows, docs, **{name: shortened[name] for name in ("text", "n_words", "n_removed")})
 
 
