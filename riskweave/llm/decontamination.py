@@ -49,7 +49,7 @@ def benchmark_leaks(
     windows = _windows(_templates(keyed_texts(docs)).withColumn("width", F.explode(F.lit(widths))), window)
     hits = join_lookup(windows.select(*ROW_KEY, "start", "hash", "found"), items.select("hash").distinct(), ["hash"])
 
-    filled = F.arrays_zip("kind", "expected", F.transform("found", lambda word: F.lower(word)).alias("found"))
+    filled = F.arrays_zip("kind", "expected", "found")
     matches = hits.join(items, "hash").select(
         *ROW_KEY,
         "item",
@@ -101,7 +101,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words`` and their ``template``. A name is a word in mixed case."""
+    """Replace ``text`` by its lower-case ``words`` and their ``template``. A name is a word in mixed case."""
 
     def canonical(word: Column, lower: Column) -> Column:
         return (
@@ -111,22 +111,27 @@ def _templates(texts: DataFrame) -> DataFrame:
             .otherwise(lower)
         )
 
-    split = texts.withColumn("words", tokens("text", _TOKEN)).drop("text")
-    return split.withColumn("template", F.zip_with("words", F.transform("words", lambda w: F.lower(w)), canonical))
+    split = texts.withColumn("written", tokens("text", _TOKEN))
+    lowered = split.withColumn("words", F.transform("written", lambda word: F.lower(word)))
+    return lowered.withColumn("template", F.zip_with("written", "words", canonical)).drop("text", "written")
 
 
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
-    """A row per window of ``width`` tokens, with its ``start``, ``hash``, ``kind`` of tokens and the words ``found``.
+    """Each window of ``width`` tokens, with its ``start``, ``kind`` of tokens and the words ``found``, per ``hash``.
 
-    A window that is mostly slots would match any table or list of names, so it is hashed by its words instead.
+    Every window is hashed by its words, which finds copies in any case of letters. One with slots is also hashed by
+    its template, unless it is mostly slots and so would match any table or list of names.
     """
+
+    def members(column: str) -> list[Column]:
+        return [F.expr(f"IF({i} < width, get({column}, start + {i - 1}), '')") for i in range(max_width)]
+
     starts = templates.withColumn("start", F.expr("explode(sequence(1, greatest(size(words) - width + 1, 1)))"))
-    members = [F.expr(f"IF({i} < width, get(template, start + {i - 1}), '')") for i in range(max_width)]
-    n_slots = sum(member.startswith("<").cast("int") for member in members)
-    found = F.slice("words", "start", "width")
-    by_words = F.xxhash64("width", F.lower(F.array_join(found, " ")))
-    hashed = F.when(2 * n_slots <= F.col("width"), F.xxhash64("width", *members)).otherwise(by_words)
-    return starts.withColumns({"hash": hashed, "kind": F.slice("template", "start", "width"), "found": found})
+    counted = starts.withColumn("n_slots", sum(kind.startswith("<").cast("int") for kind in members("template")))
+    by_template = F.when(F.expr("n_slots > 0 AND 2 * n_slots <= width"), F.xxhash64("width", *members("template")))
+    hashed = counted.withColumn("hash", F.explode_outer(F.array(F.xxhash64("width", *members("words")), by_template)))
+    contents = {"kind": F.slice("template", "start", "width"), "found": F.slice("words", "start", "width")}
+    return hashed.where("hash IS NOT NULL").withColumns(contents)
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
@@ -139,7 +144,7 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFra
         _windows(sized.withColumn("width", F.least("n_tokens", F.lit(window))), window).select(
             F.struct("item_id", "text_hash", "n_tokens").alias("item"),
             F.col("start").alias("item_start"),
-            F.transform("found", lambda word: F.lower(word)).alias("expected"),
+            F.col("found").alias("expected"),
             *("spelling", "width", "hash", "kind"),
         )
     )

@@ -24,6 +24,9 @@ CASES = {
     ORIGINAL.lower().replace(" ", "\n").replace(",", ""): "verbatim",
     " ".join(ORIGINAL.split()[5:19]): "verbatim",
     f"Well, {SHORT}?": "verbatim",
+    f"{SHORT.capitalize()}?": "verbatim",
+    ORIGINAL.title(): "verbatim",
+    " ".join(word if place % 4 else word.title() for place, word in enumerate(ORIGINAL.split())): "verbatim",
     SERIES: "verbatim",
     QUESTION.format("Zoë", "Raj", "seven", "1,250.5", "km", "km", "Zoë"): "reworded",
     QUESTION.format("Ben", "Anna", 4, 4, "feet", "feet", "Ben"): "reworded",
