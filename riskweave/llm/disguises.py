@@ -5,13 +5,19 @@ from __future__ import annotations
 import html
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from operator import itemgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# English number words in order of value, and the words that repeat a digit when a number is read out.
+_ONES = "zero one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_REPEATS = {"double": 2, "triple": 3}
+NUMBER_WORDS = dict(zip([*_ONES, *_TEENS, *_TENS], [*range(20), *range(20, 100, 10)], strict=True))
 
 # Anything but ASCII and accented Latin letters.
 UNUSUAL_CHARACTER = "[^\\x00-\\x7fÀ-ſ]"
@@ -60,9 +66,28 @@ def _plain_character(character: str) -> str:
     return plain if plain.isascii() else character
 
 
+def _any_of(words: Iterable[str]) -> str:
+    return rf"(?:{'|'.join(words)})\b"
+
+
+# One group of a number that is read out: "double five", "one hundred and ninety-two", "sixty eight" or "oh".
+_BELOW_HUNDRED = rf"(?:{_any_of(_TENS)}(?:[ -]{_any_of(_ONES[1:])})?|{_any_of(_ONES[1:] + _TEENS)})"
+_SPOKEN_GROUP = (
+    rf"(?>{_any_of(_REPEATS)}[ -]{_any_of([*_ONES, 'oh'])}"
+    rf"|{_any_of(_ONES[1:])}[ -]hundred\b(?:(?: and)?[ -]{_BELOW_HUNDRED})?"
+    rf"|{_BELOW_HUNDRED}|zero\b|oh\b)"
+)
+
+
 def _digits(spelled: str) -> str:
-    words = spelled.lower().replace("-", " ").split()
-    return "".join(str(DIGIT_WORDS.index(word)) if word in DIGIT_WORDS else "0" for word in words)
+    def group_digits(words: list[str]) -> str:
+        value = 0
+        for word in words:
+            value = 100 * value if word == "hundred" else value + NUMBER_WORDS.get(word, 0)
+        return str(value) * _REPEATS.get(words[0], 1)
+
+    groups = regex.findall(_SPOKEN_GROUP, spelled.lower())
+    return "".join(group_digits(group.replace("-", " ").split()) for group in groups)
 
 
 def _disguised(word: str, sign: str) -> str:
@@ -70,13 +95,13 @@ def _disguised(word: str, sign: str) -> str:
     return rf"(?: {{0,2}}[\[({{<] ?(?:{word}|{sign}) ?[\])}}>] {{0,2}}|-{word}-|_{word}_| {sign} )"
 
 
-_DIGIT = "|".join(DIGIT_WORDS)
 _DOT = rf"(?:{_disguised('dot', '[.]')}| dot )(?=[a-z0-9])"
 
 TRANSDUCERS = (
     Transducer(r"&(?:#[0-9]{2,6}|#[xX][0-9a-fA-F]{2,5}|commat|period);", html.unescape),
+    Transducer(r"(?i)%(?:40|2[bde])", unquote),
     Transducer(UNUSUAL_CHARACTER, _plain_character),
-    Transducer(rf"(?ai)\b(?:{_DIGIT})(?:[ -](?:{_DIGIT}|oh))*\b", _digits),
+    Transducer(rf"(?ai)\b(?={_any_of([*NUMBER_WORDS, *_REPEATS])}){_SPOKEN_GROUP}(?:[ -]{_SPOKEN_GROUP})*", _digits),
     Transducer(r"\b[OoIl]{0,3}[0-9][0-9OoIl]*+\b", lambda digits: digits.translate(str.maketrans("OoIl", "0011"))),
     Transducer(r"(?ai)\bplus ?(?=[0-9]{1,3}[ (-]|[0-9]{9,15}\b)", lambda _: "+"),
     Transducer(r"(?ai)(?<=[0-9]) (?:dash|hyphen) (?=[0-9])", lambda _: "-"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.columns import or_empty
-from riskweave.llm.disguises import DIGIT_WORDS, UNUSUAL_CHARACTER, Unmasked
+from riskweave.llm.disguises import NUMBER_WORDS, UNUSUAL_CHARACTER, Unmasked
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(
@@ -20,7 +20,7 @@ _ARROW_SPANS = pa.list_(
 )
 
 # Every identifier has a digit or an inner dot, so a text without either, in any disguise, holds none.
-_POSSIBLE_IDENTIFIER = rf"[0-9]|\.\S| \. |{UNUSUAL_CHARACTER}|(?i:dot|&period;|\b(?:{'|'.join(DIGIT_WORDS)})\b)"
+_POSSIBLE_IDENTIFIER = rf"[0-9]|\.\S| \. |{UNUSUAL_CHARACTER}|(?i:dot|&period;|\b(?:oh|{'|'.join(NUMBER_WORDS)})\b)"
 
 
 class Span(NamedTuple):

@@ -17,6 +17,7 @@ from tests.support import read_table
 
 PIECES = ["a", "b.c", "@", ".", "_", "-", " ", "+", "1", "255", "256", "4111111111111111", "555123456", "(", ")", "é"]
 DISGUISES = [" at ", " dot ", "[at]", "(DOT)", "one", "Five", "\N{ZERO WIDTH SPACE}", "５", "．", "&period;", " . "]
+DISGUISES += ["%40", "%2E", " double nine ", " sixty ", " two hundred "]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -48,13 +49,17 @@ def plain_spans(text: str) -> list[tuple]:
         ("email", "jo_at_example.org"),
         ("email", "jo @ example . org"),
         ("email", "jo&#64;example.org"),
+        ("email", "jo%2Bnews%40example%2eorg"),
         ("email", "j\N{CYRILLIC SMALL LETTER O}＠ex\N{ZERO WIDTH SPACE}ample．org"),
         ("ip", "one nine two dot zero dot two dot one"),
+        ("ip", "one hundred and ninety-eight dot fifty one dot one hundred dot seventeen"),
+        ("ip", "two oh three dot zero dot one thirteen dot sixty"),
         ("ip", "192[.]0[.]2[.]1"),
         ("card", "４１１１ １１１１ 𝟏𝟏𝟏𝟏 ١١١١"),
         ("card", "4l11 1111 111I 1111"),
         ("card", "four one one one 1111 1111 One-One-One-One"),
         ("phone", "plus one five five five five five five oh one two three"),
+        ("phone", "plus forty-four double seven double oh nine triple zero twenty three"),
         ("phone", "+1 555 dash 555 dash 0123"),
     ],
 )
