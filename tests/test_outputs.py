@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from riskweave import cli
 from riskweave.runtime import collect_bounded, shared_folder
 from riskweave.sources.incremental import AppendOnlyTable, KeyedTable
-from riskweave.sources.outputs import OutputFolder
+from riskweave.sources.outputs import Edition, OutputFolder
 from tests.support import frame
 
 PAIRS = "k bigint, v string"
@@ -46,6 +46,25 @@ def test_appending_a_change_again_does_nothing(spark, outputs):
     assert sorted(table.read(PAIRS).collect()) == [(1, "one"), (2, "two")]
 
 
+def test_sealed_volumes_keep_every_row_and_remember_their_changes(spark, outputs, monkeypatch):
+    def append(key: int) -> None:
+        AppendOnlyTable(outputs, "log", max_changes=3).append(frame(spark, PAIRS, [(key, "v")]), f"change {key}")
+
+    def interrupt(*_) -> None:
+        raise InterruptedError
+
+    for key in range(3):
+        append(key)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Edition, "write_table", interrupt)
+        append(3)
+    for key in [*range(7), *range(7)]:
+        append(key)
+    rows = AppendOnlyTable(outputs, "log").read(PAIRS)
+    assert sorted(row.k for row in rows.collect()) == list(range(7))
+    assert len({path.rpartition("/")[0] for path in rows.inputFiles()}) == 3
+
+
 def test_upserts_replace_by_key_across_snapshots(spark, outputs):
     table, expected = KeyedTable(outputs, "block", "k", max_changes=2), {}
     for change in range(5):
