@@ -20,6 +20,7 @@ from riskweave.llm.columns import carry, or_empty, restore, row_key
 from riskweave.llm.components import connected_components
 from riskweave.llm.minhash import Similarity
 from riskweave.llm.shuffles import join_salted, stored
+from riskweave.operators.joins import join_lookup
 
 BLOCK_TEXTS = 1024
 
@@ -28,6 +29,10 @@ _TILE = ["bucket", "low_block", "high_block"]
 _SHINGLES_PER_TEXT = 512
 _PAIRS_AT_ONCE = 2**18
 
+# The blocks of its bucket that a block meets: all, or itself and its two neighbours on a ring.
+_ALL_BLOCKS = "sequence(0, n_blocks - 1)"
+_ADJACENT_BLOCKS = "array_distinct(array(pmod(block - 1, n_blocks), block, pmod(block + 1, n_blocks)))"
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
@@ -41,15 +46,21 @@ def near_duplicate_classes(
     A block holds about ``block_texts`` texts, or fewer long ones. Counting links takes work that is quadratic in
     the number of distinct texts that are all alike, but that work is spread over tiles and never shuffled.
     """
-    classified = _classify(docs, similarity, block_texts)
+    classified = _classify(docs, similarity, block_texts, count_links=True)
     return classified.select("doc_id", F.col("root.doc").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """Keep exactly one row of each class, unchanged: one with the smallest id, even if that row is repeated."""
-    surplus = _classify(docs, similarity, block_texts).where("node != root").select("node").distinct()
+    """Keep exactly one row of each class, unchanged: one with the smallest id, even if that row is repeated.
+
+    The classes are those of :func:`near_duplicate_classes`, but texts known to share a class are not compared.
+    Adjacent blocks meet first, which connects texts that are all alike in linear work. After that, only the texts
+    outside a bucket's largest class still have to meet all others.
+    """
+    classified = _classify(docs, similarity, block_texts, count_links=False)
+    surplus = classified.where("node != root").select("node").distinct()
     return restore(carry(docs, _node()).dropDuplicates(["node"]).join(surplus, "node", "left_anti"), docs)
 
 
@@ -57,12 +68,21 @@ def _node() -> Column:
     return F.struct(*row_key()).alias("node")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_links: bool) -> DataFrame:
+    """Each row's ``node``, ``root`` and ``n_links``. Without ``count_links``, the last only tells 0 from more."""
     text = or_empty("text")
     rows = docs.select("doc_id", _node(), F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
     texts = stored(_distinct_texts(rows, similarity))
-    candidates = stored(_prune(_tiles(texts, similarity, block_texts), similarity))
-    links = stored(_verify(candidates.join(rows.select("node", "text").dropDuplicates(["node"]), "node"), similarity))
+    buckets = stored(_shared_buckets(texts, similarity, block_texts))
+    tiles = _tiles(_members(texts, buckets, similarity), _ALL_BLOCKS if count_links else _ADJACENT_BLOCKS)
+    links = _verify(_prune(tiles, similarity), rows, similarity)
+
+    crowded = buckets.where("n_blocks > 3")
+    if not count_links and not crowded.isEmpty():
+        tiles = _open_tiles(_members(texts, crowded, similarity), connected_components(links), block_texts)
+        candidates = _prune(tiles, similarity)
+        concerned = join_lookup(rows, candidates.select("node").distinct(), ["node"], "left_semi")
+        links = links.union(_verify(candidates, concerned, similarity))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = texts.join(degrees, "node", "left").join(connected_components(links), "node", "left")
@@ -89,17 +109,44 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """A row for each tile that a text is in. Signatures join in only once the texts alone in a bucket are gone."""
-    bands = texts.select("node", "n_shingles", F.posexplode(similarity.buckets("signature")).alias("band", "bucket"))
-    bulk = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_TEXT)))
-    buckets = bands.groupBy("bucket").agg(
-        F.count("*").alias("n_texts"), F.ceil(bulk / (block_texts * _SHINGLES_PER_TEXT)).alias("n_blocks")
-    )
-    members = join_salted(bands.drop("n_shingles"), stored(buckets.where("n_texts > 1")), "bucket", "n_texts")
-    meetings = members.join(texts, "node").selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS met"
+def _bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return texts.select("node", "n_shingles", F.posexplode(similarity.buckets("signature")).alias("band", "bucket"))
+
+
+def _blocks_filled(block_texts: int) -> Column:
+    """How many blocks the texts of a group fill, as a fraction."""
+    return F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_TEXT))) / (block_texts * _SHINGLES_PER_TEXT)
+
+
+def _shared_buckets(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    sizes = F.count("*").alias("n_texts"), F.ceil(_blocks_filled(block_texts)).alias("n_blocks")
+    return _bands(texts, similarity).groupBy("bucket").agg(*sizes).where("n_texts > 1")
+
+
+def _members(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts of ``buckets``, each with its ``block``. Signatures join in only once all other texts are gone."""
+    members = join_salted(_bands(texts, similarity).drop("n_shingles"), buckets, "bucket", "n_texts")
+    return members.join(texts, "node").withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+
+
+def _open_tiles(members: DataFrame, roots: DataFrame, block_texts: int) -> DataFrame:
+    """Tiles for all pairs of a bucket but those within its largest class, whose blocks come after the open ones."""
+    rooted = members.drop("n_texts", "n_blocks").join(roots, "node", "left").withColumn("root", F.nvl("root", "node"))
+    classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"), _blocks_filled(block_texts).alias("filled"))
+    layouts = classes.groupBy("bucket").agg(
+        F.expr("sum(n) AS n_texts"),
+        F.expr("max(struct(filled, root)).root AS largest"),
+        F.expr("ceil(sum(filled) - max(filled)) AS n_open"),
+        F.expr("ceil(max(filled)) AS n_settled"),
     )
+    placed = join_salted(rooted, stored(layouts.where("n_open > 0")), "bucket", "n_texts")
+    block = F.expr("IF(root = largest, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open))")
+    return _tiles(placed.withColumn("block", block), "sequence(0, n_open + IF(root = largest, 0, n_settled) - 1)")
+
+
+def _tiles(members: DataFrame, blocks_met: str) -> DataFrame:
+    """A row for each tile that a member is in."""
+    meetings = members.withColumn("met", F.explode(F.expr(blocks_met)))
     return meetings.selectExpr(
         "bucket",
         "least(block, met) AS low_block",
@@ -133,7 +180,7 @@ def _plausible_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[
 
 
 def _prune(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that have a plausible partner in their tile."""
+    """Store the members that have a plausible partner in their tile."""
 
     def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, _TILE):
@@ -142,18 +189,19 @@ def _prune(members: DataFrame, similarity: Similarity) -> DataFrame:
                 is_paired[left] = is_paired[right] = True
             yield tiles.filter(is_paired)
 
-    return _by_tile(members).mapInArrow(survivors, members.schema)
+    return stored(_by_tile(members).mapInArrow(survivors, members.schema))
 
 
-def _verify(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per linked member of a tile: its links there, and as ``other`` the smallest member connected with it."""
+def _verify(candidates: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store per linked member of a tile its links there, and as ``other`` the smallest member connected with it."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, _TILE):
             bounds = run_bounds(*(tiles[name].to_numpy() for name in _TILE))
             yield pa.concat_batches([_tile_links(tiles[start:end], similarity) for start, end in pairwise(bounds)])
 
-    return _by_tile(members).mapInArrow(links, f"node {_NODE}, other {_NODE}, n_links bigint")
+    members = candidates.join(rows.select("node", "text").dropDuplicates(["node"]), "node")
+    return stored(_by_tile(members).mapInArrow(links, f"node {_NODE}, other {_NODE}, n_links bigint"))
 
 
 def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:

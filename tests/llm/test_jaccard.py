@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskweave.llm import jaccard
 from riskweave.llm.components import connected_components
 from riskweave.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from riskweave.llm.minhash import Similarity
@@ -53,6 +54,24 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert {row[:2] for row in kept} <= {row[:2] for row in rows} and passes_extras_through(kept)
 
 
+def test_lone_pairs_in_crowded_buckets_are_not_lost(spark):
+    # Bands of one value put texts that share a passage into one bucket; only twins are alike enough to be linked.
+    passage, coarse = prose(1, 120), Similarity(n_bands=3, band_size=1)
+    texts = [f"{passage} {prose(seed, 20)}{ending}" for seed in range(10, 50) for ending in ("", " ")]
+    texts += [f"{passage} {prose(2, 20)} end{seed}" for seed in range(20)]
+    rows = list(enumerate(texts))
+    kept = drop_near_duplicates(corpus(spark, rows), coarse, block_texts=7).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in brute_force(rows)})
+
+
+def test_dropping_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    tile_rows, prune, page = [], jaccard._prune, prose(1, 100)
+    monkeypatch.setattr(jaccard, "_prune", lambda tiles, rule: tile_rows.append(tiles.count()) or prune(tiles, rule))
+    crowd, similarity = [(i, f"{page} visit{i}") for i in range(600)], Similarity(n_bands=8)
+    assert [row.doc_id for row in drop_near_duplicates(corpus(spark, crowd), similarity, 20).collect()] == [0]
+    assert sum(tile_rows) <= 3 * similarity.n_bands * len(crowd)
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(corpus(spark, [])).collect() == []
 
