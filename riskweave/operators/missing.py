@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskweave.functions.scalars import INFINITY, nan_to_null, quoted
+from riskweave.functions.scalars import INFINITY, finite, nan_to_null, quoted
 from riskweave.operators.columns import (
     as_array,
     explode_cells,
@@ -46,6 +46,14 @@ def count_gaps(df: DataFrame, columns: Sequence[str], array: str | None = None)
     return name_slots(counts, columns).selectExpr("feature", *(f"coalesce({n}, 0) AS {n}" for n in conditions))
 
 
+def incomplete_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of ``columns`` that have a null, NaN or infinite value. A task shuffles at most one row per column."""
+    numeric = set(numeric_columns(df))
+    tests = (f"{finite(quoted(name)) if name in numeric else quoted(name)} IS NULL" for name in columns)
+    gaps = explode_cells(df, f"array({', '.join(tests) or 'false'})", read=str).where("value")
+    return [columns[slot] for (slot,) in sorted(gaps.select("slot").distinct().collect())]
+
+
 def audit_infinities(gaps: DataFrame) -> DataFrame:
     """From :func:`count_gaps`: the infinite values per feature, their share of the rows, and their grand total."""
     return gaps.selectExpr(
@@ -83,8 +91,9 @@ def profile_missing(
     most frequent one; any other the mean, or the median if 1% of the rows or more are outliers.
 
     Also returns the distinct values of the categorical ones, as ``(feature, value, n_rows)``.
+    The values of complete columns are never shuffled.
     """
-    numeric = set(numeric_columns(df))
+    numeric, columns = set(numeric_columns(df)), incomplete_columns(df, columns)
     numbers, texts = [c for c in columns if c in numeric], [c for c in columns if c not in numeric]
     names = numbers + texts
     counts = materialize(_count_values(df, numbers, texts, label))

@@ -9,7 +9,7 @@ import pytest
 from riskweave.operators import outliers
 from riskweave.operators.catalog import catalog
 from riskweave.operators.impute import Imputation, settle_policy
-from riskweave.operators.missing import AS_CATEGORY, profile_missing
+from riskweave.operators.missing import AS_CATEGORY, incomplete_columns, profile_missing
 from riskweave.plans import discovery, quality
 from riskweave.sources.outputs import OutputFolder
 from riskweave.sources.tables import CREDIT_TABLES, Tables
@@ -93,3 +93,16 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, awkward_dir):
         assert row.n == len(values)
         for level, estimate in zip((0.25, 0.5, 0.75), (row.q1, row.median, row.q3), strict=True):
             assert np.mean(values < estimate) - 0.001 <= level <= np.mean(values <= estimate) + 0.001
+
+
+@pytest.fixture(scope="module")
+def gappy(spark):
+    rows = [(1, None, 1.0, "a", "a"), (2, math.nan, -math.inf, None, "b"), (3, 0.5, 2.0, "c", "c")]
+    return frame(spark, "whole bigint, holed double, endless double, note string, name string", rows)
+
+
+def test_only_columns_with_a_gap_are_profiled(gappy):
+    assert incomplete_columns(gappy, gappy.columns) == ["holed", "endless", "note"]
+    assert incomplete_columns(gappy, []) == incomplete_columns(gappy.limit(0), gappy.columns) == []
+    profile, values = profile_missing(gappy, ["name"], "whole")
+    assert profile == values.collect() == []
