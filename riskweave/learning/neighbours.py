@@ -1,23 +1,29 @@
-"""Nearest neighbours in a forest of random-projection trees (Bawa et al., 2005), at a fixed cost per point.
+"""Exact nearest neighbours: a forest of random-projection trees (Bawa et al., 2005), then a search for what it missed.
 
 A point's path in a tree is the side it takes at each of a sequence of random hyperplanes. Sorting by path puts
 subtrees side by side, and cutting that order into equal runs gives leaves of bounded size whatever the data: a
 crowd of identical points just fills several. Each leaf is searched exactly, and the best finds of all trees count.
+
+The distance of a point's k-th find is its *reach*: no true neighbour lies farther. The points are then dealt into
+blocks of bounded size, and each pair of blocks, a *tile*, is searched for points within reach. Boxes of points that
+are out of reach are skipped. Data that fill many dimensions leave few such boxes, so the work nears that of all pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweave.functions.matrices import to_matrix
 from riskweave.functions.scalars import seeded_hash
 from riskweave.operators.ranks import with_rank
+from riskweave.runtime import materialize
 
 LEAF_POINTS = 2048
 N_TREES = 12
@@ -25,6 +31,9 @@ N_TREES = 12
 _PATH_BITS = 62
 _PIVOTS = 256
 _PRODUCTS_AT_ONCE = 2**17
+_BLOCK_VALUES = 2**22
+_BOX_POINTS = 512
+_ROUNDING = 1e-12
 
 
 def nearest_neighbours(
@@ -38,19 +47,18 @@ def nearest_neighbours(
     leaf_points: int = LEAF_POINTS,
     seed: int = 0,
 ) -> DataFrame:
-    """``k`` near other points, or all others if there are fewer, for each point that satisfies ``where``.
+    """The ``k`` nearest other points, or all others if there are fewer, for each point that satisfies ``where``.
 
     ``points`` is a stored table with unique ``identity`` columns and an array ``point``. The result has
     the ``identity`` and ``carry`` columns, the same as ``neighbour_<column>``, the exact Euclidean
     ``distance``, and ``neighbour_no`` from 1, with ties going to the lower identity.
 
-    A point is compared with at most ``n_trees * leaf_points`` others. More of either finds more of the true
-    neighbours; those that are missed are replaced by points that are only slightly farther.
+    No point that is left out is nearer than one that is listed. ``n_trees``, ``leaf_points`` and ``seed`` affect
+    only the time taken, and which of several points that tie for the last place are listed.
     """
     if not 0 < 2 * k < leaf_points:
         raise ValueError(f"k must lie between 1 and half the {leaf_points} points of a leaf")
     columns = [*identity, *carry]
-    neighbour = [f"neighbour_{name}" for name in identity]
     schema = points.selectExpr(*columns, *(f"{c} AS neighbour_{c}" for c in columns), "0D AS distance").schema
 
     def search(leaf: pa.Table) -> pa.Table:
@@ -59,12 +67,34 @@ def nearest_neighbours(
         named = leaf.select(columns)
         return pa.table([*named.take(own), *named.take(found), distance], names=schema.names)
 
+    def search_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([(name, "ascending") for name in identity])
+        asking, held = tile.filter(tile["_reach"].is_valid()), tile.filter(tile["_reach"].is_null())
+        if not len(asking) or not len(held):
+            return to_arrow_schema(schema).empty_table()
+        # One more than k, as a point may meet itself.
+        own, found, distance = _nearest_within(
+            to_matrix(asking["point"]), asking["_reach"].to_numpy(), to_matrix(held["point"]), k + 1
+        )
+        ends = [*asking.select(columns).take(own), *held.select(columns).take(found)]
+        return pa.table([*ends, distance], names=schema.names)
+
     members = points.selectExpr(*dict.fromkeys([*columns, "point"]), f"({where}) IS TRUE AS _asks")
     placed = forest_leaves(points, identity, n_trees, leaf_points, seed).join(members, list(identity))
-    candidates = placed.groupBy("tree", "leaf").applyInArrow(search, schema).repartition(*identity)
-    rank = F.row_number().over(Window.partitionBy(*identity).orderBy("distance", *neighbour))
-    ranked = candidates.dropDuplicates([*identity, *neighbour]).withColumn("neighbour_no", rank)
-    return ranked.where(F.col("neighbour_no") <= k)
+    near = _best(placed.groupBy("tree", "leaf").applyInArrow(search, schema), identity, k)
+    n_points, n_values = points.selectExpr("count(*)", "sum(size(point))").first()
+    if n_points <= leaf_points:
+        return near
+
+    near = materialize(near)
+    # Nothing is nearer than a copy, so a point with k copies need not ask again.
+    reaches = near.where(f"neighbour_no = {k} AND distance > 0").selectExpr(*identity, "distance AS _reach")
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(n_values / _BLOCK_VALUES, min(math.sqrt(2 * cores), n_points / leaf_points)))
+    tiles = _tiles(members.drop("_asks"), reaches, identity, n_blocks)
+    is_other = " OR ".join(f"NOT {name} <=> neighbour_{name}" for name in identity)
+    nearer = tiles.groupBy("_tile").applyInArrow(search_tile, schema).where(is_other)
+    return _best(near.drop("neighbour_no").unionByName(nearer), identity, k)
 
 
 def forest_leaves(points: DataFrame, identity: Sequence[str], n_trees: int, leaf_points: int, seed: int) -> DataFrame:
@@ -79,6 +109,24 @@ def forest_leaves(points: DataFrame, identity: Sequence[str], n_trees: int, leaf
     return ranked.selectExpr(*identity, "tree", f"place * {n_leaves}BD DIV place_total AS leaf")
 
 
+def _best(candidates: DataFrame, identity: Sequence[str], k: int) -> DataFrame:
+    """Each point's ``k`` nearest distinct candidates, numbered as ``neighbour_no``."""
+    neighbour = [f"neighbour_{name}" for name in identity]
+    rank = F.row_number().over(Window.partitionBy(*identity).orderBy("distance", *neighbour))
+    distinct = candidates.repartition(*identity).dropDuplicates([*identity, *neighbour])
+    return distinct.withColumn("neighbour_no", rank).where(F.col("neighbour_no") <= k)
+
+
+def _tiles(members: DataFrame, reaches: DataFrame, identity: Sequence[str], n_blocks: int) -> DataFrame:
+    """Per ``_tile``, the points of one block that ask, with their ``_reach``, and all points of a block, without."""
+    own = F.pmod(F.xxhash64(*identity), F.lit(n_blocks)).cast("int")
+    row = F.sequence(own * n_blocks, (own + 1) * n_blocks - 1)
+    column = F.sequence(own, F.lit(n_blocks**2 - 1), F.lit(n_blocks))
+    asking = members.join(reaches, list(identity)).withColumn("_tile", F.explode(row))
+    held = members.withColumn("_tile", F.explode(column))
+    return asking.unionByName(held, allowMissingColumns=True).repartitionById(n_blocks**2, "_tile")
+
+
 def _paths(pivots: np.ndarray, n_trees: int, seed: int) -> Column:
     """Per tree, the ``path`` and one more projection, the ``rest``, that orders points with the same path.
 
@@ -111,3 +159,59 @@ def _nearest(points: np.ndarray, asking: np.ndarray, k: int) -> tuple[np.ndarray
             taken = found[start : start + step, place] = closeness.argmax(axis=1)
     distance = np.linalg.norm(points[asking, None] - points[found], axis=2)
     return asking.repeat(found.shape[1]), found.ravel(), distance.ravel()
+
+
+def _nearest_within(
+    asking: np.ndarray, reach: np.ndarray, held: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``asking``, their ``k`` nearest rows of ``held`` that are closer than ``reach``, and the distances."""
+    found, distance = np.full((len(asking), k), -1), reach[:, None].repeat(k, axis=1)
+    # A view, so that the reach shrinks as nearer points are found.
+    reach = distance[:, -1]
+    for visitors, box in _boxes(asking, reach, held):
+        own, other = _pairs_within(asking[visitors], reach[visitors], held[box], k)
+        own, other = visitors[own], box[other]
+        changed = np.unique(own)
+        rows, ends = np.r_[changed.repeat(k), own], np.r_[found[changed].ravel(), other]
+        lengths = np.r_[distance[changed].ravel(), np.linalg.norm(asking[own] - held[other], axis=1)]
+        order = np.lexsort((ends, lengths, rows))
+        best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
+        found[changed], distance[changed] = ends[best], lengths[best]
+    own, place = np.nonzero(found >= 0)
+    return own, found[own, place], distance[own, place]
+
+
+def _boxes(asking: np.ndarray, reach: np.ndarray, held: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve ``held`` again and again; for each small box, give the rows of ``asking`` that reach it, and its rows."""
+    pending = [(np.arange(len(asking)), np.arange(len(held)))]
+    while pending:
+        visitors, box = pending.pop()
+        inside, gaps = held[box], asking[visitors]
+        gaps -= np.minimum(np.maximum(gaps, inside.min(axis=0)), inside.max(axis=0))
+        visitors = visitors[np.einsum("ij,ij->i", gaps, gaps) < reach[visitors] ** 2]
+        if not len(visitors):
+            continue
+        if len(box) <= _BOX_POINTS:
+            yield visitors, box
+        else:
+            order = inside[:, inside.var(axis=0).argmax()].argsort(kind="stable")
+            pending += [(visitors, half) for half in np.array_split(box[order], 2)]
+
+
+def _pairs_within(asking: np.ndarray, reach: np.ndarray, held: np.ndarray, k: int) -> np.ndarray:
+    """Rows of ``asking`` above their ``k`` nearest rows of ``held`` within ``reach``, allowing for rounding."""
+    asking, held = asking - held[0], held - held[0]
+    norms, held_norms = np.einsum("ij,ij->i", asking, asking), np.einsum("ij,ij->i", held, held)
+    least = (norms - reach**2) / 2 - _ROUNDING * (norms + held_norms.max())
+    left, right = np.c_[asking, np.ones(len(asking))], np.c_[held, -held_norms / 2].T
+    pairs, step = [np.empty((2, 0), dtype=int)], math.ceil(_PRODUCTS_AT_ONCE / len(held))
+    closest = [(left[start : start + step] @ right).max(axis=1) for start in range(0, len(left), step)]
+    reaching = np.flatnonzero(np.concatenate(closest) >= least)
+    for start in range(0, len(reaching), step):
+        own = reaching[start : start + step]
+        closeness, rows = left[own] @ right, np.arange(len(own))
+        for _ in range(min(k, len(held))):
+            taken = closeness.argmax(axis=1)
+            pairs.append(np.stack([own, taken])[:, closeness[rows, taken] >= least[own]])
+            closeness[rows, taken] = -np.inf
+    return np.hstack(pairs)

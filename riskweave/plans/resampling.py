@@ -39,7 +39,7 @@ def _deliver_training_set(points: DataFrame, columns: Sequence[str], output_dir:
 def minority_neighbours(
     spark: SparkSession, input_dir: str, *, k: int = resample.SMOTE_NEIGHBOURS, n_trees: int = N_TREES
 ) -> DataFrame:
-    """Find the nearest defaulted applications of every defaulted application; more ``n_trees`` miss fewer."""
+    """Find the nearest defaulted applications of every defaulted application; ``n_trees`` only tunes the speed."""
     points, _ = _points(spark, input_dir)
     nearest = nearest_neighbours(materialize(points.where("label = 1")), ["row_id"], k, n_trees=n_trees)
     return nearest.selectExpr(f"row_id AS {APPLICANT}", "neighbour_no", "neighbour_row_id AS neighbour_id", "distance")

@@ -90,6 +90,39 @@ def test_resampling_stays_accurate_on_over_a_hundred_thousand_points(spark):
     assert (disputed != (is_majority & found.neighbour_label.any(axis=1))).sum() <= 0.1 * disputed.sum()
 
 
+@pytest.mark.parametrize(("width", "k"), [(20, 5), (2, 1)])
+def test_neighbours_that_share_no_leaf_are_found(spark, width, k):
+    points = np.random.default_rng(0).normal(size=(3_000, width))
+    points[:300], points[300:600] = 0.0, points[300:600].round()
+    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], k, n_trees=2, leaf_points=40)
+    found = search.toPandas().pivot(index="row_id", columns="neighbour_no")
+    np.testing.assert_allclose(found.distance, np.sort(distances(points))[:, :k])
+    np.testing.assert_allclose(found.distance, np.linalg.norm(points[:, None] - points[found.neighbour_row_id], axis=2))
+
+
+def test_a_single_asking_point_meets_all_others(spark):
+    points = np.random.default_rng(0).normal(size=(500, 20))
+    table = point_table(spark, points)
+    search = neighbours.nearest_neighbours(table, ["row_id"], 3, where="row_id = 7", n_trees=1, leaf_points=7)
+    found = [row.neighbour_row_id for row in search.orderBy("neighbour_no").collect()]
+    assert found == list(distances(points)[7].argsort()[:3])
+
+
+def test_editing_is_exact_on_three_hundred_thousand_applications(spark):
+    generator = np.random.default_rng(0)
+    labels = (generator.random(300_000) < 0.085).astype(int)
+    originals = generator.normal(size=(len(labels), 20)) + 0.3 * labels[:, None]
+    marked = mark_disputed(oversample(point_table(spark, originals, labels), seed=1), seed=1)
+    everyone = marked.toArrow().to_pandas().sort_values(["synthetic", "row_id"])
+    points, label = np.stack(everyone.point), everyone.label.to_numpy()
+    sample = generator.choice(np.flatnonzero(label == 0), 3_000, replace=False)
+    disputed = np.concatenate(
+        [label[distances_from(points, rows).argpartition(3)[:, :3]].any(axis=1) for rows in np.split(sample, 60)]
+    )
+    n_wrong = (everyone.removed.to_numpy()[sample] != disputed).sum()
+    assert disputed.any() and n_wrong == 0, f"{n_wrong} wrong flags for {disputed.sum()} exact removals"
+
+
 def test_minority_neighbours_are_the_nearest(spark, awkward_dir, applications):
     points, target = applications
     defaulted = points[target == 1]
