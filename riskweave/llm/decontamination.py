@@ -2,7 +2,8 @@
 
 Both sides become *templates*: lower-case tokens without punctuation, in which each number, name and unit is a
 typed *slot*. Equal template windows are found by a hash join. Windows with the same offset between item and
-document form an *alignment*, which counts if it fills the item's slots consistently.
+document form an *alignment*, which counts if it fills the item's slots consistently. Windows that are mostly slots
+would match any table or list of names, so they count only once words elsewhere in their alignment anchor it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.columns import ROW_KEY, carry, keyed_texts, or_empty, restore, row_key, tokens
+from riskweave.llm.columns import ROW_KEY, bind, carry, keyed_texts, or_empty, restore, row_key, tokens
 from riskweave.operators.joins import join_lookup
 from riskweave.runtime import materialize
 
@@ -42,9 +43,11 @@ def benchmark_leaks(
     values. Items of fewer than ``min_item_tokens`` tokens, such as null and empty ones, match nothing.
 
     Slots are consistent if every value of the item is always replaced by the same value, and no two names or
-    units by one. Verbatim windows always count, whatever the case of their letters.
+    units by one. Verbatim windows always count, whatever the case of their letters. Other windows of more than half
+    slots count if their alignment as a whole keeps half a window of the item's words.
     """
-    items = _item_windows(benchmark, window, min_item_tokens)
+    templates = _item_templates(benchmark, window, min_item_tokens)
+    items = _item_windows(templates, window)
     widths = [row.width for row in items.select("width").distinct().collect()] or [window]
     windows = _windows(_templates(keyed_texts(docs)).withColumn("width", F.explode(F.lit(widths))), window)
     hits = join_lookup(windows.select(*ROW_KEY, "start", "hash", "found"), items.select("hash").distinct(), ["hash"])
@@ -59,14 +62,18 @@ def benchmark_leaks(
         F.filter(filled, lambda token: token["kind"].isin(NUMBER, NAME, UNIT)).alias("slots"),
     )
     is_verbatim = F.forall("slots", lambda slot: slot["expected"] == slot["found"])
+    stands_alone = is_verbatim | (2 * F.size("slots") <= F.size("places"))
     alignments = matches.groupBy(*ROW_KEY, "item", "spelling", "offset").agg(
-        _union("slots").alias("slots"),
-        _union("places").alias("places"),
+        _union(F.when(stands_alone, F.col("slots"))).alias("slots"),
+        _union(F.when(stands_alone, F.col("places"))).alias("places"),
         _union(F.when(is_verbatim, F.col("places"))).alias("verbatim"),
     )
     counted = F.when(_is_consistent(F.col("slots")), F.col("places")).otherwise(F.col("verbatim"))
-    coverage = alignments.groupBy(*ROW_KEY, "item").agg(
-        F.size(_union(counted)).alias("matched_tokens"), F.size(_union("verbatim")).alias("verbatim_tokens")
+    checked = materialize(alignments.withColumn("places", counted).drop("slots"))
+    extended = _extend(checked.where("size(places) < item.n_tokens"), keyed_texts(docs), templates)
+    covered = checked.unionByName(extended, allowMissingColumns=True)
+    coverage = covered.groupBy(*ROW_KEY, "item").agg(
+        F.size(_union("places")).alias("matched_tokens"), F.size(_union("verbatim")).alias("verbatim_tokens")
     )
     needed = F.least(F.col("item.n_tokens"), F.lit(min_matched))
     return coverage.where(F.col("matched_tokens") >= needed).select(
@@ -120,7 +127,7 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
     """Each window of ``width`` tokens, with its ``start``, ``kind`` of tokens and the words ``found``, per ``hash``.
 
     Every window is hashed by its words, which finds copies in any case of letters. One with slots is also hashed by
-    its template, unless it is mostly slots and so would match any table or list of names.
+    its template, unless it has nothing else: such a window is reached by extending an alignment.
     """
 
     def members(column: str) -> list[Column]:
@@ -128,28 +135,86 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
 
     starts = templates.withColumn("start", F.expr("explode(sequence(1, greatest(size(words) - width + 1, 1)))"))
     counted = starts.withColumn("n_slots", sum(kind.startswith("<").cast("int") for kind in members("template")))
-    by_template = F.when(F.expr("n_slots > 0 AND 2 * n_slots <= width"), F.xxhash64("width", *members("template")))
+    by_template = F.when(F.expr("n_slots > 0 AND n_slots < width"), F.xxhash64("width", *members("template")))
     hashed = counted.withColumn("hash", F.explode_outer(F.array(F.xxhash64("width", *members("words")), by_template)))
     contents = {"kind": F.slice("template", "start", "width"), "found": F.slice("words", "start", "width")}
     return hashed.where("hash IS NOT NULL").withColumns(contents)
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
+def _item_templates(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
     """Items are indexed as written and in lower case, since names cannot be told in a copy of uniform case."""
     distinct = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
     spellings = F.posexplode(F.array("text", F.lower("text"))).alias("spelling", "text")
     templates = _templates(distinct.select("item_id", F.xxhash64("text").alias("text_hash"), spellings))
     sized = templates.withColumn("n_tokens", F.size("words")).where(F.col("n_tokens") >= max(min_tokens, 1))
+    return sized.select(
+        F.struct("item_id", "text_hash", "n_tokens").alias("item"),
+        F.least("n_tokens", F.lit(window)).alias("width"),
+        *("spelling", "words", "template"),
+    )
+
+
+def _item_windows(templates: DataFrame, window: int) -> DataFrame:
     return materialize(
-        _windows(sized.withColumn("width", F.least("n_tokens", F.lit(window))), window).select(
-            F.struct("item_id", "text_hash", "n_tokens").alias("item"),
+        _windows(templates, window).select(
             F.col("start").alias("item_start"),
             F.col("found").alias("expected"),
-            *("spelling", "width", "hash", "kind"),
+            *("item", "spelling", "width", "hash", "kind"),
         )
     )
 
 
+def _extend(alignments: DataFrame, texts: DataFrame, templates: DataFrame) -> DataFrame:
+    """Compare item and document token by token; give the ``places`` covered by each anchored, consistent alignment.
+
+    Only documents with an alignment are split into tokens again, and only once each.
+    """
+
+    def opposite(column: str) -> Column:
+        inside = f"slice({column}, greatest(offset, 0) + 1, item.n_tokens + least(offset, 0))"
+        return F.expr(f"concat(array_repeat('', greatest(-offset, 0)), {inside})")
+
+    suspects = join_lookup(texts, alignments.select(ROW_KEY).distinct(), ROW_KEY).dropDuplicates(ROW_KEY)
+    placed = _templates(suspects).join(alignments.hint("merge"), ROW_KEY)
+    passages = placed.select(
+        *ROW_KEY, "item", "spelling", opposite("words").alias("found"), opposite("template").alias("found_kind")
+    )
+    items = templates.withColumnsRenamed({"words": "expected", "template": "kind"})
+    aligned = join_lookup(passages, items, ["item", "spelling"]).withColumn("place", F.expr("sequence(1, size(kind))"))
+    paired = aligned.withColumn("pairs", F.arrays_zip("place", "kind", "expected", "found_kind", "found"))
+
+    def places(pairs: Column) -> Column:
+        slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
+        values = F.transform(slots, lambda slot: slot.dropFields("place", "found_kind"))
+        return F.when(_is_anchored(pairs) & bind(F.array_distinct(values), _is_consistent), pairs["place"])
+
+    return paired.select(*ROW_KEY, "item", bind(_agreeing(F.col("pairs")), places).alias("places"))
+
+
+def _agreeing(pairs: Column) -> Column:
+    """The pairs of tokens in runs of ``width`` or more that have the same word or the same kind of slot."""
+
+    def differs(pair: Column) -> Column:
+        return ~(pair["expected"].eqNullSafe(pair["found"]) | pair["kind"].eqNullSafe(pair["found_kind"]))
+
+    def between(after: Column, before: Column) -> Column:
+        return F.when(before - after > F.col("width"), F.slice(pairs, after + 1, before - after - 1))
+
+    breaks = F.filter(pairs, differs)["place"]
+    runs = F.zip_with(F.array_prepend(breaks, 0), F.array_append(breaks, F.size(pairs) + 1), between)
+    return F.flatten(F.array_compact(runs))
+
+
+def _is_anchored(pairs: Column) -> Column:
+    """Whether half a window of words is kept: literal ones, of which it takes one, and unchanged names and units.
+
+    The latter include words such as "If", which pass for names at the start of a sentence.
+    """
+    n_literal = F.size(F.filter(pairs, lambda pair: ~pair["kind"].isin(NUMBER, NAME, UNIT)))
+    unchanged = F.filter(pairs, lambda pair: pair["kind"].isin(NAME, UNIT) & (pair["expected"] == pair["found"]))
+    return (n_literal > 0) & (2 * (n_literal + F.size(F.array_distinct(unchanged["found"]))) >= F.col("width"))
+
+
 def _union(arrays: Column | str) -> Column:
     """The distinct elements of a group's arrays. All describe one item, whose length bounds them."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -62,6 +62,37 @@ def test_leaks_are_dropped_also_if_the_benchmark_is_too_large_to_broadcast(spark
     assert unordered(row[:2] for row in kept) == unordered(clean) and passes_extras_through(kept)
 
 
+def test_items_dense_in_slots_are_found_with_new_values_but_bare_series_are_not(spark):
+    walk = "If {} walks {} miles in {} hours, how far does he walk?"
+    race = "If {} runs {} km in {} minutes and {} runs {} km in {} minutes, is {} faster?"
+    mean = "give the mean of {}"
+    evens, odds = (" ".join(map(str, range(first, 40, 2))) for first in (0, 1))
+    items = [
+        (1, walk.format("Tom", 3, 2)),
+        (2, race.format("Tom", 3, 20, "Ann", 5, 40, "Tom")),
+        (None, mean.format(evens)),
+        (4, f"continue {evens}"),
+        (5, "What is 15 percent of 240 dollars?"),
+    ]
+    matched_tokens = {
+        walk.format("Raj", 7, 4): 13,
+        f"{prose(1, 200)} {walk.format('Raj', 7, 4)} {prose(2, 200)}": 13,
+        "Tell me, if Raj walks 7 miles in 4 hours, how far does he walk?": 13,
+        race.format("Raj", 7, 30, "Lee", 8, 50, "Raj"): 19,
+        race.format("Raj", 7, 30, "Lee", 8, 50, "Raj").removeprefix("If Raj "): 17,
+        race.format("Raj", 7, 30, "Lee", 8, 50, "Raj").removesuffix(", is Raj faster?"): 16,
+        race.format("Raj", 7, 30, "Lee", 8, 50, "Zoë"): 0,
+        mean.format(odds): 24,
+        "What is 20 percent of 80 euros?": 7,
+        "If Raj walks 7 miles in 4 hours, the shop will be closed.": 0,
+        f"continue {odds}": 0,
+        odds: 0,
+    }
+    found = flag_contaminated(corpus(spark, list(enumerate(matched_tokens))), benchmark(spark, items)).collect()
+    assert {row.text: row.matched_tokens for row in found} == matched_tokens
+    assert all(row.contaminated == row.reworded == (row.matched_tokens > 0) for row in found)
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(corpus(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(corpus(spark, [(1, ORIGINAL)]), benchmark(spark, [])).count() == 1
