@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from riskweave.functions.scalars import quoted, seeded_hash
 from riskweave.runtime import materialize
 
+_COMBINED = {
+    "sum": lambda outer, inner: F.zeroifnull(outer) + F.zeroifnull(inner),
+    "bit_xor": lambda outer, inner: F.zeroifnull(outer).bitwiseXOR(F.zeroifnull(inner)),
+    "max": F.greatest,
+}
+
 
 def with_preceding(
     rows: DataFrame,
@@ -23,13 +29,14 @@ def with_preceding(
     *,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    xors: Mapping[str, str] | None = None,
     slice_by: str | None = None,
 ) -> DataFrame:
     """Add aggregates of the rows that come strictly before each row in its group.
 
-    ``sums`` and ``maxima`` map names to SQL. Each gives ``<name>_before`` (0 or null for the first
-    row) and ``<name>_total`` over the whole group. ``keys`` must not be null, and ``order`` must
-    leave no ties.
+    ``sums``, ``maxima`` and ``xors`` map names to SQL. Each gives ``<name>_before`` (for the first row
+    0, or a null maximum) and ``<name>_total`` over the whole group. ``keys`` must not be null, and
+    ``order`` must leave no ties but between equal rows.
 
     Slices are sampled ranges, frozen in a checkpoint so that every reader and every retried task
     sees the same ones. ``slice_by`` spares that when an expression is known that never falls along
@@ -43,6 +50,7 @@ def with_preceding(
 
     aggregates = {name: ("sum", sql) for name, sql in (sums or {}).items()}
     aggregates |= {name: ("max", sql) for name, sql in (maxima or {}).items()}
+    aggregates |= {name: ("bit_xor", sql) for name, sql in (xors or {}).items()}
     # This window sees one row per slice; without keys, all slices form one group.
     group = Window.partitionBy(*keys or [F.expr("pmod(_slice, 1)")])
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,9 +61,7 @@ def with_preceding(
         own, merged = F.expr(f"{function}({sql})"), F.expr(f"{function}(_{name})")
         per_slice.append(own.alias(f"_{name}"))
         carried += [merged.over(earlier_slices).alias(f"{name}_before"), merged.over(group).alias(f"{name}_total")]
-        outer, inner = F.col(f"{name}_before"), own.over(earlier_rows)
-        combined = F.zeroifnull(outer) + F.zeroifnull(inner) if function == "sum" else F.greatest(outer, inner)
-        before[f"{name}_before"] = combined
+        before[f"{name}_before"] = _COMBINED[function](F.col(f"{name}_before"), own.over(earlier_rows))
 
     carry = sliced.groupBy(*keys, "_slice").agg(*per_slice).select(*keys, "_slice", *carried)
     return sliced.join(carry, [*keys, "_slice"]).withColumns(before).drop("_slice")
