@@ -28,10 +28,10 @@ def enumerate_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - (np.cumsum(lengths) - lengths)[runs]
 
 
-def small_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about a megabyte of ``text``, which bounds the arrays made from them."""
+def small_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = _PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``piece_bytes`` of ``text``, which bounds the arrays made from them."""
     for batch in batches:
-        piece_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _PIECE_BYTES
+        piece_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // piece_bytes
         yield from (batch[start:end] for start, end in pairwise(run_bounds(piece_numbers)))
 
 
@@ -47,6 +47,21 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
     yield from unfinished
 
 
+class WordCounts:
+    """The distinct words of a batch: text ``texts[i]`` has the word ``vocabulary[codes[i]]`` ``counts[i]`` times.
+
+    Entries are ordered by text, then by code.
+    """
+
+    def __init__(self, texts: pa.Array):
+        parts = pc.ascii_split_whitespace(texts)
+        is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
+        coded = parts.flatten().filter(is_word).dictionary_encode()
+        cells = pc.list_parent_indices(parts).filter(is_word).to_numpy() << 32 | coded.indices.to_numpy()
+        cells, self.counts = np.unique(cells, return_counts=True)
+        self.vocabulary, self.texts, self.codes = coded.dictionary.cast(pa.string()), cells >> 32, cells & 2**32 - 1
+
+
 class Words:
     """The words of a batch of texts, laid end to end; text ``i`` has ``counts[i]`` from ``starts[i]`` on."""
 

@@ -1,6 +1,6 @@
 """The corpus jobs, with their production settings, over a folder of tables.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text)
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text)
 and ``pages`` (page_id, url, html).
 """
 
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from riskweave.llm.columns import tokens, word_count
 from riskweave.llm.decontamination import flag_contaminated
 from riskweave.llm.jaccard import near_duplicate_classes
+from riskweave.llm.languages import fit_languages, identify_languages
 from riskweave.llm.lines import deduplicate_lines
 from riskweave.llm.main_text import default_extractor, with_main_text
 from riskweave.llm.mixing import cyclic_weights, mix_sources
 from riskweave.llm.personal_data import KINDS, with_personal_data
 from riskweave.llm.quality import RuleEnsemble, fit_rule_ensemble, with_quality
+from riskweave.llm.search import SignatureIndex
 from riskweave.llm.substrings import remove_repeated_spans
 from riskweave.llm.token_counts import with_token_counts
 from riskweave.runtime import materialize
@@ -28,6 +30,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 QUALITY_THRESHOLD = 0.3
+HITS_PER_ITEM = 20
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
@@ -106,9 +109,9 @@ def substring_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def _is_held_out() -> Column:
-    """A fixed fifth of the ids, whose labels are kept for evaluation; a null id is not among them."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def _is_held_out(n_parts: int = 5, part: int = 0) -> Column:
+    """A fixed part of the ids, whose labels are kept for evaluation; a null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_parts).eqNullSafe(part)
 
 
 def quality_model(spark: SparkSession, input_dir: str) -> RuleEnsemble:
@@ -127,3 +130,16 @@ def token_counts(spark: SparkSession, input_dir: str, *, model_path: str | None
     """Each document's number of unigram tokens; the default vocabulary lies in the folder ``TOKENIZER_DIR`` names."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return with_token_counts(read_texts(spark, input_dir), model_path).select("doc_id", "n_tokens")
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's language, under word frequencies from the three quarters of the corpus that are not held out."""
+    docs, held_out = read_texts(spark, input_dir), _is_held_out(n_parts=4, part=2)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25."""
+    index = SignatureIndex.build(read_texts(spark, input_dir))
+    return index.search(read_table(spark, input_dir, "benchmark"), HITS_PER_ITEM)

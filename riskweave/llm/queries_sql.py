@@ -26,3 +26,25 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (SELECT true AS is_doc, doc_id AS id, text FROM documents UNION SELECT false, item_id, text FROM benchmark),
+terms AS (
+    SELECT is_doc, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE is_doc GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+corpus AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_docs),
+scores AS (
+    SELECT id AS item_id, doc_id,
+           sum(w * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * n_docs) // n_terms))))::BIGINT AS score
+    FROM terms JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), corpus
+    WHERE NOT is_doc GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
