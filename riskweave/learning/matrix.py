@@ -2,20 +2,23 @@
 
 All of this package works on tables of ``row_id`` (unique), ``label`` (0, 1, or null for rows to be
 scored) and ``features`` (a vector in which NaN means missing). Models add ``probability``.
+
+A categorical feature holds codes from 0, and is tagged as nominal in the vector's metadata, as MLlib's indexers do.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.scalars import INFINITY, literal, nan_to_null
-from riskweave.operators.columns import as_array, per_slot
+from riskweave.functions.scalars import INFINITY, literal, nan_to_null, quoted
+from riskweave.operators.columns import as_array, numeric_columns, per_slot
+from riskweave.operators.encode import Codes
 from riskweave.operators.scaling import StandardScale, fit_standard
 
 
@@ -28,6 +31,27 @@ def number_array(columns: Iterable[str], missing: float = math.nan) -> Column:
     return _map_finite(as_array(columns), "value", missing)
 
 
+def model_inputs(df: DataFrame, columns: Sequence[str], codes: Codes = Codes({})) -> Column:
+    """The :func:`number_array` of columns that must be numeric, unless they have ``codes``."""
+    usable = {*numeric_columns(df), *(name for name in df.columns if name in codes.levels)}
+    if absent := sorted(set(columns) - usable):
+        raise ValueError(f"the model needs columns that the data lacks or holds in another type: {', '.join(absent)}")
+    values = (f"double({codes.code(name) if name in codes.levels else quoted(name)})" for name in columns)
+    return _map_finite(f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)", "value", math.nan)
+
+
+def nominal_tags(width: int, n_levels: Mapping[int, int]) -> dict:
+    """MLlib's metadata for a vector in which the given positions are unordered and have so many levels."""
+    nominal = [{"idx": position, "num_vals": n} for position, n in n_levels.items() if n > 0]
+    return {"ml_attr": {"num_attrs": width} | ({"attrs": {"nominal": nominal}} if nominal else {})}
+
+
+def tagged_levels(matrix: DataFrame) -> dict[int, int]:
+    """The number of levels at each position of ``features`` that is tagged as nominal."""
+    nominal = matrix.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    return {tag["idx"]: tag.get("num_vals", len(tag.get("vals", ()))) for tag in nominal}
+
+
 def centred_array(scales: Sequence[StandardScale], array: str | None = None) -> Column:
     """The scaled columns as one array, in which a missing value or a column that never varied is 0.
 
@@ -44,12 +68,18 @@ def identify(df: DataFrame, key: str, label: str) -> DataFrame:
     return df.withColumnsRenamed({key: "row_id", label: "label"})
 
 
-def assemble(df: DataFrame, key: str, label: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The model matrix of the given numeric columns, beside those to ``keep``; infinities count as missing."""
+def assemble(
+    df: DataFrame, key: str, label: str, columns: Sequence[str], keep: Sequence[str] = (), codes: Codes = Codes({})
+) -> DataFrame:
+    """The model matrix of the given columns, beside those to ``keep``; infinities count as missing.
+
+    Each column that has ``codes``, be it text or a number, becomes one categorical feature.
+    """
     if {key, label} & set(columns):
         raise ValueError("the key and the label cannot be features")
-    features = array_to_vector(number_array(columns))
-    return df.select(F.col(key).alias("row_id"), F.col(label).alias("label"), features.alias("features"), *keep)
+    tags = nominal_tags(len(columns), {slot: len(codes.levels.get(name, ())) for slot, name in enumerate(columns)})
+    features = array_to_vector(model_inputs(df, columns, codes)).alias("features", metadata=tags)
+    return df.select(F.col(key).alias("row_id"), F.col(label).alias("label"), features, *map(quoted, keep))
 
 
 def nonzero_cells(matrix: DataFrame) -> DataFrame:

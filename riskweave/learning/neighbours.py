@@ -1,18 +1,23 @@
-"""Exact nearest neighbours: a forest of random-projection trees (Bawa et al., 2005), then a search for what it missed.
+"""Nearest neighbours: a forest of random-projection trees (Bawa et al., 2005), then a search for what it missed.
 
 A point's path in a tree is the side it takes at each of a sequence of random hyperplanes. Sorting by path puts
 subtrees side by side, and cutting that order into equal runs gives leaves of bounded size whatever the data: a
 crowd of identical points just fills several. Each leaf is searched exactly, and the best finds of all trees count.
 
-The distance of a point's k-th find is its *reach*: no true neighbour lies farther. The points are then dealt into
-blocks of bounded size, and each pair of blocks, a *tile*, is searched for points within reach. Boxes of points that
-are out of reach are skipped. Data that fill many dimensions leave few such boxes, so the work nears that of all pairs.
+Those finds are refined by neighbours of neighbours, in passes of linear cost, until the recall that is measured on a
+sample of *probes* reaches its target.
+
+The exact way takes the distance of a point's k-th find as its *reach*: no true neighbour lies farther. The points are
+dealt into blocks of bounded size, and each pair of blocks, a *tile*, is searched for points within reach. That
+shuffles a point once per block, and on data that fill many dimensions the arithmetic nears that of all pairs.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +27,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskweave.functions.matrices import to_matrix
 from riskweave.functions.scalars import seeded_hash
+from riskweave.learning.refinement import LIST_SCHEMA, as_lists, merge_lists, refine_lists
 from riskweave.operators.ranks import with_rank
 from riskweave.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 LEAF_POINTS = 2048
-N_TREES = 12
+N_TREES = 8
+RECALL = 0.95
 
+_PROBES = 1024
+_SPARE_ENTRIES = 11
+_LONGEST_LIST = 256
 _PATH_BITS = 62
 _PIVOTS = 256
 _PRODUCTS_AT_ONCE = 2**17
@@ -43,23 +55,107 @@ def nearest_neighbours(
     *,
     carry: Sequence[str] = (),
     where: str = "true",
+    recall: float = RECALL,
     n_trees: int = N_TREES,
     leaf_points: int = LEAF_POINTS,
     seed: int = 0,
 ) -> DataFrame:
-    """The ``k`` nearest other points, or all others if there are fewer, for each point that satisfies ``where``.
+    """``k`` near other points, or all others if there are fewer, for each point that satisfies ``where``.
 
     ``points`` is a stored table with unique ``identity`` columns and an array ``point``. The result has
     the ``identity`` and ``carry`` columns, the same as ``neighbour_<column>``, the exact Euclidean
     ``distance``, and ``neighbour_no`` from 1, with ties going to the lower identity.
 
-    No point that is left out is nearer than one that is listed. ``n_trees``, ``leaf_points`` and ``seed`` affect
-    only the time taken, and which of several points that tie for the last place are listed.
+    At least the share ``recall`` of the listed points are among the true ``k`` nearest, as measured by brute force for
+    a seeded sample of 1,024 of those that ask. With ``recall=1`` the search is exact for all, at quadratic cost. So is
+    a search that cannot reach its target otherwise.
     """
     if not 0 < 2 * k < leaf_points:
         raise ValueError(f"k must lie between 1 and half the {leaf_points} points of a leaf")
     columns = [*identity, *carry]
-    schema = points.selectExpr(*columns, *(f"{c} AS neighbour_{c}" for c in columns), "0D AS distance").schema
+    members = points.selectExpr(*dict.fromkeys([*columns, "point"]), f"({where}) IS TRUE AS _asks")
+    n_points, width = points.selectExpr("count(*)", "max(size(point))").first()
+    search = _Search(k, n_points, width, n_trees, leaf_points, seed)
+    if recall < 1 and n_points > leaf_points:
+        nodes = materialize(with_rank(members, [], identity, "node"))
+        if (lists := _refined_lists(nodes, search, recall)) is not None:
+            return _named(lists, nodes, columns, k)
+    return _exact(members, identity, columns, search)
+
+
+class _Search(NamedTuple):
+    k: int
+    n_points: int
+    width: int
+    n_trees: int
+    leaf_points: int
+    seed: int
+
+
+def _refined_lists(nodes: DataFrame, search: _Search, recall: float) -> DataFrame | None:
+    """Lists that reach the recall, if any of bounded length do. They grow by half whenever a pass gains little."""
+    length = search.k + _SPARE_ENTRIES
+
+    def search_leaf(leaf: pa.Table) -> pa.Table:
+        leaf = leaf.sort_by("node")
+        own, found, distance = _nearest(to_matrix(leaf["point"]), np.arange(len(leaf)), search.k + _SPARE_ENTRIES)
+        names = leaf["node"].to_numpy()
+        return as_lists(names[own], names[found], distance, np.ones(len(own), bool), len(leaf))
+
+    leaves = forest_leaves(nodes, ["node"], search.n_trees, search.leaf_points, search.seed)
+    grouped = leaves.join(nodes.select("node", "point"), "node").groupBy("tree", "leaf")
+    lists = materialize(merge_lists(grouped.applyInArrow(search_leaf, LIST_SCHEMA), length))
+    truth = _true_reaches(nodes, search.k, search.seed)
+    reached = _measured_recall(lists, truth, search.k)
+    while reached < recall:
+        if length > search.k + _LONGEST_LIST:
+            return None
+        lists = materialize(refine_lists(nodes, lists, search.n_points, search.width, length))
+        earlier, reached = reached, _measured_recall(lists, truth, search.k)
+        if reached - earlier < recall - reached:
+            length += length // 2
+    return lists
+
+
+def _true_reaches(nodes: DataFrame, k: int, seed: int) -> DataFrame:
+    """Each probe's true distance to its ``k``-th nearest other point, from one scan."""
+    probes = nodes.where("_asks").orderBy(F.expr(seeded_hash(seed, "'probe'", "node"))).limit(_PROBES)
+    probes = probes.select("node", "point").toArrow()
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more than k, as a probe meets itself.
+        best = np.full((len(probes), k + 1), np.inf)
+        for batch in filter(len, batches if len(probes) else ()):
+            own, _, distance = _nearest_within(to_matrix(probes["point"]), best[:, k], to_matrix(batch["point"]), k + 1)
+            found = np.full_like(best, np.inf)
+            found[own, np.arange(len(own)) - np.searchsorted(own, own)] = distance
+            best = np.sort(np.c_[best, found])[:, : k + 1]
+        yield pa.record_batch({"node": probes["node"].to_numpy().repeat(k + 1), "reach": best.ravel()})
+
+    met = nodes.select("point").mapInArrow(nearest, "node bigint, reach double")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("reach"))
+    return materialize(met.withColumn("place", place).where(F.col("place") == k + 1))
+
+
+def _measured_recall(lists: DataFrame, truth: DataFrame, k: int) -> float:
+    n_true = f"size(filter(slice(distances, 1, {k}), distance -> distance <= reach * (1 + 1e-9)))"
+    recall, length = lists.join(F.broadcast(truth), "node").selectExpr(f"avg({n_true}) / {k}", "max(size(others))").first()
+    log.info("lists of %s neighbours have a recall of %s", length, recall)
+    return 1.0 if recall is None else recall
+
+
+def _named(lists: DataFrame, nodes: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    entries = f"posexplode(slice(arrays_zip(others, distances), 1, {k})) AS (_place, _entry)"
+    links = nodes.where("_asks").join(lists, "node").selectExpr(*columns, entries)
+    ends = nodes.selectExpr("node", *(f"{name} AS neighbour_{name}" for name in columns))
+    return links.join(ends, F.col("_entry.others") == F.col("node")).selectExpr(
+        *columns, *ends.columns[1:], "_entry.distances AS distance", "_place + 1 AS neighbour_no"
+    )
+
+
+def _exact(members: DataFrame, identity: Sequence[str], columns: Sequence[str], settings: _Search) -> DataFrame:
+    k, n_points, width, n_trees, leaf_points, seed = settings
+    schema = members.selectExpr(*columns, *(f"{c} AS neighbour_{c}" for c in columns), "0D AS distance").schema
 
     def search(leaf: pa.Table) -> pa.Table:
         leaf = leaf.sort_by([(name, "ascending") for name in identity])
@@ -79,18 +175,16 @@ def nearest_neighbours(
         ends = [*asking.select(columns).take(own), *held.select(columns).take(found)]
         return pa.table([*ends, distance], names=schema.names)
 
-    members = points.selectExpr(*dict.fromkeys([*columns, "point"]), f"({where}) IS TRUE AS _asks")
-    placed = forest_leaves(points, identity, n_trees, leaf_points, seed).join(members, list(identity))
+    placed = forest_leaves(members, identity, n_trees, leaf_points, seed).join(members, list(identity))
     near = _best(placed.groupBy("tree", "leaf").applyInArrow(search, schema), identity, k)
-    n_points, n_values = points.selectExpr("count(*)", "sum(size(point))").first()
     if n_points <= leaf_points:
         return near
 
     near = materialize(near)
     # Nothing is nearer than a copy, so a point with k copies need not ask again.
     reaches = near.where(f"neighbour_no = {k} AND distance > 0").selectExpr(*identity, "distance AS _reach")
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(n_values / _BLOCK_VALUES, min(math.sqrt(2 * cores), n_points / leaf_points)))
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(n_points * width / _BLOCK_VALUES, min(math.sqrt(2 * cores), n_points / leaf_points)))
     tiles = _tiles(members.drop("_asks"), reaches, identity, n_blocks)
     is_other = " OR ".join(f"NOT {name} <=> neighbour_{name}" for name in identity)
     nearer = tiles.groupBy("_tile").applyInArrow(search_tile, schema).where(is_other)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import seeded_hash, seeded_uniform
-from riskweave.learning.neighbours import nearest_neighbours
+from riskweave.learning.matrix import tagged_levels
+from riskweave.learning.neighbours import RECALL, nearest_neighbours
 from riskweave.operators.columns import union_by_name
 from riskweave.operators.ranks import with_random_rank
 from riskweave.runtime import materialize
@@ -27,17 +28,24 @@ _IDENTITY = ["synthetic", "row_id"]
 @dataclass(frozen=True)
 class Oversampled:
     """Stored original and ``synthetic`` points. The latter are numbered from 1 and lie the fraction
-    ``gap`` of the way from the point ``base_id`` to the point ``neighbour_id``."""
+    ``gap`` of the way from the point ``base_id`` to the point ``neighbour_id``.
+
+    Neighbours were sought with the given ``recall``, and cleaning seeks them so too; 1 means exactly.
+    """
 
     points: DataFrame
     majority: int
+    recall: float
+
+    def neighbours(self, k: int, seed: int, where: str = "true") -> DataFrame:
+        return nearest_neighbours(self.points, _IDENTITY, k, carry=["label"], where=where, recall=self.recall, seed=seed)
 
     def is_cleaned(self, label: str, both_classes: bool) -> str:
         """SQL: whether points with this label may be removed."""
         return "true" if both_classes else f"{label} = {self.majority}"
 
 
-def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Oversampled:
+def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS, recall: float = RECALL) -> Oversampled:
     """Add minority points between near neighbours until the classes are equal; it takes two to draw any."""
     points = points.select("row_id", "label", "point")
     sizes = {0: 0, 1: 0} | dict(points.groupBy("label").count().collect())
@@ -46,7 +54,8 @@ def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Overs
 
     rare = materialize(with_random_rank(points.where(F.col("label") != majority), [], "row_id", seed, "place"))
     ends = rare.selectExpr("row_id AS neighbour_row_id", "point AS neighbour_point")
-    edges = nearest_neighbours(rare, ["row_id"], k, seed=seed).join(rare, "row_id").join(ends, "neighbour_row_id")
+    nearest = nearest_neighbours(rare, ["row_id"], k, recall=recall, seed=seed)
+    edges = nearest.join(rare, "row_id").join(ends, "neighbour_row_id")
     numbers = points.sparkSession.range(1, 1 + (sizes[majority] - n_rare if n_rare > 1 else 0))
     draws = numbers.selectExpr(
         "id",
@@ -63,7 +72,8 @@ def oversample(points: DataFrame, seed: int, k: int = SMOTE_NEIGHBOURS) -> Overs
         "gap",
         "zip_with(point, neighbour_point, (base, other) -> base + gap * (other - base)) AS point",
     )
-    return Oversampled(materialize(union_by_name([points.selectExpr("false AS synthetic", "*"), synthetic])), majority)
+    balanced = union_by_name([points.selectExpr("false AS synthetic", "*"), synthetic])
+    return Oversampled(materialize(balanced), majority, recall)
 
 
 def mark_tomek_links(balanced: Oversampled, seed: int, both_classes: bool = False) -> DataFrame:
@@ -72,7 +82,7 @@ def mark_tomek_links(balanced: Oversampled, seed: int, both_classes: bool = Fals
     A link joins two points of different classes that are each other's nearest. With ``both_classes``
     its minority end is removed too.
     """
-    nearest = materialize(nearest_neighbours(balanced.points, _IDENTITY, 1, carry=["label"], seed=seed))
+    nearest = materialize(balanced.neighbours(1, seed))
     named = nearest.selectExpr(*_IDENTITY, "neighbour_synthetic AS nearest_synthetic", "neighbour_row_id AS nearest_id")
     named_back = (
         nearest.where(f"label != neighbour_label AND {balanced.is_cleaned('neighbour_label', both_classes)}")
@@ -90,8 +100,7 @@ def mark_disputed(
 
     With ``both_classes`` the minority is judged too.
     """
-    judged = balanced.is_cleaned("label", both_classes)
-    nearest = nearest_neighbours(balanced.points, _IDENTITY, k, carry=["label"], where=judged, seed=seed)
+    nearest = balanced.neighbours(k, seed, where=balanced.is_cleaned("label", both_classes))
     verdicts = nearest.groupBy(_IDENTITY).agg(F.expr("bool_or(neighbour_label != label) AS removed"))
     return balanced.points.join(verdicts, _IDENTITY, "left").fillna(False, ["removed"])
 
@@ -107,6 +116,8 @@ def resample(matrix: DataFrame, sampling: str, seed: int) -> DataFrame:
         return matrix
     if sampling not in CLEANERS:
         raise ValueError(f"unknown sampling {sampling!r}; choose from {NO_SAMPLING}, {', '.join(CLEANERS)}")
+    if max(tagged_levels(matrix).values(), default=0) > 2:
+        raise ValueError("no point lies between unordered levels; give them one-hot columns before resampling")
     complete = F.transform(vector_to_array("features"), lambda value: F.nanvl(value, F.lit(0.0)))
     marked = CLEANERS[sampling](oversample(matrix.withColumn("point", complete), seed), seed)
     row_id = F.expr(f"IF(synthetic, {seeded_hash(seed, 'row_id')}, row_id) AS row_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.names import UNSAFE_CHARACTERS, distinct_names
 from riskweave.functions.scalars import array_literal, literal, nan_to_null, quoted
 from riskweave.operators.columns import (
+    explode_cells,
     long_form,
     name_slots,
     per_slot,
@@ -42,10 +43,18 @@ def as_level(value: str) -> str:
     return f"string({value})"
 
 
+def level_cells(
+    df: DataFrame, columns: Sequence[str], missing_level: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The long form of categories of any types, as text. Nulls appear only as the missing level, if wanted."""
+    read = with_missing_level if missing_level else as_level
+    texts = f"array({', '.join(read(quoted(name)) for name in columns) or 'NULL'})"
+    return explode_cells(df, texts, keep, as_level).where("value IS NOT NULL")
+
+
 def level_counts(df: DataFrame, columns: Sequence[str], missing_level: bool = False) -> DataFrame:
     """``n_rows`` per ``column_name`` and ``level``. Nulls count only as the missing level, if wanted."""
-    cells = long_form(df, columns, read=with_missing_level if missing_level else as_level)
-    counts = cells.where("value IS NOT NULL").groupBy("slot", "value").count()
+    counts = level_cells(df, columns, missing_level).groupBy("slot", "value").count()
     return counts.selectExpr(f"{per_slot(columns, 'STRING')} AS column_name", "value AS level", "count AS n_rows")
 
 
@@ -122,8 +131,8 @@ class Codes:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], order: Sequence[str]) -> Codes:
         """Rows have no order of their own in Spark, so ``order`` names the columns that give it."""
-        cells = long_form(df, columns, [f"struct({', '.join(map(quoted, order))}) AS place"], as_level)
-        firsts = cells.where("value IS NOT NULL").groupBy("slot", "value").agg(F.min("place").alias("place"))
+        cells = level_cells(df, columns, keep=[f"struct({', '.join(map(quoted, order))}) AS place"])
+        firsts = cells.groupBy("slot", "value").agg(F.min("place").alias("place"))
         rows = collect_bounded(firsts, MAX_LEVELS, f"levels in {', '.join(columns)}")
         levels = {column: [] for column in columns}
         for row in sorted(rows, key=lambda row: (row.place, row.value)):
@@ -134,14 +143,14 @@ class Codes:
         """The codes of this table followed by a later one, whose new values get the next codes."""
         return Codes({name: list(dict.fromkeys(seen + later.levels[name])) for name, seen in self.levels.items()})
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        """Replace the columns by their codes; null and unseen values become -1."""
+    def code(self, name: str) -> str:
+        """SQL for a column's code; null and unseen values are -1."""
+        position = f"array_position({array_literal(self.levels[name], 'STRING')}, {as_level(quoted(name))})"
+        return f"int(coalesce({position}, 0)) - 1"
 
-        def code(name: str) -> str:
-            position = f"array_position({array_literal(self.levels[name], 'STRING')}, {as_level(quoted(name))})"
-            return f"int(coalesce({position}, 0)) - 1"
-
-        return with_expressions(df, {name: code(name) for name in self.levels})
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Replace the columns by their codes."""
+        return with_expressions(df, {name: self.code(name) for name in self.levels})
 
 
 def vocabulary_table(tables: Mapping[str, DataFrame]) -> DataFrame:

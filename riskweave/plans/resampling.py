@@ -1,4 +1,7 @@
-"""Jobs that balance the labelled applications, seen as points of standardised decimal columns."""
+"""Jobs that balance the labelled applications, seen as points of standardised decimal columns.
+
+Neighbours are sought until the measured share ``recall`` of them is right; ``recall=1`` asks for an exact search.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskweave.functions.scalars import quoted
 from riskweave.learning import resample
 from riskweave.learning.matrix import Standardizer, identify
-from riskweave.learning.neighbours import N_TREES, nearest_neighbours
+from riskweave.learning.neighbours import RECALL, nearest_neighbours
 from riskweave.learning.splits import DEFAULT_SEED
 from riskweave.operators.columns import double_columns
 from riskweave.runtime import materialize
@@ -37,44 +40,58 @@ def _deliver_training_set(points: DataFrame, columns: Sequence[str], output_dir:
 
 
 def minority_neighbours(
-    spark: SparkSession, input_dir: str, *, k: int = resample.SMOTE_NEIGHBOURS, n_trees: int = N_TREES
+    spark: SparkSession, input_dir: str, *, k: int = resample.SMOTE_NEIGHBOURS, recall: float = RECALL
 ) -> DataFrame:
-    """Find the nearest defaulted applications of every defaulted application; ``n_trees`` only tunes the speed."""
+    """Find the nearest defaulted applications of every defaulted application."""
     points, _ = _points(spark, input_dir)
-    nearest = nearest_neighbours(materialize(points.where("label = 1")), ["row_id"], k, n_trees=n_trees)
+    nearest = nearest_neighbours(materialize(points.where("label = 1")), ["row_id"], k, recall=recall)
     return nearest.selectExpr(f"row_id AS {APPLICANT}", "neighbour_no", "neighbour_row_id AS neighbour_id", "distance")
 
 
 def smote_oversample(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    recall: float = RECALL,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Balance the classes with synthetic minority rows; deliver the balanced set and return the new rows."""
     points, columns = _points(spark, input_dir)
-    balanced = resample.oversample(points, seed).points
+    balanced = resample.oversample(points, seed, recall=recall).points
     _deliver_training_set(balanced, columns, output_dir, "smote_oversample")
     return balanced.where("synthetic").selectExpr("row_id AS synthetic_no", *_ORIGIN, *_coordinates(columns))
 
 
 def _oversample_and_clean(
-    spark: SparkSession, input_dir: str, output_dir: str | None, seed: int, name: str, mark: Callable, *evidence: str
+    spark: SparkSession, input_dir: str, output_dir: str | None, seed: int, recall: float, name: str, mark: Callable
 ) -> DataFrame:
     points, columns = _points(spark, input_dir)
-    marked = materialize(mark(resample.oversample(points, seed), seed))
+    marked = materialize(mark(resample.oversample(points, seed, recall=recall), seed))
     _deliver_training_set(marked.where("NOT removed"), columns, output_dir, name)
+    evidence = (column for column in marked.columns if column.startswith("nearest_"))
     return marked.selectExpr("synthetic", "row_id AS point_id", *_ORIGIN, *evidence, "removed")
 
 
 def smote_tomek(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    recall: float = RECALL,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Oversample the minority, then remove the majority rows that form Tomek links; deliver those kept."""
-    return _oversample_and_clean(
-        spark, input_dir, output_dir, seed, "smote_tomek", resample.mark_tomek_links, "nearest_synthetic", "nearest_id"
-    )
+    return _oversample_and_clean(spark, input_dir, output_dir, seed, recall, "smote_tomek", resample.mark_tomek_links)
 
 
 def smote_enn(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    recall: float = RECALL,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Oversample the minority, then remove the majority rows whose neighbours disagree; deliver those kept."""
-    return _oversample_and_clean(spark, input_dir, output_dir, seed, "smote_enn", resample.mark_disputed)
+    return _oversample_and_clean(spark, input_dir, output_dir, seed, recall, "smote_enn", resample.mark_disputed)

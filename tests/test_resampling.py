@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from riskweave.functions.matrices import to_lists
-from riskweave.learning import neighbours
+from riskweave.learning import neighbours, refinement
 from riskweave.learning.resample import mark_disputed, mark_tomek_links, oversample
 from riskweave.plans import resampling
 from riskweave.plans.common_sql import APPLICATION_DOUBLES
@@ -50,20 +50,49 @@ def distances_from(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def test_neighbours_are_found_even_if_a_third_of_the_points_are_copies(spark):
     points = np.random.default_rng(0).normal(size=(2_400, 4))
     points[::3], points[1] = 0.0, 80.0
-    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 3, leaf_points=150)
+    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 3, recall=0.995, leaf_points=150)
     found = search.toPandas().pivot(index="row_id", columns="neighbour_no")
     np.testing.assert_allclose(found.distance, np.linalg.norm(points[:, None] - points[found.neighbour_row_id], axis=2))
     assert np.isclose(found.distance, np.sort(distances(points))[:, :3]).mean() > 0.995
     assert "NestedLoop" not in plan_of(search) and "Cartesian" not in plan_of(search)
 
 
-def test_comparisons_per_point_stay_level_as_the_points_grow(spark):
-    for n_points in (3_000, 12_000):
-        points = np.random.default_rng(0).normal(size=(n_points, 20))
-        points[::3] = 0.0
-        leaves = neighbours.forest_leaves(point_table(spark, points), ["row_id"], 5, leaf_points=200, seed=0)
-        sizes = leaves.groupBy("tree", "leaf").count().toPandas()["count"]
-        assert sizes.sum() == 5 * n_points and set(sizes) == {200}
+def test_leaves_have_a_bounded_size_even_among_copies(spark):
+    points = np.random.default_rng(0).normal(size=(12_000, 20))
+    points[::3] = 0.0
+    leaves = neighbours.forest_leaves(point_table(spark, points), ["row_id"], 5, leaf_points=200, seed=0)
+    sizes = leaves.groupBy("tree", "leaf").count().toPandas()["count"]
+    assert sizes.sum() == 5 * len(points) and set(sizes) == {200}
+
+
+@pytest.mark.parametrize("n_points", [3_000, 12_000])
+def test_refinement_reaches_its_recall_with_bounded_work_per_point(spark, monkeypatch, n_points):
+    circle_members, passes = refinement.circle_members, []
+
+    def measured(points, lists, length, n_batches):
+        members = materialize(circle_members(points, lists, length, n_batches))
+        sizes = members.selectExpr("explode(circles) AS circle").groupBy("circle").count()
+        passes.append(np.array(sizes.selectExpr(f"sum(count) / {n_points}", "max(count)").first()) / length)
+        return members
+
+    monkeypatch.setattr(refinement, "circle_members", measured)
+    monkeypatch.delattr(neighbours, "_tiles")
+    points = np.random.default_rng(0).normal(size=(n_points, 16))
+    # The centre is near to a large part of all points.
+    points[0] = 0.0
+    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 3, n_trees=3, leaf_points=100)
+    found = search.toPandas().pivot(index="row_id", columns="neighbour_no")
+    np.testing.assert_allclose(found.distance, np.linalg.norm(points[:, None] - points[found.neighbour_row_id], axis=2))
+    third = np.sort(distances_from(points, np.arange(3_000)))[:, 2:3]
+    assert (found.distance[:3_000].to_numpy() <= third + 1e-9).mean() > 0.93
+    assert passes and (np.max(passes, axis=0) < [2.2, 8]).all()
+
+
+def test_a_search_that_cannot_reach_its_recall_becomes_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LONGEST_LIST", 0)
+    points = np.random.default_rng(0).normal(size=(600, 20))
+    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 1, n_trees=1, leaf_points=30)
+    assert [row.neighbour_row_id for row in search.orderBy("row_id").collect()] == list(distances(points).argmin(axis=1))
 
 
 def test_resampling_stays_accurate_on_over_a_hundred_thousand_points(spark):
@@ -94,7 +123,8 @@ def test_resampling_stays_accurate_on_over_a_hundred_thousand_points(spark):
 def test_neighbours_that_share_no_leaf_are_found(spark, width, k):
     points = np.random.default_rng(0).normal(size=(3_000, width))
     points[:300], points[300:600] = 0.0, points[300:600].round()
-    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], k, n_trees=2, leaf_points=40)
+    table = point_table(spark, points)
+    search = neighbours.nearest_neighbours(table, ["row_id"], k, recall=1, n_trees=2, leaf_points=40)
     found = search.toPandas().pivot(index="row_id", columns="neighbour_no")
     np.testing.assert_allclose(found.distance, np.sort(distances(points))[:, :k])
     np.testing.assert_allclose(found.distance, np.linalg.norm(points[:, None] - points[found.neighbour_row_id], axis=2))
@@ -103,12 +133,13 @@ def test_neighbours_that_share_no_leaf_are_found(spark, width, k):
 def test_a_single_asking_point_meets_all_others(spark):
     points = np.random.default_rng(0).normal(size=(500, 20))
     table = point_table(spark, points)
-    search = neighbours.nearest_neighbours(table, ["row_id"], 3, where="row_id = 7", n_trees=1, leaf_points=7)
+    search = neighbours.nearest_neighbours(table, ["row_id"], 3, where="row_id = 7", recall=1, n_trees=1, leaf_points=7)
     found = [row.neighbour_row_id for row in search.orderBy("neighbour_no").collect()]
     assert found == list(distances(points)[7].argsort()[:3])
 
 
-def test_editing_is_exact_on_three_hundred_thousand_applications(spark):
+def test_editing_is_accurate_on_three_hundred_thousand_applications_without_all_pairs(spark, monkeypatch):
+    monkeypatch.delattr(neighbours, "_tiles")
     generator = np.random.default_rng(0)
     labels = (generator.random(300_000) < 0.085).astype(int)
     originals = generator.normal(size=(len(labels), 20)) + 0.3 * labels[:, None]
@@ -120,7 +151,7 @@ def test_editing_is_exact_on_three_hundred_thousand_applications(spark):
         [label[distances_from(points, rows).argpartition(3)[:, :3]].any(axis=1) for rows in np.split(sample, 60)]
     )
     n_wrong = (everyone.removed.to_numpy()[sample] != disputed).sum()
-    assert disputed.any() and n_wrong == 0, f"{n_wrong} wrong flags for {disputed.sum()} exact removals"
+    assert n_wrong < 0.07 * disputed.sum(), f"{n_wrong} wrong flags for {disputed.sum()} exact removals"
 
 
 def test_minority_neighbours_are_the_nearest(spark, awkward_dir, applications):
