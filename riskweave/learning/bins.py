@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,45 +13,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.matrices import to_lists, to_matrix
+from riskweave.functions.scalars import array_literal
+from riskweave.learning.matrix import nominal_tags, tagged_levels
+from riskweave.learning.trees import Node, Tree
 
 MAX_BINS = 32
 
 _SUMMARY_POINTS = 256
+_SUMMARIES_AT_ONCE = 512
+_SUMMARY_SCHEMA = "slot bigint, value double, weight double"
 
 
 @dataclass(frozen=True)
 class Bins:
     """Cut points per feature, and below them a bin for missing values, which MLlib's trees reject.
 
-    Bins are numbered from each feature's commonest one, because MLlib's search for splits skips zeros.
+    Bins are numbered from each feature's commonest one, because MLlib's search for splits skips zeros. A feature
+    with ``n_levels`` is categorical: it has a bin per level, after bin 0 for any other value.
     """
 
     cuts: list[list[float]]
     commonest: list[int]
+    n_levels: list[int]
 
     @classmethod
-    def fit(cls, matrix: DataFrame) -> Bins:
-        """Each task summarises every value that it reads, and the summaries are merged per feature."""
+    def fit(cls, matrix: DataFrame, n_tasks: int) -> Bins:
+        """Each of the matrix's ``n_tasks`` partitions is summarised whole; a few hundred summaries merge at once."""
         points = matrix.select(vector_to_array("features").alias("point"))
-        summaries = points.mapInArrow(_summaries, "slot bigint, value double, weight double")
+        summaries = points.mapInArrow(_summaries, _SUMMARY_SCHEMA).withColumn("task", F.spark_partition_id())
+        while n_tasks > _SUMMARIES_AT_ONCE:
+            grouped = summaries.withColumn("task", F.expr(f"int(task DIV {_SUMMARIES_AT_ONCE})")).groupBy("slot", "task")
+            summaries = grouped.applyInArrow(_condense, f"{_SUMMARY_SCHEMA}, task int")
+            n_tasks = math.ceil(n_tasks / _SUMMARIES_AT_ONCE)
         merged = summaries.groupBy("slot").applyInArrow(_merge, "slot bigint, cuts array<double>, commonest bigint")
-        features = sorted(merged.collect())
-        return cls([feature.cuts for feature in features], [feature.commonest for feature in features])
+        slots, cuts, commonest = zip(*sorted(merged.collect()), strict=True)
+        levels = tagged_levels(matrix)
+        return cls(list(cuts), list(commonest), [levels.get(slot, 0) for slot in slots])
 
     def apply(self, features: Column | str) -> Column:
-        cuts, commonest = self.cuts, self.commonest
+        per_feature = list(zip(self.cuts, self.commonest, self.n_levels, strict=True))
+
+        def bin_numbers(column: np.ndarray, cuts: list[float], commonest: int, n_levels: int) -> np.ndarray:
+            if n_levels:
+                return np.where((column >= 0) & (column < n_levels), np.floor(column) + 1, 0)
+            return np.where(np.isnan(column), 0.0, np.searchsorted(cuts, column) + 1) - commonest
 
         def binned(points: pa.Array) -> pa.Array:
-            values = to_matrix(points)
-            below = np.stack([np.searchsorted(edges, column) for edges, column in zip(cuts, values.T, strict=True)], 1)
-            return to_lists((np.where(np.isnan(values), 0, below + 1) - commonest).astype(float))
+            columns = zip(to_matrix(points).T, per_feature, strict=True)
+            return to_lists(np.stack([bin_numbers(column, *own) for column, own in columns], axis=1))
 
         return array_to_vector(F.arrow_udf(binned, "array<double>")(vector_to_array(features)))
 
-    def upper_edge(self, feature: int, split: float) -> float:
-        """The largest raw value that a split on bin numbers sends to the left."""
-        bin_no = int(np.floor(split)) + self.commonest[feature]
-        return self.cuts[feature][bin_no - 1] if bin_no else float(np.finfo(float).min)
+    def outside(self, step: str) -> Column:
+        """An array of bin numbers that no value has; each ``step`` from 1 gives others."""
+        number = f"double(IF(n > 0, n + {step}, -{MAX_BINS} - {step}))"
+        return F.expr(f"transform({array_literal(self.n_levels, 'INT')}, n -> {number})")
+
+    def tags(self, n_outside: int = 0) -> dict:
+        """The metadata of binned vectors, with room for some steps :meth:`outside`."""
+        return nominal_tags(len(self.cuts), {slot: 1 + n + n_outside for slot, n in enumerate(self.n_levels) if n})
+
+    def restated(self, tree: Tree) -> Tree:
+        """A tree that splits on bin numbers, as the equivalent tree on raw values."""
+        return [node if node.feature is None else self._restated(node) for node in tree]
+
+    def _restated(self, split: Node) -> Node:
+        if n_levels := self.n_levels[split.feature]:
+            sides = split.left_levels, split.right_levels
+            left, right = (tuple(bin_no - 1 for bin_no in side if 0 < bin_no <= n_levels) for side in sides)
+            return split._replace(missing_left=0 in split.left_levels, left_levels=left, right_levels=right)
+        bin_no = math.floor(split.threshold) + self.commonest[split.feature]
+        return split._replace(threshold=self.cuts[split.feature][bin_no - 1] if bin_no else float(np.finfo(float).min))
 
 
 def summarise(values: np.ndarray, weights: np.ndarray, n_points: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +122,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"slot": slots, "value": np.concatenate(values), "weight": np.concatenate(weights)})
 
 
+def _condense(key: tuple[pa.Scalar, ...], summaries: pa.Table) -> pa.Table:
+    values, weights = summarise(summaries["value"].to_numpy(), summaries["weight"].to_numpy(), _SUMMARY_POINTS)
+    slot, task = (pa.repeat(part, len(values)) for part in key)
+    return pa.table({"slot": slot, "value": values, "weight": weights, "task": task})
+
+
 def _merge(summaries: pa.Table) -> pa.Table:
     values, weights = summarise(summaries["value"].to_numpy(), summaries["weight"].to_numpy(), MAX_BINS - 2)
     cuts = pa.array([values[:-1]], pa.list_(pa.float64()))

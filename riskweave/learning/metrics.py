@@ -93,22 +93,6 @@ def threshold_table(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def coarse_threshold_table(scored: DataFrame, keys: Sequence[str] = (), n_steps: int = 100_000) -> DataFrame:
-    """The counts of :func:`threshold_table` for probabilities snapped to ``n_steps`` steps.
-
-    Each group is then small enough for a plain window, which suits a metric watched during training.
-    """
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return _count_scores(scored, keys, f"floor(score * {n_steps}) / {n_steps}").selectExpr(
-        "*",
-        *(
-            f"sum({count}) OVER ({group} {order}) AS {name}"
-            for order, names in (("ORDER BY threshold DESC", ("tp", "fp")), ("", ("n_positive", "n_negative")))
-            for count, name in zip(("positives", "negatives"), names, strict=True)
-        ),
-    )
-
-
 def evaluate(thresholds: DataFrame, keys: Sequence[str], *metrics: Metric) -> DataFrame:
     """Per group of a threshold table: ``n_positive``, ``n_negative`` and a column per metric."""
     return thresholds.groupBy(*keys).agg(

@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.util import MLWritable
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from riskweave.learning.trees import Node, Tree
 from riskweave.runtime import new_shared_path
 
+_SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>,
+    leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+
 
 def read_trees(spark: SparkSession, ensemble: MLWritable) -> list[Tree]:
-    """Save a forest or booster that splits on numbers only, and read its trees from the saved Parquet.
+    """Save a forest or booster, and read its trees from the saved Parquet; nodes come in preorder.
 
-    Leaves hold the trees' unweighted predictions. Missing values, which MLlib never saw, go left.
+    Leaves hold the trees' unweighted predictions: in a classification forest, the share of class 1. Covers are the
+    training weights that reached the nodes. Missing numbers, which MLlib never saw, go left.
     """
     path = new_shared_path(spark)
     ensemble.save(path)
-    nodes = spark.read.parquet(f"{path}/data").selectExpr(
-        "treeID",
-        "nodeData.id",
-        "nodeData.split.featureIndex",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0)",
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-        "nodeData.prediction",
-    )
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").collect()
     trees: dict[int, list[Node]] = {}
-    for tree_id, _, feature, threshold, left, right, prediction in sorted(nodes.collect(), key=lambda row: row[:2]):
-        node = Node(leaf_value=prediction) if left < 0 else Node(feature, threshold, True, left, right)
-        trees.setdefault(tree_id, []).append(node)
+    for tree_id, node in sorted(saved, key=lambda row: (row.treeID, row.nodeData.id)):
+        trees.setdefault(tree_id, []).append(_plain(node, isinstance(ensemble, RandomForestClassificationModel)))
     return list(trees.values())
+
+
+def _plain(saved: Row, has_classes: bool) -> Node:
+    cover = sum(saved.impurityStats) if has_classes else saved.impurityStats[0]
+    if saved.leftChild < 0:
+        return Node(leaf_value=saved.impurityStats[1] / cover if has_classes else saved.prediction, cover=cover)
+    feature, left, n_categories = saved.split
+    node = Node(feature, left_child=saved.leftChild, right_child=saved.rightChild, cover=cover)
+    if n_categories < 0:
+        return node._replace(threshold=left[0], missing_left=True)
+    left_levels = tuple(sorted(map(int, left)))
+    right_levels = tuple(sorted(set(range(n_categories)) - set(left_levels)))
+    return node._replace(missing_left=False, left_levels=left_levels, right_levels=right_levels)

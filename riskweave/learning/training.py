@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import literal
-from riskweave.learning.bins import MAX_BINS
+from riskweave.learning.bins import MAX_BINS, Bins
+from riskweave.learning.persistence import SavedModel
 from riskweave.learning.resample import NO_SAMPLING
 from riskweave.learning.splits import DEFAULT_SEED
 from riskweave.sources.outputs import Edition
@@ -30,7 +31,7 @@ class Learner(Estimator):
         super().__init__()
 
 
-class ConstantModel(Model):
+class ConstantModel(SavedModel):
     """All that can be learned from a single class."""
 
     def __init__(self, probability: float | None):
@@ -43,6 +44,10 @@ class ConstantModel(Model):
     def save_to(self, edition: Edition, name: str) -> None:
         edition.write_json(name, {"probability": self.probability})
 
+    @classmethod
+    def load_from(cls, edition: Edition, name: str) -> ConstantModel:
+        return cls(**edition.read_json(name))
+
 
 @dataclass(frozen=True)
 class Census:
@@ -76,10 +81,9 @@ class Census:
         by_size = math.ceil(8 * self.n_rows * self.width / _MAX_PARTITION_BYTES)
         return max(1, math.isqrt(self.n_rows // 2_000), by_size)
 
-    @property
-    def exhaustive_max_bins(self) -> int:
+    def exhaustive_max_bins(self, bins: Bins) -> int:
         """MLlib seeks split points among ``maxBins`` squared rows. This makes it read all, and so find rare bins."""
-        return max(MAX_BINS, math.isqrt(self.n_rows) + 1)
+        return max(MAX_BINS, math.isqrt(self.n_rows) + 1, max(bins.n_levels) + 1)
 
     def lay_out(self, matrix: DataFrame) -> DataFrame:
         """Place rows by their ids alone. MLlib draws its samples by position, so this makes fits repeatable."""

@@ -1,4 +1,4 @@
-"""Boosted tree models as data: loading, saving and scoring them.
+"""Tree models as data: loading, saving and scoring them.
 
 A model is stored as one row per tree, ``(tree_id, model_name, fold, nodes)``. Trees learned here
 are saved in the same form, so they can be served and explained like any model in service.
@@ -7,33 +7,38 @@ are saved in the same form, so they can be served and explained like any model i
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.matrices import to_lists, to_matrix
 from riskweave.functions.scalars import predicted_class
-from riskweave.learning.matrix import number_array
-from riskweave.operators.columns import numeric_columns
+from riskweave.learning.matrix import model_inputs
+from riskweave.operators.encode import Codes
 from riskweave.runtime import local_frame
 
 # A model is sent to every executor, so its size is checked before it is loaded.
 MAX_NODES = 4_000_000
 
-MODEL_SCHEMA = """tree_id bigint, model_name string, fold int,
-    nodes array<struct<feature: string, threshold: double, missing_left: boolean,
-                       left_child: int, right_child: int, leaf_value: double, cover: bigint>>"""
+_MODEL_SCHEMA = """tree_id bigint, model_name string, fold int, in_log_odds boolean,
+    nodes array<struct<feature: string, threshold: double, missing_left: boolean, left_child: int, right_child: int,
+                       leaf_value: double, cover: {}, left_levels: array<string>, right_levels: array<string>>>"""
+_SIDES = ("left_levels", "right_levels")
 
 
 class Node(NamedTuple):
-    """A split on the feature at a position, or a leaf in log-odds. ``cover`` counts training rows."""
+    """A leaf, or a split on the feature at a position. ``cover`` is the training weight that reached it.
+
+    A number goes left up to ``threshold``, and a category by the side that lists its code. A missing value, or a
+    category on neither side, goes left exactly if ``missing_left``.
+    """
 
     feature: int | None = None
     threshold: float | None = None
@@ -41,7 +46,9 @@ class Node(NamedTuple):
     left_child: int | None = None
     right_child: int | None = None
     leaf_value: float | None = None
-    cover: int | None = None
+    cover: float | None = None
+    left_levels: Sequence[int] | None = None
+    right_levels: Sequence[int] | None = None
 
 
 type Tree = Sequence[Node]
@@ -54,6 +61,8 @@ def feature_rows(points: pa.Array) -> np.ndarray:
 
 def goes_left(node: Node, values: np.ndarray) -> np.ndarray:
     column = values[node.feature]
+    if node.left_levels is not None:
+        return ~np.isin(column, node.right_levels) if node.missing_left else np.isin(column, node.left_levels)
     return ~(column > node.threshold) if node.missing_left else column <= node.threshold
 
 
@@ -65,12 +74,44 @@ def leaf_values(tree: Tree, values: np.ndarray, at: int = 0) -> np.ndarray | flo
     return np.where(goes_left(node, values), *sides)
 
 
+def with_leaves(tree: Tree, change: Callable[[float], float]) -> Tree:
+    """The same tree with every leaf's value changed."""
+    return [node._replace(leaf_value=change(node.leaf_value)) if node.feature is None else node for node in tree]
+
+
+def without_small_leaves(tree: Tree, least_cover: float) -> Tree:
+    """The tree in which each split that leaves a side less than ``least_cover`` is replaced by its other side."""
+    kept: list[Node] = []
+
+    def keep(node: Node) -> int:
+        sides = [] if node.feature is None else [tree[node.left_child], tree[node.right_child]]
+        if any(side.cover < least_cover for side in sides):
+            return keep(max(sides, key=lambda side: side.cover))
+        at = len(kept)
+        kept.append(node)
+        if sides:
+            kept[at] = node._replace(left_child=keep(sides[0]), right_child=keep(sides[1]))
+        return at
+
+    keep(tree[0])
+    return kept
+
+
 @dataclass(frozen=True)
 class Ensemble:
-    """The trees of each fold of one model, over named features."""
+    """The trees of each fold of one model, over named features, with the ``levels`` of the categorical ones.
+
+    A fold's leaves add up to its log-odds of class 1, as in boosting, or else to its probability, as in a forest.
+    """
 
     features: list[str]
     folds: dict[int, list[Tree]]
+    levels: dict[str, list[str]] = field(default_factory=dict)
+    in_log_odds: bool = True
+
+    @property
+    def trees(self) -> list[Tree]:
+        return [tree for trees in self.folds.values() for tree in trees]
 
     @classmethod
     def load(cls, model_trees: DataFrame, model_name: str) -> Ensemble:
@@ -78,29 +119,35 @@ class Ensemble:
         n_nodes = stored.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
         if not 0 < n_nodes <= MAX_NODES:
             raise ValueError(f"model {model_name!r} has {n_nodes} nodes; it must have 1 to {MAX_NODES}")
-        rows = sorted(stored.select("fold", "tree_id", "nodes").collect(), key=lambda row: row[:2])
+        rows = sorted(stored.collect(), key=lambda row: (row.fold, row.tree_id))
         features = sorted({node.feature for row in rows for node in row.nodes if node.feature is not None})
-        positions = {name: position for position, name in enumerate(features)}
-        folds = {}
-        for fold, _, nodes in rows:
-            tree = [Node(**node.asDict() | {"feature": positions.get(node.feature)}) for node in nodes]
-            folds.setdefault(fold, []).append(tree)
-        return cls(features, folds)
+        positions, codes, folds = {name: position for position, name in enumerate(features)}, {}, {}
+
+        def numbered(node: Row) -> Node:
+            fields = node.asDict() | {"feature": positions.get(node.feature)}
+            if fields.get("left_levels") is not None:
+                known = codes.setdefault(node.feature, {})
+                fields |= {side: [known.setdefault(level, len(known)) for level in node[side]] for side in _SIDES}
+            return Node(**fields)
+
+        for row in rows:
+            folds.setdefault(row.fold, []).append(list(map(numbered, row.nodes)))
+        levels = {name: list(known) for name, known in codes.items()}
+        return cls(features, folds, levels, rows[0].asDict().get("in_log_odds", True))
 
     def inputs(self, df: DataFrame) -> Column:
         """The model's features from the columns of ``df``, as an array with NaN for missing and infinite."""
-        if absent := sorted(set(self.features) - set(numeric_columns(df))):
-            raise ValueError(f"the model needs numeric columns that the data lacks: {', '.join(absent)}")
-        return number_array(self.features)
+        return model_inputs(df, self.features, Codes(self.levels))
 
     def fold_probabilities(self, inputs: Column) -> Column:
         """An array of each fold's probability. Batches of rows go down each tree together."""
-        folds = list(self.folds.values())
+        folds, in_log_odds = list(self.folds.values()), self.in_log_odds
 
         def probabilities(points: pa.Array) -> pa.Array:
             values = feature_rows(points)
-            margins = [sum((leaf_values(tree, values) for tree in trees), np.zeros(len(points))) for trees in folds]
-            return to_lists(1 / (1 + np.exp(-np.stack(margins, axis=1).clip(-700))))
+            sums = [sum((leaf_values(tree, values) for tree in trees), np.zeros(len(points))) for trees in folds]
+            margins = np.stack(sums, axis=1)
+            return to_lists(1 / (1 + np.exp(-margins.clip(-700))) if in_log_odds else margins.clip(0, 1))
 
         return F.arrow_udf(probabilities, "array<double>")(inputs)
 
@@ -113,6 +160,15 @@ class Ensemble:
         scored = df.withColumn("target_prob", self.probability(self.inputs(df)))
         return scored.withColumn("predicted", F.expr(predicted_class("target_prob", threshold)))
 
+    def opposite(self) -> Ensemble:
+        """The same model for class 0."""
+
+        def mirrored(trees: list[Tree]) -> list[Tree]:
+            whole = 0 if self.in_log_odds else 1 / len(trees)
+            return [with_leaves(tree, lambda value: whole - value) for tree in trees]
+
+        return replace(self, folds={fold: mirrored(trees) for fold, trees in self.folds.items()})
+
     def split_counts(self) -> list[dict]:
         """Every feature's ``importance`` per ``fold``: the number of splits on it."""
         counts = {fold: Counter(node.feature for tree in trees for node in tree) for fold, trees in self.folds.items()}
@@ -122,38 +178,70 @@ class Ensemble:
             for position, name in enumerate(self.features)
         ]
 
+    def traffic(self, rows: DataFrame, inputs: Column, value: Column) -> DataFrame:
+        """Per ``tree_no`` and ``node_no`` from 0 that some row reaches: the ``n_rows`` that do, and their ``mean``."""
+        trees = self.trees
+
+        def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [np.zeros((2, len(tree))) for tree in trees]
+            for batch in filter(len, batches):
+                values, summands = feature_rows(batch["inputs"]), batch["value"].to_numpy(zero_copy_only=False)
+                for tree, own in zip(trees, sums, strict=True):
+                    for at, is_here in _arrivals(tree, values, 0, np.ones(len(batch), bool)):
+                        own[:, at] += np.count_nonzero(is_here), summands.sum(where=is_here)
+            places = np.array([(tree_no, at) for tree_no, tree in enumerate(trees) for at in range(len(tree))], "i4")
+            yield pa.record_batch([*places.T, *np.hstack(sums)], ["tree_no", "node_no", "n", "total"])
+
+        arriving = rows.select(inputs.alias("inputs"), value.cast("double").alias("value"))
+        partial = arriving.mapInArrow(totals, "tree_no int, node_no int, n double, total double").where("n > 0")
+        figures = F.expr("bigint(sum(n)) AS n_rows"), F.expr("sum(total) / sum(n) AS mean")
+        return partial.groupBy("tree_no", "node_no").agg(*figures)
+
     def to_table(self, model_name: str, training: DataFrame) -> DataFrame:
-        """The model in its stored form, with covers counted on the model matrix ``training``."""
-        trees = [(fold, tree) for fold, fold_trees in self.folds.items() for tree in fold_trees]
-        numbered = [[node._replace(leaf_value=at) for at, node in enumerate(tree)] for _, tree in trees]
-
-        def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = [np.zeros(len(tree), dtype=np.int64) for tree in numbered]
-            for batch in batches:
-                values = feature_rows(batch["inputs"])
-                for tree, total in zip(numbered, totals, strict=True):
-                    total += np.bincount(np.broadcast_to(leaf_values(tree, values), len(batch)), minlength=len(tree))
-            counts = np.concatenate(totals)
-            yield pa.record_batch({"node": np.arange(len(counts)), "n": counts})
-
-        inputs = training.select(vector_to_array("features").alias("inputs"))
-        counted = inputs.mapInArrow(arrivals, "node bigint, n bigint")
-        reached, node_numbers, records = dict(counted.groupBy("node").sum("n").collect()), count(), []
-        for tree_id, (fold, tree) in enumerate(trees, start=1):
-            covers = [max(reached.get(next(node_numbers), 0), 1) for _ in tree]
+        """The model in its stored form, with covers that count the rows of the model matrix ``training``."""
+        traffic = self.traffic(training, vector_to_array("features"), F.lit(0))
+        reached, tree_numbers = {row[:2]: row.n_rows for row in traffic.collect()}, count()
+
+        def recounted(tree: Tree) -> Tree:
+            tree_no = next(tree_numbers)
+            covers = [reached.get((tree_no, at), 1) for at in range(len(tree))]
             _add_up_covers(tree, covers)
-            nodes = [
-                node._asdict() | {"feature": None if node.feature is None else self.features[node.feature], "cover": n}
-                for node, n in zip(tree, covers, strict=True)
-            ]
-            records.append({"tree_id": tree_id, "model_name": model_name, "fold": fold, "nodes": nodes})
-        return local_frame(training.sparkSession, records, MODEL_SCHEMA)
+            return [node._replace(cover=cover) for node, cover in zip(tree, covers, strict=True)]
+
+        counted = replace(self, folds={fold: list(map(recounted, trees)) for fold, trees in self.folds.items()})
+        return counted.as_stored(training.sparkSession, model_name, cover_type="bigint")
+
+    def as_stored(self, spark: SparkSession, model_name: str, cover_type: str = "double") -> DataFrame:
+        """The model in its stored form, with the covers that it has. Features and levels are spelled out."""
+
+        def spelled(node: Node) -> dict:
+            name = None if node.feature is None else self.features[node.feature]
+            fields = node._asdict() | {"feature": name}
+            if node.left_levels is not None:
+                fields |= {side: [self.levels[name][code] for code in fields[side]] for side in _SIDES}
+            return fields
+
+        shared, trees = {"model_name": model_name, "in_log_odds": self.in_log_odds}, self.folds.items()
+        records = [
+            shared | {"tree_id": tree_id, "fold": fold, "nodes": list(map(spelled, tree))}
+            for tree_id, (fold, tree) in enumerate(((fold, tree) for fold, own in trees for tree in own), start=1)
+        ]
+        return local_frame(spark, records, _MODEL_SCHEMA.format(cover_type))
 
 
 def mean_of(numbers: Column, length: int) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number) / length
 
 
+def _arrivals(tree: Tree, values: np.ndarray, at: int, is_here: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    yield at, is_here
+    node = tree[at]
+    if node.feature is not None:
+        left = goes_left(node, values)
+        yield from _arrivals(tree, values, node.left_child, is_here & left)
+        yield from _arrivals(tree, values, node.right_child, is_here & ~left)
+
+
 def _add_up_covers(tree: Tree, covers: list[int], at: int = 0) -> int:
     node = tree[at]
     if node.feature is not None:

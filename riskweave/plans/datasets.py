@@ -13,9 +13,16 @@ from pyspark.sql.types import StructType
 
 from riskweave.functions.names import clean_name, name_collisions
 from riskweave.functions.scalars import nan_to_null, quoted
-from riskweave.learning.matrix import assemble, nonzero_cells
+from riskweave.learning.matrix import assemble, nominal_tags, nonzero_cells
 from riskweave.learning.splits import DEFAULT_SEED, sample_exact
-from riskweave.operators.columns import double_columns, numeric_columns, per_slot, split_labelled, with_expressions
+from riskweave.operators.columns import (
+    double_columns,
+    long_form,
+    numeric_columns,
+    per_slot,
+    split_labelled,
+    with_expressions,
+)
 from riskweave.operators.impute import Imputation
 from riskweave.operators.missing import QUANTITY_PATTERNS, count_gaps
 from riskweave.operators.normalize import FitData, Normalization, fit_normalization
@@ -142,22 +149,22 @@ def load_matrix(
     """Load the exported ``auto`` or ``forced`` data set: its labelled (``train``) or unlabelled (``test``) rows.
 
     The latter come in order of their ids. A ``fraction`` draws a sample of exact size. Names that cleaning makes
-    equal keep their own positions.
+    equal keep their own positions. Categorical positions are tagged, so tree learners treat them as unordered.
     """
     if subset not in ("train", "test"):
         raise ValueError(f"unknown subset {subset!r}; choose from train, test")
     export = outputs.latest(f"export_{mode}")
     schema = StructType.fromJson(export.read_json("schema"))
     applicants = read_exported_csv(outputs.spark, export.path_of("rows.csv"), schema)
-    rows = split_labelled(applicant_matrix(applicants), "label")[subset == "test"]
+    columns, listed = feature_columns(applicants), set(export.read_json("categorical"))
+    categorical = [position for position, name in enumerate(columns) if name in listed]
+    codes = long_form(applicants, [columns[position] for position in categorical]).where("value IS NOT NULL")
+    n_levels = {categorical[slot]: int(last) + 1 for slot, last in codes.groupBy("slot").max("value").collect()}
+    matrix = applicant_matrix(applicants).withMetadata("features", nominal_tags(len(columns), n_levels))
+    rows = split_labelled(matrix, "label")[subset == "test"]
     if fraction is not None:
         rows = sample_exact(rows, "row_id", fraction, seed).drop("sample_no")
-    columns, categorical = feature_columns(applicants), set(export.read_json("categorical"))
-    return LoadedMatrix(
-        rows.orderBy("row_id") if subset == "test" else rows,
-        [clean_name(name) for name in columns],
-        [position for position, name in enumerate(columns) if name in categorical],
-    )
+    return LoadedMatrix(rows.orderBy("row_id") if subset == "test" else rows, list(map(clean_name, columns)), categorical)
 
 
 def model_ready_dataset(

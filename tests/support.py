@@ -48,6 +48,17 @@ def standardized(rows: pd.DataFrame, fitted_on: pd.DataFrame) -> np.ndarray:
     return ((rows - fitted_on.mean()) / deviation).fillna(0).to_numpy()
 
 
+def newton_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weights and, last, the free intercept of L2 logistic regression."""
+    design, penalty = np.c_[x, np.ones(len(x))], np.diag([1.0] * x.shape[1] + [0.0])
+    beta = np.zeros(design.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-design @ beta))
+        curvature = (design.T * weights * p * (1 - p)) @ design + penalty
+        beta -= np.linalg.solve(curvature, design.T @ (weights * (p - y)) + penalty @ beta)
+    return beta
+
+
 def pairwise_auc(labels, scores) -> float:
     """The share of positive-negative pairs in the right order, ties counting one half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

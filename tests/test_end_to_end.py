@@ -10,28 +10,18 @@ import pandas as pd
 import pytest
 
 from riskweave.functions.fields import NULL_TOKENS
-from riskweave.learning import tuning
 from riskweave.learning.boosting import BoostedTrees
+from riskweave.learning.evaluators import RowMetric
+from riskweave.learning.matrix import tagged_levels
 from riskweave.operators.anova import one_way_tests
 from riskweave.operators.contingency import chi_square_tests
 from riskweave.operators.correlation import pearson_fits
-from riskweave.plans import analysis, baselines, datasets, features_sql, serving, studies, training
+from riskweave.plans import analysis, baselines, datasets, features_sql, serving, studies, training, validation
 from riskweave.sources.delimited import read_exported_csv
 from riskweave.sources.outputs import COMPLETE_MARKER, OutputFolder
 from riskweave.sources.tables import HISTORY_TABLES, Tables
 from tests.result_schemas import result_of
-from tests.support import pairwise_auc, read_table, run_sql
-
-
-def limit_trees(monkeypatch, n_trees: int) -> None:
-    """Each level of each boosted tree is a Spark job, so jobs without a setting for it get a tree budget here."""
-    for module in (tuning, studies):
-        monkeypatch.setattr(module, "BoostedTrees", lambda **given: BoostedTrees(**given | {"max_trees": n_trees}))
-
-
-@pytest.fixture(autouse=True)
-def few_trees(monkeypatch):
-    limit_trees(monkeypatch, 12)
+from tests.support import newton_logistic, pairwise_auc, read_table, run_sql, standardized
 
 
 @pytest.fixture(scope="module")
@@ -135,8 +125,7 @@ def test_a_saved_model_serves_later_csv_deliveries_as_the_run_scored_them(spark,
     assert (served.top_feature == parts.abs().idxmax(axis=1)).all()
 
 
-def test_serving_reproduces_a_model_that_generalises(spark, large_dir, large_outputs, monkeypatch):
-    limit_trees(monkeypatch, 40)
+def test_serving_reproduces_a_model_that_generalises(spark, large_dir, large_outputs):
     found = result_of(serving.serve_trained_model, spark, large_dir, large_outputs.root).toPandas()
     held_out = found[found.subset == "holdout"]
     assert set(found.subset) == {"holdout", "score"} and pairwise_auc(held_out.target, held_out.target_prob) > 0.7
@@ -168,6 +157,8 @@ def test_the_matrices_hold_the_stored_data_set(spark, awkward_dir, outputs):
     sample = [row.row_id for row in datasets.load_matrix(outputs, "forced", "test", fraction=0.25).rows.collect()]
     assert sample == sorted(sample) and len(sample) == stored.target.isna().sum() // 4
     assert stored.target[sample].isna().all()
+    loaded = datasets.load_matrix(outputs, "forced", "train")
+    assert list(tagged_levels(loaded.rows)) == loaded.categorical
 
 
 def test_every_pair_of_features_gets_the_analysis_of_its_kinds(spark, awkward_dir, outputs):
@@ -262,12 +253,67 @@ def test_models_are_compared_on_the_same_splits(spark, large_dir, large_outputs)
 
 
 @pytest.mark.parametrize("job", [studies.tune_forest_study, studies.tune_boosted_study])
-def test_tree_studies_beat_chance(spark, large_dir, large_outputs, monkeypatch, job):
-    limit_trees(monkeypatch, 40)
+def test_tree_studies_beat_chance(spark, large_dir, large_outputs, job):
     found = result_of(job, spark, large_dir, large_outputs.root, n_folds=2, n_repeats=1, resampling=False).toPandas()
     assert found.trial_value[0] > 1.5 * found.n_positive.sum() / found.n_valid.sum()
 
 
+def test_the_comparison_finishes_with_all_its_splits(spark, awkward_dir, outputs):
+    found = result_of(studies.compare_models, spark, awkward_dir, outputs.root).toPandas()
+    assert list(found.n_scores) == [15] * 3 and (found.score_mean > found.positive_share).all()
+
+
+def test_the_boosted_study_finishes_with_all_its_splits(spark, awkward_dir, outputs):
+    found = result_of(studies.tune_boosted_study, spark, awkward_dir, outputs.root).toPandas()
+    assert len(found) == 15 and found.trial_value[0] == pytest.approx(found.score.mean())
+
+
+def test_a_cost_ranks_trials_by_amounts_in_their_original_units(spark, awkward_dir, outputs):
+    mean_credit = RowMetric("mean_credit", "avg(amt_credit)", larger_is_better=False)
+    settings = {"metric": mean_credit, "n_folds": 2, "n_repeats": 1, "resampling": False}
+    found = studies.tune_forest_study(spark, awkward_dir, outputs.root, **settings).toPandas()
+    assert found.trial_value[0] == pytest.approx(-found.score.mean())
+    assert found.score.mean() == pytest.approx(read_table(awkward_dir, "application_train").amt_credit.mean(), rel=0.1)
+
+
+def test_the_cost_of_wrong_decisions_equals_brute_force(spark, awkward_dir, outputs):
+    found = result_of(validation.credit_cost_validation, spark, awkward_dir, outputs.root).toPandas()
+    raw = run_sql(awkward_dir, features_sql.FEATURE_TABLE).to_pandas().dropna(subset="target").set_index("sk_id_curr")
+    assert len(found) == 3 * len(raw) and (found.predicted == (found.target_prob >= 0.5)).all()
+    np.testing.assert_allclose(found.exposure, raw.amt_credit[found.sk_id_curr].fillna(0).clip(lower=0))
+    rates = np.select([found.target > found.predicted, found.target < found.predicted], [1, 0.1])
+    np.testing.assert_allclose(found.loss, rates * found.exposure)
+    for name, keys in (("fold_cost", ["repeat_no", "fold"]), ("pooled_cost", ["repeat_no"])):
+        totals = found.groupby(keys)[["loss", "exposure"]].transform("sum")
+        np.testing.assert_allclose(found[name], totals.loss / totals.exposure)
+
+    numbers = raw[features_sql.FEATURE_DOUBLES]
+    for _, fold in found.groupby(["repeat_no", "fold"]):
+        others, y = numbers.drop(fold.sk_id_curr), raw.target.drop(fold.sk_id_curr).to_numpy()
+        beta = newton_logistic(standardized(others, others), y, np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())))
+        margins = standardized(numbers.loc[fold.sk_id_curr], others) @ beta[:-1] + beta[-1]
+        np.testing.assert_allclose(fold.target_prob, (1 + np.tanh(margins / 2)) / 2, atol=0.005)
+    report = outputs.latest("cost_validation").read_json("report")
+    assert len(report["splits"]) == 15 and not report["larger_is_better"] and report["seconds_per_split"] > 0
+
+
+def test_each_fold_is_filled_and_normalised_from_the_other_folds_alone(spark, awkward_dir, outputs):
+    found = result_of(validation.leak_free_validation, spark, awkward_dir, outputs.root).toArrow().to_pandas()
+    raw = run_sql(awkward_dir, features_sql.FEATURE_TABLE).to_pandas().dropna(subset="target").set_index("sk_id_curr")
+    assert np.isfinite(found[["filled", "normalized", "target_prob"]]).all(axis=None)
+    linear = found[found.eps.isna()]
+    np.testing.assert_allclose(linear.normalized, linear.ampl_coef * (linear.filled - linear.center) / linear.spread)
+    for (_, name), own in linear[linear.feature.str.match("ext_risk|days_")].groupby(["fold", "feature"]):
+        others, given = raw[name].drop(own.sk_id_curr), raw[name][own.sk_id_curr]
+        fills = [fill for fill in (others.mean(), others.median()) if np.allclose(own.filled, given.fillna(fill))]
+        centers = [others.fillna(fill).agg(statistic) for fill in fills for statistic in ("mean", "median")]
+        assert np.isclose(own.center.iloc[0], centers, rtol=1e-9).any(), name
+
+    scores, report = found.drop_duplicates("sk_id_curr"), outputs.latest("leak_free_validation").read_json("report")
+    assert len(scores) == len(raw) and len(report["by_fold"]) == 5
+    assert report["pooled"]["roc_auc"] == pytest.approx(pairwise_auc(scores.target, scores.target_prob))
+
+
 def test_a_study_resumes_its_numbering_and_keeps_earlier_trials(spark, awkward_dir, outputs):
     earlier = read_table(awkward_dir, "study_trials").query("study_name == 'lr_forced'")
     settings = {"n_folds": 2, "n_repeats": 1, "resampling": False}

@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskweave.learning.trees import Ensemble
-from riskweave.plans import dashboard, scoring, scoring_sql
+from riskweave.learning import explain
+from riskweave.learning.trees import Ensemble, Node
+from riskweave.plans import baselines, dashboard, scoring, scoring_sql, serving
 from riskweave.sources.outputs import OutputFolder
 from riskweave.sources.tables import Tables
-from tests.support import assert_same_rows, read_table, run_sql
+from tests.result_schemas import result_of
+from tests.support import assert_same_rows, frame, pairwise_auc, read_table, run_sql
 
 
 def value_given(nodes, row: pd.Series, known: dict[str, np.ndarray], at: int = 0):
@@ -48,6 +50,57 @@ def test_attributions_are_shapley_values_over_all_subsets(awkward_dir, attributi
             assert tuple(found.loc[name, "attribution":]) == pytest.approx((shapley, worth[0], worth[-1]), abs=1e-10)
 
 
+def test_a_path_of_twenty_features_gets_its_shapley_values_over_all_subsets(spark):
+    features, generator, nodes = [f"x{i:02}" for i in range(20)], np.random.default_rng(0), []
+    for level, feature in enumerate([*range(20), 3, 7]):
+        split = Node(feature, generator.normal() - 1, level % 2 == 0, 2 * level + 1, 2 * level + 2, None, 100 - 4 * level)
+        nodes += [split, Node(leaf_value=generator.normal(), cover=4)]
+    model = Ensemble(features, {1: [[*nodes, Node(leaf_value=5.0, cover=12)]]})
+    row = pd.Series([*[3.0] * 17, np.nan, 3.0, -9.0], features)
+    table = frame(spark, f"id int, {' double, '.join(features)} double", [(1, *row)])
+    found = explain.tree_attributions(table, "id", model).toPandas()
+
+    subsets = np.arange(2**20)
+    known = {name: subsets >> bit & 1 == 1 for bit, name in enumerate(features)}
+    worth = value_given(model.as_stored(spark, "deep").first().nodes, row, known)
+    weights = np.array([1 / (20 * math.comb(19, size)) for size in range(20)])
+    for bit, name in enumerate(features):
+        without = subsets[~known[name]]
+        shapley = weights[np.bitwise_count(without)] @ (worth[without + 2**bit] - worth[without])
+        assert found.attribution[bit] == pytest.approx(shapley, abs=1e-10)
+
+
+def test_a_saved_forest_is_explained_by_the_columns_of_the_form(spark, large_dir):
+    found = result_of(serving.explain_forest_scores, spark, large_dir).toArrow().to_pandas()
+    forms = pd.concat(read_table(large_dir, f"application_{part}") for part in ("train", "test")).set_index("sk_id_curr")
+    parts = found.pivot(index="sk_id_curr", columns="feature", values="attribution")
+    scores = found.groupby("sk_id_curr").first()
+    assert set(parts.columns) == set(forms.columns) - {"target"} and set(scores.subset) == {"holdout", "score"}
+    np.testing.assert_allclose(scores.target_prob, scores.trained_prob, atol=1e-9)
+    np.testing.assert_allclose(scores.base_value + parts.sum(axis=1), scores.target_prob, atol=1e-9)
+    assert scores.base_value.between(0.45, 0.55).all() and not parts.flag_mobile.any()
+    assert (parts.filter(like="ext_risk").corrwith(forms.filter(like="ext_risk")) > 0.5).all()
+    held_out = scores[scores.subset == "holdout"]
+    assert pairwise_auc(held_out.target, held_out.target_prob) > 0.7
+
+
+@pytest.mark.parametrize(
+    ("train", "name", "whole"), [(baselines.fit_forest, "forest_model", 1), (baselines.fit_logistic, "logistic_models", 0)]
+)
+def test_any_saved_model_is_explained_towards_either_class(spark, awkward_dir, tmp_path, train, name, whole):
+    trained = train(spark, awkward_dir, str(tmp_path)).toPandas().rename(columns={"prob_plain": "target_prob"})
+    against, towards = (
+        serving.score_with_saved_model(spark, awkward_dir, model_dir=str(tmp_path), model_name=name, towards_class=side)
+        .orderBy("sk_id_curr")
+        .toPandas()
+        for side in (0, 1)
+    )
+    np.testing.assert_allclose(against.target_prob, trained.set_index("sk_id_curr").target_prob[against.sk_id_curr])
+    np.testing.assert_allclose(towards.base_value + towards.positive_sum + towards.negative_sum, towards.margin)
+    np.testing.assert_allclose(against.margin, whole - towards.margin)
+    np.testing.assert_allclose(against.positive_sum, -towards.negative_sum)
+
+
 def test_impact_ranks_features_by_mean_absolute_attribution(spark, awkward_dir, attributions):
     impacts = attributions.attribution.abs().groupby(attributions.feature).mean().nlargest(10)
     found = scoring.attribution_impact(spark, awkward_dir).orderBy("impact_rank").collect()

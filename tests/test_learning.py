@@ -6,20 +6,20 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from riskweave.functions.scalars import seeded_uniform
-from riskweave.learning import metrics
+from riskweave.learning import bins, metrics
 from riskweave.learning.bins import summarise
-from riskweave.learning.boosting import BoostedTrees, stopping_point
+from riskweave.learning.boosting import BoostedModel, BoostedTrees, stopping_point
 from riskweave.learning.classifiers import Forest, ForestModel, Logistic, LogisticModel
 from riskweave.learning.matrix import assemble
 from riskweave.learning.splits import sample_exact, with_subsets
 from riskweave.learning.trees import Ensemble, leaf_values
 from riskweave.learning.tuning import learner_for
 from riskweave.learning.validation import RepeatedFolds, predict_out_of_fold
+from riskweave.operators.encode import Codes
 from riskweave.plans import baselines, datasets
 from riskweave.plans.common_sql import APPLICATION_DOUBLES
-from riskweave.sources.outputs import OutputFolder
 from tests.result_schemas import result_of
-from tests.support import frame, pairwise_auc, read_table, standardized
+from tests.support import frame, newton_logistic, pairwise_auc, read_table, standardized
 
 COLUMNS = ["signal", "telling_gap", "noise"]
 
@@ -50,24 +50,12 @@ def complete(planted):
     return assemble(planted, "id", "y", ["signal", "noise"])
 
 
-def newton_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    design, penalty = np.c_[x, np.ones(len(x))], np.diag([1.0] * x.shape[1] + [0.0])
-    beta = np.zeros(design.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-design @ beta))
-        curvature = (design.T * weights * p * (1 - p)) @ design + penalty
-        beta -= np.linalg.solve(curvature, design.T @ (weights * (p - y)) + penalty @ beta)
-    return beta
-
-
 def test_metrics_of_four_rows_by_hand(spark):
     scored = frame(spark, "label int, score double", [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8), (None, 0.9), (1, None)])
     measures = [metrics.resolve_metric(name) for name in ("roc_auc", "average_precision", "f2")]
-    for table in (metrics.threshold_table(scored), metrics.coarse_threshold_table(scored)):
-        assert metrics.evaluate(table, [], *measures).first() == pytest.approx((2, 2, 0.75, 5 / 6, 5 / 9))
-    assert metrics.choose_threshold(metrics.threshold_table(scored)) == {
-        "threshold": 0.8, "recall": 0.5, "specificity": 1
-    }
+    table = metrics.threshold_table(scored)
+    assert metrics.evaluate(table, [], *measures).first() == pytest.approx((2, 2, 0.75, 5 / 6, 5 / 9))
+    assert metrics.choose_threshold(table) == {"threshold": 0.8, "recall": 0.5, "specificity": 1}
 
 
 def test_folds_are_even_and_freshly_shuffled(spark, awkward_dir):
@@ -141,7 +129,7 @@ def test_rare_values_are_split_on(spark, n_rows, value):
     n_rare = 100 if "NULL" in value else 500
     table = spark.range(n_rows).selectExpr("id", f"{value} AS x", f"int(id < {n_rare // 2}) AS y")
     matrix = assemble(table, "id", "y", ["x"])
-    for learner in (Forest(n_trees=3, max_depth=2), BoostedTrees(max_trees=1, row_share=1.0)):
+    for learner in (Forest(n_trees=3, max_depth=2), BoostedTrees(learning_rate=1.0, max_trees=3, row_share=1.0)):
         scored = learner.fit(matrix).transform(matrix.where(f"row_id < {n_rare}"))
         means = dict(scored.groupBy("label").avg("probability").collect())
         assert means[0] < 0.25 and means[1] > 0.75
@@ -154,15 +142,35 @@ def test_summaries_give_heavy_values_their_own_range_and_lose_no_weight():
     assert weights[ends == 0] == 9_000 and weights[ends == 2] == 5_000 and np.sort(weights)[-3] < 45
 
 
+def test_summaries_of_many_tasks_are_merged_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(bins, "_SUMMARIES_AT_ONCE", 3)
+    table = spark.range(0, 30_000, 1, 12).selectExpr("id", "IF(id % 2 = 0, NULL, id / 300) AS x", "0 AS y")
+    fitted = bins.Bins.fit(assemble(table, "id", "y", ["x"]), n_tasks=12)
+    assert fitted.commonest == [0] and fitted.cuts[0] == pytest.approx(np.linspace(0, 100, 31)[1:], abs=0.5)
+
+
 def test_each_tree_is_fitted_on_the_residuals_of_those_before_at_the_learning_rate(spark):
     table = spark.range(400).selectExpr("id", "double(id < 100) AS x", "int(id < 50 OR id >= 370) AS y")
-    stumps = BoostedTrees(learning_rate=0.1, max_trees=3, row_share=1.0, aside_share=0.0)
+    stumps = BoostedTrees(learning_rate=0.5, max_trees=7, row_share=1.0, aside_share=0.0)
     trees = stumps.fit(assemble(table, "id", "y", ["x"])).trees
-    assert [split.threshold for split, _, _ in trees] == [0, 0, 0]
-    leaves, rates = np.array([[low.leaf_value, high.leaf_value] for _, low, high in trees]), np.array([0.1, 0.5])
-    residuals = rates - 1 / (1 + np.exp(-leaves.cumsum(axis=0)))
-    # MLlib works in half log-odds and doubles the log loss, which makes its gradient 8 residuals in log-odds.
-    np.testing.assert_allclose(leaves[1:], 0.1 * 8 * residuals[:-1], atol=1e-12)
+    assert [split.threshold for split, _, _ in trees] == [0] * 7
+    margins, start = [], np.full(2, np.log(0.2 / 0.8))
+    for stretch in (4, 3):
+        target = start + 8 * (np.array([0.1, 0.5]) - 1 / (1 + np.exp(-start)))
+        start = start + np.average(target - start, weights=[3, 1])
+        for _ in range(stretch):
+            margins.append(start := start + 0.5 * (target - start))
+    leaves = [[low.leaf_value, high.leaf_value] for _, low, high in trees]
+    np.testing.assert_allclose(np.cumsum(leaves, axis=0), margins, atol=1e-3)
+
+
+def test_no_tree_is_added_unshrunk_even_with_rare_values_and_levels(spark):
+    rare = [f"double(id = {i}) AS once{i}" for i in range(6)]
+    table = spark.range(900).selectExpr("id", *rare, "string(least(id, 200)) AS c", "id + 0D AS x", "int(id > 449) AS y")
+    matrix = assemble(table, "id", "y", table.columns[1:-1], codes=Codes.fit(table, ["c"], ["id"]))
+    model = BoostedTrees(learning_rate=0.01, max_trees=6, max_leaves=None, max_depth=11, aside_share=0.0).fit(matrix)
+    leaves = [[node.leaf_value for node in tree if node.feature is None] for tree in model.trees]
+    assert len(leaves) == 6 and 0.05 < max(map(np.ptp, leaves)) <= 0.0801 and abs(leaves[0][0]) < 0.4
 
 
 def test_patience_counts_from_the_last_rise_and_ties_keep_more_trees():
@@ -193,8 +201,9 @@ def test_boosting_keeps_the_best_trees_whatever_the_layout_and_saves_them(plante
     values = np.stack(aside.features.map(lambda vector: vector.toArray()), axis=1)
     margins = np.cumsum([leaf_values(tree, values) + np.zeros(len(aside)) for tree in model.trees], axis=0)
     watched = [step["roc_auc"] for step in model.history]
-    assert [pairwise_auc(aside.label, m) for m in margins] == pytest.approx(watched[: len(margins)], abs=1e-3)
+    assert [pairwise_auc(aside.label, m) for m in margins] == pytest.approx(watched[: len(margins)])
     assert watched[len(model.trees) - 1] == max(watched) and len(watched) == np.argmax(watched) + 1 + 4
+    assert len(watched) <= model.n_grown <= len(watched) + learner.patience / 3
     assert max(sum(node.feature is None for node in tree) for tree in model.trees) <= 6
     assert learner.fit(labelled.repartition(3)).trees == model.trees
 
@@ -205,13 +214,14 @@ def test_boosting_keeps_the_best_trees_whatever_the_layout_and_saves_them(plante
 
 
 @pytest.mark.parametrize(
-    ("learner", "kind"), [(Logistic(), LogisticModel), (Forest(n_trees=3), ForestModel)], ids=["linear", "forest"]
+    ("learner", "kind"),
+    [(Logistic(), LogisticModel), (Forest(n_trees=3), ForestModel), (BoostedTrees(max_trees=2), BoostedModel)],
+    ids=["linear", "forest", "boosted"],
 )
 def test_saved_models_score_as_before(spark, complete, tmp_path, learner, kind):
     model = learner.fit(complete.where("label IS NOT NULL"))
-    with OutputFolder(spark, str(tmp_path)).publish("model") as edition:
-        model.save_to(edition, "m")
-    assert kind.load_from(edition, "m").transform(complete).collect() == model.transform(complete).collect()
+    model.save(str(tmp_path / "model"))
+    assert kind.load(str(tmp_path / "model")).transform(complete).collect() == model.transform(complete).collect()
 
 
 @pytest.mark.parametrize("learner", [Logistic(), Forest(), BoostedTrees()], ids=["linear", "forest", "boosted"])
@@ -259,9 +269,9 @@ def test_the_default_cross_validation_beats_chance_without_leaking(spark, large_
     assert len(found) == 15 and 2 < found.score.mean() / (found.n_positive / found.n_valid).mean() < 5
 
 
-@pytest.mark.parametrize(("job", "settings"), [(baselines.fit_forest, {}), (baselines.fit_boosted, {"max_trees": 60})])
-def test_models_of_the_application_form_generalise(spark, large_dir, job, settings):
-    found = result_of(job, spark, large_dir, **settings).toPandas()
+@pytest.mark.parametrize("job", [baselines.fit_forest, baselines.fit_boosted])
+def test_models_of_the_application_form_generalise(spark, large_dir, job):
+    found = result_of(job, spark, large_dir).toPandas()
     held_out = found[found.subset == "holdout"]
     assert found.target_prob.between(0, 1).all() and (found.target.isna() == (found.subset == "score")).all()
     assert pairwise_auc(held_out.target, held_out.target_prob) > 0.7
