@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.functions.fields import narrowest_type, parse_field, token_to_null
+from riskweave.functions.fields import narrowest_type, parse_field, split_fields, token_to_null
 from riskweave.functions.scalars import INFINITY, nan_to_null, quoted
+from riskweave.sources.quoted_lines import read_records
 
 EXPORT_SEPARATOR = ";"
 
@@ -61,17 +62,21 @@ def read_csv(
 
     Files whose headers differ are refused rather than read by position, and so is any record with too few or
     too many fields. The ``separator`` defaults to the comma or the semicolon, whichever the header has more of.
-    ``multi_line`` allows line feeds inside quotes, at the price of one task per file; by default it is on if
-    some line leaves a quote open. ``max_rows`` is for trial runs.
+    ``multi_line`` allows line feeds inside quotes, at the price of a stored copy; a large file is still read by
+    many tasks. By default it is on if some line leaves a quoted field open. ``max_rows`` is for trial runs.
     """
     lines = spark.read.text(path)
     if separator is None:
         unquoted = "".join(re.sub('"[^"]*"', "", row.value) for row in lines.where("value != ''").take(1))
         separator = max((",", EXPORT_SEPARATOR), key=unquoted.count)
     if multi_line is None:
-        multi_line = not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    reader = spark.read.options(**_DIALECT, sep=separator, encoding=encoding, multiLine=multi_line, mode="FAILFAST")
-    text = reader.csv(path, enforceSchema=False)
+        mark, inside = re.escape(separator), '"[^"]*+(?:""[^"]*+)*+'
+        multi_line = not lines.where(lines.value.rlike(f'^(?:(?:{inside}"|(?!")[^{mark}]*+){mark})*+{inside}$')).isEmpty()
+    if multi_line and '"\n'.encode(encoding) == b'"\n':
+        text = _read_multi_line(spark, path, separator, encoding)
+    else:
+        reader = spark.read.options(**_DIALECT, sep=separator, encoding=encoding, multiLine=multi_line, mode="FAILFAST")
+        text = reader.csv(path, enforceSchema=False)
     fields = [token_to_null(quoted(name)) for name in text.columns]
     cells = text.selectExpr(f"posexplode(array({', '.join(fields)})) AS (position, field)")
     types = dict(cells.groupBy("position").agg(F.expr(narrowest_type("field"))).collect())
@@ -82,3 +87,15 @@ def read_csv(
         )
     )
     return typed if max_rows is None else typed.limit(max_rows)
+
+
+def _read_multi_line(spark: SparkSession, path: str, separator: str, encoding: str) -> DataFrame:
+    """All fields as text."""
+    records = read_records(spark, path, encoding).withColumn("fields", F.expr(split_fields("record", separator)))
+    headers = records.where("is_header").select("fields").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"the files at {path} must have one and the same header")
+    names = headers[0].fields
+    refusal = f"raise_error('MALFORMED record, which should have {len(names)} fields: ' || record)"
+    checked = records.where("NOT is_header").selectExpr(f"IF(size(fields) = {len(names)}, fields, {refusal}) AS fields")
+    return checked.selectExpr(*(f"fields[{at}] AS {quoted(name or f'_c{at}')}" for at, name in enumerate(names)))

@@ -119,3 +119,43 @@ def test_a_record_with_the_wrong_number_of_fields_is_refused(spark, tmp_path, re
     (tmp_path / "in.csv").write_text(f"a,b\n1,2\n{record}\n6,7\n")
     with pytest.raises(Exception, match="MALFORMED"):
         read_csv(spark, str(tmp_path))
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    settings = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize(("encoding", "line_end"), [("utf-8", "\r\n"), ("iso-8859-1", "\n")])
+def test_many_tasks_read_one_file_with_quoted_line_feeds(spark, tmp_path, tiny_splits, encoding, line_end):
+    texts = [f"<{text}>" for text in troublesome_texts(2_000) if "\N{BYTE ORDER MARK}" not in text]
+    texts[700] = '9,"a field that looks like records"\n\n' * 400
+    rows = [(n, text, texts[-n]) for n, text in enumerate(texts)]
+    for name, part in (("one.csv", rows[:1_900]), ("two.csv", rows[1_900:])):
+        with open(tmp_path / name, "w", newline="", encoding=encoding.replace("utf-8", "utf-8-sig")) as file:
+            csv.writer(file, lineterminator=line_end).writerows([(), ("n", "the\nnote", "last"), *part, ()])
+    table = read_csv(spark, str(tmp_path), separator=",", encoding=encoding)
+    assert table.dtypes == [("n", "bigint"), ("the\nnote", "string"), ("last", "string")]
+    assert sorted(map(tuple, table.collect())) == rows
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+@pytest.mark.parametrize(
+    ("other", "complaint"),
+    [('a,b\n1,"open\n', "never closed"), ("b,a\n1,2\n", "same header"), ("a,b\n1,2,3\n", "MALFORMED")],
+)
+def test_faulty_files_with_quoted_line_feeds_are_refused(spark, tmp_path, other, complaint):
+    (tmp_path / "good.csv").write_text('a,b\n1,"two\nlines"\n')
+    (tmp_path / "other.csv").write_text(other)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_quote_inside_a_bare_field_opens_nothing(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n1,5" nail\n2,x\n')
+    assert read_csv(spark, str(tmp_path)).collect() == [(1, '5" nail'), (2, "x")]
