@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from riskweave.plans import (
     analysis,
     baselines,
+    categorical,
     dashboard,
     datasets,
     discovery,
@@ -28,6 +29,8 @@ from riskweave.plans import (
     serving,
     studies,
     training,
+    validation,
+    wide,
 )
 from riskweave.runtime import build_session
 from riskweave.sources.outputs import OutputFolder
@@ -41,12 +44,15 @@ _JOB_MODULES = (
     refresh,
     quality,
     normalization,
+    wide,
     analysis,
     evaluation,
     datasets,
     resampling,
     baselines,
+    categorical,
     training,
+    validation,
     studies,
     scoring,
     serving,
