@@ -1,13 +1,19 @@
 """Finding benchmark items in a corpus, also with other numbers, names and units, in built-in Spark functions only.
 
-Both sides become *templates*: lower-case tokens without punctuation, in which each number, name and unit is a
-typed *slot*. Equal template windows are found by a hash join. Windows with the same offset between item and
-document form an *alignment*, which counts if it fills the item's slots consistently. Windows that are mostly slots
-would match any table or list of names, so they count only once words elsewhere in their alignment anchor it.
+Items and documents are read twice: as their lower-case words, and as *templates*, in which each number, name and unit
+is a typed *slot*. Items that differ only in their slots' values form a *family*. A *form* is what is searched for: a
+family's template, or the words of some of its items.
+
+Equal windows of tokens are found by a hash join. Only a form's rarer windows, its *seeds*, pair it with a document;
+the others cover too little to be a leak alone, so a stem that many items share pairs nothing. Windows with the same
+offset between form and document make an *alignment*, along which a template is then compared token by token.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +21,8 @@ from riskweave.llm.columns import ROW_KEY, bind, carry, keyed_texts, or_empty, r
 from riskweave.operators.joins import join_lookup
 from riskweave.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English words that stand for a number.
@@ -29,55 +37,71 @@ _UNIT_NAMES = """millimeter centimeter meter kilometer millimetre centimetre met
 _UNIT_FORMS = "inch inches foot feet percent yen mm cm m km ft mi mg g kg oz lb lbs ml mph kph usd eur gbp".split()
 UNITS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_UNIT_FORMS]
 
+# English words that often start a sentence, and are no names for all their capital letter.
+FUNCTION_WORDS = """a after all an and are as at because before but by can did do does each every find for from given he
+    her his how i if in is it its let my no of on or our she since so some suppose that the their then there these they
+    this to was we were what when where which while who why will with you your""".split()
+
+_UNSPACED = r"\x{3040}-\x{9fff}"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_DIGITS = r"[0-9]+(?:[.,][0-9]+){0,8}"
 # A number, one character of a script written without spaces, or a run of other letters.
-_TOKEN = r"[0-9]+(?:[.,][0-9]+){0,8}|[\x{3040}-\x{9fff}]|[\p{L}\p{M}&&[^\x{3040}-\x{9fff}]]+"
+_WORD = rf"{_DIGITS}|[{_UNSPACED}]|{_LETTER}+"
+
+_NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_FIGURE = rf"{_DIGITS}(?:(?: [0-9]+)?/[0-9]+)?(?: (?i:hundred|thousand|million|billion|dozen)(?!{_LETTER}))?"
+_SPELLED = rf"{_NUMBER_WORD}(?:(?:[ -]|(?<=(?i:hundred|thousand)) and ){_NUMBER_WORD}){{1,8}}"
+_NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{'|'.join([*FUNCTION_WORDS, *NUMBER_WORDS])})(?!{_LETTER})){_LETTER}+"
+# The same, but a fraction, a compound number and a name of several words are one value each.
+_VALUE = rf"{_FIGURE}|(?=(?i:[otfsen][nwhoiel])){_SPELLED}|{_NAME_PART}(?:[ -]{_NAME_PART}){{0,3}}|{_WORD}"
+_SENTENCE_END = r"[.:!?]\s|[\n。！？]"
 
 
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, *, window: int = 8, min_matched: int = 13, min_item_tokens: int = 5
 ) -> DataFrame:
-    """One row per row key and leaked item of ``benchmark`` (``item_id``, ``text``).
+    """One row per row key and leaked family of the items of ``benchmark`` (``item_id``, ``text``).
 
-    An item has leaked if windows of ``window`` tokens cover ``min_matched`` of its tokens, or all of a shorter
-    item. Gives ``item_id``, ``matched_tokens`` and ``reworded``, which is true if some slots have new
-    values. Items of fewer than ``min_item_tokens`` tokens, such as null and empty ones, match nothing.
+    An item has leaked if runs of ``window`` tokens cover ``min_matched`` of its words, or all of a shorter item.
+    Gives the family's ``n_items`` that leaked, and the best match's ``item_id``, ``matched_tokens`` and ``reworded``,
+    which is true if some slots have new values. An item of fewer than ``min_item_tokens`` words has leaked if it is
+    a whole line or sentence. Items without any word match nothing, and their number is logged.
 
-    Slots are consistent if every value of the item is always replaced by the same value, and no two names or
-    units by one. Verbatim windows always count, whatever the case of their letters. Other windows of more than half
-    slots count if their alignment as a whole keeps half a window of the item's words.
+    Verbatim runs always count, whatever the case of their letters. The runs of a template's alignment count if they
+    keep half a window of literal words and fill the slots consistently: every value of the item is always replaced by
+    the same value, and no two names or units by one. A name is known by its mixed case, but along an alignment any word
+    may stand for one. Work grows with the documents plus the items, and with the pairs that share a seed.
     """
-    templates = _item_templates(benchmark, window, min_item_tokens)
-    items = _item_windows(templates, window)
-    widths = [row.width for row in items.select("width").distinct().collect()] or [window]
-    windows = _windows(_templates(keyed_texts(docs)).withColumn("width", F.explode(F.lit(widths))), window)
-    hits = join_lookup(windows.select(*ROW_KEY, "start", "hash", "found"), items.select("hash").distinct(), ["hash"])
-
-    filled = F.arrays_zip("kind", "expected", "found")
-    matches = hits.join(items, "hash").select(
-        *ROW_KEY,
-        "item",
-        "spelling",
-        (F.col("start") - F.col("item_start")).alias("offset"),
-        F.expr("sequence(item_start, item_start + width - 1) AS places"),
-        F.filter(filled, lambda token: token["kind"].isin(NUMBER, NAME, UNIT)).alias("slots"),
-    )
-    is_verbatim = F.forall("slots", lambda slot: slot["expected"] == slot["found"])
-    stands_alone = is_verbatim | (2 * F.size("slots") <= F.size("places"))
-    alignments = matches.groupBy(*ROW_KEY, "item", "spelling", "offset").agg(
-        _union(F.when(stands_alone, F.col("slots"))).alias("slots"),
-        _union(F.when(stands_alone, F.col("places"))).alias("places"),
-        _union(F.when(is_verbatim, F.col("places"))).alias("verbatim"),
+    items = materialize(_read_items(benchmark))
+    if n_wordless := items.where("size(words) = 0").count():
+        log.warning("%s benchmark items have no word and cannot be searched for", n_wordless)
+    readings = materialize(_readings(items, window, min_item_tokens))
+    forms = materialize(_forms(readings, min_matched))
+    index = materialize(_index(readings, forms, window))
+
+    texts = keyed_texts(docs)
+    windows = _document_windows(texts, forms.select("is_template", "is_short", "width").distinct().collect(), window)
+    hits = materialize(join_lookup(windows, index.select("hash").distinct(), ["hash"]).distinct())
+    seeded = hits.join(index.where("is_seed"), "hash")
+    pairs = seeded.select(*ROW_KEY, "form").distinct()
+    matches = seeded.unionByName(pairs.join(index.where("NOT is_seed"), "form").join(hits, [*ROW_KEY, "hash"]))
+    matches = materialize(matches.withColumn("offset", F.col("start") - F.col("form_start")))
+
+    verbatim = matches.where("NOT is_template").selectExpr(
+        *ROW_KEY, "form", "sequence(form_start, form_start + width - 1) AS places"
     )
-    counted = F.when(_is_consistent(F.col("slots")), F.col("places")).otherwise(F.col("verbatim"))
-    checked = materialize(alignments.withColumn("places", counted).drop("slots"))
-    extended = _extend(checked.where("size(places) < item.n_tokens"), keyed_texts(docs), templates)
-    covered = checked.unionByName(extended, allowMissingColumns=True)
-    coverage = covered.groupBy(*ROW_KEY, "item").agg(
-        F.size(_union("places")).alias("matched_tokens"), F.size(_union("verbatim")).alias("verbatim_tokens")
+    alignments = matches.where("is_template").select(*ROW_KEY, "form", "offset").distinct()
+    covered = verbatim.unionByName(_compare(alignments, texts, forms)).groupBy(*ROW_KEY, "form")
+    # All of a group's places lie in one form, whose length bounds them.
+    coverage = covered.agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"))
+    measured = join_lookup(coverage, forms.drop("kinds", "pattern"), ["form"])
+    leaks = measured.withColumn("matched", _n_words(F.col("places"))).where("matched >= needed")
+    families = leaks.groupBy(*ROW_KEY, "family").agg(
+        F.expr("greatest(sum(IF(is_template, n_items, 0)), sum(IF(is_template, 0, n_items))) AS n_items"),
+        F.expr("min(struct(-matched AS rank, is_template, item_id)) AS best"),
     )
-    needed = F.least(F.col("item.n_tokens"), F.lit(min_matched))
-    return coverage.where(F.col("matched_tokens") >= needed).select(
-        *ROW_KEY, "item.item_id", "matched_tokens", F.expr("verbatim_tokens < matched_tokens AS reworded")
+    return families.selectExpr(
+        *ROW_KEY, "best.item_id", "n_items", "-best.rank AS matched_tokens", "best.is_template AS reworded"
     )
 
 
@@ -89,7 +113,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     """
     longest = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), "item_id", "reworded"))
     leaks = benchmark_leaks(docs, benchmark, **settings).groupBy(ROW_KEY)
-    findings = leaks.agg(F.count("*").alias("n_items"), longest.alias("longest"))
+    findings = leaks.agg(F.sum("n_items").alias("n_items"), longest.alias("longest"))
     return restore(
         join_lookup(carry(docs, *row_key()), findings, ROW_KEY, "left"),
         docs,
@@ -107,95 +131,160 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     return restore(join_lookup(carry(docs, *row_key()), leaky, ROW_KEY, "left_anti"), docs)
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case ``words`` and their ``template``. A name is a word in mixed case."""
+def _words(text: Column | str) -> Column:
+    return tokens(F.lower(text), _WORD)
+
+
+def _values(text: Column | str) -> Column:
+    return F.transform(tokens(text, _VALUE), lambda value: F.lower(value))
 
-    def canonical(word: Column, lower: Column) -> Column:
+
+def _template(text: Column | str) -> Column:
+    def kind(value: Column) -> Column:
+        lower = F.lower(value)
+        first_word = F.substring_index(F.substring_index(lower, " ", 1), "-", 1)
         return (
-            F.when((word < ":") | lower.isin(NUMBER_WORDS), NUMBER)
+            F.when((value < ":") | first_word.isin(NUMBER_WORDS), NUMBER)
             .when(lower.isin(UNITS), UNIT)
-            .when((word != lower) & (word != F.upper(word)), NAME)
+            .when((value != lower) & (value != F.upper(value)) & ~lower.isin(FUNCTION_WORDS), NAME)
             .otherwise(lower)
         )
 
-    split = texts.withColumn("written", tokens("text", _TOKEN))
-    lowered = split.withColumn("words", F.transform("written", lambda word: F.lower(word)))
-    return lowered.withColumn("template", F.zip_with("written", "words", canonical)).drop("text", "written")
+    return F.transform(tokens(text, _VALUE), kind)
 
 
-def _windows(templates: DataFrame, max_width: int) -> DataFrame:
-    """Each window of ``width`` tokens, with its ``start``, ``kind`` of tokens and the words ``found``, per ``hash``.
+def _is_slot(kind: Column) -> Column:
+    return kind.startswith("<")
 
-    Every window is hashed by its words, which finds copies in any case of letters. One with slots is also hashed by
-    its template, unless it has nothing else: such a window is reached by extending an alignment.
-    """
 
-    def members(column: str) -> list[Column]:
-        return [F.expr(f"IF({i} < width, get({column}, start + {i - 1}), '')") for i in range(max_width)]
+def _n_literals(kinds: Column) -> Column:
+    return F.size(F.filter(kinds, lambda kind: ~_is_slot(kind)))
 
-    starts = templates.withColumn("start", F.expr("explode(sequence(1, greatest(size(words) - width + 1, 1)))"))
-    counted = starts.withColumn("n_slots", sum(kind.startswith("<").cast("int") for kind in members("template")))
-    by_template = F.when(F.expr("n_slots > 0 AND n_slots < width"), F.xxhash64("width", *members("template")))
-    hashed = counted.withColumn("hash", F.explode_outer(F.array(F.xxhash64("width", *members("words")), by_template)))
-    contents = {"kind": F.slice("template", "start", "width"), "found": F.slice("words", "start", "width")}
-    return hashed.where("hash IS NOT NULL").withColumns(contents)
 
+def _n_words(places: Column) -> Column:
+    """How many words of the item these places of a form stand for."""
+    return F.aggregate(places, F.lit(0), lambda total, place: total + F.element_at("sizes", place))
 
-def _item_templates(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """Items are indexed as written and in lower case, since names cannot be told in a copy of uniform case."""
+
+def _read_items(benchmark: DataFrame) -> DataFrame:
+    """``pattern`` gives equal values the same number, and ``sizes`` says how many words each value has."""
     distinct = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
-    spellings = F.posexplode(F.array("text", F.lower("text"))).alias("spelling", "text")
-    templates = _templates(distinct.select("item_id", F.xxhash64("text").alias("text_hash"), spellings))
-    sized = templates.withColumn("n_tokens", F.size("words")).where(F.col("n_tokens") >= max(min_tokens, 1))
-    return sized.select(
-        F.struct("item_id", "text_hash", "n_tokens").alias("item"),
-        F.least("n_tokens", F.lit(window)).alias("width"),
-        *("spelling", "words", "template"),
+    read = distinct.withColumns({"words": _words("text"), "values": _values("text"), "template": _template("text")})
+    pattern = bind(F.col("values"), lambda values: F.transform(values, lambda value: F.array_position(values, value)))
+    sizes = F.transform("values", lambda value: F.regexp_count(value, F.lit(_WORD)))
+    described = read.withColumns({"pattern": pattern, "sizes": sizes})
+    return described.withColumn("family", F.xxhash64("template", "pattern", "sizes")).drop("text")
+
+
+def _readings(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
+    """Each item as its words and, if it has slots and is long enough, as its template.
+
+    A template has a second of its ``spellings`` with the item's own names, which a copy in uniform case keeps as words.
+    """
+    verbatim = items.where("size(words) > 0").selectExpr(
+        *("item_id", "family", "false AS is_template", "words AS kinds", "array(words) AS spellings", "pattern"),
+        "array_repeat(1, size(words)) AS sizes",
+    )
+    named = f"zip_with(template, values, (kind, value) -> IF(kind = '{NAME}', value, kind))"
+    templates = items.where(f"template != words AND size(template) >= {min_tokens}").selectExpr(
+        "item_id", "family", "true", "template", f"array_distinct(array(template, {named}))", "pattern", "sizes"
     )
+    return verbatim.union(templates).selectExpr(
+        "*",
+        "xxhash64(family, is_template, kinds) AS form",
+        f"size(kinds) < {min_tokens} AS is_short",
+        f"IF(is_short, size(kinds), least(size(kinds), {window})) AS width",
+    )
+
+
+def _forms(readings: DataFrame, min_matched: int) -> DataFrame:
+    shared = readings.drop("item_id", "spellings").columns
+    forms = readings.groupBy(shared).agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    return forms.withColumn("needed", F.least(_n_words(F.expr("sequence(1, size(kinds))")), F.lit(min_matched)))
+
 
+def _with_windows(streams: DataFrame, max_width: int) -> DataFrame:
+    """A row for each window of ``width`` tokens of a ``stream``, with its ``start`` and ``hash``."""
+    members = (F.expr(f"IF({i} < width, get(stream, start + {i - 1}), '')") for i in range(max_width))
+    starts = streams.withColumn("start", F.expr("explode(sequence(1, greatest(size(stream) - width + 1, 1)))"))
+    return starts.withColumn("hash", F.xxhash64("is_template", "width", *members))
 
-def _item_windows(templates: DataFrame, window: int) -> DataFrame:
-    return materialize(
-        _windows(templates, window).select(
-            F.col("start").alias("item_start"),
-            F.col("found").alias("expected"),
-            *("item", "spelling", "width", "hash", "kind"),
+
+def _index(readings: DataFrame, forms: DataFrame, window: int) -> DataFrame:
+    """The windows of all forms. Those of nothing but slots would match any table, so only alignments reach them."""
+    windows = _with_windows(readings.withColumn("stream", F.explode("spellings")), window).select(
+        *("form", "is_template", "width", F.col("start").alias("form_start")),
+        F.expr("IF(is_short, xxhash64(stream), hash) AS hash"),
+        _n_literals(F.slice("kinds", "start", "width")).alias("n_literals"),
+    )
+    windows = materialize(windows.where("n_literals > 0").distinct())
+    shared = windows.groupBy("hash").agg(F.count("*").alias("n_sharing")).where("n_sharing > 1")
+    # A window with two literal words has indexed neighbours, so a longer run through it meets a seed.
+    common = join_lookup(windows.where("n_literals > 1"), shared, ["hash"]).groupBy("form")
+    commonest_first = F.expr("sort_array(collect_list(struct(-n_sharing, form_start))).form_start AS common")
+
+    def spare_if_harmless(spared: Column, start: Column) -> Column:
+        more = F.array_append(spared, start)
+        places = F.flatten(F.transform(more, lambda first: F.sequence(first, first + F.col("width") - 1)))
+        return F.when(_n_words(F.array_distinct(places)) < F.col("needed"), more).otherwise(spared)
+
+    spared = F.aggregate("common", F.array().cast("array<int>"), spare_if_harmless).alias("spared")
+    marked = windows.join(common.agg(commonest_first).join(forms, "form").select("form", spared), "form", "left")
+    return marked.withColumn("is_seed", F.expr("array_contains(spared, form_start) IS NOT TRUE")).drop("spared")
+
+
+def _document_windows(texts: DataFrame, wanted: Sequence[tuple[bool, bool, int]], window: int) -> DataFrame:
+    """The ``hash`` and ``start`` of all windows of the ``wanted`` kinds, given as (is_template, is_short, width)."""
+    kinds = sorted((is_template, width) for is_template, is_short, width in wanted if not is_short) or [(False, window)]
+    streams = (
+        F.struct(
+            F.lit(is_template).alias("is_template"),
+            F.lit([width for own, width in kinds if own == is_template]).alias("widths"),
+            (_template if is_template else _words)("text").alias("stream"),
         )
+        for is_template in dict(kinds)
     )
+    read = texts.select(*ROW_KEY, F.inline_outer(F.array(*streams))).withColumn("width", F.explode_outer("widths"))
+    windows = _with_windows(read, window).select(*ROW_KEY, "hash", "start")
+    if not any(is_short for _, is_short, _ in wanted):
+        return windows
+    parts = texts.withColumn("part", F.explode(F.array_union(F.split("text", "\n"), F.split("text", _SENTENCE_END))))
+    return windows.union(parts.select(*ROW_KEY, F.xxhash64(_words("part")), F.lit(1)))
 
 
-def _extend(alignments: DataFrame, texts: DataFrame, templates: DataFrame) -> DataFrame:
-    """Compare item and document token by token; give the ``places`` covered by each anchored, consistent alignment.
-
-    Only documents with an alignment are split into tokens again, and only once each.
-    """
+def _compare(alignments: DataFrame, texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """The ``places`` of its template that each alignment covers. Only its documents are read again, once each."""
 
     def opposite(column: str) -> Column:
-        inside = f"slice({column}, greatest(offset, 0) + 1, item.n_tokens + least(offset, 0))"
-        return F.expr(f"concat(array_repeat('', greatest(-offset, 0)), {inside})")
+        inside = f"slice({column}, greatest(offset, 0) + 1, n_places + least(offset, 0))"
+        return F.expr(f"concat(array_repeat('', greatest(-offset, 0)), {inside}) AS {column}")
 
     suspects = join_lookup(texts, alignments.select(ROW_KEY).distinct(), ROW_KEY).dropDuplicates(ROW_KEY)
-    placed = _templates(suspects).join(alignments.hint("merge"), ROW_KEY)
-    passages = placed.select(
-        *ROW_KEY, "item", "spelling", opposite("words").alias("found"), opposite("template").alias("found_kind")
-    )
-    items = templates.withColumnsRenamed({"words": "expected", "template": "kind"})
-    aligned = join_lookup(passages, items, ["item", "spelling"]).withColumn("place", F.expr("sequence(1, size(kind))"))
+    read = suspects.select(*ROW_KEY, _values("text").alias("found"), _template("text").alias("found_kind"))
+    sized = join_lookup(alignments, forms.select("form", F.size("kinds").alias("n_places")), ["form"])
+    passages = read.join(sized.hint("merge"), ROW_KEY).select(*ROW_KEY, "form", opposite("found"), opposite("found_kind"))
+    templates = forms.where("is_template").selectExpr("form", "width", "kinds AS kind", "pattern AS expected")
+    aligned = join_lookup(passages, templates, ["form"]).withColumn("place", F.expr("sequence(1, size(kind))"))
     paired = aligned.withColumn("pairs", F.arrays_zip("place", "kind", "expected", "found_kind", "found"))
 
     def places(pairs: Column) -> Column:
-        slots = F.filter(pairs, lambda pair: pair["kind"].isin(NUMBER, NAME, UNIT))
+        slots = F.filter(pairs, lambda pair: _is_slot(pair["kind"]))
         values = F.transform(slots, lambda slot: slot.dropFields("place", "found_kind"))
-        return F.when(_is_anchored(pairs) & bind(F.array_distinct(values), _is_consistent), pairs["place"])
+        is_anchored = 2 * _n_literals(pairs["kind"]) + 1 >= F.col("width")
+        return F.when(is_anchored & bind(F.array_distinct(values), _is_consistent), pairs["place"])
 
-    return paired.select(*ROW_KEY, "item", bind(_agreeing(F.col("pairs")), places).alias("places"))
+    # A copy may break off just before a name, so the word that follows it must not spoil the strict reading.
+    readings = F.array(*(bind(_agreeing(F.col("pairs"), any_name), places) for any_name in (False, True)))
+    return paired.select(*ROW_KEY, "form", F.explode(readings).alias("places"))
 
 
-def _agreeing(pairs: Column) -> Column:
+def _agreeing(pairs: Column, any_name: bool) -> Column:
     """The pairs of tokens in runs of ``width`` or more that have the same word or the same kind of slot."""
 
     def differs(pair: Column) -> Column:
-        return ~(pair["expected"].eqNullSafe(pair["found"]) | pair["kind"].eqNullSafe(pair["found_kind"]))
+        could_be_name = (pair["kind"] == NAME) & (pair["found"] != "") & (pair["found_kind"] != NUMBER)
+        agrees = pair["kind"].isin(pair["found"], pair["found_kind"]) | could_be_name & F.lit(any_name)
+        return ~agrees.eqNullSafe(True)
 
     def between(after: Column, before: Column) -> Column:
         return F.when(before - after > F.col("width"), F.slice(pairs, after + 1, before - after - 1))
@@ -205,21 +294,6 @@ def _agreeing(pairs: Column) -> Column:
     return F.flatten(F.array_compact(runs))
 
 
-def _is_anchored(pairs: Column) -> Column:
-    """Whether half a window of words is kept: literal ones, of which it takes one, and unchanged names and units.
-
-    The latter include words such as "If", which pass for names at the start of a sentence.
-    """
-    n_literal = F.size(F.filter(pairs, lambda pair: ~pair["kind"].isin(NUMBER, NAME, UNIT)))
-    unchanged = F.filter(pairs, lambda pair: pair["kind"].isin(NAME, UNIT) & (pair["expected"] == pair["found"]))
-    return (n_literal > 0) & (2 * (n_literal + F.size(F.array_distinct(unchanged["found"]))) >= F.col("width"))
-
-
-def _union(arrays: Column | str) -> Column:
-    """The distinct elements of a group's arrays. All describe one item, whose length bounds them."""
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-
 def _is_consistent(slots: Column) -> Column:
     labels = F.filter(slots, lambda slot: slot["kind"] != NUMBER)
     one_replacement_each = F.size(F.array_distinct(slots["expected"])) == F.size(slots)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from riskweave.llm import queries
+import random
+from itertools import groupby
+
+from pyspark.sql import functions as F
+
+from riskweave.llm import decontamination, queries
 from riskweave.llm.decontamination import drop_contaminated, flag_contaminated
 from riskweave.operators import joins
 from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose, unordered
@@ -76,6 +81,11 @@ def test_items_dense_in_slots_are_found_with_new_values_but_bare_series_are_not(
     ]
     matched_tokens = {
         walk.format("Raj", 7, 4): 13,
+        walk.format("Tom", "twenty-five", "1/2"): 13,
+        walk.format("Mary Ann Lee", "two hundred and six", "3 1/4"): 13,
+        walk.format("RAJ", 7, 4): 13,
+        walk.format("raj", "2 million", 4): 13,
+        f"Quiz: {race.format('Raj', 7, 30, 'Lee', 8, 50, 'Raj').removeprefix('If ')}": 18,
         f"{prose(1, 200)} {walk.format('Raj', 7, 4)} {prose(2, 200)}": 13,
         "Tell me, if Raj walks 7 miles in 4 hours, how far does he walk?": 13,
         race.format("Raj", 7, 30, "Lee", 8, 50, "Raj"): 19,
@@ -93,6 +103,93 @@ def test_items_dense_in_slots_are_found_with_new_values_but_bare_series_are_not(
     assert all(row.contaminated == row.reworded == (row.matched_tokens > 0) for row in found)
 
 
+def test_short_items_leak_as_whole_lines_or_sentences_and_wordless_ones_are_reported(spark, caplog):
+    items = [(1, "Who wrote Silas Marner?"), (2, "Really? Why?"), (3, "?!"), (4, None)]
+    leaked = {
+        "Who wrote Silas Marner?": 1,
+        f"{prose(1, 50)}. Quiz: who wrote SILAS MARNER? Nobody knew.": 1,
+        "first line\n  really, why \nlast line": 2,
+        "I wonder who wrote Silas Marner and why.": None,
+    }
+    docs = corpus(spark, list(enumerate(leaked))).withColumns({"item_id": F.lit("x"), "contaminated": F.lit("x")})
+    assert {row.text: row.item_id for row in flag_contaminated(docs, benchmark(spark, items)).collect()} == leaked
+    assert "2 benchmark items have no word" in caplog.text
+
+
+def test_shared_stems_and_templates_do_not_pair_every_document_with_every_item(spark, monkeypatch):
+    stem, problem = "which of the following is the best answer", "so {0} has {1} hens and sells {2} of them to {0} again now"
+    materialize, largest = decontamination.materialize, {}
+    for n in (50, 200):
+
+        def counting(df, n=n):
+            stored = materialize(df)
+            largest[n] = max(largest.get(n, 0), stored.count() if "doc" in stored.columns else 0)
+            return stored
+
+        monkeypatch.setattr(decontamination, "materialize", counting)
+        items = [f"{stem} {letters(i, 12)}" for i in range(n)] + [problem.format("Tom", i, 999) for i in range(n)]
+        texts = [f"{stem} {letters(-i - 1000, 30)}" for i in range(2 * n)]
+        leaks = [items[3], f"{stem}, then {' '.join(items[4].split()[-8:])}"]
+        leaks += [problem.format("Raj", 1000 + i, 5) for i in range(n)]
+        found = flag_contaminated(corpus(spark, list(enumerate(texts + leaks))), benchmark(spark, enumerate(items)))
+        assert {row.text: row.n_items for row in found.where("contaminated").collect()} == dict(zip(leaks, [1, 1, *[n] * n]))
+    assert largest[200] <= 4 * largest[50]
+
+
+def letters(seed: int, n_words: int) -> str:
+    return prose(seed, n_words).translate(str.maketrans("0123456789", "bcdfghjklm"))
+
+
+SLOTS = {"<name>": ["Ada", "Bo", "Cy", "Di"], "<number>": ["3", "14", "nine", "2.5"], "<unit>": ["km", "days", "kg"]}
+KINDS = {value: kind for kind, values in SLOTS.items() for value in values}
+
+
+def matched_words(item: list[str], doc: list[str]) -> int:
+    """The most words of the item that one reading covers, from all offsets."""
+
+    def covered(agrees, counts) -> set[int]:
+        places = set()
+        for offset in range(-len(item), len(doc)):
+            pairs = [(at, word, doc[at + offset]) for at, word in enumerate(item) if 0 <= at + offset < len(doc)]
+            runs = [list(run) for same, run in groupby(pairs, lambda pair: agrees(*pair[1:])) if same]
+            kept = [pair for run in runs if len(run) >= min(8, len(item)) for pair in run]
+            places |= {at for at, _, _ in kept if counts(kept)}
+        return places
+
+    def is_sound(kept) -> bool:
+        slots = {pair[1:] for pair in kept if pair[1] in KINDS}
+        labels = [found for word, found in slots if KINDS[word] != "<number>"]
+        is_anchored = sum(word not in KINDS for _, word, _ in kept) >= min(8, len(item)) // 2
+        return is_anchored and len(dict(slots)) == len(slots) and len(set(labels)) == len(labels)
+
+    verbatim = covered(str.__eq__, bool)
+    return max(len(verbatim), len(covered(lambda *words: len({KINDS.get(w, w) for w in words}) == 1, is_sound)))
+
+
+def test_random_copies_are_judged_as_by_brute_force(spark):
+    generator = random.Random(0)
+
+    def sentence(n_words: int) -> list[str]:
+        return [generator.choice([*KINDS]) if generator.random() < 0.3 else letters(generator.random(), 1) for _ in range(n_words)]
+
+    def copy(item: list[str]) -> list[str]:
+        swaps = {old: new for values in SLOTS.values() for old, new in zip(values, generator.sample(values, len(values)))}
+        words = [generator.choice([swaps] * 3 + [{}]).get(w, w) if generator.random() < 0.1 else swaps.get(w, w) for w in item]
+        words = generator.choice([words, words, item])[generator.choice([0, 0, 2]) : generator.choice([None, None, -3])]
+        # A number breaks the copy, as it cannot pass for a name.
+        cut = generator.randrange(2 * len(words))
+        return words[:cut] + ["14"] + words[cut:]
+
+    stem = sentence(9)
+    items = [generator.choice([stem, []]) + sentence(generator.randint(7, 18)) for _ in range(25)]
+    docs = [copy(generator.choice(items)) for _ in range(150)]
+    texts = [list(enumerate(", ".join(words) for words in side)) for side in (docs, items)]
+    found = flag_contaminated(corpus(spark, texts[0]), benchmark(spark, texts[1])).orderBy("doc_id").collect()
+    leaks = [[n for item in items if (n := matched_words(item, doc)) >= min(13, len(item))] for doc in docs]
+    assert [(row.n_items, row.matched_tokens) for row in found] == [(len(own), max(own, default=0)) for own in leaks]
+    assert 30 < sum(map(bool, leaks)) < 120
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(corpus(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(corpus(spark, [(1, ORIGINAL)]), benchmark(spark, [])).count() == 1
