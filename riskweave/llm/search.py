@@ -7,7 +7,7 @@ the bar is provably not in the top k; all others are scored exactly from their t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -104,8 +104,8 @@ class SignatureIndex:
         spark = queries.sparkSession
         hits = [local_frame(spark, [], f"{_SCORE_SCHEMA}, rank int")]
         for (block_no,) in sorted(entries.select("block").distinct().collect()):
-            block = _Block(entries.where(F.col("block") == block_no).toArrow(), scoring)
-            hits.append(self._search_block(spark.sparkContext.broadcast(block), k))
+            block = spark.sparkContext.broadcast(entries.where(F.col("block") == block_no).toArrow())
+            hits.append(self._search_block(partial(_Block, block, scoring), k))
         ranked = union_by_name(hits).join(items, "query")
         return ranked.select("item.item_id", "rank", F.nullif("doc", F.lit(LAST_ID)).alias("doc_id"), "score")
 
@@ -125,19 +125,19 @@ class SignatureIndex:
         weighted = join_salted(asked, weights, "term", "n_askers").where("weight > 0").join(items, "item")
         return items, stored(weighted.selectExpr("block", "query", "term", "repeats * weight AS weight"))
 
-    def _search_block(self, block: Broadcast[_Block], k: int) -> DataFrame:
-        bounds = self.shards.drop("terms").mapInArrow(lambda rows: block.value.likeliest(rows, 2 * k), _SCORE_SCHEMA)
+    def _search_block(self, block: Callable[[], _Block], k: int) -> DataFrame:
+        bounds = self.shards.drop("terms").mapInArrow(lambda rows: block().likeliest(rows, 2 * k), _SCORE_SCHEMA)
         seeds = _top(bounds, 2 * k).groupBy(ROW_KEY).agg(F.collect_set("query").alias("queries"))
         kth_best = dict(self._rescore(seeds, block, k).where(f"rank = {k}").select("query", "score").collect())
-        bars = np.array([kth_best.get(query, 1) for query in block.value.queries.tolist()])
+        bars = np.array([kth_best.get(query, 1) for query in block().queries.tolist()])
         contenders = self.shards.drop("terms").mapInArrow(
-            lambda rows: block.value.contenders(rows, bars), "doc bigint, text_hash bigint, queries array<bigint>"
+            lambda rows: block().contenders(rows, bars), "doc bigint, text_hash bigint, queries array<bigint>"
         )
         return stored(self._rescore(contenders.dropDuplicates(ROW_KEY), block, k))
 
-    def _rescore(self, candidates: DataFrame, block: Broadcast[_Block], k: int) -> DataFrame:
+    def _rescore(self, candidates: DataFrame, block: Callable[[], _Block], k: int) -> DataFrame:
         texts = join_lookup(self.texts, candidates, ROW_KEY)
-        return _top(texts.mapInArrow(lambda rows: block.value.exact_scores(rows), _SCORE_SCHEMA), k)
+        return _top(texts.mapInArrow(lambda rows: block().exact_scores(rows), _SCORE_SCHEMA), k)
 
 
 def _top(scores: DataFrame, k: int) -> DataFrame:
@@ -176,8 +176,8 @@ def _one_list(values: pa.Array) -> pa.Array:
 class _Block:
     """The weighted terms of some queries. Entries ``starts[i]`` to ``starts[i + 1]`` are those of ``queries[i]``."""
 
-    def __init__(self, entries: pa.Table, scoring: Bm25):
-        entries, self.scoring = entries.sort_by("query"), scoring
+    def __init__(self, entries: Broadcast[pa.Table], scoring: Bm25):
+        entries, self.scoring = entries.value.sort_by("query"), scoring
         coded = entries["term"].combine_chunks().dictionary_encode()
         self.terms, self.codes, self.weights = coded.dictionary, coded.indices.to_numpy(), entries["weight"].to_numpy()
         self.queries, self.owners = np.unique(entries["query"].to_numpy(), return_inverse=True)
