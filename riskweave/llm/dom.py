@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,8 +34,9 @@ CUES = {
         recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser
         toolbar topbar trending widget""",
 }
-_CUE_BITS = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
-_CUE_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+_CUE_KINDS = {word: kind for kind, words in enumerate(CUES.values()) for word in words.split()}
+_ROLE_ATTRIBUTES = ("role", "itemprop", "aria-label")
+_TOKEN_BUCKETS = 24
 _ATTRIBUTE_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -54,7 +57,7 @@ class Forest:
             _TreeBuilder(nodes, self.texts).read(html)
         tags, *numbers = zip(*nodes, strict=True)
         self.tags = np.array(tags, "U8")
-        self.parents, self.ends, self.cues, self.n_chars, self.n_link_chars, self.n_marks = np.array(numbers)
+        self.parents, self.ends, self.n_chars, self.n_link_chars, self.n_marks, *self._markup = np.array(numbers)
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and its descendants."""
@@ -65,20 +68,34 @@ class Forest:
         """The sum over each node and its ancestors."""
         return np.cumsum(values - np.bincount(self.ends, values)[:-1])
 
+    def nearest(self, is_marked: np.ndarray) -> np.ndarray:
+        """The lowest marked one among each node and its ancestors, or else its root."""
+        found = np.where(is_marked, np.arange(len(is_marked)), self.parents)
+        while (found != (further := found[found])).any():
+            found = further
+        return found
+
     def features(self) -> np.ndarray:
-        """One row per node: what it is, how dense its subtree is, its siblings, and the cues around it."""
+        """One row per node: what it is, how dense its subtree is, its siblings, and the markup around it."""
         nodes, parents = np.arange(len(self.tags)), self.parents
         roots = np.repeat(self.roots, np.diff([*self.roots, len(nodes)]))
-        is_text, is_paragraph = self.tags == TEXT, self.tags == "p"
-        cues = {name: self.cues >> bit & 1 > 0 for bit, name in enumerate(CUES)}
+        is_text, is_paragraph, is_section = self.tags == TEXT, self.tags == "p", self.tags == "section"
         chars, n_texts = self.below(self.n_chars), self.below(is_text)
         page_share, link_density = _share(chars, chars[roots]), _share(self.below(self.n_link_chars), chars)
         n_children = np.bincount(parents, minlength=len(nodes))
         paragraph_share = _share(np.bincount(parents, is_paragraph, len(nodes)), n_children)
+        packed_cues, hashed_tokens, looks = self._markup
+        _, kin, n_alike = np.unique(parents << 32 | looks, return_inverse=True, return_counts=True)
+
+        # The strength of each kind of cue in the tag, the class and the id.
+        strengths = (packed_cues >> 2 * np.arange(3 * len(CUES))[:, None] & 3).reshape(3, len(CUES), -1)
+        by_kind = dict(zip(CUES, strengths.transpose(1, 0, 2), strict=True))
+        cues = {kind: strength.any(axis=0) for kind, strength in by_kind.items()}
+        against = np.maximum(by_kind["furniture"], by_kind["comments"]).max(axis=0)
 
         # A cue on an element that wraps the title or the main element describes the layout rather than its content.
         wraps = self.below(np.isin(self.tags, ["h1", "main", "body"])) > 0
-        is_aside = cues["furniture"] | cues["comments"]
+        is_aside = (against > 1) | (against > 0) & ~cues["content"] & ~is_section
         in_aside = self.above(is_aside & ~wraps) > 0
         unlinked = (self.n_chars - self.n_link_chars) * ~in_aside
         prose = unlinked * (self.above(np.isin(self.tags, list(_HEADINGS)) | cues["header"]) == 0)
@@ -89,17 +106,29 @@ class Forest:
         titled = (self.below(unlinked * self.above(self.tags == "h1")) > 0) & (prose_below > 0)
         bulk = (2 * prose_below > prose_below[roots]) & (n_texts > 1)
         regions = marked, titled & (self.below(titled) == 1), bulk & (self.below(bulk) == 1)
-        return np.column_stack(
-            [
-                *(is_text, is_paragraph[parents], self.above(self.tags == "h1"), self.above(np.ones(len(nodes)))),
-                *(chars, n_texts, _share(chars, self.ends - nodes), _share(self.below(self.n_marks), chars)),
-                *(figure[at] for figure in (page_share, link_density) for at in (nodes, parents, parents[parents])),
-                *(n_children[parents], _share(chars, chars[parents]), paragraph_share[parents[parents]]),
-                *(_share(nodes - roots, self.ends[roots] - roots), _share(prose_below, prose_below[roots])),
-                *(in_aside, prose_below[roots] > 0, *(self.above(cue) for cue in cues.values())),
-                *(self._relation(region, roots) for region in regions),
-            ]
+        # Nodes share the fate of their box: the nearest element with a cue against it, or the nearest named one.
+        suspect, named = self.nearest((against > 0) & ~wraps), self.nearest(hashed_tokens > 0)
+        has_heading = np.bincount(parents, np.isin(self.tags, list(_HEADINGS)), len(nodes)) > 0
+        own_text_share = _share(np.bincount(parents, self.n_chars, len(nodes)), chars)
+        of_boxes = (
+            *(is_section, self.tags == "div", has_heading, paragraph_share, own_text_share, link_density, chars),
+            *(n_texts, n_alike[kin], paragraph_share[parents], cues["content"], against),
         )
+        in_article = self.above((self.tags == "article") & ~in_aside) > 0
+        columns = [
+            *(is_text, is_paragraph | is_paragraph[parents], self.above(self.tags == "h1")),
+            *(self.above(np.ones(len(nodes))), chars, n_texts, _share(chars, self.ends - nodes)),
+            *(figure[at] for figure in (page_share, link_density) for at in (nodes, parents, parents[parents])),
+            *(n_children[parents], _share(chars, chars[parents]), paragraph_share[parents[parents]]),
+            *(_share(nodes - roots, self.ends[roots] - roots), _share(prose_below, prose_below[roots])),
+            *(_share(self.below(self.n_marks), chars), in_aside, in_article, prose_below[roots] > 0),
+            *(self.above(cue) for cue in cues.values()),
+            *(self._relation(region, roots) for region in regions),
+            *(figure[box] for box in (suspect, named) for figure in of_boxes),
+            *(strength[suspect] for kind in ("furniture", "comments") for strength in by_kind[kind]),
+            *(hashed_tokens[named] >> np.arange(2 * _TOKEN_BUCKETS)[:, None] & 1),
+        ]
+        return np.array(columns, np.float32).T
 
     def _relation(self, region: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """3 within a region, 2 around one, 1 on a page that has none, and 0 beside one."""
@@ -111,8 +140,27 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+@lru_cache(maxsize=2**12)
+def _markup(tag: str, roles: str, classes: str, identifier: str) -> tuple[int, int, int]:
+    """An element's packed cue strengths, a bit per hashed token of its class and id, and a hash of its look.
+
+    A cue has strength 3 in a name that consists of cue words, such as "share-widget", and 1 in any other, such as
+    "market-share".
+    """
+    cues = hashed = 0
+    for source, names in enumerate((f"{tag} {roles}", classes, identifier)):
+        for name in names.split():
+            words = [word.lower() for word in _ATTRIBUTE_TOKEN.findall(name)]
+            kinds = [_CUE_KINDS[word] for word in words if word in _CUE_KINDS]
+            for kind in kinds:
+                cues |= (3 if len(kinds) == len(words) else 1) << 2 * (source * len(CUES) + kind)
+            for word in words if source else ():
+                hashed |= 1 << (source - 1) * _TOKEN_BUCKETS + zlib.crc32(word.encode()) % _TOKEN_BUCKETS
+    return cues, hashed, zlib.crc32(f"{tag} {classes}".encode(errors="replace"))
+
+
 class _TreeBuilder(HTMLParser):
-    """Appends one page's nodes as ``[tag, parent, end, cues, characters, link characters, punctuation marks]``."""
+    """Appends one page's nodes as ``[tag, parent, end, characters, link characters, punctuation marks, *markup]``."""
 
     def __init__(self, nodes: list[list], texts: dict[int, str]):
         super().__init__()
@@ -120,7 +168,7 @@ class _TreeBuilder(HTMLParser):
         self._open, self._n_open = [len(nodes)], Counter()
         self._run, self._link_chars, self._link_depth = [], 0, 0
         self._hidden_depth, self._hidden_inline = 0, []
-        nodes.append(["#page", len(nodes), 0, 0, 0, 0, 0])
+        nodes.append(["#page", len(nodes), 0, 0, 0, 0, 0, 0, 0])
 
     def read(self, html: str) -> None:
         # The parser raises on marked sections and endless numbers; browsers see a comment and an unknown character.
@@ -166,12 +214,10 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += len(data) if self._link_depth else 0
 
     def _push(self, tag: str, attributes: dict[str, str | None], is_hidden: bool) -> None:
-        cues = 0
-        if tag not in _HEADINGS and tag not in ("html", "head", "body"):
-            named = " ".join(attributes.get(name) or "" for name in _CUE_ATTRIBUTES) if attributes else ""
-            for token in (tag, *_ATTRIBUTE_TOKEN.findall(named)):
-                cues |= _CUE_BITS.get(token.lower(), 0)
-        self._nodes.append([tag, self._open[-1], 0, cues, 0, 0, 0])
+        telling = {} if tag in _HEADINGS or tag in ("html", "head", "body") else attributes
+        roles = " ".join((telling.get(name) or "").replace(" ", "-") for name in _ROLE_ATTRIBUTES) if telling else ""
+        markup = _markup("" if tag in ("head", "body") else tag, roles, telling.get("class") or "", telling.get("id") or "")
+        self._nodes.append([tag, self._open[-1], 0, 0, 0, 0, *markup])
         self._open.append(len(self._nodes) - 1)
         self._n_open[tag] += 1
         if is_hidden and not self._hidden_depth:
@@ -194,5 +240,5 @@ class _TreeBuilder(HTMLParser):
         if text.strip():
             self._texts[len(self._nodes)] = text
             counts = len(text), min(self._link_chars, len(text)), text.count(".") + text.count(",")
-            self._nodes.append([TEXT, self._open[-1], len(self._nodes) + 1, 0, *counts])
+            self._nodes.append([TEXT, self._open[-1], len(self._nodes) + 1, *counts, 0, 0, 0])
         self._run, self._link_chars, self._hidden_inline = [], 0, []

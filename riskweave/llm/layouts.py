@@ -1,7 +1,8 @@
 """Labelled pages to learn extraction from where nobody has labelled any.
 
 Each page puts an article among the usual furniture, marked up with semantic tags, with telling class names, or
-with nothing at all. The features never look at words, so the words are random.
+with nothing at all. Names also mislead, as when a section is called after its heading, or mean nothing. The features
+never look at the words of the text, so those are random.
 """
 
 from __future__ import annotations
@@ -37,21 +38,46 @@ class _Layout(random.Random):
         title = f"<h1>{self.content(self.words(12))}</h1>"
         title = self.choice([title, title, title, self.box("header", "header", title), title.replace("h1>", "h2>"), ""])
         length = self.choice([4, 40, 80, 160])
-        blocks = [f"<p>{self.content(self.prose(length))}</p>"]
-        most_blocks = self.choices([1, 6, 20, 200], [10, 20, 9, 1])[0]
+        self.paragraph_tag = self.choices(["p", f"p {self.unknown_name()}", f"div {self.unknown_name()}"], [16, 3, 1])[0]
+        blocks = [self.article_paragraph(length)]
+        most_blocks = self.choices([1, 6, 20, 200], [10, 20, 6, 0.5])[0]
         blocks += [self.article_block(length) for _ in range(self.randint(0, most_blocks))]
-        if self.style != "bare":
-            for inset in self.sample([self.notice, self.menu, self.teasers, self.form], self.choice([0, 0, 1, 2])):
-                blocks.insert(self.randint(0, len(blocks)), inset())
-            blocks.append(self.maybe(0.15, self.comments()))
-        return self.box("article", "content", title + self.wrapper("".join(blocks), 0.4))
+        blocks += [self.section(length) for _ in range(self.choice([0, 0, 0, 1, 2, 3]))]
+        insets = [self.unnamed_advert] * 2 + [self.notice, self.menu, self.teasers, self.form] * (self.style != "bare")
+        for inset in self.sample(insets, self.choice([0, 0, 1, 2])):
+            blocks.insert(self.randint(0, len(blocks)), inset())
+        blocks.append(self.maybe(0.15 * (self.style != "bare"), self.comments()))
+        article = self.box("article", "content", title + self.wrapper("".join(blocks), 0.4))
+        topics = f'class="post {self.choice(["category", "tag", "topic"])}-{self.misleading_word()}"'
+        return re.sub(r"^(<\w+)[^>]*", rf"\1 {topics}", article) if self.random() < 0.2 else article
+
+    def article_paragraph(self, length: int) -> str:
+        return f"<{self.paragraph_tag}>{self.content(self.prose(length))}</{self.paragraph_tag.split()[0]}>"
 
     def article_block(self, length: int) -> str:
-        kind = self.choices(["p", "h2", "blockquote", "pre", "div", "ul", "tr"], [28, 3, 1, 1, 2, 2, 1])[0]
+        kind = self.choices(["p", "link", "h2", "blockquote", "pre", "div", "ul", "tr"], [28, 3, 3, 1, 1, 2, 2, 1])[0]
+        if kind == "p":
+            return self.article_paragraph(length)
+        if kind == "link":
+            return f"<p>{self.content(self.link(14))}</p>"
         if item := {"ul": "li", "tr": "td"}.get(kind):
             items = "".join(f"<{item}>{self.content(self.prose(12))}</{item}>" for _ in range(self.randint(2, 5)))
-            return f"<ul>{items}</ul>" if kind == "ul" else f"<table><tr>{items}</tr></table>"
-        return f"<{kind}>{self.content(self.words(8) if kind == 'h2' else self.prose(length))}</{kind}>"
+            block = f"<ul>{items}</ul>" if kind == "ul" else f"<table><tr>{items}</tr></table>"
+        else:
+            block = f"<{kind}>{self.content(self.words(8) if kind == 'h2' else self.prose(length))}</{kind}>"
+        is_framed = kind in ("blockquote", "pre", "tr") and self.random() < 0.5
+        return f"<div {self.unknown_name()}>{block}</div>" if is_framed else block
+
+    def section(self, length: int) -> str:
+        words = [*self.words(2).split(), self.misleading_word() if self.random() < 0.7 else self.words(1)]
+        tag, level = self.choice(["section", "section", "div"]), self.choice(["h2", "h2", "h3"])
+        heading = self.maybe(0.8 if tag == "section" else 1, f"<{level}>{self.content(self.words(4))}</{level}>")
+        blocks = self.article_paragraph(length) + "".join(self.article_block(length) for _ in range(self.randint(0, 2)))
+        return f'<{tag} id="{"-".join(self.sample(words, len(words)))}">{heading}{blocks}</{tag}>'
+
+    def unnamed_advert(self) -> str:
+        pitch = self.choice([self.prose(22), self.prose(22), self.link(10), f"<p>{self.prose(12)} {self.link(3)}</p>"])
+        return f"<div {self.unknown_name()}>{self.choice([pitch, pitch, self.paragraph(12)])}</div>"
 
     def site_header(self) -> str:
         name = self.choice([self.link(3), f"<h1>{self.link(3)}</h1>", f"<h1>{self.words(3)}</h1>", self.words(3)])
@@ -71,8 +97,9 @@ class _Layout(random.Random):
 
     def sidebar(self) -> str:
         about = self.box("article", "content", self.paragraph(40)) if self.random() < 0.3 else self.paragraph(90)
+        about = self.maybe(0.6, f"<h3>{self.words(3)}</h3>") + about
         parts = self.sample([self.teasers(), self.menu(), self.notice(), about], self.randint(1, 3))
-        return self.box("aside", "furniture", "".join(parts))
+        return self.box("aside", "furniture", self.choice(["".join(parts), "".join(parts), about]))
 
     def comments(self) -> str:
         def comment() -> str:
@@ -93,14 +120,25 @@ class _Layout(random.Random):
 
     def box(self, tag: str, cue: str, inner: str) -> str:
         if self.style == "semantic" and tag != "div":
-            return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{"x1" if self.style == "bare" else self.choice(CUES[cue].split())}">{inner}</div>'
+            return f"<{tag} {self.maybe(0.2, self.unknown_name())}>{inner}</{tag}>"
+        if self.style == "bare":
+            return f"<div {self.maybe(0.6, self.unknown_name())}>{inner}</div>"
+        word, other = self.choice(CUES[cue].split()), self.words(1)
+        name = self.choices([word, f"{word}-{other}", f"{other}-{word}", f"{other} {word}"], [6, 2, 1, 1])[0]
+        tag = "section" if name == word and self.random() < 0.2 else "div"
+        return f'<{tag} {self.choice(["class", "class", "id"])}="{name}">{inner}</{tag}>'
+
+    def unknown_name(self) -> str:
+        return f'{self.choice(["class", "class", "class", "id"])}="{self.words(2).replace(" ", "-")}"'
+
+    def misleading_word(self) -> str:
+        return self.choice(f"{CUES['furniture']} {CUES['comments']}".split())
 
     def wrapper(self, inner: str, cued_share: float) -> str:
         if self.random() < cued_share:
             return self.box("main", "content", inner)
         misleading = "<h1>" + _ARTICLE_MARK in inner and self.random() < 0.3
-        return self.choice([inner, f'<div class="{"has-sidebar" if misleading else "row"}">{inner}</div>'])
+        return self.choice([inner, f"<div {'class="has-sidebar"' if misleading else self.unknown_name()}>{inner}</div>"])
 
     def maybe(self, share: float, html: str) -> str:
         return html if self.random() < share else ""

@@ -80,7 +80,7 @@ def fit_extractor(
 
     pages = labelled.select(or_empty("html").alias("html"), or_empty("text").alias("text"))
     sample = pages.orderBy(F.xxhash64(F.lit(seed), "html", "text")).limit(max_pages)
-    nodes = materialize(sample.mapInArrow(node_rows, "label double, features array<double>"))
+    nodes = materialize(sample.mapInArrow(node_rows, "label double, features array<float>"))
     if not (n_nodes := nodes.count()):
         raise ValueError("there is no labelled page with any text")
     nodes = nodes.repartition(math.ceil(n_nodes / _NODES_PER_TASK)).withColumn("features", array_to_vector("features"))

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from riskweave.llm import queries
 from riskweave.llm.dom import Forest
 from riskweave.llm.layouts import labelled_layout
 from riskweave.llm.main_text import decode, default_extractor, fit_extractor, with_main_text
@@ -45,6 +46,45 @@ def test_hand_written_pages_give_their_article(extractor, page):
     assert extractor.extract([f"<html><body>{page}</body></html>"]) == [f"Flood\n{FIRST}\nNo.\n{SECOND}"]
 
 
+OPENING, CLOSING = f"<h1>Flood</h1><p>{FIRST}</p>", f"<p>{SECOND}</p>"
+MISLEADING = {
+    "section id": f"<article>{OPENING}<section id='related-work'><h2>Then</h2>{CLOSING}</section></article>",
+    "longer id": f"<article>{OPENING}<section id='search-and-rescue'><h2>Then</h2>{CLOSING}</section></article>",
+    "division id": f"<main>{OPENING}<div id='social-impact'><h2>Then</h2>{CLOSING}</div></main>",
+    "topic class": f"<article class='post category-legal'><h2>Flood</h2><p>{FIRST}</p><p>Then</p>{CLOSING}</article>",
+    "link paragraph": f"<article>{OPENING}<p><a href='/report'>Then</a></p>{CLOSING}</article>",
+    "unknown advert": f"<article>{OPENING}<div class='dfp-slot'>Buy boots today, only here.</div><p>Then</p>{CLOSING}",
+    "linked advert": f"<article>{OPENING}<h2>Then</h2>{CLOSING}<div id='mpu-2'><a href='/x'>Cheap flights</a></div>",
+    "unknown names": f"<div class='k-top'>{MENU}</div><div class='k-col'>{OPENING}<div class='hilite'><pre>Then</pre>"
+    f"</div>{CLOSING}</div><div class='k-more'><h3>More</h3>{MENU}</div>",
+    "classed paragraphs": f"<article><h1>Flood</h1><p class='css-9x'>{FIRST}<h2>Then</h2><p class='css-9x'>{SECOND}",
+}
+
+
+@pytest.mark.parametrize("name", MISLEADING)
+def test_misleading_and_unknown_names_do_not_decide(extractor, name):
+    framed = f"<nav>{MENU}</nav><div>{MISLEADING[name]}</div><footer><p>Copyright the paper.</p></footer>"
+    pages = [f"<html><body>{body}</body></html>" for body in (MISLEADING[name], framed)]
+    assert extractor.extract(pages) == [f"Flood\n{FIRST}\nThen\n{SECOND}"] * 2
+
+
+def test_a_site_s_own_class_names_are_learned_from_its_labelled_pages(spark):
+    def page(kept: str, dropped: str, kept_first: bool) -> str:
+        boxes = [f"<div class='alpha'><p>{kept}</p></div>", f"<div class='omega'><p>{dropped}</p></div>"]
+        return "".join(boxes if kept_first else boxes[::-1])
+
+    pairs = itertools.permutations([FIRST[:length].strip() for length in range(20, 100, 10)], 2)
+    labelled = [(page(kept, dropped, first), kept) for kept, dropped in pairs for first in (False, True)]
+    learned = fit_extractor(frame(spark, "html string, text string", labelled), n_trees=2)
+    assert learned.extract([page("Short.", CHATTER, False), page(SECOND, "Short.", True)]) == ["Short.", SECOND]
+
+
+def test_the_job_gives_every_page_its_article(spark, extractor, tiny_dir):
+    pages = read_table(tiny_dir, "pages").sort_values("page_id")
+    wanted = [(*page, text, len(text)) for *page, text in zip(pages.page_id, pages.url, extractor.extract(pages.html))]
+    assert sorted(queries.page_articles(spark, tiny_dir).collect()) == wanted
+
+
 def test_unseen_layouts_are_extracted_accurately(extractor):
     pages = [labelled_layout(seed) for seed in range(10_000, 10_400)]
     found = [set(text.split("\n")) for text in extractor.extract(page["html"] for page in pages)]
@@ -67,8 +107,8 @@ def test_odd_pages_have_defined_results(spark, extractor):
         "<span hidden>no</span>.<!-- no --></p><p style='display: none'>no</p><style>p {}</style></article>"
     )
     rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, long), (None, marked_up), (None, marked_up)]
-    pages = frame(spark, "page_id int, html string", rows).withColumn("text", F.lit(0))
-    found = [row.text for row in with_main_text(pages, extractor).collect()]
+    pages = frame(spark, "page_id int, html string", rows).withColumns({"text": F.lit(0), "a.b": F.lit(7)})
+    found = [row.text for row in with_main_text(pages, extractor).collect() if row["a.b"] == 7]
     assert found == ["", "", "", "\n".join(["T", *[FIRST] * 5000]), *[f"A&B €5\n{FIRST} Such as this."] * 2]
     assert with_main_text(pages.limit(0), extractor).collect() == []
     with pytest.raises(ValueError, match="no labelled page"):
