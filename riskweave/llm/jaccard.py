@@ -3,6 +3,9 @@
 Equal texts are merged first. MinHash bands then put the distinct texts into buckets, and a bucket too large for
 one task is cut into blocks; a *tile* is a pair of its blocks. Pairs exist only inside a task, for one tile at a
 time: they are pruned by posterior, only the survivors' texts are fetched, and the exact check emits one row per text.
+
+Texts that meet in crowded buckets form a *crowd*. Those close to its centre, its *core*, are provably all linked, so
+their links are counted without looking at any pair.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.batches import enumerate_runs, run_bounds, small_pieces, whole_groups
@@ -28,6 +31,8 @@ _NODE = "struct<doc: bigint, text_hash: bigint>"
 _TILE = ["bucket", "low_block", "high_block"]
 _SHINGLES_PER_TEXT = 512
 _PAIRS_AT_ONCE = 2**18
+_CROWD_TEXTS = 32
+_CENTRE_TEXTS = 7
 
 # The blocks of its bucket that a block meets: all, or itself and its two neighbours on a ring.
 _ALL_BLOCKS = "sequence(0, n_blocks - 1)"
@@ -43,8 +48,9 @@ def near_duplicate_classes(
     that a chain of links reaches, or the largest long if no row of the class has an id. Texts shorter than a
     shingle, null and empty ones too, are linked if they have the same words. Repeated rows are copies of each other.
 
-    A block holds about ``block_texts`` texts, or fewer long ones. Counting links takes work that is quadratic in
-    the number of distinct texts that are all alike, but that work is spread over tiles and never shuffled.
+    A block holds about ``block_texts`` texts, or fewer long ones. The core of a crowd takes linear work. Each of its
+    other texts is checked against all that share a bucket with it, and both are shuffled once per tile in which they
+    meet; so a crowd whose texts are only just alike still takes quadratic work, spread over tiles.
     """
     classified = _classify(docs, similarity, block_texts, count_links=True)
     return classified.select("doc_id", F.col("root.doc").alias("class_id"), "n_links")
@@ -72,17 +78,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_l
     """Each row's ``node``, ``root`` and ``n_links``. Without ``count_links``, the last only tells 0 from more."""
     text = or_empty("text")
     rows = docs.select("doc_id", _node(), F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
-    texts = stored(_distinct_texts(rows, similarity))
+    texts = stored(_distinct_texts(rows, similarity)).withColumn("core", F.lit(None).cast(_NODE))
     buckets = stored(_shared_buckets(texts, similarity, block_texts))
-    tiles = _tiles(_members(texts, buckets, similarity), _ALL_BLOCKS if count_links else _ADJACENT_BLOCKS)
-    links = _verify(_prune(tiles, similarity), rows, similarity)
-
-    crowded = buckets.where("n_blocks > 3")
-    if not count_links and not crowded.isEmpty():
-        tiles = _open_tiles(_members(texts, crowded, similarity), connected_components(links), block_texts)
-        candidates = _prune(tiles, similarity)
-        concerned = join_lookup(rows, candidates.select("node").distinct(), ["node"], "left_semi")
-        links = links.union(_verify(candidates, concerned, similarity))
+    links = (_all_links if count_links else _connecting_links)(rows, texts, buckets, similarity, block_texts)
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = texts.join(degrees, "node", "left").join(connected_components(links), "node", "left")
@@ -93,6 +91,65 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_l
     return members.selectExpr("doc_id", "node", "coalesce(root, node) AS root", "zeroifnull(n_links) AS n_links")
 
 
+def _all_links(
+    rows: DataFrame, texts: DataFrame, buckets: DataFrame, similarity: Similarity, block_texts: int
+) -> DataFrame:
+    """The links within cores by counting, and all others from tiles."""
+    is_crowded = F.col("n_texts") > min(_CROWD_TEXTS, block_texts)
+    cores = _cores(rows, texts, buckets.where(is_crowded), similarity, block_texts)
+    texts = texts.drop("core").join(cores.selectExpr("node", "other AS core"), "node", "left")
+    members = stored(_members(texts, buckets, similarity))
+    roots = cores.selectExpr("node", "other AS root")
+    tiles = _tiles(members.where(~is_crowded), _ALL_BLOCKS)
+    tiles = tiles.union(_open_tiles(members.where(is_crowded), roots, block_texts))
+    return cores.union(_verify(_prune(tiles, similarity), rows, similarity))
+
+
+def _connecting_links(
+    rows: DataFrame, texts: DataFrame, buckets: DataFrame, similarity: Similarity, block_texts: int
+) -> DataFrame:
+    """Enough links to give the classes."""
+    tiles = _tiles(_members(texts, buckets, similarity), _ADJACENT_BLOCKS)
+    links, crowded = _verify(_prune(tiles, similarity), rows, similarity), buckets.where("n_blocks > 3")
+    if crowded.isEmpty():
+        return links
+    tiles = _open_tiles(_members(texts, crowded, similarity), connected_components(links), block_texts)
+    candidates = _prune(tiles, similarity)
+    concerned = join_lookup(rows, candidates.select("node").distinct(), ["node"], "left_semi")
+    return links.union(_verify(candidates, concerned, similarity))
+
+
+def _cores(rows: DataFrame, texts: DataFrame, crowded: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Store each member of a core with its links there, and as ``other`` the core's smallest member.
+
+    A text's crowd is named after the smallest text that it meets. Each block of a crowd gets the same few sample
+    texts, and so finds the same centre.
+    """
+
+    def core_members(block: pa.Table, sample: pa.Table) -> pa.Table:
+        is_core = similarity.in_core(block["text"].combine_chunks(), sample["text"].combine_chunks())
+        return block.select(["crowd", "node", "n_copies"]).filter(is_core)
+
+    seated = stored(join_lookup(_bands(texts, similarity), crowded, ["bucket"]))
+    leaders = stored(seated.groupBy("bucket", "n_texts").agg(F.min("node").alias("leader")))
+    met = join_salted(seated.select("bucket", "node"), leaders, "bucket", "n_texts")
+    named = met.groupBy("node").agg(F.xxhash64(F.min("leader")).alias("crowd"))
+    crowds = stored(named.join(texts.select("node", "n_copies", "n_shingles"), "node"))
+    figures = F.count("*").alias("n_texts"), F.ceil(_blocks_filled(block_texts)).alias("n_blocks")
+    sized = join_salted(crowds, stored(crowds.groupBy("crowd").agg(*figures)), "crowd", "n_texts")
+    members = stored(join_lookup(rows.select("node", "text"), sized, ["node"]).dropDuplicates(["node"]))
+
+    draw = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("node")))
+    drawn = members.withColumn("draw", draw).where(F.col("draw") <= _CENTRE_TEXTS)
+    samples = drawn.selectExpr("crowd AS crowd", "explode(sequence(0, n_blocks - 1)) AS block", "text AS text")
+    blocks = members.withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)")).groupBy("crowd", "block")
+    schema = f"crowd bigint, node {_NODE}, n_copies bigint"
+    core = stored(blocks.cogroup(samples.groupBy("crowd", "block")).applyInArrow(core_members, schema))
+    figures = F.count("*").alias("n_texts"), F.sum("n_copies").alias("n_rows"), F.min("node").alias("other")
+    counted = join_salted(core, stored(core.groupBy("crowd").agg(*figures)), "crowd", "n_texts")
+    return stored(counted.selectExpr("node", "other", "n_rows - n_copies AS n_links"))
+
+
 def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """One signed row per distinct text, named after its first copy."""
 
@@ -152,6 +209,7 @@ def _tiles(members: DataFrame, blocks_met: str) -> DataFrame:
         "least(block, met) AS low_block",
         "greatest(block, met) AS high_block",
         *("block", "band", "node", "n_copies", "signature"),
+        "xxhash64(coalesce(core, node)) AS core",
     )
 
 
@@ -160,8 +218,8 @@ def _by_tile(members: DataFrame) -> DataFrame:
 
 
 def _plausible_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs that survive pruning. A pair belongs to the first band in which it agrees."""
-    bucket, low, high, block, band = (tiles[name].to_numpy() for name in (*_TILE, "block", "band"))
+    """Rows of the pairs outside a core that survive pruning. A pair belongs to the first band in which it agrees."""
+    bucket, low, high, block, band, core = (tiles[name].to_numpy() for name in (*_TILE, "block", "band", "core"))
     values = similarity.values(tiles["signature"])
     band_hashes = similarity.band_hashes(values)
     tile_ends, block_ends = (
@@ -173,6 +231,8 @@ def _plausible_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[
     for start, end in pairwise(run_bounds(np.cumsum(n_partners) // _PAIRS_AT_ONCE)):
         rows, places = enumerate_runs(n_partners[start:end])
         left, right = start + rows, first_partner[start + rows] + places
+        is_open = core[left] != core[right]
+        left, right = left[is_open], right[is_open]
         for earlier, hashes in enumerate(band_hashes[: band[start:end].max()]):
             is_new = (band[left] <= earlier) | (hashes[left] != hashes[right])
             left, right = left[is_new], right[is_new]

@@ -91,6 +91,23 @@ class Similarity:
             left, right, agreements = left[plausible], right[plausible], agreements[plausible]
         return left, right
 
+    def in_core(self, texts: pa.Array, sample: pa.Array) -> np.ndarray:
+        """Which texts are so near the shingles that most of ``sample`` have that any two of them are linked.
+
+        Two texts share all of that centre but what either lacks, and have no more than it and what either adds.
+        """
+        shingles, n_holders = np.unique(self._distinct_shingles(sample)[1], return_counts=True)
+        centre = shingles[2 * n_holders > len(sample)]
+        owners, hashes = self._distinct_shingles(texts)
+        n_central = np.bincount(owners, np.isin(hashes, centre))
+        n_lacking, n_added = len(centre) - n_central, np.bincount(owners) - n_central
+        return (len(centre) - 2 * n_lacking) / (len(centre) + 2 * n_added) >= self.threshold
+
+    def _distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        cells = pa.table(list(self.shingles(texts)), ["owner", "hash"])
+        distinct = cells.group_by(cells.column_names, use_threads=False).aggregate([])
+        return distinct["owner"].to_numpy(), distinct["hash"].to_numpy()
+
     def verify(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of texts whose whole shingle sets reach the threshold."""
         owners, hashes = self.shingles(texts)

@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskweave.llm import jaccard
+from riskweave.llm import jaccard, queries
 from riskweave.llm.components import connected_components
 from riskweave.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from riskweave.llm.minhash import Similarity
 from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose, rank, unordered, words_of
-from tests.support import frame
+from tests.support import frame, read_table
 
 
 def brute_force(rows) -> list[tuple]:
@@ -72,6 +72,21 @@ def test_dropping_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(tile_rows) <= 3 * similarity.n_bands * len(crowd)
 
 
+@pytest.mark.parametrize("n_texts", [600, 2400])
+def test_links_in_a_close_crowd_are_counted_without_fetching_texts_for_pairs(spark, monkeypatch, n_texts):
+    fetched, verify = [], jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: fetched.append(pairs.count()) or verify(pairs, *rest))
+    crowd = [(i, edited(prose(1, 200), i, 2)) for i in range(n_texts)]
+    found = near_duplicate_classes(corpus(spark, crowd), block_texts=200).collect()
+    assert {row[1:] for row in found} == {(0, n_texts - 1)} and fetched == [0]
+
+
+def test_the_documents_get_the_links_of_brute_force(spark, tiny_dir):
+    documents = read_table(tiny_dir, "documents")
+    wanted = brute_force(list(zip(documents.doc_id.tolist(), documents.text)))
+    assert unordered(queries.near_duplicates(spark, tiny_dir).collect()) == unordered(wanted)
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(corpus(spark, [])).collect() == []
 
