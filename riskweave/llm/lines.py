@@ -137,7 +137,9 @@ class LineIndex:
     def _recount(self, changed: DataFrame) -> DataFrame:
         states = changed.withColumn("was_held", F.lit(False))
         if self._editions:
-            earlier = self._versions("references").join(stored(changed.select("key").distinct()), "key")
+            references = self._versions("references")
+            touched = stored(references.groupBy("key").count().join(changed.select("key").distinct(), "key"))
+            earlier = join_salted(references, touched, "key", "count")
             earlier = self._newest("references", earlier).withColumnRenamed("held", "was_held")
             states = changed.join(earlier, ["key", "doc"], "full").withColumn("held", F.coalesce("held", "was_held"))
         return states.groupBy("key").agg(

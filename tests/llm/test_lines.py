@@ -56,6 +56,16 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     assert unordered(reopened.counts().collect()) == unordered(afresh.counts().collect())
 
 
+def test_an_empty_index_and_rows_without_ids_can_be_deleted_and_compacted(spark):
+    index, rows = LineIndex(spark), [(1, "a line they share"), (None, "a line they share"), (None, None)]
+    index.compact()
+    index.delete(corpus(spark, rows))
+    index.insert(corpus(spark, rows))
+    index.delete(corpus(spark, rows[1:]))
+    index.compact()
+    assert [row[1:] for row in index.counts().collect()] == [(1, 1)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(corpus(spark, [])).collect() == []
 
