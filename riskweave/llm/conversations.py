@@ -194,7 +194,8 @@ def _nodes(segments: DataFrame, junctions: DataFrame) -> DataFrame:
     """
     parents = junctions.where("n_children > 0").selectExpr("node AS parent", "owner AS above", "n_children AS n_below")
     ended = segments.join(junctions.select("node", "n_children").hint("merge"), "node")
-    steps = join_salted(ended, parents, "parent", "n_below", "left").select("*", F.posexplode("steps").alias("i", "step"))
+    placed = join_salted(ended, parents, "parent", "n_below", "left")
+    steps = placed.select("*", F.posexplode("steps").alias("i", "step"))
     above_node = f"chars_before + {_chars('slice(steps, 1, i)')}"
     return steps.selectExpr(
         "IF(i = size(steps) - 1, node, NULL) AS node",

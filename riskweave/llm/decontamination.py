@@ -262,7 +262,8 @@ def _compare(alignments: DataFrame, texts: DataFrame, forms: DataFrame) -> DataF
     suspects = join_lookup(texts, alignments.select(ROW_KEY).distinct(), ROW_KEY).dropDuplicates(ROW_KEY)
     read = suspects.select(*ROW_KEY, _values("text").alias("found"), _template("text").alias("found_kind"))
     sized = join_lookup(alignments, forms.select("form", F.size("kinds").alias("n_places")), ["form"])
-    passages = read.join(sized.hint("merge"), ROW_KEY).select(*ROW_KEY, "form", opposite("found"), opposite("found_kind"))
+    placed = read.join(sized.hint("merge"), ROW_KEY)
+    passages = placed.select(*ROW_KEY, "form", opposite("found"), opposite("found_kind"))
     templates = forms.where("is_template").selectExpr("form", "width", "kinds AS kind", "pattern AS expected")
     aligned = join_lookup(passages, templates, ["form"]).withColumn("place", F.expr("sequence(1, size(kind))"))
     paired = aligned.withColumn("pairs", F.arrays_zip("place", "kind", "expected", "found_kind", "found"))

@@ -216,7 +216,8 @@ class _TreeBuilder(HTMLParser):
     def _push(self, tag: str, attributes: dict[str, str | None], is_hidden: bool) -> None:
         telling = {} if tag in _HEADINGS or tag in ("html", "head", "body") else attributes
         roles = " ".join((telling.get(name) or "").replace(" ", "-") for name in _ROLE_ATTRIBUTES) if telling else ""
-        markup = _markup("" if tag in ("head", "body") else tag, roles, telling.get("class") or "", telling.get("id") or "")
+        names = telling.get("class") or "", telling.get("id") or ""
+        markup = _markup("" if tag in ("head", "body") else tag, roles, *names)
         self._nodes.append([tag, self._open[-1], 0, 0, 0, 0, *markup])
         self._open.append(len(self._nodes) - 1)
         self._n_open[tag] += 1

@@ -119,7 +119,9 @@ def _connecting_links(
     return links.union(_verify(candidates, concerned, similarity))
 
 
-def _cores(rows: DataFrame, texts: DataFrame, crowded: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _cores(
+    rows: DataFrame, texts: DataFrame, crowded: DataFrame, similarity: Similarity, block_texts: int
+) -> DataFrame:
     """Store each member of a core with its links there, and as ``other`` the core's smallest member.
 
     A text's crowd is named after the smallest text that it meets. Each block of a crowd gets the same few sample

@@ -38,7 +38,8 @@ class _Layout(random.Random):
         title = f"<h1>{self.content(self.words(12))}</h1>"
         title = self.choice([title, title, title, self.box("header", "header", title), title.replace("h1>", "h2>"), ""])
         length = self.choice([4, 40, 80, 160])
-        self.paragraph_tag = self.choices(["p", f"p {self.unknown_name()}", f"div {self.unknown_name()}"], [16, 3, 1])[0]
+        paragraph_tags = ["p", f"p {self.unknown_name()}", f"div {self.unknown_name()}"]
+        self.paragraph_tag = self.choices(paragraph_tags, [16, 3, 1])[0]
         blocks = [self.article_paragraph(length)]
         most_blocks = self.choices([1, 6, 20, 200], [10, 20, 6, 0.5])[0]
         blocks += [self.article_block(length) for _ in range(self.randint(0, most_blocks))]
@@ -138,7 +139,8 @@ class _Layout(random.Random):
         if self.random() < cued_share:
             return self.box("main", "content", inner)
         misleading = "<h1>" + _ARTICLE_MARK in inner and self.random() < 0.3
-        return self.choice([inner, f"<div {'class="has-sidebar"' if misleading else self.unknown_name()}>{inner}</div>"])
+        name = 'class="has-sidebar"' if misleading else self.unknown_name()
+        return self.choice([inner, f"<div {name}>{inner}</div>"])
 
     def maybe(self, share: float, html: str) -> str:
         return html if self.random() < share else ""

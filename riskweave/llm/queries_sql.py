@@ -28,7 +28,8 @@ FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
 BENCHMARK_SEARCH = r"""
-WITH texts AS (SELECT true AS is_doc, doc_id AS id, text FROM documents UNION SELECT false, item_id, text FROM benchmark),
+WITH texts AS (
+    SELECT true AS is_doc, doc_id AS id, text FROM documents UNION SELECT false, item_id, text FROM benchmark),
 terms AS (
     SELECT is_doc, id, unnest(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

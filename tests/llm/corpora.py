@@ -45,6 +45,11 @@ def corpus(spark: SparkSession, rows) -> DataFrame:
     return docs.withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def with_stale(docs: DataFrame, *names: str) -> DataFrame:
+    """Add columns named like an operator's results, which it must replace."""
+    return docs.withColumns(dict.fromkeys(names, F.lit("stale")))
+
+
 def passes_extras_through(rows) -> bool:
     return all(row[name] == name for row in rows for name in CLASHING)
 

@@ -117,7 +117,8 @@ def test_short_items_leak_as_whole_lines_or_sentences_and_wordless_ones_are_repo
 
 
 def test_shared_stems_and_templates_do_not_pair_every_document_with_every_item(spark, monkeypatch):
-    stem, problem = "which of the following is the best answer", "so {0} has {1} hens and sells {2} of them to {0} again now"
+    stem = "which of the following is the best answer"
+    problem = "so {0} has {1} hens and sells {2} of them to {0} again now"
     materialize, largest = decontamination.materialize, {}
     for n in (50, 200):
 
@@ -132,7 +133,8 @@ def test_shared_stems_and_templates_do_not_pair_every_document_with_every_item(s
         leaks = [items[3], f"{stem}, then {' '.join(items[4].split()[-8:])}"]
         leaks += [problem.format("Raj", 1000 + i, 5) for i in range(n)]
         found = flag_contaminated(corpus(spark, list(enumerate(texts + leaks))), benchmark(spark, enumerate(items)))
-        assert {row.text: row.n_items for row in found.where("contaminated").collect()} == dict(zip(leaks, [1, 1, *[n] * n]))
+        n_items = dict(found.where("contaminated").select("text", "n_items").collect())
+        assert n_items == dict(zip(leaks, [1, 1, *[n] * n]))
     assert largest[200] <= 4 * largest[50]
 
 
@@ -170,11 +172,13 @@ def test_random_copies_are_judged_as_by_brute_force(spark):
     generator = random.Random(0)
 
     def sentence(n_words: int) -> list[str]:
-        return [generator.choice([*KINDS]) if generator.random() < 0.3 else letters(generator.random(), 1) for _ in range(n_words)]
+        draws = (generator.random() for _ in range(n_words))
+        return [generator.choice([*KINDS]) if draw < 0.3 else letters(generator.random(), 1) for draw in draws]
 
     def copy(item: list[str]) -> list[str]:
-        swaps = {old: new for values in SLOTS.values() for old, new in zip(values, generator.sample(values, len(values)))}
-        words = [generator.choice([swaps] * 3 + [{}]).get(w, w) if generator.random() < 0.1 else swaps.get(w, w) for w in item]
+        swaps = {old: new for own in SLOTS.values() for old, new in zip(own, generator.sample(own, len(own)))}
+        lapsing = [swaps] * 3 + [{}]
+        words = [(generator.choice(lapsing) if generator.random() < 0.1 else swaps).get(w, w) for w in item]
         words = generator.choice([words, words, item])[generator.choice([0, 0, 2]) : generator.choice([None, None, -3])]
         # A number breaks the copy, as it cannot pass for a name.
         cut = generator.randrange(2 * len(words))

@@ -54,7 +54,7 @@ def brute_force(text: str | None) -> tuple[str, float]:
     languages, tables = ["en", "de", "ru"], {}
     for length in (0, 5, 4, 3, 2, 1):
         counts = [
-            Counter(f for lang, known in LABELLED if lang == own for word in words(known) for f in features(word, length))
+            Counter(f for lang, known in LABELLED if lang == own for w in words(known) for f in features(w, length))
             for own in languages
         ]
         unseen = 0.1 / max(count.total() for count in counts)

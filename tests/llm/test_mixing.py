@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
+from riskweave.llm import queries
 from riskweave.llm.columns import word_count
 from riskweave.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose, unordered, words_of
-from tests.support import frame
+from tests.support import frame, read_table
 
 
 def targets_by_bisection(sizes: dict, weights: dict, budget: float, max_epochs: float) -> dict:
@@ -52,6 +53,15 @@ def test_a_budget_beyond_all_caps_stays_unspent_and_unweighted_sources_get_nothi
     assert sorted(mixed.select("doc_id", "target", "taken").collect()) == [(1, 6, 6), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
 
 
+def test_the_production_mix_meets_its_targets(spark, small_dir):
+    documents, found = read_table(small_dir, "documents"), queries.source_mix(spark, small_dir).toPandas()
+    sizes = documents.text.map(lambda text: len(words_of(text))).groupby(documents.source).sum().to_dict()
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
+    wanted, sources = targets_by_bisection(sizes, weights, 1.5 * sum(sizes.values()), 2), found.groupby("source")
+    assert len(found) == len(documents) and sources.target.first().to_dict() == pytest.approx(wanted)
+    assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2).all()
+
+
 def test_no_documents_give_no_mix(spark):
     docs = corpus(spark, [])
     assert not mix_sources(docs, cyclic_weights(docs, [1]), word_count("text"), budget_share=1, max_epochs=1).collect()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from riskweave.llm import personal_data, queries
 from riskweave.llm.personal_data import find_spans, redacted, with_personal_data
-from tests.llm.corpora import corpus, odd_rows, passes_extras_through
+from tests.llm.corpora import corpus, odd_rows, passes_extras_through, with_stale
 from tests.support import read_table
 
 PIECES = ["a", "b.c", "@", ".", "_", "-", " ", "+", "1", "255", "256", "4111111111111111", "555123456", "(", ")", "é"]
@@ -90,7 +90,8 @@ def test_endless_runs_are_searched_to_their_end(piece):
 
 def test_odd_rows_and_masking(spark):
     rows = [(1, "𝒳 +1 192.0.2.100.55 or jo at example dot org!"), *odd_rows()]
-    found = with_personal_data(corpus(spark, rows)).withColumn("masked", redacted("text")).collect()
+    docs = with_stale(corpus(spark, rows), "spans")
+    found = with_personal_data(docs).withColumn("masked", redacted("text")).collect()
     assert [len(row.spans) for row in found] == [3] + [0] * len(odd_rows()) and passes_extras_through(found)
     assert [row.masked for row in found] == ["𝒳 [PHONE] or [EMAIL]!", *(row[1] or "" for row in odd_rows())]
     assert with_personal_data(corpus(spark, [])).collect() == []

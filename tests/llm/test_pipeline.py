@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskweave.llm.shuffles import stored
-from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose
+from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose, with_stale
 from tests.support import write_table
 
 FOOTER, ITEM = prose(500, 8), "which of these rivers runs through the old town before it meets the sea in the north"
@@ -46,6 +46,11 @@ def test_each_stage_catches_its_case_and_keeps_the_columns(spark, docs, folder):
     assert {row.epoch for row in rows[5]} == {1, 2} and passes_extras_through(rows[5])
 
 
+def test_the_mix_replaces_an_input_column_named_epoch(spark, docs, folder):
+    mixed = corpus_pipeline.mix_to_weights(spark, with_stale(docs, "epoch"), folder)
+    assert mixed.columns == [*docs.columns, "epoch"] and {row.epoch for row in mixed.collect()} == {1, 2}
+
+
 def test_no_documents_give_an_empty_mix(spark, docs, folder, tmp_path):
     write_table(tmp_path, "documents", docs.limit(0).toArrow())
     for name in ("labels", "benchmark"):

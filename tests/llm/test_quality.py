@@ -5,6 +5,7 @@ import zlib
 
 import pyarrow as pa
 import pytest
+import regex
 
 from riskweave.learning.trees import Node
 from riskweave.llm import queries
@@ -18,12 +19,33 @@ from riskweave.llm.quality import (
     text_statistics,
     with_quality,
 )
-from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose
+from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose, words_of
 from tests.support import frame, read_table, write_table
 
 LABELS = "doc_id bigint, quality int"
 
 
+def brute_force_score(model: RuleEnsemble, text: str) -> float:
+    words, lines = words_of(text), text.split("\n")
+    kinds = r"\p{Lu}", "[0-9]", "[.,;:?]", f"[{regex.escape('!#$%&*+/<=>@[\\]^_`{|}~')}]"
+    fractions = [
+        *((len(words), 1), (len(text), len(words)), (len(words), len(lines))),
+        *((sum(len(word) <= 3 for word in words), len(words)), (len(set(words)), len(words))),
+        *((len(set(lines)), len(lines)), *((len(regex.findall(kind, text)), len(text)) for kind in kinds)),
+    ]
+    values = {name: part / max(whole, 1) for name, (part, whole) in zip(STATISTICS, fractions, strict=True)}
+    holding = (rule for rule in model.weights if all((values[c.statistic] > c.threshold) == c.above for c in rule))
+    return 1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, holding))))
+
+
+def test_compiled_scores_equal_the_rules_applied_one_by_one(spark, small_dir):
+    model = queries.quality_model(spark, small_dir)
+    rows = [*enumerate(read_table(small_dir, "documents").text), *odd_rows()]
+    found = with_quality(corpus(spark, rows), model, 0.3).collect()
+    assert len(model.weights) > 2
+    assert [row.score for row in found] == pytest.approx([brute_force_score(model, row.text or "") for row in found])
+
+
 def test_statistics_by_hand(spark):
     found = corpus(spark, [(1, "Hé 42, go!!\nab\nab"), (2, None)]).select(text_statistics("text")).collect()
     assert found[0][0] == pytest.approx([5, 17 / 5, 5 / 3, 4 / 5, 4 / 5, 2 / 3, 1 / 17, 2 / 17, 1 / 17, 2 / 17])

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from riskweave.llm import queries, queries_sql
 from riskweave.llm.substrings import remove_repeated_spans
 from riskweave.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose, rank, unordered, words_of
+from tests.llm.corpora import corpus, odd_rows, passes_extras_through, prose, rank, unordered, with_stale, words_of
 from tests.support import assert_same_rows, run_sql
 
 SHORT_TEXTS = st.lists(st.sampled_from("abc"), max_size=25)
@@ -32,7 +32,7 @@ def test_fifty_word_repeats_equal_brute_force(spark):
     rows = [(i, f"{prose(100 + i, 20)} {' '.join(passage[: 45 + i % 16])}\n{prose(200 + i, 9)}") for i in range(70)]
     rows += [(100, long), (-5, f"{long[:9000]} break {long[9000:]}"), (101, "la " * 700), (102, "la " * 50)]
     rows += odd_rows()
-    found = remove_repeated_spans(corpus(spark, rows)).collect()
+    found = remove_repeated_spans(with_stale(corpus(spark, rows), "n_words", "n_removed")).collect()
     assert outcome(found) == brute_force(rows, 50) and passes_extras_through(found)
     assert next(row.text for row in found if row.doc_id == 31) == f"{prose(131, 20)} {prose(231, 9)}"
 

@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskweave.llm import queries
 from riskweave.llm.token_counts import UnigramCounter, with_token_counts
-from tests.llm.corpora import corpus, odd_rows, passes_extras_through
+from tests.llm.corpora import corpus, odd_rows, passes_extras_through, with_stale
 from tests.support import read_table
 
 # In the model file's format: a trainer section that sets the algorithm to unigram. Later sections override earlier.
@@ -91,6 +91,6 @@ def test_the_default_vocabulary_gives_the_exact_optimum(spark, tiny_dir, publish
 
 
 def test_odd_rows(spark, model_path, encoder):
-    found = with_token_counts(corpus(spark, odd_rows()), str(model_path)).collect()
+    found = with_token_counts(with_stale(corpus(spark, odd_rows()), "n_tokens"), str(model_path)).collect()
     assert [row.n_tokens for row in found] == [len(encoder.encode(row[1] or "")) for row in odd_rows()]
     assert passes_extras_through(found) and with_token_counts(corpus(spark, []), str(model_path)).collect() == []
