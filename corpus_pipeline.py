@@ -42,12 +42,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of the folder's benchmark, be it verbatim or with other values."""
+    """Drop every row that holds an item of the folder's benchmark, be it verbatim or with other values.
+
+    Only its text decides, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until the sources have their target weights; ``epoch`` numbers a row's repetitions."""
+    """Repeat or leave out rows until the sources have their target weights.
+
+    ``epoch`` numbers a row's repetitions, and replaces an input column of that name. Repeated rows each count.
+    """
     mixed = production_mix(carry(docs, F.col("doc_id"), F.col("source"), F.col("text")), word_count("text"))
     return restore(repeat_copies(mixed), docs, epoch=F.col("epoch"))
 
