@@ -14,7 +14,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf)\z"
 # Possessive, so that the regex engine needs no stack however long the field is.
-_QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
+_OPEN_FIELD = '"[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = f'{_OPEN_FIELD}"'
 _QUOTE, _DOUBLED_QUOTE = literal('"'), literal('""')
 
 
@@ -34,6 +35,13 @@ def split_fields(line: str, separator: str = ",") -> str:
                        field -> IF(startswith(field, {_QUOTE}), {unquoted}, field)) END"""
 
 
+def leaves_field_open(line: str, separator: str) -> str:
+    """Whether the first line of a record ends inside a quoted field. A quote within a bare field opens nothing."""
+    mark = re.escape(separator)
+    earlier_fields = f'(?:(?:{_QUOTED_FIELD}|(?!")[^{mark}]*+){mark})*+'
+    return f"rlike({line}, {literal(f'^{earlier_fields}{_OPEN_FIELD}$')})"
+
+
 def join_fields(fields: str, separator: str) -> str:
     """The inverse of :func:`split_fields`, quoting only where a reader needs it."""
     needs_quotes = literal(f'[{re.escape(separator)}"\r\n]')

@@ -42,8 +42,8 @@ class Bins:
         points = matrix.select(vector_to_array("features").alias("point"))
         summaries = points.mapInArrow(_summaries, _SUMMARY_SCHEMA).withColumn("task", F.spark_partition_id())
         while n_tasks > _SUMMARIES_AT_ONCE:
-            grouped = summaries.withColumn("task", F.expr(f"int(task DIV {_SUMMARIES_AT_ONCE})")).groupBy("slot", "task")
-            summaries = grouped.applyInArrow(_condense, f"{_SUMMARY_SCHEMA}, task int")
+            grouped = summaries.withColumn("task", F.expr(f"int(task DIV {_SUMMARIES_AT_ONCE})"))
+            summaries = grouped.groupBy("slot", "task").applyInArrow(_condense, f"{_SUMMARY_SCHEMA}, task int")
             n_tasks = math.ceil(n_tasks / _SUMMARIES_AT_ONCE)
         merged = summaries.groupBy("slot").applyInArrow(_merge, "slot bigint, cuts array<double>, commonest bigint")
         slots, cuts, commonest = zip(*sorted(merged.collect()), strict=True)

@@ -139,7 +139,8 @@ def _true_reaches(nodes: DataFrame, k: int, seed: int) -> DataFrame:
 
 def _measured_recall(lists: DataFrame, truth: DataFrame, k: int) -> float:
     n_true = f"size(filter(slice(distances, 1, {k}), distance -> distance <= reach * (1 + 1e-9)))"
-    recall, length = lists.join(F.broadcast(truth), "node").selectExpr(f"avg({n_true}) / {k}", "max(size(others))").first()
+    probed = lists.join(F.broadcast(truth), "node")
+    recall, length = probed.selectExpr(f"avg({n_true}) / {k}", "max(size(others))").first()
     log.info("lists of %s neighbours have a recall of %s", length, recall)
     return 1.0 if recall is None else recall
 

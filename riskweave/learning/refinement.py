@@ -73,7 +73,8 @@ def circle_members(points: DataFrame, lists: DataFrame, length: int, n_batches:
     lanes = join_lookup(visits, crowded, ["node"], "left").groupBy("node", lane)
     visited = lanes.agg(F.collect_list("visitor").alias("visitors"), F.bool_or("fresh").alias("has_news"))
     circles = lists.join(visited, "node", "left").where("has_news OR array_contains(fresh, true)").selectExpr(
-        "xxhash64(node, lane) AS circle", "array_distinct(concat(array(node), others, nvl(visitors, array()))) AS members"
+        "xxhash64(node, lane) AS circle",
+        "array_distinct(concat(array(node), others, nvl(visitors, array()))) AS members",
     )
     seats = circles.selectExpr("explode(members) AS node", "circle", f"int(pmod(circle, {n_batches})) AS batch")
     seated = seats.groupBy("node", "batch").agg(F.collect_list("circle").alias("circles"))

@@ -38,7 +38,9 @@ class Oversampled:
     recall: float
 
     def neighbours(self, k: int, seed: int, where: str = "true") -> DataFrame:
-        return nearest_neighbours(self.points, _IDENTITY, k, carry=["label"], where=where, recall=self.recall, seed=seed)
+        """Each point's ``k`` nearest among the balanced points, with their labels."""
+        settings = {"carry": ["label"], "where": where, "recall": self.recall, "seed": seed}
+        return nearest_neighbours(self.points, _IDENTITY, k, **settings)
 
     def is_cleaned(self, label: str, both_classes: bool) -> str:
         """SQL: whether points with this label may be removed."""

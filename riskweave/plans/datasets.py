@@ -164,7 +164,8 @@ def load_matrix(
     rows = split_labelled(matrix, "label")[subset == "test"]
     if fraction is not None:
         rows = sample_exact(rows, "row_id", fraction, seed).drop("sample_no")
-    return LoadedMatrix(rows.orderBy("row_id") if subset == "test" else rows, list(map(clean_name, columns)), categorical)
+    names = [clean_name(name) for name in columns]
+    return LoadedMatrix(rows.orderBy("row_id") if subset == "test" else rows, names, categorical)
 
 
 def model_ready_dataset(

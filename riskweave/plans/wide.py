@@ -57,7 +57,12 @@ def sparse_one_hot(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def wide_pca_variance(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, n_components: int = 20, variance: float = 0.95
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_components: int = 20,
+    variance: float = 0.95,
 ) -> DataFrame:
     """Condense the thousands of indicators of :func:`sparse_one_hot` into their leading principal components.
 
@@ -67,11 +72,12 @@ def wide_pca_variance(
     outputs = OutputFolder(spark, output_dir)
     matrix, features = _store_sparse_matrix(Tables(spark, input_dir), outputs), F.col("features")
     components = Components.fit_leading(matrix.where(IS_LABELLED), features, variance, n_components)
+    shares, scores = components.explained, components.project_vectors(features).alias("scores")
     with outputs.publish("wide_components") as edition:
         edition.write_json("components", components)
-        edition.write_table("rows", matrix.select(APPLICANT, TARGET, components.project_vectors(features).alias("scores")))
+        edition.write_table("rows", matrix.select(APPLICANT, TARGET, scores))
     records = (
         {"component": number, "width": len(components.means), "explained": share, "cumulative": cumulative}
-        for number, (share, cumulative) in enumerate(zip(components.explained, accumulate(components.explained)), start=1)
+        for number, (share, cumulative) in enumerate(zip(shares, accumulate(shares), strict=True), start=1)
     )
     return local_frame(spark, records, "component int, width int, explained double, cumulative double")

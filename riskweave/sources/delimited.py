@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave.functions.fields import narrowest_type, parse_field, split_fields, token_to_null
+from riskweave.functions.fields import leaves_field_open, narrowest_type, parse_field, split_fields, token_to_null
 from riskweave.functions.scalars import INFINITY, nan_to_null, quoted
 from riskweave.sources.quoted_lines import read_records
 
@@ -70,8 +70,7 @@ def read_csv(
         unquoted = "".join(re.sub('"[^"]*"', "", row.value) for row in lines.where("value != ''").take(1))
         separator = max((",", EXPORT_SEPARATOR), key=unquoted.count)
     if multi_line is None:
-        mark, inside = re.escape(separator), '"[^"]*+(?:""[^"]*+)*+'
-        multi_line = not lines.where(lines.value.rlike(f'^(?:(?:{inside}"|(?!")[^{mark}]*+){mark})*+{inside}$')).isEmpty()
+        multi_line = not lines.where(leaves_field_open("value", separator)).isEmpty()
     if multi_line and '"\n'.encode(encoding) == b'"\n':
         text = _read_multi_line(spark, path, separator, encoding)
     else:

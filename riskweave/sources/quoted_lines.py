@@ -38,10 +38,9 @@ def read_records(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     )
     figures = F.sum("parity").alias("quotes"), F.expr("count_if(bytes NOT IN (X'', X'0D')) AS n_lines")
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    starts = lines.groupBy("file", "start").agg(*figures).select(
-        "file", "start", F.zeroifnull(F.sum("quotes").over(earlier)) % 2, F.zeroifnull(F.sum("n_lines").over(earlier)) == 0
-    )
-    # One row per split: Spark's own list of the tasks is longer.
+    quotes_before, lines_before = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("quotes", "n_lines"))
+    starts = lines.groupBy("file", "start").agg(*figures).select("file", "start", quotes_before % 2, lines_before == 0)
+    # One row per split, like the list of splits that Spark itself keeps for the scan.
     splits = {row[:2]: (number, *row[2:]) for number, row in enumerate(sorted(starts.collect()))}
     pieces = lines.mapInArrow(lambda batches: _pieces(batches, splits), _PIECE_SCHEMA)
 

@@ -53,8 +53,8 @@ def test_attributions_are_shapley_values_over_all_subsets(awkward_dir, attributi
 def test_a_path_of_twenty_features_gets_its_shapley_values_over_all_subsets(spark):
     features, generator, nodes = [f"x{i:02}" for i in range(20)], np.random.default_rng(0), []
     for level, feature in enumerate([*range(20), 3, 7]):
-        split = Node(feature, generator.normal() - 1, level % 2 == 0, 2 * level + 1, 2 * level + 2, None, 100 - 4 * level)
-        nodes += [split, Node(leaf_value=generator.normal(), cover=4)]
+        split = Node(feature, generator.normal() - 1, level % 2 == 0, 2 * level + 1, 2 * level + 2)
+        nodes += [split._replace(cover=100 - 4 * level), Node(leaf_value=generator.normal(), cover=4)]
     model = Ensemble(features, {1: [[*nodes, Node(leaf_value=5.0, cover=12)]]})
     row = pd.Series([*[3.0] * 17, np.nan, 3.0, -9.0], features)
     table = frame(spark, f"id int, {' double, '.join(features)} double", [(1, *row)])
@@ -72,7 +72,8 @@ def test_a_path_of_twenty_features_gets_its_shapley_values_over_all_subsets(spar
 
 def test_a_saved_forest_is_explained_by_the_columns_of_the_form(spark, large_dir):
     found = result_of(serving.explain_forest_scores, spark, large_dir).toArrow().to_pandas()
-    forms = pd.concat(read_table(large_dir, f"application_{part}") for part in ("train", "test")).set_index("sk_id_curr")
+    forms = pd.concat(read_table(large_dir, f"application_{part}") for part in ("train", "test"))
+    forms = forms.set_index("sk_id_curr")
     parts = found.pivot(index="sk_id_curr", columns="feature", values="attribution")
     scores = found.groupby("sk_id_curr").first()
     assert set(parts.columns) == set(forms.columns) - {"target"} and set(scores.subset) == {"holdout", "score"}
@@ -85,7 +86,8 @@ def test_a_saved_forest_is_explained_by_the_columns_of_the_form(spark, large_dir
 
 
 @pytest.mark.parametrize(
-    ("train", "name", "whole"), [(baselines.fit_forest, "forest_model", 1), (baselines.fit_logistic, "logistic_models", 0)]
+    ("train", "name", "whole"),
+    [(baselines.fit_forest, "forest_model", 1), (baselines.fit_logistic, "logistic_models", 0)],
 )
 def test_any_saved_model_is_explained_towards_either_class(spark, awkward_dir, tmp_path, train, name, whole):
     trained = train(spark, awkward_dir, str(tmp_path)).toPandas().rename(columns={"prob_plain": "target_prob"})

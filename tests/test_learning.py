@@ -165,8 +165,8 @@ def test_each_tree_is_fitted_on_the_residuals_of_those_before_at_the_learning_ra
 
 
 def test_no_tree_is_added_unshrunk_even_with_rare_values_and_levels(spark):
-    rare = [f"double(id = {i}) AS once{i}" for i in range(6)]
-    table = spark.range(900).selectExpr("id", *rare, "string(least(id, 200)) AS c", "id + 0D AS x", "int(id > 449) AS y")
+    rare = [f"double(id = {i}) AS once{i}" for i in range(6)] + ["string(least(id, 200)) AS c"]
+    table = spark.range(900).selectExpr("id", *rare, "id + 0D AS x", "int(id > 449) AS y")
     matrix = assemble(table, "id", "y", table.columns[1:-1], codes=Codes.fit(table, ["c"], ["id"]))
     model = BoostedTrees(learning_rate=0.01, max_trees=6, max_leaves=None, max_depth=11, aside_share=0.0).fit(matrix)
     leaves = [[node.leaf_value for node in tree if node.feature is None] for tree in model.trees]

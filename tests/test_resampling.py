@@ -92,7 +92,8 @@ def test_a_search_that_cannot_reach_its_recall_becomes_exact(spark, monkeypatch)
     monkeypatch.setattr(neighbours, "_LONGEST_LIST", 0)
     points = np.random.default_rng(0).normal(size=(600, 20))
     search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 1, n_trees=1, leaf_points=30)
-    assert [row.neighbour_row_id for row in search.orderBy("row_id").collect()] == list(distances(points).argmin(axis=1))
+    found = [row.neighbour_row_id for row in search.orderBy("row_id").collect()]
+    assert found == list(distances(points).argmin(axis=1))
 
 
 def test_resampling_stays_accurate_on_over_a_hundred_thousand_points(spark):

@@ -66,8 +66,9 @@ def test_subspace_iteration_finds_the_exact_components_of_narrow_data(spark):
 def test_data_too_wide_for_a_scatter_matrix_needs_only_a_thin_basis(spark, monkeypatch):
     generator, shapes, multiply = np.random.default_rng(0), set(), subspace._scatter_times
     monkeypatch.delattr(pca, "_sum_products")
-    monkeypatch.setattr(subspace, "_scatter_times", lambda rows, basis: shapes.add(basis.shape) or multiply(rows, basis))
-    points = generator.normal(size=(150, 12)) @ generator.normal(size=(12, 8_000)) + generator.normal(size=(150, 8_000)) / 2
+    monkeypatch.setattr(subspace, "_scatter_times", lambda df, basis: shapes.add(basis.shape) or multiply(df, basis))
+    points = generator.normal(size=(150, 12)) @ generator.normal(size=(12, 8_000))
+    points += generator.normal(size=points.shape) / 2
     found = Components.fit(point_table(spark, points), F.col("point"))
     assert found.explained == pytest.approx(exact_shares(points)[:12], rel=1e-6) and shapes == {(8_000, 32)}
 
@@ -85,4 +86,5 @@ def test_the_components_of_the_sparse_encoding_are_the_leading_ones(spark, awkwa
     )
     indicators, scores = np.array([row.features.toArray() for row in encoded]), np.array([r.scores for r in projected])
     np.testing.assert_allclose(found.explained, exact_shares(indicators)[:20], rtol=1e-5)
-    np.testing.assert_allclose(np.cov(scores.T) / indicators.var(axis=0, ddof=1).sum(), np.diag(found.explained), atol=1e-9)
+    total_variance = indicators.var(axis=0, ddof=1).sum()
+    np.testing.assert_allclose(np.cov(scores.T) / total_variance, np.diag(found.explained), atol=1e-9)
