@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from riskweave.functions.scalars import literal
 from riskweave.operators.aggregate import Rollup, roll_up
 from riskweave.operators.columns import union_by_name
+from riskweave.operators.joins import join_lookup
 from riskweave.plans.blocks import POS_STATISTICS, checked
 from riskweave.runtime import materialize
 from riskweave.sources.incremental import KeyedTable
-from riskweave.sources.outputs import OutputFolder, tag_of
+from riskweave.sources.outputs import Edition, OutputFolder, tag_of
 from riskweave.sources.tables import APPLICANT, Tables
 
 # A mean cannot be merged, so the block stores the sum and count behind it.
 _STATE = Rollup("pos_", dict.fromkeys(POS_STATISTICS, ("max", "sum", "count", "size")))
+_FILE_FIELDS = ("file_path", "file_size", "file_modification_time")
 
 
 def merge_delivery(block: KeyedTable, balances: DataFrame, delivery_id: str, note: dict | None = None) -> None:
@@ -54,6 +56,21 @@ def read_block(block: KeyedTable, delivery_id: str) -> DataFrame:
     return block.read().selectExpr(APPLICANT, *features, "pos_months_balance_size AS pos_count", action)
 
 
+def list_files(table: DataFrame, outputs: OutputFolder, name: str) -> Edition:
+    """Store the path, size and time of the files behind ``table`` as the table ``files``, unless they are unchanged."""
+    files = materialize(table.select(*(F.col("_metadata")[field].alias(field) for field in _FILE_FIELDS)).distinct())
+    digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*_FILE_FIELDS))).first()
+    return outputs.stage(name, list(digest), lambda edition: edition.write_table("files", files))
+
+
+def rows_of_files(table: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``table`` that lie in the listed ``files``. No file that is older than all of these is opened."""
+    oldest = files.agg(F.unix_micros(F.min("file_modification_time"))).first()[0]
+    recent = table.where(f"_metadata.file_modification_time >= timestamp_micros({literal(oldest)})")
+    located = recent.select("*", "_metadata.file_path")
+    return join_lookup(located, files.select("file_path"), ["file_path"], "left_semi").drop("file_path")
+
+
 def pos_features_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newest month of loan balances into the stored block, changing only the applicants concerned.
 
@@ -61,22 +78,31 @@ def pos_features_refresh(spark: SparkSession, input_dir: str, output_dir: str |
     runs merge every row of any other file, however late or undated. If a known file has changed or gone, its
     earlier rows cannot be told from its new ones, so the block is built again from the whole table.
     """
-    balances = checked(Tables(spark, input_dir), "pos_cash_balance")
-    block = KeyedTable(OutputFolder(spark, output_dir), "pos_feature_state", APPLICANT)
-    stamp = "concat(_metadata.file_size, ':', unix_millis(_metadata.file_modification_time))"
-    present = dict(balances.selectExpr("_metadata.file_path", stamp).distinct().collect())
+    balances, outputs = checked(Tables(spark, input_dir), "pos_cash_balance"), OutputFolder(spark, output_dir)
+    block, listing = KeyedTable(outputs, "pos_feature_state", APPLICANT), list_files(balances, outputs, "pos_files")
+    present = listing.path.removeprefix(outputs.root)
     if block.is_empty():
         newest = balances.agg(F.max("months_balance")).first()[0]
         history = balances.where(f"(months_balance = {literal(newest)}) IS NOT TRUE")
-        merge_delivery(block, history, "history", {"files": present, "awaited_month": newest})
+        merge_delivery(block, history, "history", {"listing": present, "awaited_month": newest})
 
-    (delivery_id, taken_in), complete = block.last_change(), {"files": present, "awaited_month": None}
+    (delivery_id, taken_in), complete = block.last_change(), {"listing": present, "awaited_month": None}
     if taken_in != complete:
         delivery_id = tag_of([delivery_id, present])
-        if taken_in and taken_in["files"].items() <= present.items():
-            in_new_file = F.col("_metadata.file_path").isin(sorted(present.keys() - taken_in["files"].keys()))
-            is_awaited = F.col("months_balance") == F.lit(taken_in["awaited_month"])
-            merge_delivery(block, balances.where(in_new_file | is_awaited), delivery_id, complete)
+        if (delivery := _lacking_rows(taken_in, balances, listing.read_table("files"), outputs)) is not None:
+            merge_delivery(block, delivery, delivery_id, complete)
         else:
             _rebuild(block, balances, delivery_id, complete)
     return read_block(block, delivery_id)
+
+
+def _lacking_rows(note: dict | None, balances: DataFrame, files: DataFrame, outputs: OutputFolder) -> DataFrame | None:
+    """The balances that a block with this ``note`` lacks, or None if they cannot be told from those it holds."""
+    if not note or "listing" not in note:
+        return None
+    known = Edition(outputs.spark, outputs.root + note["listing"]).read_table("files")
+    if not known.subtract(files).isEmpty():
+        return None
+    is_awaited = f"(months_balance = {literal(note['awaited_month'])})"
+    arrived = rows_of_files(balances, files.subtract(known)).where(f"{is_awaited} IS NOT TRUE")
+    return arrived.unionByName(balances.where(is_awaited))
