@@ -42,7 +42,7 @@ def model_inputs(df: DataFrame, columns: Sequence[str], codes: Codes = Codes({})
 
 def nominal_tags(width: int, n_levels: Mapping[int, int]) -> dict:
     """MLlib's metadata for a vector in which the given positions are unordered and have so many levels."""
-    nominal = [{"idx": position, "num_vals": n} for position, n in n_levels.items() if n > 0]
+    nominal = [{"idx": position, "num_vals": n} for position, n in sorted(n_levels.items()) if n > 0]
     return {"ml_attr": {"num_attrs": width} | ({"attrs": {"nominal": nominal}} if nominal else {})}
 
 
