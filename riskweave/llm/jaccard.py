@@ -79,8 +79,8 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_l
     text = or_empty("text")
     rows = docs.select("doc_id", _node(), F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
     texts = stored(_distinct_texts(rows, similarity)).withColumn("core", F.lit(None).cast(_NODE))
-    buckets = stored(_shared_buckets(texts, similarity, block_texts))
-    links = (_all_links if count_links else _connecting_links)(rows, texts, buckets, similarity, block_texts)
+    seats = stored(_seats(texts, similarity, block_texts))
+    links = (_all_links if count_links else _connecting_links)(rows, texts, seats, similarity, block_texts)
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = texts.join(degrees, "node", "left").join(connected_components(links), "node", "left")
@@ -92,13 +92,13 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int, count_l
 
 
 def _all_links(
-    rows: DataFrame, texts: DataFrame, buckets: DataFrame, similarity: Similarity, block_texts: int
+    rows: DataFrame, texts: DataFrame, seats: DataFrame, similarity: Similarity, block_texts: int
 ) -> DataFrame:
     """The links within cores by counting, and all others from tiles."""
     is_crowded = F.col("n_texts") > min(_CROWD_TEXTS, block_texts)
-    cores = _cores(rows, texts, buckets.where(is_crowded), similarity, block_texts)
+    cores = _cores(rows, texts, seats.where(is_crowded), similarity, block_texts)
     texts = texts.drop("core").join(cores.selectExpr("node", "other AS core"), "node", "left")
-    members = stored(_members(texts, buckets, similarity))
+    members = stored(_members(texts, seats))
     roots = cores.selectExpr("node", "other AS root")
     tiles = _tiles(members.where(~is_crowded), _ALL_BLOCKS)
     tiles = tiles.union(_open_tiles(members.where(is_crowded), roots, block_texts))
@@ -106,14 +106,14 @@ def _all_links(
 
 
 def _connecting_links(
-    rows: DataFrame, texts: DataFrame, buckets: DataFrame, similarity: Similarity, block_texts: int
+    rows: DataFrame, texts: DataFrame, seats: DataFrame, similarity: Similarity, block_texts: int
 ) -> DataFrame:
     """Enough links to give the classes."""
-    tiles = _tiles(_members(texts, buckets, similarity), _ADJACENT_BLOCKS)
-    links, crowded = _verify(_prune(tiles, similarity), rows, similarity), buckets.where("n_blocks > 3")
+    tiles = _tiles(_members(texts, seats), _ADJACENT_BLOCKS)
+    links, crowded = _verify(_prune(tiles, similarity), rows, similarity), seats.where("n_blocks > 3")
     if crowded.isEmpty():
         return links
-    tiles = _open_tiles(_members(texts, crowded, similarity), connected_components(links), block_texts)
+    tiles = _open_tiles(_members(texts, crowded), connected_components(links), block_texts)
     candidates = _prune(tiles, similarity)
     concerned = join_lookup(rows, candidates.select("node").distinct(), ["node"], "left_semi")
     return links.union(_verify(candidates, concerned, similarity))
@@ -124,18 +124,15 @@ def _cores(
 ) -> DataFrame:
     """Store each member of a core with its links there, and as ``other`` the core's smallest member.
 
-    A text's crowd is named after the smallest text that it meets. Each block of a crowd gets the same few sample
-    texts, and so finds the same centre.
+    A text's crowd is named after the smallest id that it meets in its ``crowded`` seats. Each block of a crowd gets
+    the same few sample texts, and so finds the same centre.
     """
 
     def core_members(block: pa.Table, sample: pa.Table) -> pa.Table:
         is_core = similarity.in_core(block["text"].combine_chunks(), sample["text"].combine_chunks())
         return block.select(["crowd", "node", "n_copies"]).filter(is_core)
 
-    seated = stored(join_lookup(_bands(texts, similarity), crowded, ["bucket"]))
-    leaders = stored(seated.groupBy("bucket", "n_texts").agg(F.min("node").alias("leader")))
-    met = join_salted(seated.select("bucket", "node"), leaders, "bucket", "n_texts")
-    named = met.groupBy("node").agg(F.xxhash64(F.min("leader")).alias("crowd"))
+    named = crowded.groupBy("node").agg(F.min("leader").alias("crowd"))
     crowds = stored(named.join(texts.select("node", "n_copies", "n_shingles"), "node"))
     figures = F.count("*").alias("n_texts"), F.ceil(_blocks_filled(block_texts)).alias("n_blocks")
     sized = join_salted(crowds, stored(crowds.groupBy("crowd").agg(*figures)), "crowd", "n_texts")
@@ -168,24 +165,28 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _bands(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    return texts.select("node", "n_shingles", F.posexplode(similarity.buckets("signature")).alias("band", "bucket"))
-
-
 def _blocks_filled(block_texts: int) -> Column:
     """How many blocks the texts of a group fill, as a fraction."""
     return F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_TEXT))) / (block_texts * _SHINGLES_PER_TEXT)
 
 
-def _shared_buckets(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    sizes = F.count("*").alias("n_texts"), F.ceil(_blocks_filled(block_texts)).alias("n_blocks")
-    return _bands(texts, similarity).groupBy("bucket").agg(*sizes).where("n_texts > 1")
+def _seats(texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """A row per text and bucket in which it is not alone, with the bucket's sizes and its smallest id, the ``leader``.
+
+    This is the only step that sees every band of every text.
+    """
+    bands = texts.select("node", "n_shingles", F.posexplode(similarity.buckets("signature")).alias("band", "bucket"))
+    buckets = bands.groupBy("bucket").agg(
+        F.count("*").alias("n_texts"),
+        F.ceil(_blocks_filled(block_texts)).alias("n_blocks"),
+        F.min("node.doc").alias("leader"),
+    )
+    return join_lookup(bands.drop("n_shingles"), buckets.where("n_texts > 1"), ["bucket"])
 
 
-def _members(texts: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts of ``buckets``, each with its ``block``. Signatures join in only once all other texts are gone."""
-    members = join_salted(_bands(texts, similarity).drop("n_shingles"), buckets, "bucket", "n_texts")
-    return members.join(texts, "node").withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+def _members(texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """The texts on ``seats``, each with its ``block``."""
+    return seats.drop("leader").join(texts, "node").withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
 
 
 def _open_tiles(members: DataFrame, roots: DataFrame, block_texts: int) -> DataFrame:
