@@ -1,11 +1,12 @@
-"""Nearest neighbours: a forest of random-projection trees (Bawa et al., 2005), then a search for what it missed.
+"""Nearest neighbours, sought in ever costlier ways until the recall measured on a sample of *probes* meets its target.
 
-A point's path in a tree is the side it takes at each of a sequence of random hyperplanes. Sorting by path puts
-subtrees side by side, and cutting that order into equal runs gives leaves of bounded size whatever the data: a
-crowd of identical points just fills several. Each leaf is searched exactly, and the best finds of all trees count.
+First each point visits a bounded number of the k-means cells nearest to it.
 
-Those finds are refined by neighbours of neighbours, in passes of linear cost, until the recall that is measured on a
-sample of *probes* reaches its target.
+If that falls short, a forest of random-projection trees (Bawa et al., 2005) adds its finds. A point's path in a tree
+is the side it takes at each of a sequence of random hyperplanes. Sorting by path puts subtrees side by side, and
+cutting that order into equal runs gives leaves of bounded size whatever the data: a crowd of identical points just
+fills several. Each leaf is searched exactly. All finds are refined by neighbours of neighbours, in passes of linear
+cost.
 
 The exact way takes the distance of a point's k-th find as its *reach*: no true neighbour lies farther. The points are
 dealt into blocks of bounded size, and each pair of blocks, a *tile*, is searched for points within reach. That
@@ -25,27 +26,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskweave.functions.distances import PRODUCTS_AT_ONCE, pairs_within
 from riskweave.functions.matrices import to_matrix
 from riskweave.functions.scalars import seeded_hash
+from riskweave.learning.cells import Cells
 from riskweave.learning.refinement import LIST_SCHEMA, as_lists, merge_lists, refine_lists
 from riskweave.operators.ranks import with_rank
 from riskweave.runtime import materialize
 
 log = logging.getLogger(__name__)
 
+CELL_VISITS = 256
 LEAF_POINTS = 2048
 N_TREES = 8
 RECALL = 0.95
 
 _PROBES = 1024
+_FIRST_VISITS = 64
 _SPARE_ENTRIES = 11
 _LONGEST_LIST = 256
 _PATH_BITS = 62
 _PIVOTS = 256
-_PRODUCTS_AT_ONCE = 2**17
 _BLOCK_VALUES = 2**22
 _BOX_POINTS = 512
-_ROUNDING = 1e-12
 
 
 def nearest_neighbours(
@@ -56,6 +59,7 @@ def nearest_neighbours(
     carry: Sequence[str] = (),
     where: str = "true",
     recall: float = RECALL,
+    cell_visits: int = CELL_VISITS,
     n_trees: int = N_TREES,
     leaf_points: int = LEAF_POINTS,
     seed: int = 0,
@@ -68,7 +72,8 @@ def nearest_neighbours(
 
     At least the share ``recall`` of the listed points are among the true ``k`` nearest, as measured by brute force for
     a seeded sample of 1,024 of those that ask. With ``recall=1`` the search is exact for all, at quadratic cost. So is
-    a search that cannot reach its target otherwise.
+    a search that cannot reach its target otherwise. ``cell_visits``, ``n_trees`` and ``leaf_points`` bound the work
+    per point of the cheaper ways; they never lower the target.
     """
     if not 0 < 2 * k < leaf_points:
         raise ValueError(f"k must lie between 1 and half the {leaf_points} points of a leaf")
@@ -78,7 +83,11 @@ def nearest_neighbours(
     search = _Search(k, n_points, width, n_trees, leaf_points, seed)
     if recall < 1 and n_points > leaf_points:
         nodes = materialize(with_rank(members, [], identity, "node"))
-        if (lists := _refined_lists(nodes, search, recall)) is not None:
+        truth = _true_reaches(nodes, k, seed)
+        lists, reached = _cell_lists(nodes, truth, search, recall, cell_visits)
+        if reached < recall:
+            lists = _refined_lists(nodes, truth, lists, search, recall)
+        if lists is not None:
             return _named(lists, nodes, columns, k)
     return _exact(members, identity, columns, search)
 
@@ -92,7 +101,35 @@ class _Search(NamedTuple):
     seed: int
 
 
-def _refined_lists(nodes: DataFrame, search: _Search, recall: float) -> DataFrame | None:
+def _cell_lists(
+    nodes: DataFrame, truth: DataFrame, search: _Search, recall: float, most_visits: int
+) -> tuple[DataFrame, float]:
+    """Lists from the nearest cells, and their recall, which counts as 0 while any list is short.
+
+    A point's own cell gives it a reach. Then the visits double until they suffice or number ``most_visits``.
+    """
+    k, cells = search.k, Cells.fit(nodes, search.n_points, search.width, search.seed)
+    everyone = nodes.withColumn("reach", F.lit(math.inf))
+    residents = materialize(cells.visits(everyone, 0, 1))
+    lists = materialize(cells.search(residents, cells.visits(everyone.where("_asks"), 0, 1), k))
+    n_visits, reached, most_visits = 1, 0.0, min(most_visits, len(cells.centres))
+    while reached < recall and n_visits < most_visits:
+        n_earlier, n_visits = n_visits, min(max(2 * n_visits, _FIRST_VISITS), most_visits)
+        visits = cells.visits(_with_reach(nodes, lists, k), n_earlier, n_visits)
+        lists = materialize(merge_lists(lists.union(cells.search(residents, visits, k)), k))
+        reached = _measured_recall(lists, truth, k)
+    return lists, reached if _with_reach(nodes, lists, k).where(F.col("reach") == math.inf).isEmpty() else 0.0
+
+
+def _with_reach(nodes: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The nodes that ask, each with the distance of its ``k``-th find so far."""
+    reaches = lists.selectExpr("node", f"get(distances, {k - 1}) AS reach")
+    return nodes.where("_asks").join(reaches, "node", "left").fillna(math.inf, ["reach"])
+
+
+def _refined_lists(
+    nodes: DataFrame, truth: DataFrame, lists: DataFrame, search: _Search, recall: float
+) -> DataFrame | None:
     """Lists that reach the recall, if any of bounded length do. They grow by half whenever a pass gains little."""
     length = search.k + _SPARE_ENTRIES
 
@@ -104,8 +141,7 @@ def _refined_lists(nodes: DataFrame, search: _Search, recall: float) -> DataFram
 
     leaves = forest_leaves(nodes, ["node"], search.n_trees, search.leaf_points, search.seed)
     grouped = leaves.join(nodes.select("node", "point"), "node").groupBy("tree", "leaf")
-    lists = materialize(merge_lists(grouped.applyInArrow(search_leaf, LIST_SCHEMA), length))
-    truth = _true_reaches(nodes, search.k, search.seed)
+    lists = materialize(merge_lists(lists.union(grouped.applyInArrow(search_leaf, LIST_SCHEMA)), length))
     reached = _measured_recall(lists, truth, search.k)
     while reached < recall:
         if length > search.k + _LONGEST_LIST:
@@ -245,7 +281,7 @@ def _paths(pivots: np.ndarray, n_trees: int, seed: int) -> Column:
 def _nearest(points: np.ndarray, asking: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows that ask, their nearest other rows, and the distances between them."""
     found = np.empty((len(asking), min(k, len(points) - 1)), dtype=int)
-    half_norms, step = np.einsum("ij,ij->i", points, points) / 2, math.ceil(_PRODUCTS_AT_ONCE / len(points))
+    half_norms, step = np.einsum("ij,ij->i", points, points) / 2, math.ceil(PRODUCTS_AT_ONCE / len(points))
     for start in range(0, len(asking), step):
         taken = asking[start : start + step]
         closeness = points[taken] @ points.T - half_norms
@@ -264,7 +300,7 @@ def _nearest_within(
     # A view, so that the reach shrinks as nearer points are found.
     reach = distance[:, -1]
     for visitors, box in _boxes(asking, reach, held):
-        own, other = _pairs_within(asking[visitors], reach[visitors], held[box], k)
+        own, other = pairs_within(asking[visitors], reach[visitors], held[box], k)
         own, other = visitors[own], box[other]
         changed = np.unique(own)
         rows, ends = np.r_[changed.repeat(k), own], np.r_[found[changed].ravel(), other]
@@ -291,22 +327,3 @@ def _boxes(asking: np.ndarray, reach: np.ndarray, held: np.ndarray) -> Iterator[
         else:
             order = inside[:, inside.var(axis=0).argmax()].argsort(kind="stable")
             pending += [(visitors, half) for half in np.array_split(box[order], 2)]
-
-
-def _pairs_within(asking: np.ndarray, reach: np.ndarray, held: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``asking`` above their ``k`` nearest rows of ``held`` within ``reach``, allowing for rounding."""
-    asking, held = asking - held[0], held - held[0]
-    norms, held_norms = np.einsum("ij,ij->i", asking, asking), np.einsum("ij,ij->i", held, held)
-    least = (norms - reach**2) / 2 - _ROUNDING * (norms + held_norms.max())
-    left, right = np.c_[asking, np.ones(len(asking))], np.c_[held, -held_norms / 2].T
-    pairs, step = [np.empty((2, 0), dtype=int)], math.ceil(_PRODUCTS_AT_ONCE / len(held))
-    closest = [(left[start : start + step] @ right).max(axis=1) for start in range(0, len(left), step)]
-    reaching = np.flatnonzero(np.concatenate(closest) >= least)
-    for start in range(0, len(reaching), step):
-        own = reaching[start : start + step]
-        closeness, rows = left[own] @ right, np.arange(len(own))
-        for _ in range(min(k, len(held))):
-            taken = closeness.argmax(axis=1)
-            pairs.append(np.stack([own, taken])[:, closeness[rows, taken] >= least[own]])
-            closeness[rows, taken] = -np.inf
-    return np.hstack(pairs)

@@ -47,6 +47,19 @@ def distances_from(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return between
 
 
+def nearest_rows(points: np.ndarray, rows: np.ndarray, k: int, step: int = 20) -> np.ndarray:
+    """The ``k`` nearest other points of each of ``rows``, by brute force in one reused buffer."""
+    held, found = np.c_[points, -(points**2).sum(axis=1) / 2].T, np.empty((len(rows), k), int)
+    buffer = np.empty((step, len(points)))
+    for start in range(0, len(rows), step):
+        taken = rows[start : start + step]
+        closeness = np.matmul(np.c_[points[taken], np.ones(len(taken))], held, out=buffer[: len(taken)])
+        for place in range(k):
+            closeness[np.arange(len(taken)), taken] = -np.inf
+            taken = found[start : start + step, place] = closeness.argmax(axis=1)
+    return found
+
+
 def test_neighbours_are_found_even_if_a_third_of_the_points_are_copies(spark):
     points = np.random.default_rng(0).normal(size=(2_400, 4))
     points[::3], points[1] = 0.0, 80.0
@@ -80,7 +93,8 @@ def test_refinement_reaches_its_recall_with_bounded_work_per_point(spark, monkey
     points = np.random.default_rng(0).normal(size=(n_points, 16))
     # The centre is near to a large part of all points.
     points[0] = 0.0
-    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 3, n_trees=3, leaf_points=100)
+    table = point_table(spark, points)
+    search = neighbours.nearest_neighbours(table, ["row_id"], 3, cell_visits=2, n_trees=3, leaf_points=100)
     found = search.toPandas().pivot(index="row_id", columns="neighbour_no")
     np.testing.assert_allclose(found.distance, np.linalg.norm(points[:, None] - points[found.neighbour_row_id], axis=2))
     third = np.sort(distances_from(points, np.arange(3_000)))[:, 2:3]
@@ -91,7 +105,8 @@ def test_refinement_reaches_its_recall_with_bounded_work_per_point(spark, monkey
 def test_a_search_that_cannot_reach_its_recall_becomes_exact(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_LONGEST_LIST", 0)
     points = np.random.default_rng(0).normal(size=(600, 20))
-    search = neighbours.nearest_neighbours(point_table(spark, points), ["row_id"], 1, n_trees=1, leaf_points=30)
+    table = point_table(spark, points)
+    search = neighbours.nearest_neighbours(table, ["row_id"], 1, cell_visits=1, n_trees=1, leaf_points=30)
     found = [row.neighbour_row_id for row in search.orderBy("row_id").collect()]
     assert found == list(distances(points).argmin(axis=1))
 
@@ -148,9 +163,7 @@ def test_editing_is_accurate_on_three_hundred_thousand_applications_without_all_
     everyone = marked.toArrow().to_pandas().sort_values(["synthetic", "row_id"])
     points, label = np.stack(everyone.point), everyone.label.to_numpy()
     sample = generator.choice(np.flatnonzero(label == 0), 3_000, replace=False)
-    disputed = np.concatenate(
-        [label[distances_from(points, rows).argpartition(3)[:, :3]].any(axis=1) for rows in np.split(sample, 60)]
-    )
+    disputed = label[nearest_rows(points, sample, 3)].any(axis=1)
     n_wrong = (everyone.removed.to_numpy()[sample] != disputed).sum()
     assert n_wrong < 0.07 * disputed.sum(), f"{n_wrong} wrong flags for {disputed.sum()} exact removals"
 
