@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.distances import PRODUCTS_AT_ONCE, pairs_within
-from riskweave.functions.matrices import to_matrix
+from riskweave.functions.matrices import to_lists, to_matrix
 from riskweave.functions.scalars import seeded_uniform
 from riskweave.learning.refinement import LIST_SCHEMA, as_lists
 
@@ -52,8 +52,14 @@ class Cells:
         n_cells = min(max(math.isqrt(n_points), n_points // _CELL_POINTS), math.ceil(most_sampled / 8), _MOST_CELLS)
         n_sampled = min(_SAMPLED_PER_CELL * n_cells, most_sampled)
         drawn = nodes.selectExpr("point", f"{seeded_uniform(seed, 'cells', 'node')} AS draw")
-        sample = drawn.where(F.col("draw") < 2 * n_sampled / n_points).orderBy("draw").limit(n_sampled).toArrow()
-        centres = _by_position(_k_means(to_matrix(sample["point"]), n_cells))
+        sample = drawn.where(F.col("draw") < 2 * n_sampled / n_points).orderBy("draw").limit(n_sampled)
+
+        def fitted(rows: pa.Table) -> pa.Table:
+            means = _k_means(to_matrix(rows.sort_by("draw")["point"]), n_cells)
+            return pa.table({"centre": to_lists(means)})
+
+        centres = sample.groupBy().applyInArrow(fitted, "centre array<double>").toArrow()
+        centres = _by_position(to_matrix(centres["centre"]))
 
         def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in filter(len, batches):
