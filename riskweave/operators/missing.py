@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from riskweave.functions.scalars import INFINITY, finite, nan_to_null, quoted
@@ -46,6 +47,32 @@ def count_gaps(df: DataFrame, columns: Sequence[str], array: str | None = None)
     return name_slots(counts, columns).selectExpr("feature", *(f"coalesce({n}, 0) AS {n}" for n in conditions))
 
 
+@dataclass(frozen=True)
+class Gaps:
+    """Of ``n_rows`` rows: how many lack a value (null or NaN) in each column, and how many hold some infinity."""
+
+    n_rows: int
+    n_missing: dict[str, int]
+    n_infinite_rows: int
+
+
+def observe_gaps(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Callable[[], Gaps]]:
+    """Count the gaps of numeric ``columns`` while ``df`` is written, without a scan of their own.
+
+    Returns the rows to write, and a function that gives the counts after the write. No shuffle may come between these
+    rows and the write, because only in a job's last stage does Spark count a repeated task once.
+    """
+    infinite = f"count_if(arrays_overlap({as_array(columns)}, array({INFINITY}, -{INFINITY})))"
+    present = (f"count({nan_to_null(f'double({quoted(name)})')})" for name in columns)
+    counts, observation = ", ".join(["count(*)", infinite, *present]), Observation()
+
+    def gaps() -> Gaps:
+        n_rows, n_infinite, *n_present = json.loads(observation.get["counts"])
+        return Gaps(n_rows, {name: n_rows - n for name, n in zip(columns, n_present, strict=True)}, n_infinite)
+
+    return df.observe(observation, F.expr(f"to_json(array({counts}))").alias("counts")), gaps
+
+
 def incomplete_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
     """Those of ``columns`` that have a null, NaN or infinite value. A task shuffles at most one row per column."""
     numeric = set(numeric_columns(df))

@@ -24,7 +24,7 @@ from riskweave.operators.columns import (
     with_expressions,
 )
 from riskweave.operators.impute import Imputation
-from riskweave.operators.missing import QUANTITY_PATTERNS, count_gaps
+from riskweave.operators.missing import QUANTITY_PATTERNS, Gaps, count_gaps, observe_gaps
 from riskweave.operators.normalize import FitData, Normalization, fit_normalization
 from riskweave.operators.roles import Roles
 from riskweave.plans.features import store_application_block, store_feature_table
@@ -114,13 +114,17 @@ def prepare_dataset(
         ]
         fit_data = FitData(treatment.drop(applicants), IS_LABELLED, treatment.fills, value_ranges)
         steps = fit_normalization(fit_data, quantities)
-        stored = edition.write_table("rows", make_model_ready(applicants, treatment, steps))
+        kept, gaps_before = observe_gaps(treatment.drop(applicants), double_columns(applicants))
+        ready, gaps_after = observe_gaps(make_model_ready(kept, treatment, steps), feature_columns(applicants))
+        stored = edition.write_table("rows", ready)
         edition.write_json("normalization", steps)
         edition.write_json("categorical", roles.categorical)
-        gaps = count_gaps(stored, feature_columns(stored)).collect()
-        if infinite := [row.feature for row in gaps if row.n_plus_inf or row.n_minus_inf]:
-            raise ValueError(f"normalisation left infinite values in {', '.join(infinite)}")
-        edition.report(nulls_left={row.feature: row.n_missing for row in gaps if row.n_missing})
+        edition.write_json("gaps_before_filling", gaps_before())
+        left = gaps_after()
+        if left.n_infinite_rows:
+            infinite = count_gaps(stored, feature_columns(stored)).where("n_plus_inf + n_minus_inf > 0").collect()
+            raise ValueError(f"normalisation left infinite values in {', '.join(row.feature for row in infinite)}")
+        edition.report(nulls_left={name: n for name, n in left.n_missing.items() if n})
 
     return Dataset(features, imputation, outputs.stage(f"dataset_{mode}", [imputation.path, value_ranges], normalize))
 
@@ -179,22 +183,25 @@ def model_ready_dataset(
     """
     outputs = OutputFolder(spark, output_dir)
     dataset = prepare_dataset(Tables(spark, input_dir), outputs, mode, **settings)
-    parameters, applicants = dataset.parameters(), dataset.features.read_table("rows")
+    _export(dataset, outputs, mode)
+    parameters = dataset.parameters()
     imputation = Imputation(**parameters["imputation"])
     fixed = set(dataset.features.read_json("fixed_columns"))
-    gaps = count_gaps(imputation.drop(applicants), [name for name in double_columns(applicants) if name in fixed])
-    counts, _ = in_parallel(spark, [gaps.collect, partial(_export, dataset, outputs, mode)])
+    gaps = Gaps(**dataset.normalized.read_json("gaps_before_filling"))
     steps = {saved["feature"]: Normalization.from_json(saved).summary() for saved in parameters["normalization"]}
     nulls_left = dataset.nulls_left()
     records = (
         {
-            **row.asDict(),
-            **steps.get(row.feature, {}),
-            "nulls_left": nulls_left.get(row.feature, 0),
-            "nan_treatment": imputation.treatments.get(row.feature),
-            "fill_value": imputation.fills.get(row.feature),
+            "feature": name,
+            "n_rows": gaps.n_rows,
+            "n_missing": n_missing,
+            **steps.get(name, {}),
+            "nulls_left": nulls_left.get(name, 0),
+            "nan_treatment": imputation.treatments.get(name),
+            "fill_value": imputation.fills.get(name),
         }
-        for row in counts
+        for name, n_missing in gaps.n_missing.items()
+        if name in fixed
     )
     schema = f"""feature string, n_rows bigint, n_missing bigint, nulls_left bigint, nan_treatment string,
         fill_value double, {NORMALIZATION_FIELDS}"""

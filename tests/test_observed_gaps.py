@@ -1,0 +1,21 @@
+from __future__ import annotations
+
+import math
+
+import pytest
+
+from riskweave.operators.missing import Gaps, observe_gaps
+from tests.support import frame
+
+ROWS = [(1, None), (None, math.nan), (3, math.inf), (None, -math.inf), (5, 0.5), (None, 0.0)]
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"), [(ROWS, Gaps(6, {"n": 3, "x y": 2}, 2)), ([], Gaps(0, {"n": 0, "x y": 0}, 0))]
+)
+def test_gaps_are_counted_during_the_write(spark, tmp_path, rows, expected):
+    frame(spark, "n bigint, x double", rows).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given")).withColumnRenamed("x", "x y")
+    watched, gaps = observe_gaps(given, given.columns)
+    watched.write.parquet(str(tmp_path / "written"))
+    assert gaps() == expected
