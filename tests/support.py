@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -89,3 +91,13 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         for name, loose, value, other in zip(found.column_names, inexact, row, wanted, strict=True):
             close = loose and None not in (value, other) and math.isclose(value, other, rel_tol=1e-8, abs_tol=1e-8)
             assert close or value == other, f"{name} is {value!r} instead of {other!r} in the row {row[:3]}"
+
+
+def count_jobs[T](spark, action: Callable[[], T]) -> tuple[T, int]:
+    """What ``action`` gives, and the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
