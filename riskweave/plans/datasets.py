@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.functions import vector_to_array
@@ -30,7 +30,7 @@ from riskweave.operators.roles import Roles
 from riskweave.plans.features import store_application_block, store_feature_table
 from riskweave.plans.normalization import NORMALIZATION_FIELDS
 from riskweave.plans.quality import rules_for, store_imputation
-from riskweave.runtime import in_parallel, local_frame
+from riskweave.runtime import in_parallel, local_frame, materialize
 from riskweave.sources.delimited import read_exported_csv
 from riskweave.sources.outputs import Edition, OutputFolder
 from riskweave.sources.tables import APPLICANT, IS_LABELLED, NON_FEATURES, TARGET, Tables
@@ -153,6 +153,10 @@ def load_matrix(
     """
     if subset not in ("train", "test"):
         raise ValueError(f"unknown subset {subset!r}; choose from train, test")
+    return _subset_of(_exported_matrix(outputs, mode), subset, fraction, seed)
+
+
+def _exported_matrix(outputs: OutputFolder, mode: str) -> LoadedMatrix:
     export = outputs.latest(f"export_{mode}")
     schema = StructType.fromJson(export.read_json("schema"))
     applicants = read_exported_csv(outputs.spark, export.path_of("rows.csv"), schema)
@@ -161,11 +165,17 @@ def load_matrix(
     codes = long_form(applicants, [columns[position] for position in categorical]).where("value IS NOT NULL")
     n_levels = {categorical[slot]: int(last) + 1 for slot, last in codes.groupBy("slot").max("value").collect()}
     matrix = applicant_matrix(applicants).withMetadata("features", nominal_tags(len(columns), n_levels))
-    rows = split_labelled(matrix, "label")[subset == "test"]
+    return LoadedMatrix(matrix, [clean_name(name) for name in columns], categorical)
+
+
+def _subset_of(matrix: LoadedMatrix, subset: str, fraction: float | None, seed: int) -> LoadedMatrix:
+    rows = split_labelled(matrix.rows, "label")[subset == "test"]
+    if subset == "test" or fraction is not None:
+        # Sorting and sampling read their input several times, and would parse the files for each.
+        rows = materialize(rows)
     if fraction is not None:
         rows = sample_exact(rows, "row_id", fraction, seed).drop("sample_no")
-    names = [clean_name(name) for name in columns]
-    return LoadedMatrix(rows.orderBy("row_id") if subset == "test" else rows, names, categorical)
+    return replace(matrix, rows=rows.orderBy("row_id") if subset == "test" else rows)
 
 
 def model_ready_dataset(
@@ -219,7 +229,8 @@ def model_ready_matrix(
     outputs = OutputFolder(spark, output_dir)
     dataset = prepare_dataset(Tables(spark, input_dir), outputs, mode, **settings)
     _export(dataset, outputs, mode)
-    train, test = load_matrix(outputs, mode, "train"), load_matrix(outputs, mode, "test", fraction, seed)
+    exported = _exported_matrix(outputs, mode)
+    train, test = _subset_of(exported, "train", None, seed), _subset_of(exported, "test", fraction, seed)
     with outputs.publish(f"matrix_{mode}") as edition:
         writes = partial(edition.write_table, "train", train.rows), partial(edition.write_table, "test", test.rows)
         labelled, unlabelled = in_parallel(spark, writes)
