@@ -64,7 +64,8 @@ def with_preceding(
         before[f"{name}_before"] = _COMBINED[function](F.col(f"{name}_before"), own.over(earlier_rows))
 
     carry = sliced.groupBy(*keys, "_slice").agg(*per_slice).select(*keys, "_slice", *carried)
-    return sliced.join(carry, [*keys, "_slice"]).withColumns(before).drop("_slice")
+    # By Spark's estimate the rows are smaller than their own aggregates, so without the hint it may broadcast them.
+    return sliced.join(carry.hint("merge"), [*keys, "_slice"]).withColumns(before).drop("_slice")
 
 
 def with_rank(
